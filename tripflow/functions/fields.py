@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 FieldReader = Callable[[Column], Column]
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-
 
 def _read(text: Column, form: str, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A *{form} *\z"), text.try_cast(data_type))
@@ -23,7 +20,7 @@ def _read(text: Column, form: str, data_type: str) -> Column:
 
 def wall_clock(text: Column) -> Column:
     """A valid `yyyy-MM-dd HH:mm:ss`, without a time zone."""
-    return _read(text, f"{_DATE} {_TIME}", "timestamp_ntz")
+    return _read(text, r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d", "timestamp_ntz")
 
 
 def amount(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tripflow.graph.messages import Network, spread_minimum
+from tripflow.graph.messages import Network
 from tripflow.graph.property_graph import (
     both_ways,
     linked_ids,
@@ -57,9 +57,9 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     stored = LoopState(links.sparkSession, "merged-links")
     labelled = vertices.select("id", F.col("id").alias("label"))
     while True:
-        seeds = linked_ids(remaining).withColumn("value", F.xxhash64("id"))
-        with Network(both_ways(remaining)) as network:
-            found, settled = spread_minimum(network, seeds, most_saves=1)
+        seeds = vertices.select("id", F.xxhash64("id").alias("value"))
+        with Network(vertices, both_ways(remaining)) as network:
+            found, settled = network.spread_minimum(seeds, most_saves=1)
         labelled = _follow(labelled, found)
         if settled:
             break
@@ -67,6 +67,7 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
         remaining, measured = stored.save(merged, links=F.count("*"))
         if not measured["links"]:
             break
+        vertices = linked_ids(remaining)
     return name_groups(labelled, "component")
 
 
@@ -78,8 +79,8 @@ def _reach_labels(links: DataFrame) -> DataFrame:
     seeds = linked_ids(links).select(
         "id", F.explode(F.lit([True, False])).alias("forward"), F.xxhash64("id").alias("value")
     )
-    with Network(directed, by=["forward"]) as network:
-        found, _ = spread_minimum(network, seeds)
+    with Network(seeds, directed, by=["forward"]) as network:
+        found, _ = network.spread_minimum(seeds)
     forward, value = F.col("forward"), F.col("value")
     reach = F.struct(
         F.min(F.when(forward, value)).alias("upstream"),

@@ -1,111 +1,117 @@
 """Passing values along links again and again, which most graph algorithms come down to."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.storage.scratch import LoopState
+from tripflow.storage.scratch import LoopState, materialize_and_measure
 
 # Steps chained into one Spark query before the state is stored and tested for convergence.
-STEPS_PER_SAVE = 6
+STEPS_PER_SAVE = 7
 
 # A vertex with more links than this is a hub. Only the largest are spread out, which bounds the
 # list; any other vertex then holds under a thousandth of the links and is joined in one piece.
 HUB_LINKS = 100_000
 MOST_HUBS = 1_000
 
-_HOME_LANE = -1
+
+def is_own_row() -> Column:
+    """In a step, tells a vertex's own state from the messages that arrive at it."""
+    return F.col("is_own_row")
 
 
 class Network:
-    """Links that are shuffled and sorted once, then cached for all steps of an algorithm.
+    """A graph laid out for many steps of message passing. Use it in a `with` block.
+
+    Every vertex gets a link to itself that carries its state forward, so that a step reads the
+    state only once and several steps chain into one query.
 
-    Each step moves only the vertex state to them. A hub's links are salted over as many lanes
-    as there are shuffle partitions, and its state is copied to each lane. `links` should be a
-    stored table, from which Spark rebuilds any cached part that a lost executor held. The
-    columns `by` tell several graphs apart. Use it in a `with` block, which frees the cache.
+    A large graph's links are shuffled, sorted and cached once, and each step moves only the
+    state to them. The cache is filled from a stored table, so a lost executor's share is simply
+    read again. A hub's links are salted over one lane per shuffle partition, and its state is
+    copied to each lane. The columns `by` tell several graphs apart.
     """
 
-    def __init__(self, links: DataFrame, by: Sequence[str] = ()):
-        degrees = links.groupBy("src").count().where(F.col("count") > HUB_LINKS)
-        hubs = [hub for hub, _ in degrees.orderBy(F.desc("count")).take(MOST_HUBS)]
-        lanes = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._lanes = F.when(F.col("id").isin(hubs), lanes).otherwise(1)
-        self._keys = [*by, "id", "lane"]
-        self._links = (
-            links.withColumnRenamed("src", "id")
-            .withColumn("lane", F.pmod(F.hash("dst"), self._lanes))
-            .repartition(*self._keys)
-            .sortWithinPartitions(*self._keys)
+    def __init__(self, vertices: DataFrame, links: DataFrame, by: Sequence[str] = ()):
+        own_links = vertices.select(*by, F.col("id").alias("src"), F.col("id").alias("dst"))
+        both = own_links.withColumn("is_own_row", F.lit(True)).unionByName(
+            links.withColumn("is_own_row", F.lit(False)), allowMissingColumns=True
         )
+        self._links, measured = materialize_and_measure(
+            both.withColumnRenamed("src", "id"), "network", links=F.count("*")
+        )
+        self._is_large = measured["links"] > HUB_LINKS
+        self._keys = [*by, "id"]
+        self._every_lane: Column | None = None
 
     def __enter__(self) -> "Network":
-        # Spark plans with a cache's layout only once the cache has been filled.
-        self._links.persist().write.format("noop").mode("append").save()
+        if self._is_large:
+            self._spread_hubs()
+            laid_out = self._links.repartition(*self._keys).sortWithinPartitions(*self._keys)
+            self._links = laid_out.persist()
+            # Spark plans with a cache's layout only once the cache has been filled.
+            self._links.count()
         return self
 
     def __exit__(self, *error) -> None:
         self._links.unpersist()
 
-    def step(
-        self, keys: Sequence[str], sends: Column, new_state: Sequence[Column]
-    ) -> Callable[[DataFrame], DataFrame]:
-        """One step, as a function from the state, one row per `keys` and `id`, to the next.
+    def _spread_hubs(self) -> None:
+        degrees = self._links.groupBy("id").count().where(F.col("count") > HUB_LINKS)
+        if hubs := [hub for hub, _ in degrees.orderBy(F.desc("count")).take(MOST_HUBS)]:
+            partitions = int(self._links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            lanes = F.when(F.col("id").isin(hubs), partitions).otherwise(1)
+            self._links = self._links.withColumn("lane", F.pmod(F.hash("dst"), lanes))
+            self._every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
+            self._keys.append("lane")
+
+    def deliver(self, state: DataFrame, sends: Column) -> DataFrame:
+        """Each state row once for itself and, if it `sends`, once per link of its vertex.
 
-        Rows for which `sends` holds travel along their vertex's links and gain the link's
-        columns. The aggregates `new_state` see what arrives at a vertex, along with its own
-        row; `is_message` tells the two apart.
+        The rows gain the link's columns, among them `dst`, the vertex at which they arrive.
         """
-        last_lane = F.when(sends, self._lanes - 1).otherwise(_HOME_LANE)
-        lanes = F.explode(F.sequence(F.lit(_HOME_LANE), last_lane)).alias("lane")
-        delivered = is_message() | (F.col("lane") == _HOME_LANE)
-        receiver = F.coalesce("dst", "id").alias("id")
-
-        def advance(state: DataFrame) -> DataFrame:
-            moved = state.select("*", lanes).join(self._links, self._keys, "left")
-            return moved.where(delivered).groupBy(*keys, receiver).agg(*new_state)
-
-        return advance
-
-
-def is_message() -> Column:
-    return F.col("dst").isNotNull()
-
-
-def run_steps(
-    state: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
-    sends: Column,
-    most_saves: int | None = None,
-) -> tuple[DataFrame, bool]:
-    """Repeat `step` until no row `sends`; return the stored state and whether it got there."""
-    stored = LoopState(state.sparkSession, "graph-state")
-    for saves in count(1):
-        for _ in range(STEPS_PER_SAVE):
-            state = step(state)
-        state, measured = stored.save(state, senders=F.count_if(sends))
-        if not measured["senders"] or saves == most_saves:
-            return state, not measured["senders"]
-
-
-def spread_minimum(
-    network: Network,
-    seeds: DataFrame,
-    across_link: Column | None = None,
-    most_saves: int | None = None,
-) -> tuple[DataFrame, bool]:
-    """Give each vertex the least `value` that reaches it from `seeds`, and tell if all settled.
-
-    `across_link` is what a value becomes by following a link; it must not be less. Seed columns
-    other than `id` and `value` name separate searches. Only values that just fell are sent on.
-    """
-    keys = [name for name in seeds.columns if name not in ("id", "value")]
-    value, fell = F.col("value"), F.col("fell")
-    held = F.min(F.when(~is_message(), value))
-    offered = F.min(F.when(is_message(), value if across_link is None else across_link))
-    least = F.least(held, offered)
-    step = network.step(keys, fell, [least.alias("value"), (~least.eqNullSafe(held)).alias("fell")])
-    state, settled = run_steps(seeds.withColumn("fell", F.lit(True)), step, fell, most_saves)
-    return state.drop("fell"), settled
+        if self._every_lane is not None:
+            state = state.select("*", self._every_lane)
+        return state.join(self._links, self._keys).where(is_own_row() | sends)
+
+    def run(
+        self,
+        state: DataFrame,
+        keys: Sequence[str],
+        sends: Column,
+        new_state: Sequence[Column],
+        most_saves: int | None = None,
+    ) -> tuple[DataFrame, bool]:
+        """Step until no row `sends`; return the stored state and whether it got that far.
+
+        The state has one row per `keys` and `id`. Each step delivers it and applies the
+        aggregates `new_state` to what arrives at each vertex.
+        """
+        stored = LoopState(state.sparkSession, "graph-state")
+        receiver, senders = F.col("dst").alias("id"), F.count_if(sends)
+        for saves in count(1):
+            for _ in range(STEPS_PER_SAVE):
+                state = self.deliver(state, sends).groupBy(*keys, receiver).agg(*new_state)
+            state, measured = stored.save(state, senders=senders)
+            if not measured["senders"] or saves == most_saves:
+                return state, not measured["senders"]
+
+    def spread_minimum(
+        self, seeds: DataFrame, across_link: Column | None = None, most_saves: int | None = None
+    ) -> tuple[DataFrame, bool]:
+        """Give each vertex the least `value` that reaches it from `seeds`, as a `run`.
+
+        `across_link` is what a value becomes by following a link; it must not be less. Other
+        seed columns than `id` and `value` name separate searches. A value is sent on only when
+        it has just fallen.
+        """
+        keys = [name for name in seeds.columns if name not in ("id", "value")]
+        value, own = F.col("value"), F.when(is_own_row(), F.col("value"))
+        arriving = value if across_link is None else own.otherwise(across_link)
+        start = seeds.withColumn("before", F.lit(None).cast(seeds.schema["value"].dataType))
+        new_state = [F.min(arriving).alias("value"), F.min(own).alias("before")]
+        has_fallen = ~value.eqNullSafe(F.col("before"))
+        state, settled = self.run(start, keys, has_fallen, new_state, most_saves)
+        return state.drop("before"), settled

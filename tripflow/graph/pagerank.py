@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.graph.messages import Network, is_message, run_steps
+from tripflow.graph.messages import Network, is_own_row
+from tripflow.graph.property_graph import ENDS
 from tripflow.operators.joins import join_lookup
 
 RESET_PROBABILITY = 0.17
@@ -29,23 +30,19 @@ def pagerank(
     if not 0 < reset_probability <= 1 or tolerance <= 0:
         raise ValueError("PageRank needs a reset probability in (0, 1] and a positive tolerance")
 
-    out_degrees = links.groupBy(*by, F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-    start = (
-        vertices.select(*by, "id")
-        .join(out_degrees, [*by, "id"], "left")
-        .withColumns({name: F.lit(float(reset_probability)) for name in ("rank", "change")})
-    )
+    degrees = links.groupBy(*by, "src").agg(F.sum("weight").alias("degree"))
+    share = (1 - reset_probability) * F.col("weight") / F.col("degree")
+    shares = join_lookup(links, degrees, [*by, "src"]).select(*by, *ENDS, share.alias("share"))
 
-    sends = (F.col("change") > tolerance) & F.col("degree").isNotNull()
-    share = F.when(is_message(), F.col("change") * F.col("weight") / F.col("degree")).otherwise(0)
-    received = (1 - reset_probability) * F.sum(share)
+    first = F.lit(float(reset_probability))
+    start = vertices.select(*by, "id", first.alias("rank"), first.alias("change"))
+    received = F.col("change") * F.col("share")
     new_state = [
-        F.max(F.when(~is_message(), F.col("degree"))).alias("degree"),
-        (F.max(F.when(~is_message(), F.col("rank"))) + received).alias("rank"),
-        received.alias("change"),
+        F.sum(F.when(is_own_row(), F.col("rank")).otherwise(received)).alias("rank"),
+        F.sum(received).alias("change"),
     ]
-    with Network(links.select(*by, "src", "dst", "weight"), by) as network:
-        ranks, _ = run_steps(start, network.step(by, sends, new_state), sends)
+    with Network(vertices, shares, by) as network:
+        ranks, _ = network.run(start, by, F.col("change") > tolerance, new_state)
 
     means = ranks.groupBy(*by).agg(F.avg("rank").alias("mean"))
     scaled = join_lookup(ranks, means, by) if by else ranks.withColumn("mean", means.scalar())

@@ -5,27 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.graph.messages import Network, spread_minimum
+from tripflow.graph.messages import Network
 from tripflow.graph.property_graph import reverse, without_loops
 
 
-def _search(links: DataFrame, landmarks: DataFrame, start: Column, extend: Column) -> DataFrame:
+def _search(
+    vertices: DataFrame, links: DataFrame, landmarks: DataFrame, start: Column, extend: Column
+) -> DataFrame:
     seeds = landmarks.select("id", F.col("id").alias("landmark"), start.alias("value"))
-    with Network(reverse(without_loops(links))) as network:
-        found, _ = spread_minimum(network, seeds, extend)
+    with Network(vertices, reverse(without_loops(links))) as network:
+        found, _ = network.spread_minimum(seeds, extend)
     return found
 
 
-def hop_distances(links: DataFrame, landmarks: DataFrame) -> DataFrame:
+def hop_distances(vertices: DataFrame, links: DataFrame, landmarks: DataFrame) -> DataFrame:
     """`id`, `landmark` and the fewest links between them, for each landmark a vertex can reach.
 
     `landmarks` holds vertex ids in `id`. Paths follow link direction and may be of any length.
     """
-    found = _search(links.select("src", "dst"), landmarks, F.lit(0), F.col("value") + 1)
+    found = _search(vertices, links.select("src", "dst"), landmarks, F.lit(0), F.col("value") + 1)
     return found.select("id", "landmark", F.col("value").alias("distance"))
 
 
-def shortest_lengths(links: DataFrame, landmarks: DataFrame) -> DataFrame:
+def shortest_lengths(vertices: DataFrame, links: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Like `hop_distances` for links with a decimal `length` that is not negative.
 
     Gives the exact least total `length`, and the fewest `hops` among the paths that short.
@@ -37,13 +39,13 @@ def shortest_lengths(links: DataFrame, landmarks: DataFrame) -> DataFrame:
 
     longer = path(F.col("value.length") + F.col("length"), F.col("value.hops") + 1)
     empty = path(F.lit(0), F.lit(0))
-    found = _search(links.select("src", "dst", "length"), landmarks, empty, longer)
+    found = _search(vertices, links.select("src", "dst", "length"), landmarks, empty, longer)
     return found.select("id", "landmark", "value.*")
 
 
 def with_distance_map(vertices: DataFrame, links: DataFrame, landmarks: Sequence[int]) -> DataFrame:
     """All vertices with `distances`, a map from each listed landmark they reach to its hops."""
-    reached = hop_distances(links, vertices.where(F.col("id").isin(*landmarks)))
+    reached = hop_distances(vertices, links, vertices.where(F.col("id").isin(*landmarks)))
     entries = F.sort_array(F.collect_list(F.struct("landmark", "distance")))
     maps = reached.groupBy("id").agg(F.map_from_entries(entries).alias("distances"))
     with_maps = vertices.join(maps, "id", "left")

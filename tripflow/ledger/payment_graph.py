@@ -40,7 +40,8 @@ class PaymentGraph:
 
     def hops_to(self, target: str | None) -> DataFrame:
         """The fewest payments that lead from each address to `target`; null if none do."""
-        reached = hop_distances(self.links, self.addresses.where(F.col("address") == target))
+        landmark = self.addresses.where(F.col("address") == target)
+        reached = hop_distances(self.addresses, self.links, landmark)
         return self.addresses.join(reached, "id", "left").select("address", "distance")
 
     def networks(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.models.backtest import Backtest, backtest
 from tripflow.models.medians import GroupMedians, summarize
+from tripflow.operators.columns import computed_once
 from tripflow.trips.routes import with_route
 from tripflow.trips.traffic import duration_seconds
 
@@ -23,7 +24,8 @@ _BINS_PER_LOG = 32
 
 def _timed_trips(trips: DataFrame) -> DataFrame:
     timed = trips.withColumn("duration_seconds", duration_seconds())
-    return timed.where(F.col("duration_seconds").between(1, LONGEST_TRIP_SECONDS))
+    plausible = F.col("duration_seconds").between(1, LONGEST_TRIP_SECONDS)
+    return computed_once(timed, "duration_seconds").where(plausible)
 
 
 def _mean(value: Column) -> Column:

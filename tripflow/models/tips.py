@@ -9,6 +9,7 @@ from tripflow.functions.ratios import ratio
 from tripflow.models.backtest import Backtest, backtest
 from tripflow.models.medians import GroupMedians, summarize
 from tripflow.trips.routes import with_route
+from tripflow.trips.tips import paid_trips
 
 _LEVELS = (("payment_type", "pickup_borough"), ("payment_type",))
 _LEAST_TRIPS = 20
@@ -18,10 +19,6 @@ _BINS_PER_UNIT = 200
 _LAST_BIN = 5 * _BINS_PER_UNIT
 
 
-def _paid_trips(trips: DataFrame) -> DataFrame:
-    return trips.where((F.col("fare_amount") > 0) & (F.col("tip_amount") >= 0))
-
-
 @dataclass(frozen=True)
 class TipModel:
     """The median tip rate by payment type and pickup borough."""
@@ -35,7 +32,7 @@ class TipModel:
         """Learn from the trips that have a positive fare and a tip that is not negative."""
         rate = ratio(F.col("tip_amount"), F.col("fare_amount"))
         rate_bin = F.least(F.rint(rate * _BINS_PER_UNIT), F.lit(_LAST_BIN)).cast("int")
-        located = with_route(_paid_trips(trips), zones, keep_unknown=True)
+        located = with_route(paid_trips(trips), zones, keep_unknown=True)
         training = located.withColumn("rate_bin", rate_bin)
         counts, median_tip = summarize(training, [*_LEVELS[0], "rate_bin"], "tip_amount")
         return cls(zones, GroupMedians.fit(counts, "rate_bin", _LEVELS, _LEAST_TRIPS), median_tip)
@@ -48,7 +45,7 @@ class TipModel:
 
     def backtest(self, later_trips: DataFrame) -> Backtest:
         """Compare with always predicting the median tip of the training trips."""
-        rows = self.predict(_paid_trips(later_trips)).select(
+        rows = self.predict(paid_trips(later_trips)).select(
             "row_id", "tip_amount", "predicted_tip", F.lit(self.median_tip).alias("baseline")
         )
         return backtest(rows, "tip_amount", "predicted_tip", "mae")

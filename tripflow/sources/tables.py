@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.functions.times import Period
+from tripflow.operators.columns import computed_once
 from tripflow.sources import schemas
 from tripflow.sources.streams import watch_parquet
 
@@ -55,7 +56,8 @@ class Tables:
             return schemas.typed_trips(raw)
         bounds = picked_up.start.isoformat(), picked_up.end.isoformat()
         raw = raw.where(_text_may_lie_between("pickup_datetime", *bounds))
-        return schemas.typed_trips(raw).where(picked_up.holds(F.col("pickup_at")))
+        trips = computed_once(schemas.typed_trips(raw), "pickup_at")
+        return trips.where(picked_up.holds(F.col("pickup_at")))
 
     def trip_lines(self) -> DataFrame:
         return self.raw("trip_csv_lines", schemas.TRIP_LINES)
@@ -69,7 +71,8 @@ class Tables:
         # Only ten-digit timestamps, which leave no room for a leading zero, sort as text.
         if 10**9 <= low and high < 10**10:
             raw = raw.where(_text_may_lie_between("block_timestamp", str(low), str(high)))
-        return schemas.typed_blocks(raw).where(mined.holds(F.col("block_date")))
+        blocks = computed_once(schemas.typed_blocks(raw), "block_date")
+        return blocks.where(mined.holds(F.col("block_date")))
 
     def transactions(self) -> DataFrame:
         """Typed transactions, repeats included."""

@@ -15,7 +15,7 @@ def _block_totals(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     mined = transactions.where(F.col("block_hash").isNotNull())
     keys = ["block_hash", "tx_hash"]
     hour = floor_clock(utc_clock(F.col("block_timestamp")), SECONDS_PER_HOUR)
-    arrivals = drop_repeats(mined.select(*keys, "fee"), keys).unionByName(
+    arrivals = drop_repeats(mined.select(*keys, "fee"), *keys).unionByName(
         blocks.select("block_hash", hour.alias("hour_start")), allowMissingColumns=True
     )
     return arrivals.groupBy("block_hash").agg(

@@ -11,7 +11,7 @@ from tripflow.weblog.records import faulty_records, sound_records
 
 def record_log(records: DataFrame, folder: str) -> Flow:
     """Every parsed record, appended exactly once."""
-    return append_sink(records, folder)
+    return append_sink(records.drop("field_count"), folder)
 
 
 def validated_records(records: DataFrame, folder: str) -> tuple[Flow, Flow]:
@@ -25,4 +25,4 @@ def validated_records(records: DataFrame, folder: str) -> tuple[Flow, Flow]:
 def distinct_records(records: DataFrame, folder: str) -> Flow:
     """Each non-empty record text once, however much later it is sent again."""
     sent = records.where(F.col("record_text") != "").select("record_text", "hostname", "received_at")
-    return append_sink(drop_repeats(sent, ["record_text"]), folder)
+    return append_sink(drop_repeats(sent, "record_text"), folder)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tripflow.functions.ratios import ratio
 from tripflow.functions.times import to_instant, to_utc_clock
+from tripflow.operators.columns import computed_once
 from tripflow.operators.ranking import top_k_per_group
 from tripflow.storage.snapshots import SnapshotTable
 from tripflow.streaming import sinks
@@ -59,7 +60,8 @@ def host_counts(records: DataFrame, folder: str) -> Flow:
 
 def host_bytes(records: DataFrame, folder: str) -> Flow:
     """Bytes sent per window and host, from the records that name a host and a size."""
-    sized = records.withColumn("bytes", reply_bytes()).dropna(subset=["hostname", "bytes"])
+    sized = computed_once(records.withColumn("bytes", reply_bytes()), "bytes")
+    sized = sized.dropna(subset=["hostname", "bytes"])
     totals = _per_window(with_watermark(sized), "hostname", total_bytes=F.sum("bytes"))
     return sinks.change_log_sink(totals, [*_WINDOW, "hostname"], folder)
 
@@ -134,7 +136,7 @@ def count_by_request_time(
 
     Request times lag behind arrival, so here the watermark does drop records.
     """
-    timed = records.select(request_seconds().alias("seconds")).dropna()
+    timed = computed_once(records.select(request_seconds().alias("seconds")), "seconds").dropna()
     counted = timed.observe("timed", F.count("*").alias("records"))
     windows = with_watermark(counted, F.timestamp_seconds("seconds"))
     flow = sinks.change_log_sink(_per_window(windows, request_count=F.count("*")), _WINDOW, folder)

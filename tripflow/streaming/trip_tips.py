@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.columns import computed_once
 from tripflow.streaming.runner import Flow
 from tripflow.streaming.sinks import upsert_sink
 from tripflow.trips.routes import with_route
@@ -15,6 +16,7 @@ def route_daily_tips(trips: DataFrame, zones: DataFrame, folder: str) -> Flow:
     Trips may come months late, so there is no watermark. The state is one row per day and
     route, and each trigger upserts the changed days into a table with one part per year.
     """
-    dated = with_route(trips, zones).withColumn("pickup_date", F.col("pickup_at").cast("date"))
-    totals = tip_totals(dated.where(F.col("pickup_date").isNotNull()), "pickup_date", "route")
+    timed = computed_once(trips, "pickup_at").where(F.col("pickup_at").isNotNull())
+    pickup_date = F.col("pickup_at").cast("date").alias("pickup_date")
+    totals = tip_totals(with_route(timed, zones), pickup_date, "route")
     return upsert_sink(totals, ["pickup_date", "route"], F.year("pickup_date"), folder)

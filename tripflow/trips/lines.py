@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.csv_text import split_fields
+from tripflow.operators.columns import computed_once
 from tripflow.sources.schemas import TRIP_FIELDS, TYPED_TRIP_TIMES, fleet_columns
 
 OK, BAD_SHAPE, BAD_VALUE, SKIPPED = "ok", "bad_shape", "bad_value", "skipped"
@@ -33,11 +34,6 @@ def parse_trip_lines(lines: DataFrame, fleet: str = "yellow") -> DataFrame:
         .when(reduce(or_, unreadable), BAD_VALUE)
         .otherwise(OK)
     )
-    typed = F.struct(*(read(texts[name]).alias(name) for name, read in _READERS.items()))
-    # Unpacking through a generator keeps a later filter on `status` from parsing each line again.
-    return (
-        lines.withColumn("fields", split_fields(line))
-        .select("*", F.inline(F.array(typed)))
-        .withColumn("status", status)
-        .drop("fields")
-    )
+    split = computed_once(lines.withColumn("fields", split_fields(line)), "fields")
+    typed = split.withColumns({name: read(texts[name]) for name, read in _READERS.items()})
+    return computed_once(typed, *TRIP_COLUMNS).withColumn("status", status).drop("fields")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.ratios import exact_average, ratio
+from tripflow.operators.columns import computed_once
 from tripflow.operators.ranking import top_k
 from tripflow.trips.routes import with_route
 
@@ -85,14 +86,20 @@ def month_to_month(totals: DataFrame) -> DataFrame:
     )
 
 
+def paid_trips(trips: DataFrame) -> DataFrame:
+    """Trips with a positive fare and a recorded tip that is not negative."""
+    amounts = computed_once(trips, "fare_amount", "tip_amount")
+    return amounts.where((F.col("fare_amount") > 0) & (F.col("tip_amount") >= 0))
+
+
 def tipping_by_payment(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Tipping per route and payment type, over trips with a positive fare and a recorded tip.
+    """Tipping per route and payment type, over `paid_trips`.
 
     Cash tips are recorded as zero, so the mix of payment types explains much of a route's tips.
     """
     tip, passengers = F.col("tip_amount"), F.col("passenger_count")
-    paid = with_route(trips, zones).where((F.col("fare_amount") > 0) & (tip >= 0))
-    return paid.groupBy("route", "payment_type").agg(
+    groups = with_route(paid_trips(trips), zones).groupBy("route", "payment_type")
+    return groups.agg(
         F.count("*").alias("trip_count"),
         ratio(F.sum(tip), F.sum("fare_amount")).alias("tip_rate"),
         ratio(F.count_if(tip == 0), F.count("*")).alias("zero_tip_share"),

@@ -64,7 +64,8 @@ def same_area_edges(graph: Graph) -> DataFrame:
 
 def trips_to_zone(graph: Graph, target: int = AIRFIELD_ZONE) -> DataFrame:
     """Each zone, a label such as '7->1', and the fewest trips to `target`; null without a path."""
-    reached = hop_distances(graph.links, graph.vertices.where(F.col("id") == target))
+    landmark = graph.vertices.where(F.col("id") == target)
+    reached = hop_distances(graph.vertices, graph.links, landmark)
     return graph.vertices.join(reached, "id", "left").select(
         "id",
         F.format_string(f"%d->{target}", "id").alias(f"id_to_{target}"),
@@ -77,7 +78,8 @@ def trips_to_busiest_zones(graph: Graph) -> DataFrame:
     arrivals = graph.links.groupBy(F.col("dst").alias("id")).agg(F.sum("weight").alias("arrivals"))
     candidates = graph.vertices.where(F.col("borough").isNotNull()).join(arrivals, "id", "left")
     busiest_first = [F.desc_nulls_last("arrivals"), F.asc("id")]
-    return hop_distances(graph.links, top_k_per_group(candidates, ["borough"], busiest_first, 1))
+    landmarks = top_k_per_group(candidates, ["borough"], busiest_first, 1)
+    return hop_distances(graph.vertices, graph.links, landmarks)
 
 
 def miles_to_zone(trips: DataFrame, zones: DataFrame, target: int = AIRFIELD_ZONE) -> DataFrame:
@@ -87,8 +89,7 @@ def miles_to_zone(trips: DataFrame, zones: DataFrame, target: int = AIRFIELD_ZON
     medians = exact_quantiles(
         counts.where(F.col("trip_distance") > 0), ENDS, "trip_distance", {"length": Fraction(1, 2)}
     )
-    links = materialize(medians, "link-lengths")
-    reached = shortest_lengths(links, graph.vertices.where(F.col("id") == target))
+    reached = shortest_lengths(graph.vertices, medians, graph.vertices.where(F.col("id") == target))
     miles = F.col("length").cast("decimal(22,2)").alias("miles")
     return graph.vertices.join(reached, "id", "left").select("id", miles, "hops")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import fields
 from tripflow.functions.times import utc_clock
+from tripflow.operators.columns import computed_once
 
 # The fields of a record, in order.
 RECORD_FIELDS = ("idx", "hostname", "request_time", "method", "resource", "responsecode", "bytes")
@@ -19,20 +20,19 @@ _NO_BYTES = "-"
 def parse_records(lines: DataFrame) -> DataFrame:
     """One row per record, empty ones included, with its place in the line and its fields.
 
-    Fields stay text, exactly as sent. Missing ones are null and surplus ones are ignored.
+    Fields stay text, exactly as sent. Missing ones are null and surplus ones are ignored;
+    `field_count` tells how many there were.
     """
-    line = ("line_id", "received_at")
     pieces = F.posexplode(F.split("line_text", " ")).alias("record_no", "record_text")
-    return (
-        lines.select(*line, pieces)
-        .withColumn("fields", F.split("record_text", ","))
-        .select(
-            "line_id",
-            "record_no",
-            "received_at",
-            "record_text",
-            *(F.get("fields", place).alias(name) for place, name in enumerate(RECORD_FIELDS)),
-        )
+    records = lines.select("line_id", "received_at", pieces)
+    split = computed_once(records.withColumn("fields", F.split("record_text", ",")), "fields")
+    return split.select(
+        "line_id",
+        "record_no",
+        "received_at",
+        "record_text",
+        *(F.get("fields", place).alias(name) for place, name in enumerate(RECORD_FIELDS)),
+        F.size("fields").alias("field_count"),
     )
 
 
@@ -60,36 +60,39 @@ def is_gif() -> Column:
     return F.col("resource").contains("gif")
 
 
-def _fault() -> Column:
-    """The first reason to reject a record, or null for a sound one."""
-    field_count = F.size(F.split("record_text", ","))
-    return (
-        F.when(field_count < len(RECORD_FIELDS), "too_few_fields")
-        .when(field_count > len(RECORD_FIELDS), "too_many_fields")
+def _judged(records: DataFrame) -> DataFrame:
+    """Non-empty records with typed fields and the first `reason` to reject them, if any."""
+    numbers = {"seconds": request_seconds(), "status": status_code(), "size": reply_bytes()}
+    typed = computed_once(records.where(F.col("record_text") != "").withColumns(numbers), *numbers)
+    reason = (
+        F.when(F.col("field_count") < len(RECORD_FIELDS), "too_few_fields")
+        .when(F.col("field_count") > len(RECORD_FIELDS), "too_many_fields")
         .when(F.col("hostname") == "", "no_hostname")
-        .when(request_seconds().isNull(), "bad_time")
-        .when(status_code().isNull(), "bad_responsecode")
-        .when((F.col("bytes") != _NO_BYTES) & reply_bytes().isNull(), "bad_bytes")
+        .when(F.col("seconds").isNull(), "bad_time")
+        .when(F.col("status").isNull(), "bad_responsecode")
+        .when(F.col("size").isNull() & (F.col("bytes") != _NO_BYTES), "bad_bytes")
     )
+    return typed.withColumn("reason", reason)
 
 
 def faulty_records(records: DataFrame) -> DataFrame:
     """The non-empty records that are malformed, unchanged, with the `reason`."""
-    judged = records.select("line_id", "record_no", "record_text", _fault().alias("reason"))
-    return judged.where((F.col("record_text") != "") & F.col("reason").isNotNull())
+    faulty = _judged(records).where(F.col("reason").isNotNull())
+    return faulty.select("line_id", "record_no", "record_text", "reason")
 
 
 def sound_records(records: DataFrame) -> DataFrame:
     """All other non-empty records, typed."""
-    return records.where(_fault().isNull()).select(
+    sound = _judged(records).where(F.col("reason").isNull())
+    return sound.select(
         "line_id",
         "record_no",
         "received_at",
         "idx",
         "hostname",
-        utc_clock(request_seconds()).alias("requested_at"),
+        utc_clock(F.col("seconds")).alias("requested_at"),
         "method",
         "resource",
-        status_code().alias("responsecode"),
-        reply_bytes().alias("bytes"),
+        F.col("status").alias("responsecode"),
+        F.col("size").alias("bytes"),
     )
