@@ -5,7 +5,7 @@ shifts hours that daylight saving skips or repeats. These helpers measure from t
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,15 @@ class Period:
     def month(cls, year: int, month: int) -> "Period":
         return cls(date(year, month, 1), date(year + month // 12, month % 12 + 1, 1))
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """A year `2023`, a month `2023-02`, or a first and a last day `2023-02-01..2023-02-06`."""
+        if ".." in text:
+            first, last = map(date.fromisoformat, text.split(".."))
+            return cls(first, last + timedelta(days=1))
+        year, _, month = text.partition("-")
+        return cls.month(int(year), int(month)) if month else cls.year(int(year))
+
     def holds(self, moment: Column) -> Column:
         """Whether a date or a wall-clock time lies in the period."""
         return (moment >= F.lit(self.start)) & (moment < F.lit(self.end))
