@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graph.components import name_groups
+from tripflow.graph.loops import Loop
 from tripflow.graph.property_graph import both_ways, relabel, with_end_values
 from tripflow.operators.joins import join_lookup
-from tripflow.storage.scratch import LoopState
 
 LEAST_GAIN = 0.005
 
@@ -68,14 +68,15 @@ def _propose_moves(ties: DataFrame, members: DataFrame, total: int, seed: int) -
     )
 
 
-def _move_vertices(ties: DataFrame, total: int, least_gain: float) -> tuple[DataFrame, float]:
+def _move_vertices(
+    loop: Loop, ties: DataFrame, total: int, least_gain: float
+) -> tuple[DataFrame, float]:
     """From one community per vertex, move while it pays; give the members and the gain."""
-    stored = LoopState(ties.sparkSession, "community-moves")
     members = _degrees(ties).withColumns({"community": F.col("id"), "previous": F.col("id")})
     scores = []
     for step in count():
         proposed = _propose_moves(ties, members, total, seed=step)
-        proposed, measured = stored.save(proposed, modularity=F.sum("share"))
+        proposed, measured = loop.save("moves", proposed, modularity=F.sum("share"))
         scores.append(measured["modularity"])
         if step and scores[-1] - scores[-2] < least_gain:
             better = "community" if scores[-1] > scores[-2] else "previous"
@@ -99,15 +100,16 @@ def find_communities(
     labelled = vertices.join(_degrees(ties), "id", "left").select(
         "id", F.coalesce("degree", F.lit(0)).alias("degree"), F.col("id").alias("label")
     )
-    stored = LoopState(links.sparkSession, "community-ties")
+    loop = Loop(links.sparkSession, ties.count() + vertices.count())
     while True:
         merged = ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        ties, measured = stored.save(merged, total=F.sum("weight"))
+        ties, measured = loop.save("ties", merged, total=F.sum("weight"))
         if not measured["total"]:
             break
-        members, gain = _move_vertices(ties, measured["total"], least_gain)
+        members, gain = _move_vertices(loop, ties, measured["total"], least_gain)
         moved = join_lookup(labelled, members.withColumnRenamed("id", "label"), ["label"], "left")
         labelled = moved.select("id", "degree", F.coalesce("community", "label").alias("label"))
+        labelled, _ = loop.save("labels", labelled)
         if gain < least_gain:
             break
         ties = relabel(ties, members, "community")

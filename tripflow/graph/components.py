@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType
 
 from tripflow.graph.messages import Network
 from tripflow.graph.property_graph import (
+    ENDS,
     both_ways,
     linked_ids,
     relabel,
@@ -21,14 +22,14 @@ from tripflow.graph.property_graph import (
     without_loops,
 )
 from tripflow.operators.joins import join_lookup
-from tripflow.storage.scratch import LoopState, materialize
+from tripflow.storage.scratch import materialize
 
 
 def _bare_links(vertices: DataFrame, links: DataFrame) -> DataFrame:
     id_fields = vertices.schema["id"], links.schema["src"], links.schema["dst"]
     if any(field.dataType != LongType() for field in id_fields):
         raise TypeError("Components need bigint vertex ids; number_vertices provides them")
-    return without_loops(links).select("src", "dst")
+    return without_loops(links).select(*ENDS)
 
 
 def name_groups(labelled: DataFrame, name: str) -> DataFrame:
@@ -46,15 +47,14 @@ def _follow(labelled: DataFrame, found: DataFrame) -> DataFrame:
     return looked_up.select("id", F.coalesce("value", F.xxhash64("label")).alias("label"))
 
 
-def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """`id`, `component` (its smallest id) and `component_size`, ignoring link direction.
+def connected_labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `id` with a `label` that it shares with all vertices it is linked to, either way.
 
     Labels spread for a few steps, then all vertices of one label merge into a single vertex,
     and the smaller graph goes through the same. Each level shortens every path severalfold, so
     the number of steps grows with the logarithm of the longest chain.
     """
     remaining = _bare_links(vertices, links)
-    stored = LoopState(links.sparkSession, "merged-links")
     labelled = vertices.select("id", F.col("id").alias("label"))
     while True:
         seeds = vertices.select("id", F.xxhash64("id").alias("value"))
@@ -64,15 +64,20 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
         if settled:
             break
         merged = without_loops(relabel(remaining, found, "value")).distinct()
-        remaining, measured = stored.save(merged, links=F.count("*"))
+        remaining, measured = network.loop.save("links", merged, links=F.count("*"))
         if not measured["links"]:
             break
         vertices = linked_ids(remaining)
-    return name_groups(labelled, "component")
+    return labelled
 
 
-def _reach_labels(links: DataFrame) -> DataFrame:
-    """Per vertex, `reach`: the least label `upstream` of it and the least `downstream`."""
+def _split_off_components(links: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Some whole strong components (`id`, `value`), and the links and their number left to do.
+
+    A vertex whose least upstream and downstream labels agree is in that label's component. All
+    members of a component share both labels, so a link between vertices that differ in either
+    lies inside no component and is dropped.
+    """
     directed = links.withColumn("forward", F.lit(True)).unionByName(
         reverse(links).withColumn("forward", F.lit(False))
     )
@@ -81,33 +86,32 @@ def _reach_labels(links: DataFrame) -> DataFrame:
     )
     with Network(seeds, directed, by=["forward"]) as network:
         found, _ = network.spread_minimum(seeds)
+
     forward, value = F.col("forward"), F.col("value")
     reach = F.struct(
         F.min(F.when(forward, value)).alias("upstream"),
         F.min(F.when(~forward, value)).alias("downstream"),
     )
-    return found.groupBy("id").agg(reach.alias("reach"))
+    labels = found.groupBy("id").agg(reach.alias("reach"))
+    decided = F.col("reach.upstream") == F.col("reach.downstream")
+    undecided = with_end_values(links, labels.where(~decided), "reach")
+    inside = undecided.where(F.col("src_reach") == F.col("dst_reach")).select(*ENDS)
+    remaining, measured = network.loop.save("links", inside, links=F.count("*"))
+    components = labels.where(decided).select("id", F.col("reach.upstream").alias("value"))
+    return components, remaining, measured["links"]
 
 
 def strong_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """`id`, `component` (its smallest id) and `component_size` of mutually reachable vertices.
 
-    A vertex whose least upstream and downstream labels agree is in that label's component. All
-    members of a component share both labels, so links between vertices that differ in either
-    are dropped, and the search repeats in all remaining pieces at once.
+    Each search splits off some components and cuts the rest into pieces, and the next one
+    searches all pieces at once.
     """
-    remaining = _bare_links(vertices, links)
-    stored = LoopState(links.sparkSession, "undecided-links")
-    decided = F.col("reach.upstream") == F.col("reach.downstream")
-    found = []
+    remaining, found = _bare_links(vertices, links), []
     while True:
-        labels = _reach_labels(remaining)
-        found.append(labels.where(decided).select("id", F.col("reach.upstream").alias("value")))
-        inside_pieces = with_end_values(remaining, labels.where(~decided), "reach").where(
-            F.col("src_reach") == F.col("dst_reach")
-        )
-        remaining, measured = stored.save(inside_pieces.select("src", "dst"), links=F.count("*"))
-        if not measured["links"]:
+        components, remaining, links_left = _split_off_components(remaining)
+        found.append(components)
+        if not links_left:
             break
     alone = vertices.select("id", F.col("id").alias("label"))
     return name_groups(_follow(alone, reduce(DataFrame.unionByName, found)), "component")

@@ -6,15 +6,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.storage.scratch import LoopState, materialize_and_measure
+from tripflow.graph.loops import Loop
+from tripflow.storage.scratch import materialize_and_measure
 
 # Steps chained into one Spark query before the state is stored and tested for convergence.
 STEPS_PER_SAVE = 7
 
-# A vertex with more links than this is a hub. Only the largest are spread out, which bounds the
-# list; any other vertex then holds under a thousandth of the links and is joined in one piece.
-HUB_LINKS = 100_000
-MOST_HUBS = 1_000
+# A hub has more than this share of one task's links, so there are at most four hubs per task.
+HUB_SHARE_OF_TASK = 0.25
 
 
 def is_own_row() -> Column:
@@ -28,10 +27,10 @@ class Network:
     Every vertex gets a link to itself that carries its state forward, so that a step reads the
     state only once and several steps chain into one query.
 
-    A large graph's links are shuffled, sorted and cached once, and each step moves only the
-    state to them. The cache is filled from a stored table, so a lost executor's share is simply
-    read again. A hub's links are salted over one lane per shuffle partition, and its state is
-    copied to each lane. The columns `by` tell several graphs apart.
+    The links are shuffled, sorted and cached once, and each step moves only the state to them.
+    The cache is filled from a stored table, so a lost executor's share is simply read again.
+    A hub's links are salted over several lanes per task, and its state is copied to each lane.
+    The columns `by` tell several graphs apart.
     """
 
     def __init__(self, vertices: DataFrame, links: DataFrame, by: Sequence[str] = ()):
@@ -42,27 +41,26 @@ class Network:
         self._links, measured = materialize_and_measure(
             both.withColumnRenamed("src", "id"), "network", links=F.count("*")
         )
-        self._is_large = measured["links"] > HUB_LINKS
+        self._size = measured["links"]
         self._keys = [*by, "id"]
         self._every_lane: Column | None = None
+        self.loop = Loop(links.sparkSession, self._size)
 
     def __enter__(self) -> "Network":
-        if self._is_large:
+        if self.loop.tasks > 1:
             self._spread_hubs()
-            laid_out = self._links.repartition(*self._keys).sortWithinPartitions(*self._keys)
-            self._links = laid_out.persist()
-            # Spark plans with a cache's layout only once the cache has been filled.
-            self._links.count()
+        laid_out = self._links.repartition(*self._keys).sortWithinPartitions(*self._keys)
+        self._links = self.loop.cache(laid_out)
         return self
 
     def __exit__(self, *error) -> None:
         self._links.unpersist()
 
     def _spread_hubs(self) -> None:
-        degrees = self._links.groupBy("id").count().where(F.col("count") > HUB_LINKS)
-        if hubs := [hub for hub, _ in degrees.orderBy(F.desc("count")).take(MOST_HUBS)]:
-            partitions = int(self._links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            lanes = F.when(F.col("id").isin(hubs), partitions).otherwise(1)
+        hub_lanes = round(self.loop.tasks / HUB_SHARE_OF_TASK)
+        crowded = self._links.groupBy("id").count().where(F.col("count") > self._size / hub_lanes)
+        if hubs := [row["id"] for row in crowded.collect()]:
+            lanes = F.when(F.col("id").isin(hubs), hub_lanes).otherwise(1)
             self._links = self._links.withColumn("lane", F.pmod(F.hash("dst"), lanes))
             self._every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
             self._keys.append("lane")
@@ -74,7 +72,7 @@ class Network:
         """
         if self._every_lane is not None:
             state = state.select("*", self._every_lane)
-        return state.join(self._links, self._keys).where(is_own_row() | sends)
+        return self._links.join(state, self._keys).where(is_own_row() | sends)
 
     def run(
         self,
@@ -89,12 +87,11 @@ class Network:
         The state has one row per `keys` and `id`. Each step delivers it and applies the
         aggregates `new_state` to what arrives at each vertex.
         """
-        stored = LoopState(state.sparkSession, "graph-state")
         receiver, senders = F.col("dst").alias("id"), F.count_if(sends)
         for saves in count(1):
             for _ in range(STEPS_PER_SAVE):
                 state = self.deliver(state, sends).groupBy(*keys, receiver).agg(*new_state)
-            state, measured = stored.save(state, senders=senders)
+            state, measured = self.loop.save("state", state, senders=senders)
             if not measured["senders"] or saves == most_saves:
                 return state, not measured["senders"]
 

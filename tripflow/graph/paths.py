@@ -6,15 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graph.messages import Network
-from tripflow.graph.property_graph import reverse, without_loops
+from tripflow.graph.property_graph import ENDS, reverse, without_loops
+from tripflow.operators.joins import join_lookup
+
+# A search that is not done after this many saves shortens all relay chains 2**4-fold and goes on.
+# Six such rewrites cover chains of 16 million links, and the last search runs to its end.
+_SAVES_PER_SEARCH = (3, 3, 3, 3, 3, 3, None)
+_DOUBLINGS = 4
+
+
+def _skip_relays(links: DataFrame, landmarks: DataFrame) -> DataFrame:
+    """Lead each link that ends at a relay on to where that relay leads, adding up their costs.
+
+    A relay has a single link onward and is no landmark, so every path through it takes that
+    link. No distance changes, and each chain of relays takes half as many steps as before.
+    """
+    costs = [field for field in links.schema if field.name not in ENDS]
+    onward = (F.max(name).alias(f"next_{name}") for name in links.columns if name != "src")
+    relays = (
+        links.groupBy(F.col("src").alias("id"))
+        .agg(F.count("*").alias("ways"), *onward)
+        .where(F.col("ways") == 1)
+        .join(landmarks.select("id"), "id", "left_anti")
+    )
+    totals = (
+        F.coalesce(F.col(c.name) + F.col(f"next_{c.name}"), c.name).cast(c.dataType).alias(c.name)
+        for c in costs
+    )
+    led_on = join_lookup(links, relays.withColumnRenamed("id", "dst"), ["dst"], "left")
+    return without_loops(led_on.select("src", F.coalesce("next_dst", "dst").alias("dst"), *totals))
 
 
 def _search(
     vertices: DataFrame, links: DataFrame, landmarks: DataFrame, start: Column, extend: Column
 ) -> DataFrame:
-    seeds = landmarks.select("id", F.col("id").alias("landmark"), start.alias("value"))
-    with Network(vertices, reverse(without_loops(links))) as network:
-        found, _ = network.spread_minimum(seeds, extend)
+    """Each vertex's least `value` per landmark. `extend` may use a link's costs and its `hops`."""
+    found = landmarks.select("id", F.col("id").alias("landmark"), start.alias("value"))
+    links = without_loops(links).withColumn("hops", F.lit(1))
+    for most_saves in _SAVES_PER_SEARCH:
+        with Network(vertices, reverse(links)) as network:
+            found, settled = network.spread_minimum(found, extend, most_saves)
+        if settled:
+            break
+        for _ in range(_DOUBLINGS):
+            links, _ = network.loop.save("links", _skip_relays(links, landmarks))
     return found
 
 
@@ -23,7 +58,8 @@ def hop_distances(vertices: DataFrame, links: DataFrame, landmarks: DataFrame) -
 
     `landmarks` holds vertex ids in `id`. Paths follow link direction and may be of any length.
     """
-    found = _search(vertices, links.select("src", "dst"), landmarks, F.lit(0), F.col("value") + 1)
+    longer = F.col("value") + F.col("hops")
+    found = _search(vertices, links.select(*ENDS), landmarks, F.lit(0), longer)
     return found.select("id", "landmark", F.col("value").alias("distance"))
 
 
@@ -37,9 +73,9 @@ def shortest_lengths(vertices: DataFrame, links: DataFrame, landmarks: DataFrame
     def path(length: Column, hops: Column) -> Column:
         return F.struct(length.cast(total_type).alias("length"), hops.alias("hops"))
 
-    longer = path(F.col("value.length") + F.col("length"), F.col("value.hops") + 1)
-    empty = path(F.lit(0), F.lit(0))
-    found = _search(vertices, links.select("src", "dst", "length"), landmarks, empty, longer)
+    longer = path(F.col("value.length") + F.col("length"), F.col("value.hops") + F.col("hops"))
+    links = links.select(*ENDS, F.col("length").cast(total_type))
+    found = _search(vertices, links, landmarks, path(F.lit(0), F.lit(0)), longer)
     return found.select("id", "landmark", "value.*")
 
 

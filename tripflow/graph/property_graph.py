@@ -117,11 +117,14 @@ def relabel(links: DataFrame, vertices: DataFrame, column: str) -> DataFrame:
 
 
 def number_vertices(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored vertices (`id`, `name`) and links with bigint ids, which sort as the names do.
+    """From stored links between names: stored vertices (`id`, `name`) and links with bigint ids.
 
-    Iterations then shuffle and compare eight bytes per vertex, however long its name is.
+    Iterations then shuffle and compare eight bytes per vertex, however long its name is. An id
+    is the name's hash, which needs no join. If two names share a hash, all are numbered instead.
     """
-    numbers = linked_ids(links).orderBy("id").withColumn("number", F.monotonically_increasing_id())
-    numbers = materialize(numbers, "vertex-numbers")
-    vertices = numbers.select(F.col("number").alias("id"), F.col("id").alias("name"))
-    return vertices, materialize(relabel(links, numbers, "number"), "numbered-links")
+    names = linked_ids(links).withColumnRenamed("id", "name")
+    vertices = materialize(names.select(F.xxhash64("name").alias("id"), "name"), "vertices")
+    if vertices.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        return vertices, links.withColumns({end: F.xxhash64(end) for end in ENDS})
+    vertices = materialize(vertices.withColumn("id", F.monotonically_increasing_id()), "vertices")
+    return vertices, materialize(relabel(links, vertices.toDF("number", "id"), "number"), "links")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.graph.components import connected_components
+from tripflow.graph.components import connected_labels, name_groups
 from tripflow.graph.pagerank import pagerank
 from tripflow.graph.paths import hop_distances
 from tripflow.graph.patterns import three_cycle_counts
@@ -26,13 +26,20 @@ class PaymentGraph:
     links: DataFrame
 
     @classmethod
-    def of(cls, transactions: DataFrame, blocks: DataFrame) -> "PaymentGraph":
-        """The graph of the distinct transactions that have both addresses and a known block."""
+    def of(cls, transactions: DataFrame, blocks: DataFrame, weighted: bool) -> "PaymentGraph":
+        """The graph of the transactions that have both addresses and a known block.
+
+        `weighted` links count their distinct transactions. Only `ranks` needs that, and it
+        takes the widest shuffle of all.
+        """
         renamed = transactions.withColumnsRenamed({"from_address": "src", "to_address": "dst"})
-        payments = distinct_transactions(renamed.dropna(subset=ENDS), *ENDS)
-        confirmed = join_lookup(payments, distinct_blocks(blocks), ["block_hash"])
-        vertices, links = number_vertices(materialize(merge_parallel(confirmed), "payments"))
-        return cls(vertices.withColumnRenamed("name", "address"), links)
+        payments = renamed.dropna(subset=ENDS)
+        if weighted:
+            payments = distinct_transactions(payments, *ENDS)
+        links = merge_parallel(join_lookup(payments, distinct_blocks(blocks), ["block_hash"]))
+        stored = materialize(links if weighted else links.drop("weight"), "payments")
+        vertices, numbered = number_vertices(stored)
+        return cls(vertices.withColumnRenamed("name", "address"), numbered)
 
     def ranks(self) -> DataFrame:
         ranks = pagerank(self.addresses, self.links)
@@ -46,11 +53,9 @@ class PaymentGraph:
 
     def networks(self) -> DataFrame:
         """Each address with the size and smallest address of its connected component."""
-        members = self.addresses.join(connected_components(self.addresses, self.links), "id")
-        names = self.addresses.toDF("component", "smallest_address")
-        return join_lookup(members, names, ["component"]).select(
-            "address", F.col("smallest_address").alias("component"), "component_size"
-        )
+        members = self.addresses.join(connected_labels(self.addresses, self.links), "id")
+        named = name_groups(members.select(F.col("address").alias("id"), "label"), "component")
+        return named.withColumnRenamed("id", "address")
 
     def three_cycles(self) -> DataFrame:
         """Addresses on circular payments among three parties, with their number of circles."""

@@ -25,9 +25,9 @@ def _zones(spark: SparkSession, data_dir: str) -> Graph:
     return zone_graph.build_graph(tables.raw_trips("green"), tables.zones())
 
 
-def _payments(spark: SparkSession, data_dir: str) -> PaymentGraph:
+def _payments(spark: SparkSession, data_dir: str, weighted: bool = False) -> PaymentGraph:
     tables = Tables(spark, data_dir)
-    return PaymentGraph.of(tables.transactions(), tables.blocks())
+    return PaymentGraph.of(tables.transactions(), tables.blocks(), weighted)
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address's PageRank over confirmed payments."""
-    return _payments(spark, data_dir).ranks()
+    return _payments(spark, data_dir, weighted=True).ranks()
 
 
 def address_hops_to_top_miner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,21 @@
-"""Starting a Spark session, and supplying settings that its owner left open."""
+"""Starting a Spark session, and adjusting settings without overruling the session's owner."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+Settings = Mapping[str, str | int | bool]
 
 
 def start_session(
-    name: str, master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str, master: str | None = None, settings: Settings | None = None
 ) -> SparkSession:
     """Start or fetch a session. Cluster size and store credentials come from spark-submit."""
     builder = SparkSession.builder.appName(name).config(
         map={
             # Recording a Python call site per column expression dominates the time to plan.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": False,
             **(settings or {}),
         }
     )
@@ -25,7 +27,7 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session does not have."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
@@ -35,3 +37,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def tuned_session(spark: SparkSession, settings: Settings) -> SparkSession:
+    """Another session on the same executors, which differs from `spark` only in `settings`."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same query, to be run under the settings of another `session`."""
+    if rows.sparkSession is session:
+        return rows
+    # A union belongs to the session of its first input, and the optimizer drops an empty one.
+    return session.range(0).select().where("false").unionByName(rows, allowMissingColumns=True)

@@ -63,22 +63,3 @@ def materialize_and_measure(
     rows: DataFrame, label: str, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     return write_and_measure(rows, scratch_path(rows.sparkSession, label), **measures)
-
-
-class LoopState:
-    """The table that a loop carries from one iteration to the next.
-
-    Each `save` removes the version before it, so a loop of any length holds two at most.
-    """
-
-    def __init__(self, spark: SparkSession, label: str):
-        self._path = scratch_folder(spark, label)
-        self._folder = Folder(spark, self._path)
-        self._version = 0
-
-    def save(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        saved = write_and_measure(rows, f"{self._path}/{self._version}", **measures)
-        if self._version:
-            self._folder.remove(str(self._version - 1))
-        self._version += 1
-        return saved
