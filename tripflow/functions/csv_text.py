@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD_AND_COMMA = r'("[^"]*"|[^,]*),'
-_QUOTED_FIELD = r'\A"([^"]*)"\z'
+_FIELD_AND_COMMA = r"""(?x)
+    (?: " (?= [^"]* ", ) )?     # an opening quote, if the next quote ends the field
+    ( (?<=") [^"]* | [^,]* )    # the field: up to that quote, or else up to the next comma
+    "? ,
+"""
 
 
 def split_fields(line: Column) -> Column:
@@ -13,6 +16,5 @@ def split_fields(line: Column) -> Column:
     Unlike `from_csv`, this neither pads short lines nor cuts long ones, so the size of the
     result shows whether the line has the right shape.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, _QUOTED_FIELD, "$1"))
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))

@@ -14,13 +14,29 @@ from pyspark.sql import functions as F
 FieldReader = Callable[[Column], Column]
 
 
+def _has_form(text: Column, form: str) -> Column:
+    return text.rlike(rf"\A *{form} *\z")
+
+
 def _read(text: Column, form: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A *{form} *\z"), text.try_cast(data_type))
+    return F.when(_has_form(text, form), text.try_cast(data_type))
 
 
 def wall_clock(text: Column) -> Column:
     """A valid `yyyy-MM-dd HH:mm:ss`, without a time zone."""
-    return _read(text, r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d", "timestamp_ntz")
+    # The pattern costs three times as much as the cast. These few bytes rule out every other
+    # form that the cast accepts, so nearly all rows skip it.
+    raw = text.cast("binary")
+    is_plain = (
+        (F.octet_length(text) == 19)
+        & (text >= "0001")
+        & (raw.substr(5, 1) == b"-")
+        & (raw.substr(11, 1) == b" ")
+        & raw.substr(17, 2).between(b":0", b":5")
+        & raw.substr(19, 1).between(b"0", b"9")
+    )
+    has_form = _has_form(text, r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d")
+    return F.when(is_plain | has_form, text.try_cast("timestamp_ntz"))
 
 
 def amount(text: Column) -> Column:

@@ -60,16 +60,23 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def months_from(start: Column, end: Column) -> Column:
+    """Calendar months from one date to another, whatever their days."""
+    return 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)
+
+
 def since_epoch(clock: Column) -> Column:
     """Seconds, to the microsecond, from 1970 to a UTC wall-clock time."""
     return (clock - F.expr(_EPOCH)).cast("decimal(18,6)")
 
 
 def utc_date(epoch_seconds: Column) -> Column:
+    """The UTC date of a time in seconds since 1970."""
     return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_clock(epoch_seconds: Column) -> Column:
+    """The UTC wall-clock time of a time in seconds since 1970."""
     return F.expr(_EPOCH) + F.expr("INTERVAL '1' SECOND") * epoch_seconds
 
 

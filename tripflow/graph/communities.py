@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.graph.components import name_groups
 from tripflow.graph.loops import Loop
-from tripflow.graph.property_graph import both_ways, relabel, with_end_values
+from tripflow.graph.property_graph import ENDS, both_ways, relabel, with_end_values
 from tripflow.operators.joins import join_lookup
 
 LEAST_GAIN = 0.005
@@ -96,21 +96,23 @@ def find_communities(
 
     A step or a level that raises modularity by less than `least_gain` is the last of its kind.
     """
-    ties = both_ways(links)
-    labelled = vertices.join(_degrees(ties), "id", "left").select(
-        "id", F.coalesce("degree", F.lit(0)).alias("degree"), F.col("id").alias("label")
-    )
-    loop = Loop(links.sparkSession, ties.count() + vertices.count())
-    while True:
-        merged = ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        ties, measured = loop.save("ties", merged, total=F.sum("weight"))
-        if not measured["total"]:
-            break
-        members, gain = _move_vertices(loop, ties, measured["total"], least_gain)
-        moved = join_lookup(labelled, members.withColumnRenamed("id", "label"), ["label"], "left")
-        labelled = moved.select("id", "degree", F.coalesce("community", "label").alias("label"))
-        labelled, _ = loop.save("labels", labelled)
+    loop = Loop(both_ways(links))
+    ties = loop.table
+    alone = _degrees(ties).withColumn("label", F.col("id"))
+    labelled, measured = loop.save("labels", alone, total=F.sum("degree"))
+    total, new_label = measured["total"], F.col("community").alias("label")
+    while total:
+        members, gain = _move_vertices(loop, ties, total, least_gain)
+        moved = join_lookup(labelled, members.withColumnRenamed("id", "label"), ["label"])
+        labelled, _ = loop.save("labels", moved.select("id", "degree", new_label))
         if gain < least_gain:
             break
-        ties = relabel(ties, members, "community")
-    return name_groups(labelled, "community").select("id", "community", "degree")
+        merged = relabel(ties, members, "community").groupBy(*ENDS)
+        ties, _ = loop.save("ties", merged.agg(F.sum("weight").alias("weight")))
+
+    linked = name_groups(loop.result("labels"), "community")
+    return vertices.join(linked, "id", "left").select(
+        "id",
+        F.coalesce("community", "id").alias("community"),
+        F.coalesce("degree", F.lit(0)).alias("degree"),
+    )

@@ -22,7 +22,7 @@ from tripflow.graph.property_graph import (
     without_loops,
 )
 from tripflow.operators.joins import join_lookup
-from tripflow.storage.scratch import materialize
+from tripflow.storage.scratch import materialize, materialize_and_measure
 
 
 def _bare_links(vertices: DataFrame, links: DataFrame) -> DataFrame:
@@ -33,8 +33,10 @@ def _bare_links(vertices: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def name_groups(labelled: DataFrame, name: str) -> DataFrame:
-    """Replace `label` by `name`, the smallest `id` that shares it, and by `<name>_size`."""
-    labelled = materialize(labelled, "labels")
+    """Replace `label` by `name`, the smallest `id` that shares it, and by `<name>_size`.
+
+    `labelled` is read twice, so it should be a stored table.
+    """
     groups = labelled.groupBy("label").agg(
         F.min("id").alias(name), F.count("*").alias(f"{name}_size")
     )
@@ -64,7 +66,7 @@ def connected_labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
         if settled:
             break
         merged = without_loops(relabel(remaining, found, "value")).distinct()
-        remaining, measured = network.loop.save("links", merged, links=F.count("*"))
+        remaining, measured = materialize_and_measure(merged, "links", links=F.count("*"))
         if not measured["links"]:
             break
         vertices = linked_ids(remaining)
@@ -96,7 +98,7 @@ def _split_off_components(links: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     decided = F.col("reach.upstream") == F.col("reach.downstream")
     undecided = with_end_values(links, labels.where(~decided), "reach")
     inside = undecided.where(F.col("src_reach") == F.col("dst_reach")).select(*ENDS)
-    remaining, measured = network.loop.save("links", inside, links=F.count("*"))
+    remaining, measured = materialize_and_measure(inside, "links", links=F.count("*"))
     components = labels.where(decided).select("id", F.col("reach.upstream").alias("value"))
     return components, remaining, measured["links"]
 
@@ -114,4 +116,5 @@ def strong_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
         if not links_left:
             break
     alone = vertices.select("id", F.col("id").alias("label"))
-    return name_groups(_follow(alone, reduce(DataFrame.unionByName, found)), "component")
+    labelled = _follow(alone, reduce(DataFrame.unionByName, found))
+    return name_groups(materialize(labelled, "labels"), "component")

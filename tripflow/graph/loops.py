@@ -4,10 +4,12 @@ import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripflow.session import in_session, tuned_session
+from tripflow.session import tuned_session
 from tripflow.storage.files import Folder
-from tripflow.storage.scratch import scratch_folder, write_and_measure
+from tripflow.storage.scratch import scratch_folder, write_measuring
 
 # A task is worth starting for this many rows, and should get no more than that many.
 FEWEST_ROWS_PER_TASK = 40_000
@@ -15,35 +17,33 @@ MOST_ROWS_PER_TASK = 4_000_000
 
 
 class Loop:
-    """Runs and stores the iterations of an algorithm over about `rows` rows.
+    """Stores the iterations of an algorithm that reads one `table` again and again.
 
-    A loop pays every fixed cost dozens of times, so its queries run under settings of their
-    own: as many shuffle partitions as the rows warrant, no broadcasts, and adaptive execution
-    only where there are enough rows for a hot key to matter. The caller's session is untouched.
+    A loop pays every fixed cost dozens of times, so it has a session of its own: as many
+    shuffle partitions as the table's `size` warrants, no broadcasts, and adaptive execution
+    only where there are enough rows for a hot key to matter. Queries that start from `table`
+    or from what `save` returns run in that session. The caller's session is untouched.
     """
 
-    def __init__(self, spark: SparkSession, rows: int):
-        busy_cores = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
-        self.tasks = max(1, busy_cores, math.ceil(rows / MOST_ROWS_PER_TASK))
+    def __init__(self, table: DataFrame):
+        self._caller = table.sparkSession
+        self._path = scratch_folder(self._caller, "loop")
+        self._versions: dict[str, int] = {}
+        self._schemas: dict[str, StructType] = {}
+
+        self.size: int = self._write("table", table, size=F.count("*"))["size"]
+        cores = self._caller.sparkContext.defaultParallelism
+        busy_cores = min(cores, self.size // FEWEST_ROWS_PER_TASK)
+        self.tasks = max(1, busy_cores, math.ceil(self.size / MOST_ROWS_PER_TASK))
         settings = {
             "spark.sql.shuffle.partitions": self.tasks,
-            "spark.sql.adaptive.enabled": rows > MOST_ROWS_PER_TASK,
+            "spark.sql.adaptive.enabled": self.size > MOST_ROWS_PER_TASK,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             # Equal steps then share their generated code, which is compiled only once.
             "spark.sql.codegen.useIdInClassName": False,
         }
-        self._caller, self._session = spark, tuned_session(spark, settings)
-        self._path = scratch_folder(spark, "loop")
-        self._folder = Folder(spark, self._path)
-        self._versions: dict[str, int] = {}
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache rows as the loop's settings lay them out. The caller must `unpersist` them."""
-        cached = in_session(rows, self._session).persist()
-        if self.tasks > 1:
-            # Adaptive execution plans with a cache's layout only once the cache is filled.
-            cached.count()
-        return cached
+        self._session = tuned_session(self._caller, settings)
+        self.table = self._read("table", self._session)
 
     def save(
         self, name: str, rows: DataFrame, /, **measures: Column
@@ -52,9 +52,21 @@ class Loop:
 
         The version before is then removed, so a loop of any length holds two at most.
         """
-        version = self._versions[name] = self._versions.get(name, 0) + 1
-        path = f"{self._path}/{name}-{version}"
-        stored, measured = write_and_measure(in_session(rows, self._session), path, **measures)
+        measured = self._write(name, rows, **measures)
+        return self._read(name, self._session), measured
+
+    def result(self, name: str) -> DataFrame:
+        """The last version of the table `name`, for queries in the caller's session."""
+        return self._read(name, self._caller)
+
+    def _write(self, name: str, rows: DataFrame, /, **measures: Column) -> dict[str, Any]:
+        version = self._versions.get(name, 0) + 1
+        measured = write_measuring(rows, f"{self._path}/{name}-{version}", **measures)
+        self._versions[name], self._schemas[name] = version, rows.schema
         if version > 1:
-            self._folder.remove(f"{name}-{version - 1}")
-        return in_session(stored, self._caller), measured
+            Folder(self._caller, self._path).remove(f"{name}-{version - 1}")
+        return measured
+
+    def _read(self, name: str, session: SparkSession) -> DataFrame:
+        path = f"{self._path}/{name}-{self._versions[name]}"
+        return session.read.schema(self._schemas[name]).parquet(path)

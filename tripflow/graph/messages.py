@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graph.loops import Loop
-from tripflow.storage.scratch import materialize_and_measure
 
 # Steps chained into one Spark query before the state is stored and tested for convergence.
 STEPS_PER_SAVE = 7
 
-# A hub has more than this share of one task's links, so there are at most four hubs per task.
-HUB_SHARE_OF_TASK = 0.25
+# A hub is a vertex whose links fill more than one lane, so there are at most four hubs per task.
+LANES_PER_TASK = 4
 
 
 def is_own_row() -> Column:
@@ -29,7 +28,7 @@ class Network:
 
     The links are shuffled, sorted and cached once, and each step moves only the state to them.
     The cache is filled from a stored table, so a lost executor's share is simply read again.
-    A hub's links are salted over several lanes per task, and its state is copied to each lane.
+    A hub's links are salted over as many lanes as they fill, and its state is copied to each.
     The columns `by` tell several graphs apart.
     """
 
@@ -38,29 +37,31 @@ class Network:
         both = own_links.withColumn("is_own_row", F.lit(True)).unionByName(
             links.withColumn("is_own_row", F.lit(False)), allowMissingColumns=True
         )
-        self._links, measured = materialize_and_measure(
-            both.withColumnRenamed("src", "id"), "network", links=F.count("*")
-        )
-        self._size = measured["links"]
+        self.loop = Loop(both.withColumnRenamed("src", "id"))
+        self._links = self.loop.table
         self._keys = [*by, "id"]
         self._every_lane: Column | None = None
-        self.loop = Loop(links.sparkSession, self._size)
 
     def __enter__(self) -> "Network":
         if self.loop.tasks > 1:
             self._spread_hubs()
-        laid_out = self._links.repartition(*self._keys).sortWithinPartitions(*self._keys)
-        self._links = self.loop.cache(laid_out)
+        laid_out = self._links.repartition(self.loop.tasks, *self._keys)
+        self._links = laid_out.sortWithinPartitions(*self._keys).persist()
+        if self.loop.tasks > 1:
+            # Adaptive execution plans with a cache's layout only once the cache is filled.
+            self._links.count()
         return self
 
     def __exit__(self, *error) -> None:
         self._links.unpersist()
 
     def _spread_hubs(self) -> None:
-        hub_lanes = round(self.loop.tasks / HUB_SHARE_OF_TASK)
-        crowded = self._links.groupBy("id").count().where(F.col("count") > self._size / hub_lanes)
-        if hubs := [row["id"] for row in crowded.collect()]:
-            lanes = F.when(F.col("id").isin(hubs), hub_lanes).otherwise(1)
+        filled = F.count("*") * (LANES_PER_TASK * self.loop.tasks / self.loop.size)
+        # Rounding up to a power of two leaves only a few sizes of hub to tell apart.
+        rounded = F.pow(2, F.ceil(F.log2(filled))).cast("int").alias("lanes")
+        hubs = self._links.groupBy("id").agg(rounded).where(F.col("lanes") > 1)
+        if sizes := hubs.groupBy("lanes").agg(F.collect_list("id")).collect():
+            lanes = F.coalesce(*(F.when(F.col("id").isin(ids), n) for n, ids in sizes), F.lit(1))
             self._links = self._links.withColumn("lane", F.pmod(F.hash("dst"), lanes))
             self._every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
             self._keys.append("lane")
@@ -93,7 +94,7 @@ class Network:
                 state = self.deliver(state, sends).groupBy(*keys, receiver).agg(*new_state)
             state, measured = self.loop.save("state", state, senders=senders)
             if not measured["senders"] or saves == most_saves:
-                return state, not measured["senders"]
+                return self.loop.result("state"), not measured["senders"]
 
     def spread_minimum(
         self, seeds: DataFrame, across_link: Column | None = None, most_saves: int | None = None

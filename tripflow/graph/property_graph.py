@@ -116,15 +116,16 @@ def relabel(links: DataFrame, vertices: DataFrame, column: str) -> DataFrame:
     return with_end_values(links, vertices, column).drop(*ENDS).withColumnsRenamed(renamed)
 
 
-def number_vertices(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From stored links between names: stored vertices (`id`, `name`) and links with bigint ids.
+def number_vertices(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From edges between names: a stored table of `id` and `name`, and the edges between the ids.
 
-    Iterations then shuffle and compare eight bytes per vertex, however long its name is. An id
-    is the name's hash, which needs no join. If two names share a hash, all are numbered instead.
+    All later steps then shuffle and compare eight bytes per vertex, however long its name is.
+    An id is the name's hash, which needs no join. If two names share a hash, all are numbered
+    instead.
     """
-    names = linked_ids(links).withColumnRenamed("id", "name")
-    vertices = materialize(names.select(F.xxhash64("name").alias("id"), "name"), "vertices")
-    if vertices.groupBy("id").count().where(F.col("count") > 1).isEmpty():
-        return vertices, links.withColumns({end: F.xxhash64(end) for end in ENDS})
-    vertices = materialize(vertices.withColumn("id", F.monotonically_increasing_id()), "vertices")
-    return vertices, materialize(relabel(links, vertices.toDF("number", "id"), "number"), "links")
+    ids = linked_ids(edges).select(F.xxhash64("id").alias("id"), F.col("id").alias("name"))
+    names = materialize(ids, "names")
+    if names.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        return names, edges.withColumns({end: F.xxhash64(end) for end in ENDS})
+    names = materialize(names.withColumn("id", F.monotonically_increasing_id()), "names")
+    return names, relabel(edges, names.toDF("number", "id"), "number")

@@ -48,7 +48,8 @@ def load_deliveries(lines: DataFrame, table_path: str, fleet: str = "yellow") ->
             _deliveries(spark, newer), ["file_month", "revision"], "left_semi"
         )
         trips = parse_trip_lines(chosen, fleet).where(F.col("status") == OK)
-        table.replace_parts(trips, F.col("file_month"), emptied=newer, revisions=stored | newer)
+        staged = table.stage(trips, F.col("file_month"))
+        table.commit(staged, emptied=newer, revisions=stored | newer)
     logger.info("Replaced %d of %d offered months in %s", len(newer), len(offered), table_path)
     return newer
 

@@ -7,88 +7,96 @@ the one with the smallest block hash. That order is total, so loads may come in
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.ledger.matching import distinct_blocks
 from tripflow.operators.joins import join_lookup
-from tripflow.operators.ranking import top_k_per_group
 from tripflow.sources.csv_files import read_block_files, read_transaction_files
 from tripflow.sources.schemas import typed_blocks, typed_transactions
-from tripflow.storage.scratch import materialize, materialize_and_measure
 from tripflow.storage.snapshots import SnapshotTable
 
 CONFIRMED, PENDING, UNMATCHED = "confirmed", "pending", "unmatched"
 
+# `part` is where a row is stored, and `replaces` is the part of the row that it superseded.
 _SCHEMA = """
     tx_hash string, block_hash string, block_number bigint, from_address string,
     to_address string, tx_value decimal(38,0), fee decimal(38,0), status string, block_date date,
-    part string
+    part string, replaces string
 """
-_EXPORTED = ("tx_hash", "block_hash", "block_number", "from_address", "to_address", "tx_value", "fee")
-_UNCONFIRMED_PART = "unconfirmed"
+_IDENTITY = ("tx_hash", "block_hash", "block_number")
+_PAYMENT = ("from_address", "to_address", "tx_value", "fee")
 
 logger = logging.getLogger(__name__)
 
 
-def _table(spark: SparkSession, table_path: str) -> SnapshotTable:
+def transaction_table(spark: SparkSession, table_path: str) -> SnapshotTable:
+    """The stored rows, with one part per load and status."""
     return SnapshotTable(spark, table_path, StructType.fromDDL(_SCHEMA))
 
 
-def _precedence() -> Column:
-    """A value that is least for the row that should be current."""
-    return F.struct(
-        (F.col("status") != CONFIRMED).alias("unconfirmed"),
-        F.col("block_number").isNull().alias("no_number"),
-        F.bitwise_not("block_number").alias("falling_number"),
-        F.col("block_hash").isNull().alias("no_hash"),
-        F.col("block_hash"),
-    )
-
-
 def _with_status(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
-    matched = join_lookup(transactions, distinct_blocks(blocks, "block_date"), ["block_hash"], "left")
+    dates = distinct_blocks(blocks, "block_date")
     status = (
         F.when(F.col("copies").isNotNull(), CONFIRMED)
         .when(F.col("block_hash").isNull(), PENDING)
         .otherwise(UNMATCHED)
     )
-    return matched.select(*_EXPORTED, status.alias("status"), "block_date")
+    return join_lookup(transactions, dates, ["block_hash"], "left").withColumn("status", status)
+
+
+def _winners(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The best offered row of each transaction, unless the stored row is at least as good.
+
+    Of the stored rows, only the columns that decide are read. Rows of one transaction shrink to
+    the best of them within each task, so no number of copies overloads the shuffle.
+    """
+    held = stored.select(*_IDENTITY, "status", "part")
+    best_first = F.struct(
+        F.col("status") != CONFIRMED,
+        F.col("block_number").isNull(),
+        F.bitwise_not("block_number"),
+        F.col("block_hash").isNull(),
+        "block_hash",
+        F.col("part").isNull().alias("is_offered"),
+        "block_number",
+        *_PAYMENT,
+        "status",
+        "block_date",
+    )
+    return (
+        offered.unionByName(held, allowMissingColumns=True)
+        .groupBy("tx_hash")
+        .agg(F.min(best_first).alias("best"), F.max("part").alias("replaces"))
+        .where("best.is_offered")
+        .select("tx_hash", "best.*", "replaces")
+    )
 
 
 def upsert_transactions(load: DataFrame, blocks: DataFrame, table_path: str) -> int:
     """Merge one load of typed transactions, given all blocks so far; count the changed rows.
 
-    Confirmed rows are stored in a part per load, and all others in one part of their own. Only
-    parts that lose a row are rewritten, which is usually just that small one. Its rows are also
+    The changed rows are written once, as new parts. Of the older parts, only those that lose a
+    row are rewritten, which are usually the small ones of unconfirmed rows. Such rows are also
     matched again on every load, in case their block has arrived since.
     """
-    table = _table(load.sparkSession, table_path)
-    candidates = load.select(*_EXPORTED).union(table.read([_UNCONFIRMED_PART]).select(*_EXPORTED))
-    best = top_k_per_group(_with_status(candidates, blocks), ["tx_hash"], [_precedence()], 1)
-    part = F.when(F.col("status") == CONFIRMED, f"load-{table.version + 1}")
-    offered = materialize(best.withColumn("part", part.otherwise(_UNCONFIRMED_PART)), "offered")
-
-    # The semi join lets Spark filter the stored table in place when the load is small.
-    held = table.read().join(offered, "tx_hash", "left_semi")
-    held = held.select("tx_hash", _precedence().alias("held"), F.col("part").alias("held_part"))
-    changes, measured = materialize_and_measure(
-        offered.join(held, "tx_hash", "left").where(
-            F.col("held_part").isNull() | (_precedence() < F.col("held"))
-        ),
-        "changes",
-        rows=F.count("*"),
-        parts=F.collect_set("held_part"),
-    )
-    if measured["rows"]:
-        rewritten = {_UNCONFIRMED_PART, *measured["parts"]}
-        replaced = changes.dropna(subset="held_part")
-        kept = table.read(rewritten).join(replaced, "tx_hash", "left_anti")
-        rows = kept.unionByName(changes.select(*kept.columns))
-        table.replace_parts(rows, F.col("part"), emptied=rewritten)
-    logger.info("Inserted or replaced %d transactions in %s", measured["rows"], table_path)
-    return measured["rows"]
+    table = transaction_table(load.sparkSession, table_path)
+    waiting = table.read(name for name in table.parts if not name.startswith(CONFIRMED))
+    candidates = load.select(*_IDENTITY, *_PAYMENT).union(waiting.select(*_IDENTITY, *_PAYMENT))
+    winners = _winners(_with_status(candidates, blocks), table.read())
+    part = F.concat("status", F.lit(f"-{table.version + 1}"))
+    staged = table.stage(winners.withColumn("part", part), F.col("part"))
+
+    changes = table.read_staged(staged)
+    counts = dict(changes.groupBy("replaces").count().collect())
+    if losing := counts.keys() - {None}:
+        kept = table.read(losing).join(changes.dropna(subset="replaces"), "tx_hash", "left_anti")
+        staged |= table.stage(kept, F.col("part"))
+    if staged:
+        table.commit(staged, emptied=losing)
+    logger.info("Inserted or replaced %d transactions in %s", sum(counts.values()), table_path)
+    return sum(counts.values())
 
 
 def upsert_transaction_files(
@@ -105,4 +113,5 @@ def upsert_transaction_files(
 
 
 def current_transactions(spark: SparkSession, table_path: str) -> DataFrame:
-    return _table(spark, table_path).read().drop("part")
+    """The current row of every transaction."""
+    return transaction_table(spark, table_path).read().drop("part", "replaces")

@@ -1,6 +1,6 @@
 """Blocks and the miners who made them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.ratios import ratio
@@ -21,21 +21,57 @@ def block_dates(blocks: DataFrame) -> DataFrame:
     return blocks.select("block_hash", "block_timestamp", date_text)
 
 
-def miner_totals(blocks: DataFrame) -> DataFrame:
-    """Blocks and block bytes per known miner, counting each block once."""
-    return (
-        distinct_blocks(blocks.where(F.col("miner").isNotNull()), "miner", "block_size")
+def _mined_blocks(blocks: DataFrame, *columns: str) -> DataFrame:
+    return distinct_blocks(blocks.where(F.col("miner").isNotNull()), "miner", *columns)
+
+
+def top_miners_by_size(blocks: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` known miners with the most block bytes, counting each block once."""
+    totals = (
+        _mined_blocks(blocks, "block_size")
         .groupBy("miner")
         .agg(F.count("*").alias("block_count"), F.sum("block_size").alias("total_size"))
     )
+    return top_k(totals, [F.desc_nulls_last("total_size"), F.asc("miner")], k)
 
 
-def top_miners_by_size(blocks: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(miner_totals(blocks), [F.desc_nulls_last("total_size"), F.asc("miner")], k)
+def busiest_miner(blocks: DataFrame) -> str | None:
+    """The known miner with the most distinct blocks; of several, the smallest address."""
+    counts = _mined_blocks(blocks).groupBy("miner").count()
+    busiest = counts.orderBy(F.desc("count"), "miner").first()
+    return busiest and busiest["miner"]
+
 
+def miner_concentration(blocks: DataFrame) -> DataFrame:
+    """Per date: how few of the known miners made over half of its blocks, and so control it.
 
-def top_miners_by_blocks(blocks: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(miner_totals(blocks), [F.desc("block_count"), F.asc("miner")], k)
+    `herfindahl` is the sum of the miners' squared shares. Miners with equally many blocks form
+    one row before the day is put in order, which leaves at most sqrt(2n) rows for n blocks.
+    """
+    each, miners = F.col("blocks_each"), F.col("miners")
+    tiers = (
+        _mined_blocks(blocks.where(F.col("block_date").isNotNull()), "block_date")
+        .groupBy("block_date", "miner")
+        .agg(F.count("*").alias("blocks_each"))
+        .groupBy("block_date", each)
+        .agg(F.count("*").alias("miners"))
+    )
+    day = Window.partitionBy("block_date")
+    total = F.sum(each * miners).over(day)
+    larger_tiers = F.sum(each * miners).over(day.orderBy(each.desc())) - each * miners
+    needed = F.floor((total / 2 - larger_tiers) / each) + 1
+    taken = F.least(miners, F.greatest(needed, F.lit(0)))
+    return (
+        tiers.withColumns({"share": each / total, "taken": taken})
+        .groupBy("block_date")
+        .agg(
+            F.sum(each * miners).alias("block_count"),
+            F.sum(miners).alias("miner_count"),
+            F.sum("taken").alias("majority_miners"),
+            F.max("share").alias("top_share"),
+            F.sum(miners * F.pow("share", 2)).alias("herfindahl"),
+        )
+    )
 
 
 def miner_daily_fees(blocks: DataFrame, transactions: DataFrame) -> DataFrame:

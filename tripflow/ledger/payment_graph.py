@@ -12,7 +12,7 @@ from tripflow.graph.components import connected_labels, name_groups
 from tripflow.graph.pagerank import pagerank
 from tripflow.graph.paths import hop_distances
 from tripflow.graph.patterns import three_cycle_counts
-from tripflow.graph.property_graph import ENDS, merge_parallel, number_vertices
+from tripflow.graph.property_graph import ENDS, linked_ids, merge_parallel, number_vertices
 from tripflow.ledger.matching import distinct_blocks, distinct_transactions
 from tripflow.operators.joins import join_lookup
 from tripflow.storage.scratch import materialize
@@ -20,44 +20,47 @@ from tripflow.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class PaymentGraph:
-    """Stored `addresses` (`id`, `address`) and the `links` between their ids."""
+    """Stored `vertices` and `links` with bigint ids, and the address that `names` each id."""
 
-    addresses: DataFrame
+    vertices: DataFrame
     links: DataFrame
+    names: DataFrame
 
     @classmethod
     def of(cls, transactions: DataFrame, blocks: DataFrame, weighted: bool) -> "PaymentGraph":
         """The graph of the transactions that have both addresses and a known block.
 
-        `weighted` links count their distinct transactions. Only `ranks` needs that, and it
-        takes the widest shuffle of all.
+        Addresses give way to ids before any payment is shuffled. `weighted` links count their
+        distinct transactions; only `ranks` needs that, and it takes one more shuffle.
         """
-        renamed = transactions.withColumnsRenamed({"from_address": "src", "to_address": "dst"})
-        payments = renamed.dropna(subset=ENDS)
+        ends = F.col("from_address").alias("src"), F.col("to_address").alias("dst")
+        payments = transactions.select("block_hash", "tx_hash", *ends).dropna(subset=ENDS)
+        names, payments = number_vertices(payments)
         if weighted:
             payments = distinct_transactions(payments, *ENDS)
         links = merge_parallel(join_lookup(payments, distinct_blocks(blocks), ["block_hash"]))
-        stored = materialize(links if weighted else links.drop("weight"), "payments")
-        vertices, numbered = number_vertices(stored)
-        return cls(vertices.withColumnRenamed("name", "address"), numbered)
+        links = materialize(links if weighted else links.drop("weight"), "payments")
+        return cls(materialize(linked_ids(links), "payers"), links, names)
+
+    def _by_address(self, rows: DataFrame, column: str) -> DataFrame:
+        return self.names.join(rows, "id").select(F.col("name").alias("address"), column)
 
     def ranks(self) -> DataFrame:
-        ranks = pagerank(self.addresses, self.links)
-        return self.addresses.join(ranks, "id").select("address", "pagerank")
+        """Each address with its PageRank."""
+        return self._by_address(pagerank(self.vertices, self.links), "pagerank")
 
     def hops_to(self, target: str | None) -> DataFrame:
         """The fewest payments that lead from each address to `target`; null if none do."""
-        landmark = self.addresses.where(F.col("address") == target)
-        reached = hop_distances(self.addresses, self.links, landmark)
-        return self.addresses.join(reached, "id", "left").select("address", "distance")
+        landmark = self.names.where(F.col("name") == target)
+        reached = hop_distances(self.vertices, self.links, landmark)
+        return self._by_address(self.vertices.join(reached, "id", "left"), "distance")
 
     def networks(self) -> DataFrame:
         """Each address with the size and smallest address of its connected component."""
-        members = self.addresses.join(connected_labels(self.addresses, self.links), "id")
-        named = name_groups(members.select(F.col("address").alias("id"), "label"), "component")
-        return named.withColumnRenamed("id", "address")
+        members = self._by_address(connected_labels(self.vertices, self.links), "label")
+        stored = materialize(members.withColumnRenamed("address", "id"), "labels")
+        return name_groups(stored, "component").withColumnRenamed("id", "address")
 
     def three_cycles(self) -> DataFrame:
         """Addresses on circular payments among three parties, with their number of circles."""
-        cycles = three_cycle_counts(self.links)
-        return self.addresses.join(cycles, "id").select("address", "cycle_count")
+        return self._by_address(three_cycle_counts(self.links), "cycle_count")

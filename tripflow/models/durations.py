@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from tripflow.models.backtest import Backtest, backtest
 from tripflow.models.medians import GroupMedians, summarize
-from tripflow.operators.columns import computed_once
 from tripflow.trips.routes import with_route
-from tripflow.trips.traffic import duration_seconds
-
-LONGEST_TRIP_SECONDS = 10_800
+from tripflow.trips.traffic import timed_trips
 
 _PAIR = ["pulocationid", "dolocationid"]
 _BOROUGHS = ["pickup_borough", "dropoff_borough"]
@@ -22,12 +19,6 @@ _LEAST_TRIPS = 2
 _BINS_PER_LOG = 32
 
 
-def _timed_trips(trips: DataFrame) -> DataFrame:
-    timed = trips.withColumn("duration_seconds", duration_seconds())
-    plausible = F.col("duration_seconds").between(1, LONGEST_TRIP_SECONDS)
-    return computed_once(timed, "duration_seconds").where(plausible)
-
-
 def _mean(value: Column) -> Column:
     return F.sum(value * F.col("count")) / F.sum("count")
 
@@ -56,7 +47,7 @@ class DurationModel:
     def fit(cls, trips: DataFrame, zones: DataFrame) -> "DurationModel":
         """Learn from the trips between known zones that took from a second to three hours."""
         log_bin = F.rint(F.log("duration_seconds") * _BINS_PER_LOG).cast("int")
-        training = with_route(_timed_trips(trips), zones).withColumns(
+        training = with_route(timed_trips(trips), zones).withColumns(
             {"hour": F.hour("pickup_at"), "bin": log_bin}
         )
         counts, median = summarize(training, [*_PAIR, *_BOROUGHS, "hour", "bin"], "duration_seconds")
@@ -74,6 +65,6 @@ class DurationModel:
     def backtest(self, later_trips: DataFrame) -> Backtest:
         """Compare with always predicting the median duration of the training trips."""
         baseline = F.lit(self.median_seconds).alias("baseline")
-        predicted = self.predict(_timed_trips(later_trips))
+        predicted = self.predict(timed_trips(later_trips))
         rows = predicted.select("row_id", "duration_seconds", "predicted_seconds", baseline)
         return backtest(rows, "duration_seconds", "predicted_seconds", "mae")

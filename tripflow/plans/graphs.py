@@ -1,4 +1,4 @@
-"""Queries on the zone graph of green trips and on the ledger's payment graph."""
+"""Queries on the zone graph of green trips, and on the ledger's payments and chain of blocks."""
 
 import logging
 
@@ -9,7 +9,8 @@ from tripflow.functions.times import Period
 from tripflow.graph.components import strong_components
 from tripflow.graph.patterns import two_leg_links
 from tripflow.graph.property_graph import Graph
-from tripflow.ledger.blocks import top_miners_by_blocks
+from tripflow.ledger.blocks import busiest_miner
+from tripflow.ledger.chains import chain_segments
 from tripflow.ledger.payment_graph import PaymentGraph
 from tripflow.plans.trips import TRIP_YEAR
 from tripflow.sources.schemas import FLEETS
@@ -113,8 +114,7 @@ def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_hops_to_top_miner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest payments that lead from each address to the miner with the most blocks."""
-    top = top_miners_by_blocks(Tables(spark, data_dir).blocks(), 1).first()
-    return _payments(spark, data_dir).hops_to(top["miner"] if top else None)
+    return _payments(spark, data_dir).hops_to(busiest_miner(Tables(spark, data_dir).blocks()))
 
 
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +125,8 @@ def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_three_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses on circular payments, where a pays b, b pays c and c pays a."""
     return _payments(spark, data_dir).three_cycles()
+
+
+def block_chain_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken stretches of the chain of blocks, each with the missing block before it."""
+    return chain_segments(Tables(spark, data_dir).blocks())

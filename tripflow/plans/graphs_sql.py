@@ -41,6 +41,17 @@ hops(id, landmark, distance) USING KEY (id, landmark) AS (
     ANTI JOIN recurring.hops seen ON seen.id = e.src AND seen.landmark = h.landmark
 )"""
 
+# Over `vertices` and `edges`: the smallest id in each connected component.
+_LABELS = """
+ties AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+labels(id, label) USING KEY (id) AS (
+    SELECT id, id FROM vertices
+    UNION ALL
+    SELECT t.dst, min(l.label)
+    FROM labels l JOIN ties t ON t.src = l.id JOIN recurring.labels held ON held.id = t.dst
+    WHERE l.label < held.label GROUP BY t.dst
+)"""
+
 GRAPH_VERTICES = f"""
 WITH {_ZONE_GRAPH}
 SELECT id, borough, zone_name, service_zone,
@@ -176,14 +187,7 @@ SELECT id AS address, distance FROM vertices LEFT JOIN hops USING (id)
 
 ADDRESS_COMPONENTS = f"""
 WITH RECURSIVE {_PAYMENT_GRAPH},
-ties AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
-labels(id, label) USING KEY (id) AS (
-    SELECT id, id FROM vertices
-    UNION ALL
-    SELECT t.dst, min(l.label)
-    FROM labels l JOIN ties t ON t.src = l.id JOIN recurring.labels held ON held.id = t.dst
-    WHERE l.label < held.label GROUP BY t.dst
-)
+{_LABELS}
 SELECT id AS address, label AS component, count(*) OVER (PARTITION BY label) AS component_size
 FROM labels
 """
@@ -195,3 +199,15 @@ SELECT a.src AS address, count(*) AS cycle_count
 FROM links a JOIN links b ON b.src = a.dst JOIN links c ON c.src = b.dst AND c.dst = a.src
 GROUP BY a.src
 """
+
+BLOCK_CHAIN_SEGMENTS = f"""
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT block_hash AS src, coalesce(parent_hash, block_hash) AS dst, block_number
+    FROM ledger_blocks
+),
+vertices AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges),
+{_LABELS}
+SELECT min(block_number) AS first_number, max(block_number) AS last_number,
+       count(src) AS block_count, min(id) FILTER (src IS NULL) AS missing_parent
+FROM labels LEFT JOIN edges ON src = id GROUP BY label
+"""

@@ -54,6 +54,11 @@ def miner_daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.miner_daily_fees(tables.blocks(), tables.transactions())
 
 
+def daily_miner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how few miners made over half of the blocks."""
+    return blocks.miner_concentration(Tables(spark, data_dir).blocks())
+
+
 def block_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per block: repeats, missing transactions, a missing parent and the time since the parent."""
     tables = Tables(spark, data_dir)

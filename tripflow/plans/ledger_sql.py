@@ -63,6 +63,19 @@ FROM one_block LEFT JOIN one_tx USING (block_hash)
 WHERE block_date IS NOT NULL GROUP BY block_date, miner
 """
 
+DAILY_MINER_CONCENTRATION = f"""
+WITH {LEDGER},
+miners AS (
+    SELECT block_date, count(*) AS n, sum(n) OVER (PARTITION BY block_date) AS total,
+           sum(n) OVER (PARTITION BY block_date ORDER BY n DESC, miner) - n AS ahead
+    FROM one_block WHERE block_date IS NOT NULL AND miner IS NOT NULL GROUP BY block_date, miner
+)
+SELECT block_date, sum(n)::BIGINT AS block_count, count(*) AS miner_count,
+       count(*) FILTER (2 * ahead <= total) AS majority_miners, max(n / total) AS top_share,
+       sum((n / total) ** 2) AS herfindahl
+FROM miners GROUP BY block_date
+"""
+
 BLOCK_EXPORT_AUDIT = f"""
 WITH {LEDGER},
 counted AS (

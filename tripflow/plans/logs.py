@@ -17,3 +17,8 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resources that draw at least half a percent of all requests, with estimated counts."""
     return reports.heavy_hitter_resources(parse_records(Tables(spark, data_dir).access_lines()))
+
+
+def server_error_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the server was failing: runs of minutes with a quarter or more of 5xx responses."""
+    return reports.server_error_spells(parse_records(Tables(spark, data_dir).access_lines()))

@@ -14,3 +14,21 @@ SELECT date_trunc('minute', received_at) AS minute_start, count(*) AS record_cou
        count(*) FILTER (lag_seconds > 3) AS late_count, max(lag_seconds) AS max_lag_seconds
 FROM lags GROUP BY ALL
 """
+
+SERVER_ERROR_SPELLS = f"""
+WITH {RECORDS},
+failing AS (
+    SELECT date_trunc('minute', received_at) AS minute,
+           count(*) FILTER (regexp_full_match(responsecode, '[0-9][0-9][0-9]')) AS responses,
+           count(*) FILTER (regexp_full_match(responsecode, '5[0-9][0-9]')) AS errors
+    FROM records GROUP BY ALL HAVING errors >= 2 AND 4 * errors >= responses
+),
+starts AS (
+    SELECT minute AS spell_start FROM failing
+    WHERE minute - INTERVAL 1 MINUTE NOT IN (SELECT minute FROM failing)
+)
+SELECT spell_start, max(minute) + INTERVAL 1 MINUTE AS spell_end,
+       sum(responses)::BIGINT AS response_count, sum(errors)::BIGINT AS error_count,
+       max(errors / responses) AS peak_error_rate
+FROM failing ASOF JOIN starts ON minute >= spell_start GROUP BY spell_start
+"""

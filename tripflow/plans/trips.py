@@ -29,6 +29,11 @@ def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_zone_ids(tables.trips(*FLEETS), tables.zones())
 
 
+def late_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and fares in each monthly file of both fleets, by how many months late they are."""
+    return quality.delivery_delays(Tables(spark, data_dir).trips(*FLEETS))
+
+
 def repeated_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each distinct trip once, and list the trips that were delivered more than once."""
     trips = Tables(spark, data_dir).raw_trips("yellow")
@@ -102,6 +107,11 @@ def fare_outlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.fare_outliers(Tables(spark, data_dir).trips("yellow"))
 
 
+def trip_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refunded fare with the trip that it takes back, if there is one."""
+    return fares.reversals(Tables(spark, data_dir).trips("yellow"))
+
+
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile fare of every route."""
     tables = Tables(spark, data_dir)
@@ -120,6 +130,11 @@ def zone_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hourly_flow(tables.trips(*FLEETS), tables.zones())
 
 
+def daily_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips of both fleets that were under way at once on each day, and when."""
+    return traffic.daily_peak_occupancy(Tables(spark, data_dir).trips(*FLEETS))
+
+
 def top_destinations_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent destinations of every pickup zone in each month."""
     tables = Tables(spark, data_dir)

@@ -48,6 +48,18 @@ FROM ends WHERE NOT EXISTS (SELECT 1 FROM taxi_zones WHERE locationid = location
 GROUP BY ALL
 """
 
+LATE_TRIP_DELIVERIES = f"""
+WITH {TRIPS},
+dated AS (
+    SELECT *, nullif(regexp_extract(source_file, '[12][0-9]{{3}}-(0[1-9]|1[0-2])'), '') AS named
+    FROM trips
+)
+SELECT fleet, source_file,
+       date_diff('month', pickup_at::DATE, (named || '-01')::DATE)::INTEGER AS months_late,
+       count(*) AS trip_count, sum(fare_amount)::DECIMAL(22,2) AS total_fare
+FROM dated GROUP BY ALL
+"""
+
 REPEATED_TRIPS = """
 SELECT min(row_id) AS kept_row_id, count(*) AS copies, count(DISTINCT source_file) AS file_count
 FROM yellow_trips
@@ -154,6 +166,17 @@ SELECT row_id, pulocationid, dolocationid, fare_amount,
 FROM paid JOIN quartiles USING (pulocationid, dolocationid) WHERE fare_amount > fare_limit
 """
 
+TRIP_REVERSALS = f"""
+WITH {TRIPS},
+yellow AS (SELECT * FROM trips WHERE fleet = 'yellow')
+SELECT r.row_id, r.pickup_at, -r.fare_amount AS refund, min(o.row_id) AS original_row_id
+FROM yellow r
+LEFT JOIN yellow o ON o.pickup_at = r.pickup_at AND o.dropoff_at = r.dropoff_at
+    AND o.pulocationid = r.pulocationid AND o.dolocationid = r.dolocationid
+    AND o.fare_amount = -r.fare_amount
+WHERE r.fare_amount < 0 GROUP BY ALL
+"""
+
 ZONE_PAIR_MATRIX = f"""
 WITH {ROUTED_TRIPS},
 pairs AS (
@@ -181,6 +204,22 @@ SELECT location_id, date_trunc('hour', moment) AS hour_start,
 FROM ends JOIN taxi_zones ON locationid = location_id WHERE moment IS NOT NULL GROUP BY ALL
 """
 
+DAILY_PEAK_OCCUPANCY = f"""
+WITH {TRIPS},
+timed AS (
+    SELECT pickup_at, dropoff_at FROM trips
+    WHERE date_diff('second', pickup_at, dropoff_at) BETWEEN 1 AND 10800
+),
+moments AS (
+    SELECT moment, pickups, count(*) AS under_way
+    FROM (SELECT pickup_at AS moment, count(*) AS pickups FROM timed GROUP BY ALL)
+    JOIN timed ON pickup_at <= moment AND moment < dropoff_at GROUP BY ALL
+)
+SELECT moment::DATE AS pickup_date, sum(pickups)::BIGINT AS trip_count,
+       max(under_way) AS peak_trips, first(moment ORDER BY under_way DESC, moment) AS peak_at
+FROM moments GROUP BY ALL
+"""
+
 TOP_DESTINATIONS_PER_ZONE = f"""
 WITH {ROUTED_TRIPS},
 pairs AS (

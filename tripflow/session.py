@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Settings = Mapping[str, str | int | bool]
 
@@ -41,15 +41,8 @@ def default_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
 
 def tuned_session(spark: SparkSession, settings: Settings) -> SparkSession:
     """Another session on the same executors, which differs from `spark` only in `settings`."""
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in settings.items():
+    session = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**changed_since_start, **settings}.items():
         session.conf.set(key, value)
     return session
-
-
-def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """The same query, to be run under the settings of another `session`."""
-    if rows.sparkSession is session:
-        return rows
-    # A union belongs to the session of its first input, and the optimizer drops an empty one.
-    return session.range(0).select().where("false").unionByName(rows, allowMissingColumns=True)

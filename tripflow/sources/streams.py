@@ -1,7 +1,6 @@
 """Stream sources: watched folders, a text socket, and the ordered replay of a stored table."""
 
 import math
-import re
 import time
 from collections.abc import Sequence
 from urllib.parse import urlsplit
@@ -17,12 +16,9 @@ from tripflow.storage.scratch import scratch_path
 
 BYTES_PER_CORE_AND_BATCH = 256 * 1024**2
 
-_FEWEST_ROWS_PER_TASK = 25_000
+_FEWEST_ROWS_PER_FILE = 10_000
 _MOST_ROWS_PER_FILE = 4_000_000
 
-# Spark numbers the files it writes by task, and by their order within the task.
-_FILE_NUMBERS = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
-
 
 def watch_parquet(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """Follow Parquet files where they lie, oldest first, working off a backlog in batches."""
@@ -75,28 +71,31 @@ def open_lines(spark: SparkSession, source: str, file_format: str = "parquet") -
     raise ValueError(f"Lines come as 'parquet' or 'text' files, not as {file_format!r}")
 
 
+def _task_number(file_name: str) -> int:
+    """Spark calls the files that it writes `part-<task>-...`."""
+    return int(file_name.split("-")[1])
+
+
 def replay(rows: DataFrame, order: Sequence[str], batches: int = 2) -> DataFrame:
     """Stream a stored table in ascending `order`, so that a watermark on it loses nothing.
 
-    The table is sorted into scratch files of consecutive ranges, which arrive in about
-    `batches` micro-batches, or in more if a batch would exceed one large file per core. End
-    `order` with a unique column, so that rows sharing one time still spread over many tasks.
+    The table is cut into scratch files of consecutive ranges, which arrive in about `batches`
+    micro-batches, or in more if a batch would exceed one large file per core. End `order` with
+    a unique column, so that rows sharing one time still spread over many tasks.
     """
-    spark = rows.sparkSession
+    spark, size = rows.sparkSession, rows.count()
     cores = spark.sparkContext.defaultParallelism
-    rows_per_batch = max(1, math.ceil(rows.count() / batches))
-    tasks = min(cores, max(1, rows_per_batch // _FEWEST_ROWS_PER_TASK))
-    rows_per_file = min(_MOST_ROWS_PER_FILE, math.ceil(rows_per_batch / tasks))
-
+    files_per_batch = min(cores, max(1, size // (batches * _FEWEST_ROWS_PER_FILE)))
+    ranges = max(batches * files_per_batch, math.ceil(size / _MOST_ROWS_PER_FILE))
     path = scratch_path(spark, "replay")
-    rows.orderBy(*order).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    rows.repartitionByRange(ranges, *order).write.option("maxRecordsPerFile", 0).parquet(path)
 
     folder = Folder(spark, path)
-    files = sorted(folder.names(), key=lambda name: [*map(int, _FILE_NUMBERS.match(name).groups())])
+    files = sorted(folder.names(), key=_task_number)
     first_second = int(time.time()) - len(files)
     reader = spark.readStream.schema(rows.schema)
     # A file stream goes by modification time. Where the store cannot set it, everything comes
     # in one micro-batch, in which no row is late either.
     if all(folder.set_modified(name, 1000 * (first_second + i)) for i, name in enumerate(files)):
-        reader = reader.option("maxFilesPerTrigger", min(cores, math.ceil(len(files) / batches)))
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -37,21 +37,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_folder(spark, label)}/rows"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write Parquet to a new folder and return the stored rows."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_measuring(rows: DataFrame, path: str, /, **measures: Column) -> dict[str, Any]:
+    """Write Parquet to a new folder, and compute aggregates of the rows in the same pass."""
+    if not measures:
+        rows.write.parquet(path)
+        return {}
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    rows.observe(observation, *named).write.parquet(path)
+    return observation.get
 
 
 def write_and_measure(
     rows: DataFrame, path: str, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `write_table`, and also compute aggregates of the rows without a second pass."""
-    if not measures:
-        return write_table(rows, path), {}
-    observation = Observation()
-    watched = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return write_table(watched, path), observation.get
+    """Like `write_measuring`, and also return the stored rows."""
+    measured = write_measuring(rows, path, **measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write Parquet to a new folder and return the stored rows."""
+    stored, _ = write_and_measure(rows, path)
+    return stored
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

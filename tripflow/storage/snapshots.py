@@ -30,6 +30,14 @@ KEPT_COMMITS = 10
 _PART = "table_part"
 _UNNAMED_PART = "__HIVE_DEFAULT_PARTITION__"
 
+# The folder of each part, by the part's name.
+Parts = dict[str, str]
+
+
+def _part_name(folder_name: str) -> str:
+    name = unquote(folder_name.removeprefix(f"{_PART}="))
+    return "" if name == _UNNAMED_PART else name
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -54,34 +62,44 @@ class SnapshotTable:
             raise FileNotFoundError(f"No table has been committed at {path}")
         self.version: int = newest["version"]
         self.schema = StructType.fromJson(newest["schema"])
-        self.parts: dict[str, str] = newest["parts"]
+        self.parts: Parts = newest["parts"]
         self.notes: dict[str, Any] = newest["notes"]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the named parts; other parts are not even listed."""
         names = self.parts.keys() if parts is None else self.parts.keys() & set(parts)
-        if not names:
-            return no_rows(self._spark, self.schema)
-        folders = [f"{self._path}/{self.parts[name]}" for name in sorted(names)]
-        return self._spark.read.schema(self.schema).parquet(*folders)
+        return self.read_staged({name: self.parts[name] for name in names})
 
-    def replace_parts(
-        self, rows: DataFrame, part: Column, emptied: Iterable[str] = (), **notes: Any
-    ) -> None:
-        """Make `rows` the whole content of the parts that `part` names, and of `emptied`."""
+    def stage(self, rows: DataFrame, part: Column) -> Parts:
+        """Write `rows` as the parts that `part` names. No reader sees them before `commit`."""
         folder = f"data/{uuid4().hex}"
         named = rows.select(*self.schema.names, part.cast("string").alias(_PART))
         named.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         self._own_folders.add(folder)
+        return {_part_name(entry): f"{folder}/{entry}" for entry in self._root.names(folder)}
 
-        parts = {name: self.parts[name] for name in self.parts.keys() - set(emptied)}
-        for entry in self._root.names(folder):
-            name = unquote(entry.removeprefix(f"{_PART}="))
-            parts["" if name == _UNNAMED_PART else name] = f"{folder}/{entry}"
-        self._commit(parts, {**self.notes, **notes})
+    def read_staged(self, staged: Parts) -> DataFrame:
+        if not staged:
+            return no_rows(self._spark, self.schema)
+        folders = sorted(f"{self._path}/{folder}" for folder in staged.values())
+        return self._spark.read.schema(self.schema).parquet(*folders)
+
+    def commit(self, staged: Parts, emptied: Iterable[str] = (), **notes: Any) -> None:
+        """In one step: drop the parts `emptied`, put the `staged` ones in place, update `notes`.
+
+        Raises `FileExistsError` if another writer has committed since this table was opened.
+        """
+        version, notes = self.version + 1, self.notes | notes
+        parts = {name: self.parts[name] for name in self.parts.keys() - set(emptied)} | staged
+        name = f"{version:010d}.json"
+        commit = dict(version=version, schema=self.schema.jsonValue(), parts=parts, notes=notes)
+        self._commits.publish_text(name, json.dumps(commit, sort_keys=True))
+        self.version, self.parts, self.notes = version, parts, notes
+        self._own_commits.append((name, {path.rpartition("/")[0] for path in parts.values()}))
+        self._retire_own_history()
 
     def replace_all(self, rows: DataFrame, **notes: Any) -> None:
-        self.replace_parts(rows, F.lit("all"), self.parts, **notes)
+        self.commit(self.stage(rows, F.lit("all")), emptied=self.parts, **notes)
 
     def merge(
         self,
@@ -92,14 +110,21 @@ class SnapshotTable:
     ) -> list[str]:
         """Rewrite the parts that `rows` fall in as `combine(stored rows, rows)`, and name them.
 
-        `part` has as few values as one would want folders, such as days or hash buckets.
+        An empty table takes `rows` as they are. `part` has as few values as one would want
+        folders, such as days or hash buckets; a large part is written by many tasks.
         """
+
+        def stage_evenly(merged: DataFrame) -> Parts:
+            return self.stage(merged.withColumn(_PART, part).hint("rebalance", _PART), F.col(_PART))
+
+        if not self.parts:
+            self.commit(stage_evenly(rows), **notes)
+            return list(self.parts)
         rows = rows.persist()
         try:
             names = rows.select(F.coalesce(part.cast("string"), F.lit(""))).distinct()
             if touched := [name for (name,) in names.collect()]:
-                merged = combine(self.read(touched), rows).withColumn(_PART, part)
-                self.replace_parts(merged.hint("rebalance", _PART), F.col(_PART), touched, **notes)
+                self.commit(stage_evenly(combine(self.read(touched), rows)), touched, **notes)
             return touched
         finally:
             rows.unpersist()
@@ -112,15 +137,6 @@ class SnapshotTable:
 
         return self.merge(rows, part, overwrite, **notes)
 
-    def _commit(self, parts: dict[str, str], notes: dict[str, Any]) -> None:
-        version = self.version + 1
-        name = f"{version:010d}.json"
-        commit = dict(version=version, schema=self.schema.jsonValue(), parts=parts, notes=notes)
-        self._commits.publish_text(name, json.dumps(commit, sort_keys=True))
-        self.version, self.parts, self.notes = version, parts, notes
-        self._own_commits.append((name, {path.rpartition("/")[0] for path in parts.values()}))
-        self._retire_own_history()
-
     def _retire_own_history(self) -> None:
         """Remove what this object wrote and no recent commit names; earlier runs' files stay."""
         if len(self._own_commits) <= KEPT_COMMITS:

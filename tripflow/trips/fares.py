@@ -1,4 +1,4 @@
-"""Fares: revenue by area, their spread on each route, and trips that cost suspiciously much."""
+"""Fares: revenue by area, their spread on each route, suspiciously high ones, and refunds."""
 
 from datetime import date
 from fractions import Fraction
@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import Period
+from tripflow.operators.columns import computed_once
+from tripflow.operators.joins import join_lookup
 from tripflow.operators.quantiles import exact_quantiles
 from tripflow.storage.scratch import materialize
 from tripflow.trips.routes import with_route
@@ -84,6 +86,27 @@ def fare_outliers(trips: DataFrame) -> DataFrame:
     )
 
 
+def reversals(trips: DataFrame) -> DataFrame:
+    """Each trip with a negative fare, and the `original_row_id` of the charge that it takes back.
+
+    The charge is the first trip loaded with the same times and zones and the opposite fare.
+    Without one, money went out that never came in. Reversals are few, so they are stored first,
+    and Spark picks out their charges in place if it finds them small enough.
+    """
+    same_ride = ["pickup_at", "dropoff_at", "pulocationid", "dolocationid", "refund"]
+    fare = F.col("fare_amount")
+    refunds = trips.where(fare < 0).withColumn("refund", -fare).select("row_id", *same_ride)
+    refunds = materialize(refunds, "refunds")
+    charges = computed_once(trips.withColumn("refund", fare), "pickup_at", "dropoff_at", "refund")
+    originals = (
+        join_lookup(charges, refunds.select(*same_ride).distinct(), same_ride)
+        .groupBy(*same_ride)
+        .agg(F.min("row_id").alias("original_row_id"))
+    )
+    matched = join_lookup(refunds, originals, same_ride, "left")
+    return matched.select("row_id", "pickup_at", "refund", "original_row_id")
+
+
 def approx_fare_quantiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each route's median, 90th and 99th percentile fare, from one mergeable sketch per task.
 

@@ -1,15 +1,18 @@
-"""Checks on delivered trips: how many there are, what is unreadable, unmatched or repeated."""
+"""Checks on delivered trips: their number, and what is unreadable, unmatched, late or repeated."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.times import months_from
 from tripflow.sources.schemas import TRIP_FIELDS, TRIP_TEXT_FIELDS
 from tripflow.storage.scratch import write_table
 from tripflow.trips.routes import TRIP_ENDS
 
+_MONTH_IN_FILE_NAME = r"[12]\d\d\d-(?:0[1-9]|1[0-2])"
+
 
 def entry_counts(fleets: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each fleet, whatever they hold. No column is read."""
@@ -23,7 +26,7 @@ def entry_counts(fleets: Mapping[str, DataFrame]) -> DataFrame:
 def field_quality(raw_trips: DataFrame) -> DataFrame:
     """Per fleet, file and text field: how many values are missing and how many are unreadable."""
 
-    def tally(field: str):
+    def tally(field: str) -> Column:
         present, readable = F.count(field), F.count(TRIP_TEXT_FIELDS[field](F.col(field)))
         return F.struct(
             F.lit(field).alias("field"),
@@ -51,14 +54,31 @@ def unmatched_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(trips: DataFrame) -> DataFrame:
+    """Per fleet and file: its trips and fares by the `months_late` from pickup to the file's month.
+
+    This shows how long a month's figures keep changing. The file's month is the first `yyyy-MM`
+    in its name. The delay is negative for pickups after it, and null if either is unknown.
+    """
+    by_month = trips.groupBy(
+        "fleet", "source_file", F.trunc(F.col("pickup_at").cast("date"), "month").alias("picked_up")
+    ).agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fares"))
+    file_month = F.regexp_substr("source_file", F.lit(_MONTH_IN_FILE_NAME)).cast("date")
+    months_late = months_from(F.col("picked_up"), file_month).alias("months_late")
+    return by_month.groupBy("fleet", "source_file", months_late).agg(
+        F.sum("trips").alias("trip_count"), F.sum("fares").cast("decimal(22,2)").alias("total_fare")
+    )
+
+
 def distinct_trips(raw_trips: DataFrame) -> DataFrame:
     """Every trip once, as first loaded, with its `copies` and the `file_count` that held it.
 
     Rows are copies if their nine fields are equal as delivered. Copies merge before the one
-    shuffle, and what a trip carries through it is at most one name per monthly file.
+    shuffle, and what a trip carries through it is at most one name per monthly file. Spark
+    sorts to group them, which a leading hash makes much faster than times that all start alike.
     """
     return (
-        raw_trips.groupBy(*TRIP_FIELDS)
+        raw_trips.groupBy(F.xxhash64(*TRIP_FIELDS), *TRIP_FIELDS)
         .agg(
             F.min("row_id").alias("row_id"),
             F.min_by("source_file", "row_id").alias("source_file"),

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.ratios import ratio
 from tripflow.functions.times import SECONDS_PER_HOUR, floor_clock, seconds_between
+from tripflow.operators.columns import computed_once
 from tripflow.operators.quantiles import exact_quantiles
 from tripflow.operators.ranking import top_k_per_group
 from tripflow.storage.scratch import materialize
 from tripflow.trips.routes import TRIP_ENDS, known_zones_only
 
+# A meter that ran for longer than three hours was left running.
+LONGEST_TRIP_SECONDS = 10_800
+
 _PAIR = {"pulocationid": "src", "dolocationid": "dst"}
 
 
@@ -19,6 +23,13 @@ def duration_seconds() -> Column:
     return seconds_between(F.col("pickup_at"), F.col("dropoff_at"))
 
 
+def timed_trips(trips: DataFrame) -> DataFrame:
+    """Trips with their `duration_seconds`, if that lies between a second and three hours."""
+    timed = computed_once(trips, "pickup_at", "dropoff_at")
+    plausible = F.col("duration_seconds").between(1, LONGEST_TRIP_SECONDS)
+    return timed.withColumn("duration_seconds", duration_seconds()).where(plausible)
+
+
 def trips_between_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips whose two zone ids, renamed `src` and `dst`, are both in the lookup."""
     return known_zones_only(trips.withColumnsRenamed(_PAIR), zones, "src", "dst")
@@ -67,6 +78,41 @@ def hourly_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def daily_peak_occupancy(trips: DataFrame) -> DataFrame:
+    """Per date with a pickup: the most `timed_trips` under way at any pickup, and when that was.
+
+    A trip is under way from its pickup until just before its drop-off. Trips become changes per
+    second, and one that crosses midnight enters the next day as a change at midnight. Each day's
+    running total then needs no other day, and covers 86,400 rows at most.
+    """
+    pickup, dropoff = F.col("pickup_at"), F.col("dropoff_at")
+    midnight = dropoff.cast("date").cast("timestamp_ntz")
+
+    def change(at: Column, cabs: int, pickups: int = 0) -> Column:
+        return F.struct(at.alias("at"), F.lit(cabs).alias("cabs"), F.lit(pickups).alias("pickups"))
+
+    carried_over = F.when(pickup < midnight, midnight)
+    changes = F.array(change(pickup, 1, pickups=1), change(carried_over, 1), change(dropoff, -1))
+    by_second = (
+        timed_trips(trips)
+        .select(F.inline(changes))
+        .dropna(subset="at")
+        .groupBy(F.col("at").cast("date").alias("pickup_date"), "at")
+        .agg(F.sum("cabs").alias("cabs"), F.sum("pickups").alias("pickups"))
+    )
+    under_way = F.sum("cabs").over(Window.partitionBy("pickup_date").orderBy("at"))
+    return (
+        by_second.withColumn("under_way", under_way)
+        .where(F.col("pickups") > 0)
+        .groupBy("pickup_date")
+        .agg(
+            F.sum("pickups").alias("trip_count"),
+            F.max("under_way").alias("peak_trips"),
+            F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_at"),
+        )
+    )
+
+
 def top_destinations(trips: DataFrame, zones: DataFrame, k: int = 3) -> DataFrame:
     """The `k` most frequent destinations per month and pickup zone, with their share of trips."""
     counts = (

@@ -1,16 +1,18 @@
 """Batch reports on parsed log records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.ratios import ratio
 from tripflow.functions.times import SECONDS_PER_MINUTE, floor_clock
 from tripflow.operators.running import with_earlier_max
 from tripflow.storage.scratch import materialize
-from tripflow.weblog.records import request_seconds
+from tripflow.weblog.records import request_seconds, status_code
 
 # A frequent-items sketch of this many counters is off by at most 3.5 / size of all requests.
 SKETCH_COUNTERS = 8_192
 _SKETCH_ERROR = 3.5 / SKETCH_COUNTERS
+_MERGING_TASKS = 512
 
 
 def lateness_by_minute(records: DataFrame, allowed_seconds: int = 3) -> DataFrame:
@@ -36,19 +38,60 @@ def lateness_by_minute(records: DataFrame, allowed_seconds: int = 3) -> DataFram
 def heavy_hitter_resources(records: DataFrame, share: float = 0.005) -> DataFrame:
     """The resources that draw at least `share` of all requests, in one pass and fixed memory.
 
-    Each task keeps a frequent-items sketch, and only the sketches are shuffled. The cut lies
-    below `share` by the sketch's greatest error, so no such resource is ever missed.
+    Each task keeps a frequent-items sketch. Only the sketches are shuffled, and they merge in
+    two levels, so that no task has to take in all of them. The cut lies below `share` by the
+    sketch's greatest error, so no such resource is ever missed.
     """
     cut = share - _SKETCH_ERROR
     if cut < 2 * _SKETCH_ERROR:
         raise ValueError(f"The sketch cannot resolve shares below {3 * _SKETCH_ERROR:.4f}")
-    most_hits = int(1 / (cut - _SKETCH_ERROR)) + 1
-    hits = F.call_function(
-        "approx_top_k", F.col("resource"), F.lit(most_hits), F.lit(SKETCH_COUNTERS)
-    )
+    counters, most_hits = F.lit(SKETCH_COUNTERS), F.lit(int(1 / (cut - _SKETCH_ERROR)) + 1)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("resource"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    hits = F.call_function("approx_top_k_estimate", F.col("sketch"), most_hits)
     return (
         records.where(F.col("resource") != "")
-        .agg(hits.alias("hits"), F.count("*").alias("total_requests"))
-        .select(F.inline("hits").alias("resource", "approx_count"), "total_requests")
+        .withColumn("lane", F.pmod(F.spark_partition_id(), _MERGING_TASKS))
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("requests"))
+        # A constant key, unlike no key, gives no row when there is no sketch to merge.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("requests").alias("total_requests"))
+        .select(F.inline(hits).alias("resource", "approx_count"), "total_requests")
         .where(F.col("approx_count") >= cut * F.col("total_requests"))
     )
+
+
+def server_error_spells(
+    records: DataFrame, least_share: float = 0.25, least_errors: int = 2
+) -> DataFrame:
+    """The outages of the server: unbroken runs of clock minutes with many 5xx responses.
+
+    A minute counts if it has `least_errors` of them and they make up `least_share` of its
+    responses. Records shrink to one row per minute first, and only such minutes are put in order.
+    """
+    minute, errors, responses = F.col("minute"), F.col("error_count"), F.col("response_count")
+    failing = (
+        records.withColumn("status", status_code())
+        .groupBy(floor_clock(F.col("received_at"), SECONDS_PER_MINUTE).alias("minute"))
+        .agg(
+            F.count("status").alias("response_count"),
+            F.count_if(F.col("status").between(500, 599)).alias("error_count"),
+        )
+        .where((errors >= least_errors) & (errors >= least_share * responses))
+    )
+    one_minute = F.expr("INTERVAL '1' MINUTE")
+    # Within a run, time and row number advance together, so their difference names the run.
+    run = minute - one_minute * F.row_number().over(Window.orderBy(minute))
+    return (
+        failing.withColumn("run", run)
+        .groupBy("run")
+        .agg(
+            F.min(minute).alias("spell_start"),
+            (F.max(minute) + one_minute).alias("spell_end"),
+            F.sum(responses).alias("response_count"),
+            F.sum(errors).alias("error_count"),
+            F.max(ratio(errors, responses)).alias("peak_error_rate"),
+        )
+        .drop("run")
+    )
