@@ -9,7 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.times import Period
 from tripflow.jobs.daily_tips import follow_trip_files
@@ -25,19 +25,30 @@ from tripflow.jobs.zone_report import run_zone_report
 from tripflow.plans.catalog import named_queries
 from tripflow.session import start_session
 from tripflow.sources.schemas import FLEETS
+from tripflow.storage.snapshots import SnapshotTable
 
 
-def run_query(
-    spark: SparkSession, name: str, data_dir: str, save_to: str | None = None, shown_rows: int = 20
-) -> None:
-    """Run a ready-made query over Parquet tables, and print its first rows or save them all."""
-    result = named_queries()[name](spark, data_dir)
+def _deliver(result: DataFrame, save_to: str | None, shown_rows: int) -> None:
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(shown_rows, truncate=False)
 
 
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, save_to: str | None = None, shown_rows: int = 20
+) -> None:
+    """Run a ready-made query over Parquet tables, and print its first rows or save them all."""
+    _deliver(named_queries()[name](spark, data_dir), save_to, shown_rows)
+
+
+def read_table(
+    spark: SparkSession, table_path: str, save_to: str | None = None, shown_rows: int = 20
+) -> None:
+    """Print the first rows of a table that a job keeps current, or save them all."""
+    _deliver(SnapshotTable(spark, table_path).read(), save_to, shown_rows)
+
+
 COMMANDS: dict[str, Callable] = {
     "trip-report": run_trip_report,
     "ledger-report": run_ledger_report,
@@ -50,6 +61,7 @@ COMMANDS: dict[str, Callable] = {
     "follow-tips": follow_trip_files,
     "export-trips": export_trip_files,
     "upsert-transactions": upsert_transaction_files,
+    "read-table": read_table,
     "query": run_query,
 }
 
@@ -63,7 +75,7 @@ _ARGUMENTS: dict[str, dict] = {
     "transaction_files": {"help": "transaction CSV files"},
     "source": {"help": "a folder in which log files land, or socket://host:port"},
     "output": {"help": "the folder to write to"},
-    "table_path": {"help": "the stored table to keep current"},
+    "table_path": {"help": "the folder of the stored table"},
     "file_month": {"help": "the month that the files deliver, such as 2023-07"},
     "revision": {"type": int, "help": "a higher revision replaces the month"},
     "fleet": {"choices": FLEETS, "help": "whose trips the files hold"},

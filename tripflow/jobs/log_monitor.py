@@ -37,11 +37,12 @@ class LogMonitor(NamedTuple):
 
     def state(self) -> DataFrame:
         """The counts `n` of all three stored tables in one, told apart by `report`."""
-        reports = (
-            self.records.read().agg(F.lit("records").alias("report"), F.count("*").alias("n")),
-            self.gifs.read().withColumns({"report": F.lit("gif"), "n": F.col("gif_count")}),
-            self.ok_gets.read().withColumns({"report": F.lit("ok_get"), "n": F.col("ok_get_count")}),
-        )
+        counts = {
+            "records": self.records.read().agg(F.count("*").alias("n")),
+            "gif": self.gifs.read().withColumnRenamed("gif_count", "n"),
+            "ok_get": self.ok_gets.read().withColumnRenamed("ok_get_count", "n"),
+        }
+        reports = (rows.withColumn("report", F.lit(name)) for name, rows in counts.items())
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
         return stacked.select("report", "window_start", "hostname", "n")
 

@@ -35,8 +35,9 @@ def merge_new_trips(trips: DataFrame, zones: DataFrame, table_path: str) -> list
     """
     table = tip_table(trips.sparkSession, table_path)
     merged = table.notes.get("merged_files", [])
+    new_trips = trips.where(~F.col("source_file").isin(merged))
     # Unknown zones stay in for now, so that a file with no usable trip is recorded as well.
-    new_trips = with_route(trips.where(~F.col("source_file").isin(merged)), zones, keep_unknown=True)
+    new_trips = with_route(new_trips, zones, keep_unknown=True)
     per_file, measured = materialize_and_measure(
         tip_totals(new_trips, "source_file", "month", "route"),
         "file-totals",

@@ -16,6 +16,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LineCounts:
+    """What became of the lines of one load."""
+
     read: int
     accepted: int
     quarantined: int
@@ -70,7 +72,10 @@ def ingest_trip_files(
     kept.write.partitionBy("verdict").parquet(output)
 
     stored = spark.read.schema(kept.schema).parquet(output)
-    found = stored.agg(*(F.count_if(F.col("verdict") == v).alias(v) for v in (ACCEPTED, QUARANTINED)))
+    found = stored.agg(
+        F.count_if(F.col("verdict") == ACCEPTED).alias("accepted"),
+        F.count_if(F.col("verdict") == QUARANTINED).alias("quarantined"),
+    )
     counts = LineCounts(**seen.get, **found.first().asDict())
     counts.check()
     logger.info("Loaded %s into %s: %s", trip_files, output, counts)

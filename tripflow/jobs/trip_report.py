@@ -37,8 +37,9 @@ def run_trip_report(
 
     flagged = short_trip_period.holds(F.col("pickup_at")) & is_short_and_expensive()
     flagged_date = F.when(flagged, F.col("pickup_at").cast("date")).alias("pickup_date")
+    routed = with_route(trips, zones, keep_unknown=True)
     tally, measured = materialize_and_measure(
-        tips.tip_totals(with_route(trips, zones, keep_unknown=True), "month", "route", flagged_date),
+        tips.tip_totals(routed, "month", "route", flagged_date),
         "trip-tally",
         trips=F.sum("trip_count"),
     )

@@ -39,7 +39,11 @@ def run_zone_report(
     run.write("top_zones", ranks.dropna(subset="top_rank"))
 
     local_trips = same_area.groupBy(F.col("a_id").alias("id")).count()
-    summary = distances.join(ranks, "id").join(local_trips, "id", "left")
     same_area_trips = F.coalesce("count", F.lit(0)).alias("same_area_trips")
-    run.write("zone_summary", summary.select("id", same_area_trips, "shortest_distance", "pagerank"))
+    summary = (
+        distances.join(ranks, "id")
+        .join(local_trips, "id", "left")
+        .select("id", same_area_trips, "shortest_distance", "pagerank")
+    )
+    run.write("zone_summary", summary)
     return run.finish()

@@ -27,7 +27,9 @@ class Backtest:
         return f"{self.metric} {self.error} against a baseline of {self.baseline_error}"
 
 
-def backtest(rows: DataFrame, actual: str, predicted: str, metric: Literal["mae", "rmse"]) -> Backtest:
+def backtest(
+    rows: DataFrame, actual: str, predicted: str, metric: Literal["mae", "rmse"]
+) -> Backtest:
     """Store `rows`, measuring the columns `predicted` and `baseline` in the same pass."""
     measure, truth = _METRICS[metric], F.col(actual).cast("double")
     stored, errors = materialize_and_measure(

@@ -34,7 +34,9 @@ def _pickups_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("pickups"))), F.lit(0))
 
 
-def forecast_pickups(daily: DataFrame, zones: DataFrame, history: Period, ahead: Period) -> DataFrame:
+def forecast_pickups(
+    daily: DataFrame, zones: DataFrame, history: Period, ahead: Period
+) -> DataFrame:
     """`predicted_pickups` for every zone and day `ahead`, from `daily_pickups` in `history` alone.
 
     The forecast is a weekly level times a weekday's share. Most zones are too quiet to measure
@@ -73,7 +75,9 @@ def forecast_pickups(daily: DataFrame, zones: DataFrame, history: Period, ahead:
     )
 
 
-def backtest_forecast(trips: DataFrame, zones: DataFrame, history: Period, ahead: Period) -> Backtest:
+def backtest_forecast(
+    trips: DataFrame, zones: DataFrame, history: Period, ahead: Period
+) -> Backtest:
     """Compare the forecast with repeating the last week of `history`, weekday by weekday."""
     daily = materialize(daily_pickups(trips, zones), "daily-pickups")
     weekday = F.weekday("pickup_date").alias("weekday")

@@ -50,7 +50,8 @@ class DurationModel:
         training = with_route(timed_trips(trips), zones).withColumns(
             {"hour": F.hour("pickup_at"), "bin": log_bin}
         )
-        counts, median = summarize(training, [*_PAIR, *_BOROUGHS, "hour", "bin"], "duration_seconds")
+        features = [*_PAIR, *_BOROUGHS, "hour", "bin"]
+        counts, median = summarize(training, features, "duration_seconds")
         effects = _hour_effects(counts)
         steady = counts.withColumn("bin", F.col("bin") - F.get(F.lit(effects), F.col("hour")))
         return cls(zones, GroupMedians.fit(steady, "bin", _LEVELS, _LEAST_TRIPS), effects, median)

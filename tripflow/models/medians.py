@@ -20,7 +20,8 @@ def summarize(training: DataFrame, columns: Sequence[str], target: str) -> tuple
         sets.agg(F.count("*").alias("count"), F.grouping(target).alias("by_columns")), "training"
     )
     by_columns = F.col("by_columns") == 1
-    (median,) = exact_quantiles(counts.where(~by_columns), [], target, {"m": Fraction(1, 2)}).first()
+    by_target = counts.where(~by_columns)
+    (median,) = exact_quantiles(by_target, [], target, {"median": Fraction(1, 2)}).first()
     return counts.where(by_columns).select(*columns, "count"), float(median or 0)
 
 

@@ -33,4 +33,5 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """An inner, left, semi or anti join on equally named keys, in which null matches null."""
     right_names = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in right_names.items()]
-    return left.join(right.withColumnsRenamed(right_names), matches, how).drop(*right_names.values())
+    joined = left.join(right.withColumnsRenamed(right_names), matches, how)
+    return joined.drop(*right_names.values())

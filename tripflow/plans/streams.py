@@ -44,7 +44,7 @@ def _new(spark: SparkSession, output: str | None) -> str:
 
 
 def log_monitor_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole log monitor: the number of records, GIFs per window and successful GETs per host."""
+    """The whole log monitor: its record count, GIFs per window and successful GETs per host."""
     monitor = LogMonitor.of(_replayed_lines(spark, data_dir), _new(spark, output))
     run_flows(monitor)
     return monitor.state()

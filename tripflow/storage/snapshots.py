@@ -95,7 +95,7 @@ class SnapshotTable:
         commit = dict(version=version, schema=self.schema.jsonValue(), parts=parts, notes=notes)
         self._commits.publish_text(name, json.dumps(commit, sort_keys=True))
         self.version, self.parts, self.notes = version, parts, notes
-        self._own_commits.append((name, {path.rpartition("/")[0] for path in parts.values()}))
+        self._own_commits.append((name, self._folders_in_use()))
         self._retire_own_history()
 
     def replace_all(self, rows: DataFrame, **notes: Any) -> None:
@@ -137,6 +137,14 @@ class SnapshotTable:
 
         return self.merge(rows, part, overwrite, **notes)
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that the newest commit does not need, for their owner to clear away."""
+        written = {f"data/{name}" for name in self._root.names("data")}
+        return sorted(f"{self._path}/{folder}" for folder in written - self._folders_in_use())
+
+    def _folders_in_use(self) -> set[str]:
+        return {path.rpartition("/")[0] for path in self.parts.values()}
+
     def _retire_own_history(self) -> None:
         """Remove what this object wrote and no recent commit names; earlier runs' files stay."""
         if len(self._own_commits) <= KEPT_COMMITS:

@@ -24,5 +24,5 @@ def validated_records(records: DataFrame, folder: str) -> tuple[Flow, Flow]:
 
 def distinct_records(records: DataFrame, folder: str) -> Flow:
     """Each non-empty record text once, however much later it is sent again."""
-    sent = records.where(F.col("record_text") != "").select("record_text", "hostname", "received_at")
-    return append_sink(drop_repeats(sent, "record_text"), folder)
+    sent = records.select("record_text", "hostname", "received_at")
+    return append_sink(drop_repeats(sent.where(F.col("record_text") != ""), "record_text"), folder)

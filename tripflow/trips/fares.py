@@ -47,12 +47,16 @@ def revenue_subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     # A rollup of no rows has no grand total, so one row of no trips always takes part.
     no_trips = trips.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("trip_count"))
-    level = F.when(F.grouping("borough") == 1, "all").when(F.grouping("location_id") == 1, "borough")
+    level = (
+        F.when(F.grouping("borough") == 1, "all")
+        .when(F.grouping("location_id") == 1, "borough")
+        .otherwise("zone")
+    )
     return (
         by_zone.unionByName(no_trips, allowMissingColumns=True)
         .rollup("borough", "location_id")
         .agg(
-            level.otherwise("zone").alias("level"),
+            level.alias("level"),
             F.sum("trip_count").alias("trip_count"),
             F.sum("total_fare").cast("decimal(22,2)").alias("total_fare"),
             F.sum("total_tip").cast("decimal(22,2)").alias("total_tip"),
