@@ -15,7 +15,7 @@ from tripflow.graph.communities import find_communities, modularity
 from tripflow.graph.components import connected_labels, strong_components
 from tripflow.graph.messages import Network
 from tripflow.graph.pagerank import pagerank
-from tripflow.graph.paths import hop_distances, shortest_lengths, with_distance_map
+from tripflow.graph.paths import landmark_distances, shortest_lengths, with_distance_map
 from tripflow.graph.patterns import three_cycle_counts, two_leg_links
 from tripflow.graph.property_graph import EdgeAudit, Graph, number_vertices
 
@@ -128,7 +128,7 @@ def test_distances_to_several_landmarks_as_a_map(spark):
 def test_hops_along_a_chain_far_longer_than_the_steps_taken(spark):
     edges = [(n + 1, n) for n in range(120)] + [(90, 60), (0, 120), (50, 50), (7, 121)]
     graph = graph_of(spark, range(122), edges)
-    found = hop_distances(graph.vertices, graph.links, graph.vertices.where("id IN (0, 40)"))
+    found = landmark_distances(graph.vertices, graph.links, graph.vertices.where("id IN (0, 40)"))
     assert rows_of(found) == sorted(
         (vertex, landmark, hops)
         for landmark in (0, 40)

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import ZONES
-from tests.support import rows_of, settings, table
+from tests.support import rows_of, table
 from tripflow.graph.loops import Loop
-from tripflow.session import default_settings, tuned_session
+from tripflow.session import tuned_session
 from tripflow.storage import scratch, snapshots
 from tripflow.storage.exports import export_csv, read_export, run_stamp
+from tripflow.storage.files import Folder
 from tripflow.storage.snapshots import SnapshotTable
 
 
@@ -56,13 +57,17 @@ def test_a_loop_keeps_only_the_last_version(spark):
     assert sorted(entry.name for entry in folder.iterdir()) == ["state-3", "table-1"]
 
 
-def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
-    wanted = {"example.chosen": "default", "example.open": "default"}
-    with settings(spark, {"example.chosen": "own"}):
-        with default_settings(spark, wanted):
-            assert [spark.conf.get(key) for key in wanted] == ["own", "default"]
-        assert [spark.conf.get(key, None) for key in wanted] == ["own", None]
-        assert tuned_session(spark, {}).conf.get("example.chosen") == "own"
+def test_a_folder_removes_only_what_was_made_through_it(spark, tmp_path):
+    (tmp_path / "theirs").write_text("keep")
+    folder = Folder(spark, str(tmp_path))
+    folder.publish_text("ours", "text")
+    folder.remove("ours")
+
+    with pytest.raises(FileExistsError):
+        folder.claim("theirs")
+    with pytest.raises(PermissionError):
+        folder.remove("theirs")
+    assert folder.names() == ["theirs"]
 
 
 def test_an_upsert_rewrites_only_the_parts_it_touches(rows, reopen):

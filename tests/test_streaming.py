@@ -178,11 +178,10 @@ def test_each_record_is_either_sound_or_quarantined(log, out):
         "1,h,9,GET,/,200,": "bad_bytes",
     }
     log.send(0, "1,h,9,GET,/,304,-", "", *faulty)
-    sound, quarantine = flows = log_records.validated_records(log.records, out)
-    run_flows(flows)
+    stored = run_to_end(log_records.validated_records(log.records, out))
 
-    assert dict(rows_of(quarantine.read(), "record_text", "reason")) == faulty
-    typed = rows_of(sound.read(), "requested_at", "responsecode", "bytes")
+    assert dict(rows_of(log_records.quarantined_records(stored), "record_text", "reason")) == faulty
+    typed = rows_of(log_records.sound_records(stored), "requested_at", "responsecode", "bytes")
     assert typed == [(datetime(1970, 1, 1, 0, 0, 9), 304, None)]
 
 

@@ -28,6 +28,7 @@ class Loop:
     def __init__(self, table: DataFrame):
         self._caller = table.sparkSession
         self._path = scratch_folder(self._caller, "loop")
+        self._folder = Folder(self._caller, self._path)
         self._versions: dict[str, int] = {}
         self._schemas: dict[str, StructType] = {}
 
@@ -61,10 +62,11 @@ class Loop:
 
     def _write(self, name: str, rows: DataFrame, /, **measures: Column) -> dict[str, Any]:
         version = self._versions.get(name, 0) + 1
-        measured = write_measuring(rows, f"{self._path}/{name}-{version}", **measures)
+        entry = self._folder.claim(f"{name}-{version}")
+        measured = write_measuring(rows, f"{self._path}/{entry}", **measures)
         self._versions[name], self._schemas[name] = version, rows.schema
         if version > 1:
-            Folder(self._caller, self._path).remove(f"{name}-{version - 1}")
+            self._folder.remove(f"{name}-{version - 1}")
         return measured
 
     def _read(self, name: str, session: SparkSession) -> DataFrame:

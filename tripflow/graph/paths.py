@@ -1,4 +1,9 @@
-"""Shortest paths to landmarks, searched backwards from all landmarks at once."""
+"""Shortest paths along link direction, of any length, searched backwards from their targets.
+
+`targets` holds vertex ids in `id`. Its other columns name separate searches, which all run in the
+same queries. Within one search, a vertex's path leads to the nearest target. Vertices without a
+path have no row in a result.
+"""
 
 from collections.abc import Sequence
 
@@ -15,10 +20,10 @@ _SAVES_PER_SEARCH = (3, 3, 3, 3, 3, 3, None)
 _DOUBLINGS = 4
 
 
-def _skip_relays(links: DataFrame, landmarks: DataFrame) -> DataFrame:
+def _skip_relays(links: DataFrame, targets: DataFrame) -> DataFrame:
     """Lead each link that ends at a relay on to where that relay leads, adding up their costs.
 
-    A relay has a single link onward and is no landmark, so every path through it takes that
+    A relay has a single link onward and is no target, so every path through it takes that
     link. No distance changes, and each chain of relays takes half as many steps as before.
     """
     costs = [field for field in links.schema if field.name not in ENDS]
@@ -27,7 +32,7 @@ def _skip_relays(links: DataFrame, landmarks: DataFrame) -> DataFrame:
         links.groupBy(F.col("src").alias("id"))
         .agg(F.count("*").alias("ways"), *onward)
         .where(F.col("ways") == 1)
-        .join(landmarks.select("id"), "id", "left_anti")
+        .join(targets.select("id"), "id", "left_anti")
     )
     totals = (
         F.coalesce(F.col(c.name) + F.col(f"next_{c.name}"), c.name).cast(c.dataType).alias(c.name)
@@ -38,10 +43,10 @@ def _skip_relays(links: DataFrame, landmarks: DataFrame) -> DataFrame:
 
 
 def _search(
-    vertices: DataFrame, links: DataFrame, landmarks: DataFrame, start: Column, extend: Column
+    vertices: DataFrame, links: DataFrame, targets: DataFrame, start: Column, extend: Column
 ) -> DataFrame:
-    """Each vertex's least `value` per landmark. `extend` may use a link's costs and its `hops`."""
-    found = landmarks.select("id", F.col("id").alias("landmark"), start.alias("value"))
+    """Each vertex's least `value` per search. `extend` may use a link's costs and its `hops`."""
+    found = targets.withColumn("value", start)
     links = without_loops(links).withColumn("hops", F.lit(1))
     for most_saves in _SAVES_PER_SEARCH:
         with Network(vertices, reverse(links)) as network:
@@ -49,21 +54,18 @@ def _search(
         if settled:
             break
         for _ in range(_DOUBLINGS):
-            links, _ = network.loop.save("links", _skip_relays(links, landmarks))
-    return found
-
+            links, _ = network.loop.save("links", _skip_relays(links, targets))
+    return found.select(*targets.columns, "value")
 
-def hop_distances(vertices: DataFrame, links: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """`id`, `landmark` and the fewest links between them, for each landmark a vertex can reach.
 
-    `landmarks` holds vertex ids in `id`. Paths follow link direction and may be of any length.
-    """
+def hop_distances(vertices: DataFrame, links: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each `id` with the `distance`, in links, to its nearest target."""
     longer = F.col("value") + F.col("hops")
-    found = _search(vertices, links.select(*ENDS), landmarks, F.lit(0), longer)
-    return found.select("id", "landmark", F.col("value").alias("distance"))
+    found = _search(vertices, links.select(*ENDS), targets, F.lit(0), longer)
+    return found.withColumnRenamed("value", "distance")
 
 
-def shortest_lengths(vertices: DataFrame, links: DataFrame, landmarks: DataFrame) -> DataFrame:
+def shortest_lengths(vertices: DataFrame, links: DataFrame, targets: DataFrame) -> DataFrame:
     """Like `hop_distances` for links with a decimal `length` that is not negative.
 
     Gives the exact least total `length`, and the fewest `hops` among the paths that short.
@@ -75,13 +77,18 @@ def shortest_lengths(vertices: DataFrame, links: DataFrame, landmarks: DataFrame
 
     longer = path(F.col("value.length") + F.col("length"), F.col("value.hops") + F.col("hops"))
     links = links.select(*ENDS, F.col("length").cast(total_type))
-    found = _search(vertices, links, landmarks, path(F.lit(0), F.lit(0)), longer)
-    return found.select("id", "landmark", "value.*")
+    found = _search(vertices, links, targets, path(F.lit(0), F.lit(0)), longer)
+    return found.select(*targets.columns, "value.*")
+
+
+def landmark_distances(vertices: DataFrame, links: DataFrame, landmarks: DataFrame) -> DataFrame:
+    """`id`, `landmark` and the hop `distance`, for each of the vertices `landmarks` in reach."""
+    return hop_distances(vertices, links, landmarks.select("id", F.col("id").alias("landmark")))
 
 
 def with_distance_map(vertices: DataFrame, links: DataFrame, landmarks: Sequence[int]) -> DataFrame:
     """All vertices with `distances`, a map from each listed landmark they reach to its hops."""
-    reached = hop_distances(vertices, links, vertices.where(F.col("id").isin(*landmarks)))
+    reached = landmark_distances(vertices, links, vertices.where(F.col("id").isin(*landmarks)))
     entries = F.sort_array(F.collect_list(F.struct("landmark", "distance")))
     maps = reached.groupBy("id").agg(F.map_from_entries(entries).alias("distances"))
     with_maps = vertices.join(maps, "id", "left")

@@ -1,6 +1,8 @@
 """The ledger report: from block and transaction exports to daily activity and fees."""
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import Period
@@ -8,6 +10,7 @@ from tripflow.jobs.runs import ReportRun
 from tripflow.ledger import activity
 from tripflow.ledger.blocks import block_dates, largest_blocks
 from tripflow.ledger.matching import pair_counts
+from tripflow.session import side_by_side
 from tripflow.sources.csv_files import read_block_files, read_transaction_files
 from tripflow.sources.schemas import typed_blocks, typed_transactions
 from tripflow.storage.scratch import materialize
@@ -34,18 +37,25 @@ def run_ledger_report(
     transactions = typed_transactions(read_transaction_files(spark, transaction_files, multi_line))
     run.show_schema("blocks", blocks)
     run.show_schema("transactions", transactions)
-    blocks = materialize(blocks.select(*_BLOCK_COLUMNS), "blocks")
-    transactions = materialize(transactions.select(*_TRANSACTION_COLUMNS), "transactions")
-
-    run.write("largest_blocks", largest_blocks(blocks))
-    run.write("block_dates", block_dates(blocks))
-    for name, figure in pair_counts(transactions, blocks).first().asDict().items():
+    blocks, transactions = side_by_side(
+        spark,
+        partial(materialize, blocks.select(*_BLOCK_COLUMNS), "blocks"),
+        partial(materialize, transactions.select(*_TRANSACTION_COLUMNS), "transactions"),
+    )
+
+    def mined_in(period: Period) -> DataFrame:
+        return blocks.where(period.holds(F.col("block_date")))
+
+    senders = activity.daily_blocks_senders(transactions, mined_in(activity_period))
+    fees = activity.daily_first_transaction_fees(transactions, mined_in(fee_period))
+    pairs, *_ = side_by_side(
+        spark,
+        lambda: pair_counts(transactions, blocks).first(),
+        lambda: run.write("largest_blocks", largest_blocks(blocks)),
+        lambda: run.write("block_dates", block_dates(blocks)),
+        lambda: run.write_sheet("daily_activity", senders, order="block_date"),
+        lambda: run.write_sheet("daily_fees", fees, order="block_date"),
+    )
+    for name, figure in pairs.asDict().items():
         run.record(name, figure)
-
-    for table, daily, period in (
-        ("daily_activity", activity.daily_blocks_senders, activity_period),
-        ("daily_fees", activity.daily_first_transaction_fees, fee_period),
-    ):
-        mined = blocks.where(period.holds(F.col("block_date")))
-        run.write_sheet(table, daily(transactions, mined), order="block_date")
     return run.finish()

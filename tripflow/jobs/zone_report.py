@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.jobs.runs import ReportRun
+from tripflow.session import side_by_side
 from tripflow.sources.csv_files import read_trip_files, read_zone_files
 from tripflow.storage.scratch import materialize_and_measure
 from tripflow.trips import zone_graph
@@ -18,7 +19,7 @@ def run_zone_report(
     target_zone: int = zone_graph.AIRFIELD_ZONE,
     multi_line: bool = False,
 ) -> ReportRun:
-    """Write `triplets`, `same_area_edges`, `distances`, `top_zones` and a `zone_summary`.
+    """Write `triplets`, `same_area_edges`, `distances`, `ranks`, `top_zones` and `zone_summary`.
 
     The trip files are parsed once; only each trip's id and two zone ids are kept.
     """
@@ -32,10 +33,14 @@ def run_zone_report(
     graph = zone_graph.build_graph(trips, read_zone_files(spark, zone_file))
     run.preview("vertices", graph.vertices)
     run.preview("edges", graph.edges)
-    run.write("triplets", zone_graph.flat_triplets(graph))
-    same_area = run.write("same_area_edges", zone_graph.same_area_edges(graph))
-    distances = run.write("distances", zone_graph.trips_to_zone(graph, target_zone))
-    ranks = zone_graph.zone_ranks(graph)
+    run.record("linked_zone_pairs", graph.links.count())
+    _, same_area, distances, ranks = side_by_side(
+        spark,
+        lambda: run.write("triplets", zone_graph.flat_triplets(graph)),
+        lambda: run.write("same_area_edges", zone_graph.same_area_edges(graph)),
+        lambda: run.write("distances", zone_graph.trips_to_zone(graph, target_zone)),
+        lambda: run.write("ranks", zone_graph.zone_ranks(graph)),
+    )
     run.write("top_zones", ranks.dropna(subset="top_rank"))
 
     local_trips = same_area.groupBy(F.col("a_id").alias("id")).count()

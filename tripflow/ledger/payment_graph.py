@@ -51,8 +51,8 @@ class PaymentGraph:
 
     def hops_to(self, target: str | None) -> DataFrame:
         """The fewest payments that lead from each address to `target`; null if none do."""
-        landmark = self.names.where(F.col("name") == target)
-        reached = hop_distances(self.vertices, self.links, landmark)
+        target_id = self.names.where(F.col("name") == target).select("id")
+        reached = hop_distances(self.vertices, self.links, target_id)
         return self._by_address(self.vertices.join(reached, "id", "left"), "distance")
 
     def networks(self) -> DataFrame:

@@ -24,7 +24,7 @@ _VOLUMES = ("active_minutes", "peak_requests", "peak_bytes")
 _VOLUME_WEIGHT = 0.5
 
 # Differences below these are never unusual, however alike the training hosts were.
-_LEAST_SHARE_SPREAD = 0.05
+_LEAST_ANGLE_SPREAD = 0.1
 _LEAST_LOG_SPREAD = 0.5
 
 
@@ -50,9 +50,17 @@ def host_behaviour(records: DataFrame) -> DataFrame:
     )
 
 
+def _angle(share: Column) -> Column:
+    """The scale on which a share of n requests has a variance of 1 / n, even near 0 or 1."""
+    return 2 * F.asin(F.sqrt(share))
+
+
 @dataclass(frozen=True)
 class HostNorms:
-    """The mean and variance of each trait across hosts. Volumes are taken on a log scale."""
+    """The mean and variance of each trait across hosts.
+
+    Volumes are taken on a log scale, and the variance of a share is that of its `_angle`.
+    """
 
     means: dict[str, float]
     variances: dict[str, float]
@@ -70,17 +78,17 @@ class HostNorms:
         variance = {name: value or 0.0 for name, value in zip(traits, variances)}
         for name in _SHARES:
             # Keep only the part of the spread that small samples do not explain.
-            sampling = mean[name] * (1 - mean[name]) * (noise or 0.0)
-            variance[name] = max(variance[name] - sampling, _LEAST_SHARE_SPREAD**2)
+            per_request = mean[name] * (1 - mean[name])
+            unexplained = variance[name] / per_request - noise if per_request else 0.0
+            variance[name] = max(unexplained, _LEAST_ANGLE_SPREAD**2)
         for name in _VOLUMES:
             variance[name] = max(variance[name], _LEAST_LOG_SPREAD**2)
         return cls(mean, variance)
 
     def _share_deviation(self, name: str) -> Column:
         """A share of few requests says little, so its sampling noise widens the norm."""
-        mean = self.means[name]
-        variance = self.variances[name] + mean * (1 - mean) / F.col("request_count")
-        return (F.col(name) - mean) / F.sqrt(variance)
+        variance = self.variances[name] + 1 / F.col("request_count")
+        return (_angle(F.col(name)) - _angle(F.lit(self.means[name]))) / F.sqrt(variance)
 
     def _volume_deviation(self, name: str) -> Column:
         return (F.log1p(name) - self.means[name]) / self.variances[name] ** 0.5

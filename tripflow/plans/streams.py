@@ -71,9 +71,8 @@ def log_quarantine_stream(
 ) -> DataFrame:
     """Store sound records typed, and list the malformed ones with the reason."""
     records = _records_as_stored(spark, data_dir)
-    sound, quarantine = log_records.validated_records(records, _resumable(spark, output))
-    run_flows([sound, quarantine])
-    return quarantine.read()
+    stored = run_to_end(log_records.validated_records(records, _resumable(spark, output)))
+    return log_records.quarantined_records(stored)
 
 
 def log_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ def trip_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone ids of both fleets that the lookup lacks, with the trips and fares lost through them."""
     tables = Tables(spark, data_dir)
-    return quality.unmatched_zone_ids(tables.trips(*FLEETS), tables.zones())
+    return quality.unmatched_zone_ids(tables.raw_trips(*FLEETS), tables.zones())
 
 
 def late_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Starting a Spark session, and adjusting settings without overruling the session's owner."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
+from typing import Any
 
+from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Settings = Mapping[str, str | int | bool]
@@ -42,7 +46,18 @@ def default_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
 def tuned_session(spark: SparkSession, settings: Settings) -> SparkSession:
     """Another session on the same executors, which differs from `spark` only in `settings`."""
     session = spark.newSession()
-    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in {**changed_since_start, **settings}.items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Spark refuses settings of the whole application, which had no effect in `spark` either.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that a small one does not leave the cluster idle."""
+    as_caller = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(as_caller(step)) for step in steps]
+        return [step.result() for step in running]

@@ -1,7 +1,7 @@
 """The declared layout of every input, and how its text columns are typed.
 
 Inputs arrive *raw*: numbers and times are text and may be unreadable. The `typed_*` functions
-are the only place where they are interpreted; everything downstream works on typed rows.
+interpret them, and all but the checks on the deliveries themselves work on typed rows.
 """
 
 from collections.abc import Mapping

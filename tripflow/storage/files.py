@@ -12,6 +12,7 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._claimed: set[str] = set()
 
     def _child(self, name: str):
         return self._to_path(self._path, name)
@@ -47,15 +48,18 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a new file that appears whole or not at all. An existing one is left alone."""
-        draft, target = self._child(f"_draft-{uuid4().hex}"), self._child(name)
+        draft_name = self.claim(f"_draft-{uuid4().hex}")
+        draft, target = self._child(draft_name), self._child(name)
         stream = self._store.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         if self._store.exists(target) or not self._store.rename(draft, target):
-            self._store.delete(draft, False)
+            self.remove(draft_name)
             raise FileExistsError(target.toString())
+        self._claimed.remove(draft_name)
+        self._claimed.add(name)
 
     def set_modified(self, name: str, epoch_millis: int) -> bool:
         """Set a file's modification time, and tell whether the store has kept it."""
@@ -63,6 +67,16 @@ class Folder:
         self._store.setTimes(file, epoch_millis, -1)
         return self._store.getFileStatus(file).getModificationTime() == epoch_millis
 
+    def claim(self, name: str) -> str:
+        """Note that the caller is about to make the entry `name`, which must be new."""
+        if self._store.exists(self._child(name)):
+            raise FileExistsError(self._child(name).toString())
+        self._claimed.add(name)
+        return name
+
     def remove(self, name: str) -> None:
-        """Delete an entry. Callers pass only names that they created in this same run."""
+        """Delete an entry that was claimed or published through this object, and no other."""
+        if name not in self._claimed:
+            raise PermissionError(f"{self._child(name).toString()} was not made by this run")
         self._store.delete(self._child(name), True)
+        self._claimed.remove(name)

@@ -72,7 +72,7 @@ class SnapshotTable:
 
     def stage(self, rows: DataFrame, part: Column) -> Parts:
         """Write `rows` as the parts that `part` names. No reader sees them before `commit`."""
-        folder = f"data/{uuid4().hex}"
+        folder = self._root.claim(f"data/{uuid4().hex}")
         named = rows.select(*self.schema.names, part.cast("string").alias(_PART))
         named.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         self._own_folders.add(folder)

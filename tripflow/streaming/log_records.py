@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tripflow.streaming.repeats import drop_repeats
 from tripflow.streaming.runner import Flow
 from tripflow.streaming.sinks import append_sink
-from tripflow.weblog.records import faulty_records, sound_records
+from tripflow.weblog.records import judge_records
+
+SOUND, QUARANTINED = "sound", "quarantined"
 
 
 def record_log(records: DataFrame, folder: str) -> Flow:
@@ -14,12 +16,24 @@ def record_log(records: DataFrame, folder: str) -> Flow:
     return append_sink(records.drop("field_count"), folder)
 
 
-def validated_records(records: DataFrame, folder: str) -> tuple[Flow, Flow]:
-    """A typed table of sound records and a quarantine. Each non-empty record lands in one."""
-    return (
-        append_sink(sound_records(records), f"{folder}/sound"),
-        append_sink(faulty_records(records), f"{folder}/quarantine"),
-    )
+def validated_records(records: DataFrame, folder: str) -> Flow:
+    """Each non-empty record, appended to either `verdict=sound` or `verdict=quarantined`.
+
+    One pass and one commit feed both, so neither is ever ahead of the other.
+    """
+    verdict = F.when(F.col("reason").isNull(), SOUND).otherwise(QUARANTINED)
+    return append_sink(judge_records(records).withColumn("verdict", verdict), folder, ["verdict"])
+
+
+def sound_records(validated: DataFrame) -> DataFrame:
+    """The typed table among what `validated_records` has stored."""
+    return validated.where(F.col("verdict") == SOUND).drop("record_text", "reason", "verdict")
+
+
+def quarantined_records(validated: DataFrame) -> DataFrame:
+    """The malformed records among what `validated_records` has stored, with the reason."""
+    rejected = validated.where(F.col("verdict") == QUARANTINED)
+    return rejected.select("line_id", "record_no", "record_text", "reason")
 
 
 def distinct_records(records: DataFrame, folder: str) -> Flow:

@@ -41,11 +41,15 @@ def batch_sink(
     return Flow(rows.sparkSession, writer, read, settings=_NO_IDLE_BATCHES)
 
 
-def append_sink(rows: DataFrame, folder: str) -> Flow:
+def append_sink(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Flow:
     """Append each row to a Parquet table exactly once."""
     spark, path = rows.sparkSession, table_of(folder)
     writer = _writer(rows, folder, "append").format("parquet").option("path", path)
-    return Flow(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+
+    def read() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return Flow(spark, writer.partitionBy(*partition_by), read)
 
 
 def upsert_sink(rows: DataFrame, keys: Sequence[str], part: Column, folder: str) -> Flow:

@@ -40,17 +40,21 @@ def field_quality(raw_trips: DataFrame) -> DataFrame:
     return by_file.select("fleet", "source_file", F.inline("tallies"))
 
 
-def unmatched_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per fleet and trip end, the ids that the zone joins lose, with their trips and fares."""
+def unmatched_zone_ids(raw_trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per fleet and trip end, the ids that the zone joins lose, with their trips and fares.
+
+    Only the fares of those few trips are typed.
+    """
+    fare = TRIP_FIELDS["fare_amount"](F.col("fare_amount"))
     ends = (
         F.struct(F.lit(end).alias("trip_end"), F.col(zone_id).alias("location_id"))
         for end, zone_id in TRIP_ENDS.items()
     )
     return (
-        trips.select("fleet", "fare_amount", F.inline(F.array(*ends)))
+        raw_trips.select("fleet", "fare_amount", F.inline(F.array(*ends)))
         .join(zones.select(F.col("locationid").alias("location_id")), "location_id", "left_anti")
         .groupBy("fleet", "trip_end", "location_id")
-        .agg(F.count("*").alias("trip_count"), F.sum("fare_amount").alias("total_fare"))
+        .agg(F.count("*").alias("trip_count"), F.sum(fare).alias("total_fare"))
     )
 
 
@@ -75,10 +79,11 @@ def distinct_trips(raw_trips: DataFrame) -> DataFrame:
 
     Rows are copies if their nine fields are equal as delivered. Copies merge before the one
     shuffle, and what a trip carries through it is at most one name per monthly file. Spark
-    sorts to group them, which a leading hash makes much faster than times that all start alike.
+    sorts to group them, which is faster by a typed time than by texts that all start alike.
     """
+    sort_key = F.col("pickup_datetime").try_cast("timestamp_ntz").alias("sort_key")
     return (
-        raw_trips.groupBy(F.xxhash64(*TRIP_FIELDS), *TRIP_FIELDS)
+        raw_trips.groupBy(sort_key, *TRIP_FIELDS)
         .agg(
             F.min("row_id").alias("row_id"),
             F.min_by("source_file", "row_id").alias("source_file"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.graph.communities import find_communities, modularity
 from tripflow.graph.pagerank import pagerank
-from tripflow.graph.paths import hop_distances, shortest_lengths
+from tripflow.graph.paths import hop_distances, landmark_distances, shortest_lengths
 from tripflow.graph.property_graph import ENDS, Graph, merge_parallel
 from tripflow.operators.quantiles import exact_quantiles
 from tripflow.operators.ranking import mark_top_k, top_k_per_group
@@ -62,10 +62,13 @@ def same_area_edges(graph: Graph) -> DataFrame:
     )
 
 
+def _zone(graph: Graph, zone_id: int) -> DataFrame:
+    return graph.vertices.select("id").where(F.col("id") == zone_id)
+
+
 def trips_to_zone(graph: Graph, target: int = AIRFIELD_ZONE) -> DataFrame:
     """Each zone, a label such as '7->1', and the fewest trips to `target`; null without a path."""
-    landmark = graph.vertices.where(F.col("id") == target)
-    reached = hop_distances(graph.vertices, graph.links, landmark)
+    reached = hop_distances(graph.vertices, graph.links, _zone(graph, target))
     return graph.vertices.join(reached, "id", "left").select(
         "id",
         F.format_string(f"%d->{target}", "id").alias(f"id_to_{target}"),
@@ -79,7 +82,7 @@ def trips_to_busiest_zones(graph: Graph) -> DataFrame:
     candidates = graph.vertices.where(F.col("borough").isNotNull()).join(arrivals, "id", "left")
     busiest_first = [F.desc_nulls_last("arrivals"), F.asc("id")]
     landmarks = top_k_per_group(candidates, ["borough"], busiest_first, 1)
-    return hop_distances(graph.vertices, graph.links, landmarks)
+    return landmark_distances(graph.vertices, graph.links, landmarks)
 
 
 def miles_to_zone(trips: DataFrame, zones: DataFrame, target: int = AIRFIELD_ZONE) -> DataFrame:
@@ -89,7 +92,7 @@ def miles_to_zone(trips: DataFrame, zones: DataFrame, target: int = AIRFIELD_ZON
     medians = exact_quantiles(
         counts.where(F.col("trip_distance") > 0), ENDS, "trip_distance", {"length": Fraction(1, 2)}
     )
-    reached = shortest_lengths(graph.vertices, medians, graph.vertices.where(F.col("id") == target))
+    reached = shortest_lengths(graph.vertices, medians, _zone(graph, target))
     miles = F.col("length").cast("decimal(22,2)").alias("miles")
     return graph.vertices.join(reached, "id", "left").select("id", miles, "hops")
 

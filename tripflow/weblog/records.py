@@ -60,39 +60,37 @@ def is_gif() -> Column:
     return F.col("resource").contains("gif")
 
 
-def _judged(records: DataFrame) -> DataFrame:
-    """Non-empty records with typed fields and the first `reason` to reject them, if any."""
-    numbers = {"seconds": request_seconds(), "status": status_code(), "size": reply_bytes()}
-    typed = computed_once(records.where(F.col("record_text") != "").withColumns(numbers), *numbers)
+def judge_records(records: DataFrame) -> DataFrame:
+    """The non-empty records, typed, with the first `reason` to reject each, if there is one.
+
+    Only rejected records keep their `record_text`.
+    """
+    typed = {
+        "requested_at": utc_clock(request_seconds()),
+        "responsecode": status_code(),
+        "size": reply_bytes(),
+    }
     reason = (
         F.when(F.col("field_count") < len(RECORD_FIELDS), "too_few_fields")
         .when(F.col("field_count") > len(RECORD_FIELDS), "too_many_fields")
         .when(F.col("hostname") == "", "no_hostname")
-        .when(F.col("seconds").isNull(), "bad_time")
-        .when(F.col("status").isNull(), "bad_responsecode")
+        .when(F.col("requested_at").isNull(), "bad_time")
+        .when(F.col("responsecode").isNull(), "bad_responsecode")
         .when(F.col("size").isNull() & (F.col("bytes") != _NO_BYTES), "bad_bytes")
     )
-    return typed.withColumn("reason", reason)
-
-
-def faulty_records(records: DataFrame) -> DataFrame:
-    """The non-empty records that are malformed, unchanged, with the `reason`."""
-    faulty = _judged(records).where(F.col("reason").isNotNull())
-    return faulty.select("line_id", "record_no", "record_text", "reason")
-
-
-def sound_records(records: DataFrame) -> DataFrame:
-    """All other non-empty records, typed."""
-    sound = _judged(records).where(F.col("reason").isNull())
-    return sound.select(
+    sent = records.where(F.col("record_text") != "")
+    judged = sent.withColumns(typed).withColumn("reason", reason)
+    return judged.select(
         "line_id",
         "record_no",
         "received_at",
         "idx",
         "hostname",
-        utc_clock(F.col("seconds")).alias("requested_at"),
+        "requested_at",
         "method",
         "resource",
-        F.col("status").alias("responsecode"),
+        "responsecode",
         F.col("size").alias("bytes"),
+        F.when(F.col("reason").isNotNull(), F.col("record_text")).alias("record_text"),
+        "reason",
     )
