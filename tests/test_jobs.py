@@ -210,10 +210,14 @@ def test_transactions_move_from_pending_to_confirmed_and_never_back(spark, write
 
 
 def test_a_trip_that_comes_years_late_updates_its_own_day(spark, write, zones, out, tmp_path):
-    write("trips/1.csv", TRIP_HEADER, trip(tip=1), trip("2030-01-01 00:00:00", tip=5))
-    follow_trip_files(spark, str(tmp_path / "trips"), zones, out)
-    write("trips/2.csv", TRIP_HEADER, trip(tip=2), trip("N/A"))
-    assert rows_of(follow_trip_files(spark, str(tmp_path / "trips"), zones, out)) == [
+    header = f"VendorID,{TRIP_HEADER}"
+
+    def deliver(name, *trips):
+        write(f"trips/{name}", header, *(f"2,{line}" for line in trips))
+        return follow_trip_files(spark, str(tmp_path / "trips"), zones, out, header=header)
+
+    deliver("1.csv", trip(tip=1), trip("2030-01-01 00:00:00", tip=5))
+    assert rows_of(deliver("2.csv", trip(tip=2), trip("N/A"))) == [
         (date(2023, 2, 3), "X to Y", 2, Decimal(3), 1.5),
         (date(2030, 1, 1), "X to Y", 1, Decimal(5), 5.0),
     ]

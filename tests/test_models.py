@@ -172,6 +172,7 @@ def test_a_crawler_and_a_scanner_stand_out_among_browsers(spark, tmp_path):
     requests = {f"browser{number}": visit * (1 + number % 5) for number in range(200)}
     requests["unlucky"] = [("/moved.html", 404), *visit]
     requests |= {f"mistyped{number}": [("/idnex.html", 404)] for number in range(3)}
+    requests |= {f"passer-by{number}": [visit[number % 3]] for number in range(150)}
     requests["spider"] = [(f"/page{number}.html", 200) for number in range(80)]
     requests["prober"] = [(f"/admin{number}.php", 404) for number in range(40)]
     records = [

@@ -1,5 +1,6 @@
 """Sharing a session with its owner."""
 
+import time
 from threading import Barrier
 
 import pytest
@@ -16,6 +17,15 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
         assert [spark.conf.get(key, None) for key in wanted] == ["own", None]
 
 
+def test_threads_do_not_see_each_others_defaults(spark):
+    def seen_under(value):
+        with default_settings(spark, {"example.open": value}):
+            time.sleep(0.2)
+            return spark.conf.get("example.open", None)
+
+    assert side_by_side(spark, lambda: seen_under("a"), lambda: seen_under("b")) == ["a", "b"]
+
+
 def test_a_tuned_session_inherits_what_was_set_after_the_start(spark):
     start_session("fetched again", settings={"example.late": "yes", "spark.executor.memory": "1g"})
     tuned = tuned_session(spark, {"spark.sql.shuffle.partitions": 3})

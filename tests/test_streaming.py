@@ -1,5 +1,6 @@
 """Streams fed file by file: late rows, restarts and time limits. All records are made up."""
 
+import os
 import time
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import arrow_table, rows_of, settings
 from tripflow.jobs import log_monitor
 from tripflow.sources import schemas
-from tripflow.sources.streams import watch_parquet
+from tripflow.sources.streams import replay, watch_parquet
 from tripflow.storage.snapshots import SnapshotTable
 from tripflow.streaming import log_hosts, log_records, log_windows, sinks
 from tripflow.streaming.ledger_fees import hourly_fees
@@ -111,6 +112,15 @@ def test_finished_files_are_not_read_again(log, out):
     assert rows_of(run_to_end(log_hosts.host_totals(log.records, out))) == [("h", 2, 1, 20, at(10))]
 
 
+def test_a_file_that_lands_with_an_old_modification_time_still_counts(log, out):
+    log.send(10, request())
+    run_to_end(log_records.record_log(log.records, out))
+    log.send(20, request())
+    last_year = time.time() - timedelta(days=365).total_seconds()
+    os.utime(log.folder / "2.parquet", (last_year, last_year))
+    assert run_to_end(log_records.record_log(log.records, out)).count() == 2
+
+
 def test_a_closed_window_is_published_once_and_never_changed(log, out):
     def published():
         rates = run_to_end(log_windows.closed_error_rates(log.records, out))
@@ -206,6 +216,15 @@ def test_transactions_wait_for_their_block_and_blocks_for_their_transactions(spa
     assert hours() == [(datetime(1970, 1, 1, 1), 2, Decimal(2 * 21_000 * (10**20 - 1)))]
 
 
+def test_a_run_can_stop_with_input_left_and_resume(spark, out):
+    numbers = replay(spark.range(1_000), ["id"], batches=10)
+    flow = sinks.append_sink(numbers, out)
+    run_flows([flow], batches=1)
+
+    assert 0 < flow.read().count() < 1_000
+    assert rows_of(run_to_end(flow)) == [(number,) for number in range(1_000)]
+
+
 def test_a_live_run_stops_at_its_time_limit(log, out):
     log.send(0, request())
     flow = log_records.record_log(log.records, out)

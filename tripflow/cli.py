@@ -79,6 +79,7 @@ _ARGUMENTS: dict[str, dict] = {
     "file_month": {"help": "the month that the files deliver, such as 2023-07"},
     "revision": {"type": int, "help": "a higher revision replaces the month"},
     "fleet": {"choices": FLEETS, "help": "whose trips the files hold"},
+    "header": {"help": "the first line of the files"},
     "file_format": {"choices": ("parquet", "text"), "help": "the format of the log files"},
     "multi_line": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
     "single_file": {"action": "store_true", "help": "write one merged file"},

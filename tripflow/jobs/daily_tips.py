@@ -14,15 +14,16 @@ def follow_trip_files(
     zone_file: str,
     output: str,
     fleet: str = "yellow",
+    header: str | None = None,
     live: bool = False,
     seconds: float | None = None,
 ) -> DataFrame:
     """Add the trip files that have landed since the last run to the daily tips per route.
 
-    The files hold exactly the nine trip fields. With `live`, the job keeps waiting for more,
-    for `seconds` if given. Returns the stored table.
+    Files with more than the nine trip fields need their `header` declared. With `live`, the job
+    keeps waiting for more, for `seconds` if given. Returns the stored table.
     """
-    trips = typed_trips(watch_trip_files(spark, trip_files, fleet))
+    trips = typed_trips(watch_trip_files(spark, trip_files, fleet, header))
     flow = route_daily_tips(trips, read_zone_files(spark, zone_file), output)
     run_flows([flow], live, seconds)
     return flow.read()

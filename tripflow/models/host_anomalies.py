@@ -23,6 +23,10 @@ _SHARES = ("image_share", "error_share")
 _VOLUMES = ("active_minutes", "peak_requests", "peak_bytes")
 _VOLUME_WEIGHT = 0.5
 
+# The spread of a share is measured among hosts with this many requests, as if it were normal.
+_TELLING_REQUESTS = 10
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
+
 # Differences below these are never unusual, however alike the training hosts were.
 _LEAST_ANGLE_SPREAD = 0.1
 _LEAST_LOG_SPREAD = 0.5
@@ -55,43 +59,46 @@ def _angle(share: Column) -> Column:
     return 2 * F.asin(F.sqrt(share))
 
 
-@dataclass(frozen=True)
-class HostNorms:
-    """The mean and variance of each trait across hosts.
+def _share_norm(name: str) -> Column:
+    """The mean share, and how much its angle varies between hosts beyond sampling noise.
 
-    Volumes are taken on a log scale, and the variance of a share is that of its `_angle`.
+    The spread comes from the quartiles, so that the hosts to be found cannot hide by widening it.
     """
+    requests = F.col("request_count")
+    is_telling = requests >= _TELLING_REQUESTS
+    quartiles = F.percentile_approx(F.when(is_telling, _angle(F.col(name))), [0.25, 0.75])
+    spread = (F.get(quartiles, 1) - F.get(quartiles, 0)) / _DEVIATIONS_BETWEEN_QUARTILES
+    variance = spread**2 - F.avg(F.when(is_telling, 1 / requests))
+    return F.struct(F.zeroifnull(F.avg(name)), F.greatest(variance, F.lit(_LEAST_ANGLE_SPREAD**2)))
+
+
+def _volume_norm(name: str) -> Column:
+    """The mean and variance of a volume on a log scale."""
+    variance = F.greatest(F.var_pop(F.log1p(name)), F.lit(_LEAST_LOG_SPREAD**2))
+    return F.struct(F.zeroifnull(F.avg(F.log1p(name))), variance)
+
+
+@dataclass(frozen=True)
+class HostNorms:
+    """The mean and variance of each trait across hosts."""
 
-    means: dict[str, float]
-    variances: dict[str, float]
+    traits: dict[str, tuple[float, float]]
 
     @classmethod
     def fit(cls, hosts: DataFrame) -> "HostNorms":
         """Learn from `host_behaviour`. Each host weighs the same, so no crawler sets the norm."""
-        traits = {name: F.col(name) for name in _SHARES} | {v: F.log1p(v) for v in _VOLUMES}
-        means, variances, noise = hosts.agg(
-            F.array(*map(F.avg, traits.values())),
-            F.array(*map(F.var_pop, traits.values())),
-            F.avg(1 / F.col("request_count")),
-        ).first()
-        mean = {name: value or 0.0 for name, value in zip(traits, means)}
-        variance = {name: value or 0.0 for name, value in zip(traits, variances)}
-        for name in _SHARES:
-            # Keep only the part of the spread that small samples do not explain.
-            per_request = mean[name] * (1 - mean[name])
-            unexplained = variance[name] / per_request - noise if per_request else 0.0
-            variance[name] = max(unexplained, _LEAST_ANGLE_SPREAD**2)
-        for name in _VOLUMES:
-            variance[name] = max(variance[name], _LEAST_LOG_SPREAD**2)
-        return cls(mean, variance)
+        norms = hosts.agg(*map(_share_norm, _SHARES), *map(_volume_norm, _VOLUMES)).first()
+        return cls(dict(zip(_SHARES + _VOLUMES, map(tuple, norms))))
 
     def _share_deviation(self, name: str) -> Column:
         """A share of few requests says little, so its sampling noise widens the norm."""
-        variance = self.variances[name] + 1 / F.col("request_count")
-        return (_angle(F.col(name)) - _angle(F.lit(self.means[name]))) / F.sqrt(variance)
+        mean, variance = self.traits[name]
+        spread = F.sqrt(variance + 1 / F.col("request_count"))
+        return (_angle(F.col(name)) - _angle(F.lit(mean))) / spread
 
     def _volume_deviation(self, name: str) -> Column:
-        return (F.log1p(name) - self.means[name]) / self.variances[name] ** 0.5
+        mean, variance = self.traits[name]
+        return (F.log1p(name) - mean) / variance**0.5
 
     def score(self, hosts: DataFrame) -> DataFrame:
         """Add `anomaly_score` and a `verdict`: 'scanner', 'crawler', 'heavy' or 'normal'."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 Settings = Mapping[str, str | int | bool]
 
+_DEFAULTS_IN_FORCE = RLock()
+
 
 def start_session(
     name: str, master: str | None = None, settings: Settings | None = None
@@ -32,15 +35,19 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session does not have."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    """Apply, for the length of the block, those settings that the session does not have.
+
+    Threads take turns, so that none mistakes another's defaults for the session's own.
+    """
+    with _DEFAULTS_IN_FORCE:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def tuned_session(spark: SparkSession, settings: Settings) -> SparkSession:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripflow.session import default_settings
 from tripflow.sources import schemas
+from tripflow.sources.streams import file_stream
 
 # Header names of the published zone lookup and of common ledger exports.
 _ZONE_HEADERS = {"zone": "zone_name"}
@@ -86,11 +87,17 @@ def read_trip_files(
     return _under_layout(text, schemas.trip_layout(fleet), columns).withColumnsRenamed(columns)
 
 
-def watch_trip_files(spark: SparkSession, path: str, fleet: str) -> DataFrame:
-    """A stream of raw trips from CSV files that hold exactly the nine trip fields."""
+def watch_trip_files(
+    spark: SparkSession, path: str, fleet: str, header: str | None = None
+) -> DataFrame:
+    """A stream of raw trips from CSV files with the given `header`, or else the nine trip fields.
+
+    The header is declared, because a stream may start before its first file has landed.
+    """
     columns = schemas.fleet_columns(fleet)
-    header = StructType([StructField(name, StringType()) for name in columns])
-    text = spark.readStream.schema(header).options(**_DIALECT).csv(path, enforceSchema=False)
+    names = header.split(",") if header else columns
+    reader = file_stream(spark).schema(StructType([StructField(n, StringType()) for n in names]))
+    text = reader.options(**_DIALECT).csv(path, enforceSchema=False)
     return _under_layout(text, schemas.trip_layout(fleet), columns).withColumnsRenamed(columns)
 
 

@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tripflow.functions.times import to_utc_clock
@@ -20,13 +21,21 @@ _FEWEST_ROWS_PER_FILE = 10_000
 _MOST_ROWS_PER_FILE = 4_000_000
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files oldest first, and works off a backlog in batches.
+
+    Left alone, Spark would skip a new file whose modification time is over a week old.
+    """
+    batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def watch_parquet(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
-    """Follow Parquet files where they lie, oldest first, working off a backlog in batches."""
+    """Follow Parquet files where they lie."""
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a glob, so a lone file is given as a glob of itself.
         path = f"{path[:-1]}[{path[-1]}]"
-    batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(layout).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return file_stream(spark).schema(layout).parquet(path)
 
 
 def _stamped(lines: DataFrame, arrival: str) -> DataFrame:
@@ -45,9 +54,7 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files that land in a folder, stamped with the time their file was written."""
-    batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    lines = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path)
-    return _stamped(lines, "_metadata.file_modification_time")
+    return _stamped(file_stream(spark).text(path), "_metadata.file_modification_time")
 
 
 def is_socket(source: str) -> bool:
