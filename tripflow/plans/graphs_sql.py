@@ -18,7 +18,10 @@ vertices AS (SELECT src AS id, graph FROM edges UNION SELECT dst, graph FROM edg
 
 # Over `vertices` and `edges`, whose column `graph` tells several graphs apart.
 _RANKS = """
-shares AS (SELECT *, 1 / count(*) OVER (PARTITION BY graph, src) AS share FROM edges),
+shares AS MATERIALIZED (
+    SELECT graph, src, dst, count(*) / sum(count(*)) OVER (PARTITION BY graph, src) AS share
+    FROM edges GROUP BY graph, src, dst
+),
 changes(graph, id, change) AS (
     SELECT graph, id, 0.17::DOUBLE FROM vertices
     UNION ALL
