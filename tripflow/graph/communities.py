@@ -5,8 +5,6 @@ each community becomes one vertex of a smaller graph, which goes through the sam
 ignored: *ties* are the links taken both ways, so a loop adds two to its vertex's degree.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,9 @@ from tripflow.operators.joins import join_lookup
 
 LEAST_GAIN = 0.005
 
+# After this many steps, a level hands the communities that it has on to the next level.
+_MOST_STEPS = 30
+
 
 def modularity(members: DataFrame, links: DataFrame, column: str) -> float:
     """The modularity of grouping vertices by `column`, in which null is one group."""
@@ -34,12 +35,8 @@ def _degrees(ties: DataFrame) -> DataFrame:
     return ties.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
 
 
-def _propose_moves(ties: DataFrame, members: DataFrame, total: int, seed: int) -> DataFrame:
-    """Add to each member the best community to `move_to`, and its `share` of modularity as is.
-
-    All vertices move at once, so two could swap communities for ever. To prevent that, the
-    communities are put in a random order for each step, and moves only go down that order.
-    """
+def _propose_moves(ties: DataFrame, members: DataFrame, total: int) -> DataFrame:
+    """Add each member's `share` of modularity, its best community to `move_to`, and the `gain`."""
     targets = members.select(F.col("id").alias("dst"), F.col("community").alias("target"))
     staying = members.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0))
     weight = F.col("weight")
@@ -57,36 +54,39 @@ def _propose_moves(ties: DataFrame, members: DataFrame, total: int, seed: int) -
     stays = F.col("target") == F.col("community")
     degree_share = F.col("degree") / total
     others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
-    preference = F.struct(F.col("pull") - degree_share * others, stays, "target")
-    return (
-        options.where(F.xxhash64(F.lit(seed), "target") <= F.xxhash64(F.lit(seed), "community"))
-        .groupBy(*members.columns)
-        .agg(
-            F.max_by("target", preference).alias("move_to"),
-            F.sum(F.when(stays, (weight - degree_share * F.col("size")) / total)).alias("share"),
-        )
+    worth = (F.col("pull") - degree_share * others) / total
+    return options.groupBy(*members.columns).agg(
+        F.sum(F.when(stays, (weight - degree_share * F.col("size")) / total)).alias("share"),
+        F.max_by("target", F.struct(worth, stays, "target")).alias("move_to"),
+        (F.max(worth) - F.max(F.when(stays, worth))).alias("gain"),
     )
 
 
 def _move_vertices(
     loop: Loop, ties: DataFrame, total: int, least_gain: float
 ) -> tuple[DataFrame, float]:
-    """From one community per vertex, move while it pays; give the members and the gain."""
-    members = _degrees(ties).withColumns({"community": F.col("id"), "previous": F.col("id")})
+    """From one community per vertex, move while it pays; give the members and the gain.
+
+    All vertices move at once, so two could swap communities for ever. To prevent that, each step
+    puts the communities in a new random order, and a vertex whose best move goes up that order
+    waits. The best division so far is `kept`, and a step that does worse is taken back.
+    """
+    here, there, kept = F.col("community"), F.col("move_to"), F.col("kept")
+    members = _degrees(ties).withColumns({"community": F.col("id"), "kept": F.col("id")})
+    measures = {"modularity": F.round(F.sum("share"), 9), "on_offer": F.sum("gain")}
     scores = []
-    for step in count():
-        proposed = _propose_moves(ties, members, total, seed=step)
-        proposed, measured = loop.save("moves", proposed, modularity=F.sum("share"))
+    for step in range(_MOST_STEPS):
+        proposed, measured = loop.save("moves", _propose_moves(ties, members, total), **measures)
         scores.append(measured["modularity"])
-        if step and scores[-1] - scores[-2] < least_gain:
-            better = "community" if scores[-1] > scores[-2] else "previous"
-            return proposed.select("id", F.col(better).alias("community")), max(scores) - scores[0]
-        members = proposed.select(
-            "id",
-            "degree",
-            F.col("move_to").alias("community"),
-            F.col("community").alias("previous"),
-        )
+        if scores[-1] < max(scores):
+            members = proposed.select("id", "degree", kept.alias("community"), kept)
+            continue
+        goes_down = F.xxhash64(F.lit(step), there) < F.xxhash64(F.lit(step), here)
+        moved = F.when(goes_down, there).otherwise(here)
+        members = proposed.select("id", "degree", moved.alias("community"), here.alias("kept"))
+        if measured["on_offer"] < least_gain:
+            break
+    return members.select("id", kept.alias("community")), max(scores) - scores[0]
 
 
 def find_communities(
@@ -94,7 +94,7 @@ def find_communities(
 ) -> DataFrame:
     """`id`, `community` (its smallest id) and `degree`. Vertices without links stand alone.
 
-    A step or a level that raises modularity by less than `least_gain` is the last of its kind.
+    Moves and levels go on while they offer at least `least_gain` of modularity.
     """
     loop = Loop(both_ways(links))
     ties = loop.table
