@@ -1,4 +1,4 @@
-"""Models, judged on rows that they have not seen, with errors computed apart from the library."""
+"""Models, scored on rows that they have not seen, with errors computed apart from the library."""
 
 import math
 from collections import Counter, defaultdict

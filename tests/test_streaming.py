@@ -94,6 +94,11 @@ def test_the_monitor_resumes_without_losing_or_doubling(spark, log, out, tmp_pat
     assert SnapshotTable(spark, f"{out}/ok_gets/table").read().count() == 2
 
 
+def test_a_small_result_is_one_file_however_many_partitions_hold_its_state(log, out):
+    log.land(*((n, at(60 * n), request()) for n in range(1, 20)))
+    assert len(run_to_end(log_windows.gif_counts(log.records, out)).inputFiles()) == 1
+
+
 def test_a_repeated_batch_changes_no_logged_figure(log, out, tmp_path):
     log.send(10, request(), request())
     run_to_end(log_windows.host_counts(log.records, out))

@@ -9,6 +9,7 @@ from tripflow.graph.messages import Network, is_own_row
 from tripflow.graph.property_graph import ENDS
 from tripflow.operators.joins import join_lookup
 
+# The chance of jumping to a random vertex, and the change that is too small to pass on.
 RESET_PROBABILITY = 0.17
 TOLERANCE = 0.01
 

@@ -86,14 +86,17 @@ def merge_parallel(edges: DataFrame, *by: str) -> DataFrame:
 
 
 def reverse(links: DataFrame) -> DataFrame:
+    """Each link turned around."""
     return links.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
 def both_ways(links: DataFrame) -> DataFrame:
+    """Each link once as it is and once turned around."""
     return links.unionByName(reverse(links))
 
 
 def without_loops(links: DataFrame) -> DataFrame:
+    """The links between two different vertices."""
     return links.where(F.col("src") != F.col("dst"))
 
 

@@ -9,6 +9,7 @@ from tripflow.sources.tables import Tables
 from tripflow.storage.scratch import scratch_path
 from tripflow.trips import fares, quality, routes, tips, traffic
 
+# The year that the trip files cover.
 TRIP_YEAR = 2023
 
 

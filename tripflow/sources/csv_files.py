@@ -67,6 +67,7 @@ def _under_layout(
 
 
 def read_zone_files(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup, which is also the vertex table of the zone graph."""
     text = _read_as_text(spark, path, multi_line=True)
     return _under_layout(text, schemas.ZONES, schemas.ZONES.names, _ZONE_HEADERS)
 
@@ -102,12 +103,14 @@ def watch_trip_files(
 
 
 def read_block_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Raw blocks. Their number, parent and transaction count may be absent from the files."""
     required = ["block_hash", "miner", "block_size", "block_timestamp"]
     text = _read_as_text(spark, path, multi_line)
     return _under_layout(text, schemas.BLOCKS, required, _BLOCK_HEADERS)
 
 
 def read_transaction_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Raw transactions. Their receiver and value may be absent from the files."""
     required = set(schemas.TRANSACTIONS.names) - {"to_address", "tx_value"}
     text = _read_as_text(spark, path, multi_line)
     return _under_layout(text, schemas.TRANSACTIONS, required, _TRANSACTION_HEADERS)

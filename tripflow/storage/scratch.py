@@ -70,4 +70,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def materialize_and_measure(
     rows: DataFrame, label: str, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and also compute aggregates of the rows in the same pass."""
     return write_and_measure(rows, scratch_path(rows.sparkSession, label), **measures)

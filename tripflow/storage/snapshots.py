@@ -79,6 +79,7 @@ class SnapshotTable:
         return {_part_name(entry): f"{folder}/{entry}" for entry in self._root.names(folder)}
 
     def read_staged(self, staged: Parts) -> DataFrame:
+        """The rows of some parts, committed or not."""
         if not staged:
             return no_rows(self._spark, self.schema)
         folders = sorted(f"{self._path}/{folder}" for folder in staged.values())
@@ -99,6 +100,7 @@ class SnapshotTable:
         self._retire_own_history()
 
     def replace_all(self, rows: DataFrame, **notes: Any) -> None:
+        """Make `rows` the whole table."""
         self.commit(self.stage(rows, F.lit("all")), emptied=self.parts, **notes)
 
     def merge(
@@ -110,21 +112,22 @@ class SnapshotTable:
     ) -> list[str]:
         """Rewrite the parts that `rows` fall in as `combine(stored rows, rows)`, and name them.
 
-        An empty table takes `rows` as they are. `part` has as few values as one would want
-        folders, such as days or hash buckets; a large part is written by many tasks.
+        `part` has as few values as one would want folders, such as days or hash buckets. Each
+        part is written by as many tasks as its size warrants.
         """
 
-        def stage_evenly(merged: DataFrame) -> Parts:
-            return self.stage(merged.withColumn(_PART, part).hint("rebalance", _PART), F.col(_PART))
+        def rewrite(names: list[str]) -> None:
+            merged = combine(self.read(names), rows).withColumn(_PART, part)
+            self.commit(self.stage(merged.hint("rebalance", _PART), F.col(_PART)), names, **notes)
 
         if not self.parts:
-            self.commit(stage_evenly(rows), **notes)
+            rewrite([])
             return list(self.parts)
-        rows = rows.persist()
+        rows.persist()
         try:
-            names = rows.select(F.coalesce(part.cast("string"), F.lit(""))).distinct()
-            if touched := [name for (name,) in names.collect()]:
-                self.commit(stage_evenly(combine(self.read(touched), rows)), touched, **notes)
+            parts = rows.select(F.coalesce(part.cast("string"), F.lit(""))).distinct()
+            if touched := [name for (name,) in parts.collect()]:
+                rewrite(touched)
             return touched
         finally:
             rows.unpersist()

@@ -13,14 +13,14 @@ from tripflow.streaming.runner import Flow
 def _block_totals(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per block hash: its hour, once the block has come, and its distinct transactions so far."""
     mined = transactions.where(F.col("block_hash").isNotNull())
-    keys = ["block_hash", "tx_hash"]
+    fees = drop_repeats(mined, ["block_hash", "tx_hash"], ["block_hash", "fee"])
     hour = floor_clock(utc_clock(F.col("block_timestamp")), SECONDS_PER_HOUR)
-    arrivals = drop_repeats(mined.select(*keys, "fee"), *keys).unionByName(
+    arrivals = fees.withColumn("is_transaction", F.lit(True)).unionByName(
         blocks.select("block_hash", hour.alias("hour_start")), allowMissingColumns=True
     )
     return arrivals.groupBy("block_hash").agg(
         F.max("hour_start").alias("hour_start"),
-        F.count("tx_hash").alias("tx_count"),
+        F.count("is_transaction").alias("tx_count"),
         F.sum("fee").alias("total_fee"),
     )
 

@@ -11,6 +11,7 @@ from tripflow.streaming.log_windows import with_watermark
 from tripflow.streaming.runner import Flow
 from tripflow.weblog.records import is_ok_get, reply_bytes
 
+# How often a live run publishes the whole table of hosts, and the idle time that ends a visit.
 COMPLETE_TABLE_INTERVAL = "10 seconds"
 VISIT_GAP = "30 minutes"
 

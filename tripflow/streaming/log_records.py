@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.streaming.repeats import drop_repeats
 from tripflow.streaming.runner import Flow
 from tripflow.streaming.sinks import append_sink
-from tripflow.weblog.records import judge_records
+from tripflow.weblog.records import check_records
 
 SOUND, QUARANTINED = "sound", "quarantined"
 
@@ -22,7 +22,7 @@ def validated_records(records: DataFrame, folder: str) -> Flow:
     One pass and one commit feed both, so neither is ever ahead of the other.
     """
     verdict = F.when(F.col("reason").isNull(), SOUND).otherwise(QUARANTINED)
-    return append_sink(judge_records(records).withColumn("verdict", verdict), folder, ["verdict"])
+    return append_sink(check_records(records).withColumn("verdict", verdict), folder, ["verdict"])
 
 
 def sound_records(validated: DataFrame) -> DataFrame:
@@ -38,5 +38,6 @@ def quarantined_records(validated: DataFrame) -> DataFrame:
 
 def distinct_records(records: DataFrame, folder: str) -> Flow:
     """Each non-empty record text once, however much later it is sent again."""
-    sent = records.select("record_text", "hostname", "received_at")
-    return append_sink(drop_repeats(sent.where(F.col("record_text") != ""), "record_text"), folder)
+    sent = records.where(F.col("record_text") != "")
+    firsts = drop_repeats(sent, ["record_text"], ["record_text", "hostname", "received_at"])
+    return append_sink(firsts, folder)

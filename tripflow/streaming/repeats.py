@@ -1,6 +1,6 @@
 """Removing repeated rows from a stream, however far apart and however many they are."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 _DIGEST = "row_digest"
 
 
-def drop_repeats(rows: DataFrame, *keys: str) -> DataFrame:
-    """Pass on one row for each value of the non-null text `keys`, when it first arrives.
+def drop_repeats(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Pass on the `columns` of one row per value of the non-null text `keys`, when it first comes.
 
     The state never expires, so it holds a SHA-256 digest of each key rather than long text.
     On a stream, `dropDuplicates` shuffles every row, which would send a flood of copies to one
@@ -24,5 +24,5 @@ def drop_repeats(rows: DataFrame, *keys: str) -> DataFrame:
             yield batch.take(firsts["place_min"].combine_chunks())
 
     unambiguous = F.concat_ws(":", *map(F.octet_length, keys), *keys)
-    keyed = rows.withColumn(_DIGEST, F.unhex(F.sha2(unambiguous, 256)))
+    keyed = rows.select(*columns, F.unhex(F.sha2(unambiguous, 256)).alias(_DIGEST))
     return keyed.mapInArrow(first_of_each, keyed.schema).dropDuplicates([_DIGEST]).drop(_DIGEST)

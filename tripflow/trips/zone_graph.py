@@ -18,6 +18,7 @@ from tripflow.operators.quantiles import exact_quantiles
 from tripflow.operators.ranking import mark_top_k, top_k_per_group
 from tripflow.storage.scratch import materialize, materialize_and_measure
 
+# The zone that paths lead to, and how many zones a ranking marks, unless told otherwise.
 AIRFIELD_ZONE = 1
 TOP_ZONES = 5
 

@@ -42,6 +42,7 @@ def request_seconds() -> Column:
 
 
 def reply_bytes() -> Column:
+    """The size of the reply, or null."""
     return fields.large_number(F.col("bytes"))
 
 
@@ -52,6 +53,7 @@ def status_code() -> Column:
 
 
 def is_ok_get() -> Column:
+    """Whether the method is exactly 'GET' and the response code exactly '200'."""
     return (F.col("method") == "GET") & (F.col("responsecode") == "200")
 
 
@@ -60,7 +62,7 @@ def is_gif() -> Column:
     return F.col("resource").contains("gif")
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame) -> DataFrame:
     """The non-empty records, typed, with the first `reason` to reject each, if there is one.
 
     Only rejected records keep their `record_text`.
@@ -79,8 +81,8 @@ def judge_records(records: DataFrame) -> DataFrame:
         .when(F.col("size").isNull() & (F.col("bytes") != _NO_BYTES), "bad_bytes")
     )
     sent = records.where(F.col("record_text") != "")
-    judged = sent.withColumns(typed).withColumn("reason", reason)
-    return judged.select(
+    checked = sent.withColumns(typed).withColumn("reason", reason)
+    return checked.select(
         "line_id",
         "record_no",
         "received_at",
