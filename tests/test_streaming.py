@@ -175,6 +175,15 @@ def test_a_visit_continues_across_runs_and_ends_after_the_gap(log, out):
     ]
 
 
+@pytest.mark.parametrize(
+    "flow", [log_windows.host_bytes, log_hosts.host_totals, log_hosts.host_visits]
+)
+def test_sizes_too_large_to_add_up_stop_no_stream(log, out, flow):
+    log.send(0, request("honest"), *[f"0,liar,0,GET,/,200,{'9' * 18}"] * 10)
+    totals = rows_of(run_to_end(flow(log.records, out)), "hostname", "total_bytes")
+    assert set(totals) == {("honest", 10), ("liar", None)}
+
+
 def test_a_copy_is_dropped_however_late_it_comes(log, out):
     log.send(0, request("a"), request("a"))
     run_to_end(log_records.distinct_records(log.records, out))

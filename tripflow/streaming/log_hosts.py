@@ -1,4 +1,7 @@
-"""Running totals and visits per host of a log stream."""
+"""Running totals and visits per host of a log stream.
+
+A total of bytes beyond 64 bits is null, since an error would stop the stream at every restart.
+"""
 
 from dataclasses import replace
 
@@ -40,7 +43,7 @@ def host_totals(records: DataFrame, folder: str, buckets: int = 8) -> Flow:
         .agg(
             F.count("*").alias("request_count"),
             F.count_if(is_ok_get()).alias("ok_get_count"),
-            F.sum(reply_bytes()).alias("total_bytes"),
+            F.try_sum(reply_bytes()).alias("total_bytes"),
             F.max("received_at").alias("last_received_at"),
         )
     )
@@ -58,7 +61,7 @@ def host_visits(records: DataFrame, folder: str, gap: str = VISIT_GAP) -> Flow:
         "session_start": F.min("received_at"),
         "last_seen": F.max("received_at"),
         "request_count": F.count("*"),
-        "total_bytes": F.sum(reply_bytes()),
+        "total_bytes": F.try_sum(reply_bytes()),
     }
     visits = (
         with_watermark(records.where(F.col("hostname") != ""))
@@ -74,7 +77,8 @@ def host_visits(records: DataFrame, folder: str, gap: str = VISIT_GAP) -> Flow:
             return closed
         state = spark.read.format("statestore").load(checkpoint).select("value.*")
         # The state names each figure after its aggregate function.
-        held = state.select("hostname", "min", "max", "count", "sum").toDF(*visits.columns)
+        total = F.when(~F.col("isEmpty"), F.col("sum"))
+        held = state.select("hostname", "min", "max", "count", total).toDF(*visits.columns)
         # After a stop between writing a batch and committing it, a visit is in both places.
         return closed.unionByName(held.join(closed, ["hostname", "session_start"], "left_anti"))
 

@@ -59,10 +59,13 @@ def host_counts(records: DataFrame, folder: str) -> Flow:
 
 
 def host_bytes(records: DataFrame, folder: str) -> Flow:
-    """Bytes sent per window and host, from the records that name a host and a size."""
+    """Bytes sent per window and host, from the records that name a host and a size.
+
+    A total beyond 64 bits is null, since an error would stop the stream at every restart.
+    """
     sized = computed_once(records.withColumn("bytes", reply_bytes()), "bytes")
     sized = sized.dropna(subset=["hostname", "bytes"])
-    totals = _per_window(with_watermark(sized), "hostname", total_bytes=F.sum("bytes"))
+    totals = _per_window(with_watermark(sized), "hostname", total_bytes=F.try_sum("bytes"))
     return sinks.change_log_sink(totals, [*_WINDOW, "hostname"], folder)
 
 
