@@ -47,12 +47,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Write a new file that appears whole or not at all. An existing one is left alone."""
         draft_name = self.claim(f"_draft-{uuid4().hex}")
         draft, target = self._child(draft_name), self._child(name)
         stream = self._store.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._store.exists(target) or not self._store.rename(draft, target):
