@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from tripflow.session import start_session
 
+# Larger results are compared exactly and by column, which is much faster.
+MOST_ROWS_IN_PYTHON = 500_000
+
 
 def shared_session():
     """A session in a zone with daylight saving, on which no result may depend."""
@@ -42,6 +45,24 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured_work(spark):
+    """Fills the yielded dict with the rows that the block's stages `shuffled` and `wrote`."""
+    context, work = spark.sparkContext._jsc.sc(), {}
+
+    def next_stage():
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    known = filter(tracker.getStageInfo, range(first, next_stage()))
+    stages = [context.statusStore().lastStageAttempt(number) for number in known]
+    work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    work["wrote"] = sum(stage.outputRecords() for stage in stages)
+
+
 def arrow_table(layout, rows):
     """Rows are tuples, or dicts whose missing columns are null."""
     records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
@@ -58,8 +79,12 @@ def _sort_key(row):
     return [(value is None, value) for value in rounded]
 
 
+def _tuples(rows):
+    return list(zip(*(column.to_pylist() for column in rows.columns)))
+
+
 def rows_in_order(frame):
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    return _tuples(frame.toArrow())
 
 
 def rows_of(frame, *columns):
@@ -85,7 +110,12 @@ def assert_matches_sql(frame, data_dir, statement):
     result = sql(data_dir, statement)
     names = [name for name, *_ in result.description]
     assert frame.columns == names, f"{frame.columns} != {names}"
-    found, expected = rows_of(frame), sorted(result.fetchall(), key=_sort_key)
+    found = frame.toArrow()
+    if len(found) > MOST_ROWS_IN_PYTHON:
+        order = [(name, "ascending") for name in names]
+        assert found.sort_by(order).columns == pa.table(result.arrow()).sort_by(order).columns
+        return
+    found, expected = (sorted(rows, key=_sort_key) for rows in (_tuples(found), result.fetchall()))
     for ours, theirs in zip(found, expected):
         assert all(map(_same, ours, theirs)), f"{ours} != {theirs}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"

@@ -10,12 +10,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, table
+from tests.support import rows_of, settings, table
+from tripflow.operators import joins
 from tripflow.operators.columns import computed_once
-from tripflow.operators.joins import join_lookup, join_null_safe
+from tripflow.operators.joins import join_lookup, join_null_safe, narrowed_to
 from tripflow.operators.quantiles import VALUES_PER_BAND, exact_quantiles
 from tripflow.operators.ranking import mark_top_k, top_k_per_group
-from tripflow.operators.running import with_earlier_max
+from tripflow.operators.running import with_earlier, with_earlier_max
 
 
 @pytest.mark.parametrize("data_type, unit", [("bigint", 1), ("decimal(12,2)", Decimal("0.01"))])
@@ -73,3 +74,23 @@ def test_only_the_null_safe_join_matches_null_keys(spark):
 def test_computing_once_changes_no_row(spark):
     rows = table(spark, "a int, b string, c int", [(1, "x", 2), (None, None, None)])
     assert rows_of(computed_once(rows, "a", "b")) == rows_of(rows)
+
+
+@pytest.mark.parametrize("aggregate, plain", [(F.sum, sum), (F.min, min)])
+def test_running_aggregates_carry_a_hot_key_across_ranges(spark, aggregate, plain):
+    rng = random.Random(4)
+    keys, values = [None, "hot", "hot", "hot", *"abc"], [None, None, *range(-50, 50)]
+    rows = [(turn, rng.choice(keys), rng.choice(values)) for turn in range(400)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        given = table(spark, "turn int, key string, value bigint", rows)
+        found = rows_of(with_earlier(given, ["key"], ["turn"], aggregate, "value", "earlier"))
+
+    for (turn, key, value), ours in zip(rows, found, strict=True):
+        earlier = [v for _, k, v in rows[:turn] if k == key and v is not None]
+        assert ours == (turn, key, value, plain(earlier) if earlier else None)
+
+
+def test_rows_are_narrowed_only_by_a_side_that_is_small_enough(spark):
+    rows, wanted = spark.range(100), spark.range(2)
+    assert rows_of(narrowed_to(rows, wanted, "id", 2)) == [(0,), (1,)]
+    assert narrowed_to(rows, wanted, "id", joins.MOST_BROADCAST_KEYS + 1) is rows

@@ -11,10 +11,12 @@ from tests.odd_tables import ZONES
 from tests.support import rows_of, table
 from tripflow.graph.loops import Loop
 from tripflow.session import tuned_session
-from tripflow.storage import scratch, snapshots
+from tripflow.storage import change_log, scratch, snapshots
+from tripflow.storage.change_log import ChangeLog, read_current
+from tripflow.storage.compaction import compact
 from tripflow.storage.exports import export_csv, read_export, run_stamp
 from tripflow.storage.files import Folder
-from tripflow.storage.snapshots import SnapshotTable
+from tripflow.storage.snapshots import SnapshotTable, part_of_group
 
 
 @pytest.fixture
@@ -115,6 +117,52 @@ def test_a_writer_clears_its_own_history_but_not_that_of_earlier_runs(rows, reop
     assert rows_of(reopen().read(), "key") == [(3,)]
 
 
+def test_a_replaced_part_is_unused_even_if_its_folder_holds_a_live_one(rows, reopen):
+    writer = reopen()
+    writer.upsert(rows(("x", 1, "old"), ("y", 2, "old")), ["key"], F.col("part"))
+    writer.upsert(rows(("x", 1, "new")), ["key"], F.col("part"))
+    assert [Path(folder).name for folder in writer.unused_folders()] == ["table_part=x"]
+
+    writer.remove_own_unused()
+    assert writer.unused_folders() == []
+    assert rows_of(reopen().read(), "key", "value") == [(1, "new"), (2, "old")]
+
+
+def test_a_change_log_merges_small_changes_and_leaves_its_base_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "MOST_PARTS_PER_GROUP", 2)
+    numbers = spark.range(0, 5_000, 1, 1)
+    base = numbers.selectExpr("nullif(id, 0) AS key", "md5(string(id)) AS value")
+    log = ChangeLog(spark, str(tmp_path), base.schema, ["key"])
+    log.append(base, F.lit("all"), 0)
+    [base_part] = log.table.parts
+    for batch, key in ((1, None), (2, 1), (2, 1), (3, None)):
+        log.append(table(spark, base.schema, [(key, f"batch {batch}")]), F.lit("all"), batch)
+
+    current = dict(rows_of(read_current(spark, str(tmp_path))))
+    assert (log.read().count(), current[None], current[1]) == (5_000, "batch 3", "batch 2")
+    assert base_part in log.table.parts and len(log.table.parts) == 2
+
+
+def test_a_large_group_is_compacted_into_files_near_the_target(spark, tmp_path):
+    numbers = spark.range(0, 12_000, 1, 24).selectExpr("md5(string(id)) AS value")
+    stored = SnapshotTable(spark, str(tmp_path), numbers.schema)
+    stored.commit(stored.stage(numbers, part_of_group(F.lit(None), stored)))
+
+    files = compact(stored, F.lit(None), target_bytes=100_000)[""]
+    [part] = stored.parts
+    assert (files.files_before, files.files_after) == (24, -(-files.bytes_before // 100_000))
+    assert all(50_000 < size < 110_000 for size in stored.file_sizes(part))
+    assert rows_of(stored.read()) == rows_of(numbers)
+
+
+def test_an_interrupted_move_is_finished_without_doubling_a_file(spark, tmp_path):
+    for name in ("from/a", "from/b", "to/a"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    Folder(spark, str(tmp_path)).move("from", "to")
+    assert sorted(file.read_text() for file in (tmp_path / "to").iterdir()) == ["from/b", "to/a"]
+
+
 def test_a_missing_table_is_an_error_for_a_reader(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         SnapshotTable(spark, str(tmp_path))

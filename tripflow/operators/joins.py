@@ -1,7 +1,7 @@
 """Joins that cope with hot keys and null keys.
 
-Nothing in this library forces a broadcast. Spark compares a side's measured size with
-`spark.sql.autoBroadcastJoinThreshold` and shuffles both sides when it is larger.
+Spark compares a side's measured size with `spark.sql.autoBroadcastJoinThreshold` and shuffles both
+sides when it is larger. Only `narrowed_to` asks for a broadcast, and only of a counted side.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# As eight-byte hashes, this many keys take 32 MB.
+MOST_BROADCAST_KEYS = 4_000_000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -35,3 +38,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in right_names.items()]
     joined = left.join(right.withColumnsRenamed(right_names), matches, how)
     return joined.drop(*right_names.values())
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
+    """Before a join on `key`, drop without a shuffle nearly all rows that `wanted` cannot match.
+
+    If there are too many `wanted_rows` to broadcast their hashes, all rows go on to the join.
+    """
+    if wanted_rows > MOST_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")

@@ -1,43 +1,58 @@
-"""A running maximum over a whole table, without sorting the table in one task."""
+"""Running aggregates in which one key, or the whole table, may be too large for one task."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import SECONDS_PER_DAY, since_epoch
 from tripflow.operators.joins import join_lookup
+from tripflow.storage.scratch import materialize
+
 
+def with_earlier(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregate: Callable[[str], Column],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Add `name`: the sum, minimum or maximum of `value` on all earlier rows with the same `keys`.
 
-def _max_before(value: str, order: str, *within: str) -> Column:
-    earlier = Window.partitionBy(*within).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    return F.max(value).over(earlier)
+    It is null where there is none. Null keys are equal, and rows that tie in `order` come in any
+    order. End `order` with a column that tells rows apart, so that ties can be split as well.
+
+    The rows are cut into ranges of even size, and a hot key spans many. Each range starts with one
+    extra row that stands for the key's earlier ranges, so no window is larger than a range.
+    `rows` is read twice, so it should be a stored table.
+    """
+
+    def over_earlier(within: Sequence[str], by: Sequence[str]) -> Column:
+        window = Window.partitionBy(*within).orderBy(*by)
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    carried = (
+        ranged.groupBy(*keys, "range")
+        .agg(aggregate(value).alias(value))
+        .withColumn(value, over_earlier(keys, ["range"]))
+        .where(F.col(value).isNotNull())
+    )
+    return (
+        ranged.withColumn("is_given", F.lit(True))
+        .unionByName(carried.withColumn("is_given", F.lit(False)), allowMissingColumns=True)
+        .withColumn(name, over_earlier([*keys, "range"], ["is_given", *order]))
+        .where("is_given")
+        .select(*rows.columns, name)
+    )
 
 
 def with_earlier_max(rows: DataFrame, clock: str, value: str, name: str) -> DataFrame:
     """Add `name`: the greatest `value` on any row with a strictly earlier `clock`, or null.
 
-    It is the greatest of three maxima: earlier in the same second, in earlier seconds of the
-    same day, and on earlier days. Only the last is a global window, over one row per day.
-    `rows` is read twice, so it should be a stored table with equal rows already merged.
+    `rows` is read twice, so it should be a stored table.
     """
-    seconds = since_epoch(F.col(clock))
-    timed = rows.withColumns(
-        {"second": F.floor(seconds).cast("bigint"), "tick": (seconds * 10**6).cast("bigint")}
-    )
-    by_second = (
-        timed.groupBy("second")
-        .agg(F.max(value).alias("peak"))
-        .withColumn("day", F.floor(F.col("second") / SECONDS_PER_DAY))
-    )
-    by_day = (
-        by_second.groupBy("day")
-        .agg(F.max("peak").alias("peak"))
-        .select("day", _max_before("peak", "day").alias("before_day"))
-    )
-    before_second = by_second.join(by_day, "day", "left").select(
-        "second",
-        F.greatest("before_day", _max_before("peak", "second", "day")).alias("before_second"),
-    )
-    within_second = timed.withColumn(name, _max_before(value, "tick", "second"))
-    return join_lookup(within_second, before_second, ["second"], "left").select(
-        *rows.columns, F.greatest(name, "before_second").alias(name)
-    )
+    peaks = rows.groupBy(clock).agg(F.max(value).alias(value))
+    earlier = with_earlier(peaks, [], [clock], F.max, value, name).drop(value)
+    return join_lookup(rows, earlier, [clock], "left").select(*rows.columns, name)

@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
@@ -25,8 +27,8 @@ class Folder:
         if remove_on_exit:
             self._store.deleteOnExit(self._path)
 
-    def exists(self) -> bool:
-        return self._store.exists(self._path)
+    def exists(self, name: str = ".") -> bool:
+        return self._store.exists(self._child(name))
 
     def is_file(self) -> bool:
         return self._store.isFile(self._path)
@@ -37,7 +39,12 @@ class Folder:
         if not self._store.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._store.listStatus(folder))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def file_sizes(self, subfolder: str) -> list[int]:
+        """The bytes of each entry of a subfolder, without Spark's hidden ones."""
+        entries = self._store.listStatus(self._child(subfolder))
+        return [e.getLen() for e in entries if not e.getPath().getName().startswith(_HIDDEN)]
 
     def read_text(self, name: str) -> str:
         stream = self._store.open(self._child(name))
@@ -53,6 +60,7 @@ class Folder:
         """Write a new file that appears whole or not at all. An existing one is left alone."""
         draft_name = self.claim(f"_draft-{uuid4().hex}")
         draft, target = self._child(draft_name), self._child(name)
+        self._store.mkdirs(target.getParent())
         stream = self._store.create(draft, False)
         try:
             stream.write(content)
@@ -64,11 +72,15 @@ class Folder:
         self._claimed.remove(draft_name)
         self._claimed.add(name)
 
-    def set_modified(self, name: str, epoch_millis: int) -> bool:
-        """Set a file's modification time, and tell whether the store has kept it."""
-        file = self._child(name)
-        self._store.setTimes(file, epoch_millis, -1)
-        return self._store.getFileStatus(file).getModificationTime() == epoch_millis
+    def move(self, name: str, target: str) -> None:
+        """Rename a subfolder, or finish doing so where a store has stopped between two files."""
+        moves = {name: target}
+        if self.exists(target):
+            left = set(self.names(name)) - set(self.names(target))
+            moves = {f"{name}/{file}": f"{target}/{file}" for file in left}
+        for old, new in moves.items():
+            if not self._store.rename(self._child(old), self._child(new)):
+                raise OSError(f"Could not move {self._child(old).toString()} to {new}")
 
     def claim(self, name: str) -> str:
         """Note that the caller is about to make the entry `name`, which must be new."""
@@ -78,8 +90,9 @@ class Folder:
         return name
 
     def remove(self, name: str) -> None:
-        """Delete an entry that was claimed or published through this object, and no other."""
-        if name not in self._claimed:
+        """Delete an entry that was claimed or published through this object, or one inside it."""
+        parent, _, child = name.rpartition("/")
+        if name not in self._claimed and (parent not in self._claimed or child == ".."):
             raise PermissionError(f"{self._child(name).toString()} was not made by this run")
         self._store.delete(self._child(name), True)
-        self._claimed.remove(name)
+        self._claimed.discard(name)

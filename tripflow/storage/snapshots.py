@@ -12,7 +12,7 @@ so a job can record what it has loaded together with the rows. One job writes at
 """
 
 import json
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -52,7 +52,7 @@ class SnapshotTable:
         self._spark, self._path = spark, path
         self._root, self._commits = Folder(spark, path), Folder(spark, f"{path}/commits")
         self._own_commits: deque[tuple[str, set[str]]] = deque()
-        self._own_folders: set[str] = set()
+        self._own_folders: dict[str, set[str]] = {}
 
         if commits := self._commits.names():
             newest = json.loads(self._commits.read_text(commits[-1]))
@@ -70,13 +70,25 @@ class SnapshotTable:
         names = self.parts.keys() if parts is None else self.parts.keys() & set(parts)
         return self.read_staged({name: self.parts[name] for name in names})
 
+    def groups(self) -> dict[str, list[str]]:
+        """For parts named by `part_of_group`: those of each group, the oldest first."""
+        grouped = defaultdict(list)
+        for name in sorted(self.parts):
+            grouped[group_of(name)].append(name)
+        return dict(grouped)
+
+    def file_sizes(self, part: str) -> list[int]:
+        return self._root.file_sizes(self.parts[part])
+
     def stage(self, rows: DataFrame, part: Column) -> Parts:
         """Write `rows` as the parts that `part` names. No reader sees them before `commit`."""
         folder = self._root.claim(f"data/{uuid4().hex}")
         named = rows.select(*self.schema.names, part.cast("string").alias(_PART))
-        named.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
-        self._own_folders.add(folder)
-        return {_part_name(entry): f"{folder}/{entry}" for entry in self._root.names(folder)}
+        writer = named.write.option("maxRecordsPerFile", 0).partitionBy(_PART)
+        writer.parquet(f"{self._path}/{folder}")
+        staged = {_part_name(entry): f"{folder}/{entry}" for entry in self._root.names(folder)}
+        self._own_folders[folder] = set(staged.values())
+        return staged
 
     def read_staged(self, staged: Parts) -> DataFrame:
         """The rows of some parts, committed or not."""
@@ -96,8 +108,9 @@ class SnapshotTable:
         commit = dict(version=version, schema=self.schema.jsonValue(), parts=parts, notes=notes)
         self._commits.publish_text(name, json.dumps(commit, sort_keys=True))
         self.version, self.parts, self.notes = version, parts, notes
-        self._own_commits.append((name, self._folders_in_use()))
-        self._retire_own_history()
+        self._own_commits.append((name, set(parts.values())))
+        if len(self._own_commits) > KEPT_COMMITS:
+            self.remove_own_unused(KEPT_COMMITS)
 
     def replace_all(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table."""
@@ -141,20 +154,30 @@ class SnapshotTable:
         return self.merge(rows, part, overwrite, **notes)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the newest commit does not need, for their owner to clear away."""
-        written = {f"data/{name}" for name in self._root.names("data")}
-        return sorted(f"{self._path}/{folder}" for folder in written - self._folders_in_use())
-
-    def _folders_in_use(self) -> set[str]:
-        return {path.rpartition("/")[0] for path in self.parts.values()}
-
-    def _retire_own_history(self) -> None:
-        """Remove what this object wrote and no recent commit names; earlier runs' files stay."""
-        if len(self._own_commits) <= KEPT_COMMITS:
-            return
-        oldest, _ = self._own_commits.popleft()
-        self._commits.remove(oldest)
-        in_use = set().union(*(folders for _, folders in self._own_commits))
-        for folder in self._own_folders - in_use:
-            self._root.remove(folder)
-        self._own_folders &= in_use
+        """Replaced parts and unfinished writes, which can go once no job is using the table."""
+        in_use, unused = set(self.parts.values()), []
+        for folder in (f"data/{name}" for name in self._root.names("data")):
+            parts = {f"{folder}/{name}" for name in self._root.names(folder)}
+            unused += parts - in_use if parts & in_use else [folder]
+        return sorted(f"{self._path}/{folder}" for folder in unused)
+
+    def remove_own_unused(self, kept_commits: int = 1) -> None:
+        """Remove what this object wrote and its last commits do not name, and nothing else."""
+        while len(self._own_commits) > max(kept_commits, 1):
+            self._commits.remove(self._own_commits.popleft()[0])
+        in_use = set().union(*(parts for _, parts in self._own_commits))
+        for folder, parts in list(self._own_folders.items()):
+            for name in parts - in_use if parts & in_use else [folder]:
+                self._root.remove(name)
+            parts &= in_use
+            if not parts:
+                del self._own_folders[folder]
+
+
+def part_of_group(group: Column, table: SnapshotTable) -> Column:
+    """A name for a part that joins the earlier parts of its `group` in the table's next commit."""
+    return F.concat_ws("", group.cast("string"), F.lit(f"@{table.version + 1:010d}"))
+
+
+def group_of(part: str) -> str:
+    return part.rpartition("@")[0]
