@@ -1,17 +1,16 @@
 """Reading CSV deliveries and streams. All file contents are made up for the tests."""
 
 import os
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.odd_tables import TRIP_HEADER
 from tests.support import rows_of
 from tripflow.sources import csv_files, schemas
-from tripflow.sources.streams import open_lines, replay
-from tripflow.streaming.runner import run_flows, run_to_end
-from tripflow.streaming.sinks import append_sink, batch_sink
+from tripflow.sources.streams import open_lines
+from tripflow.streaming.runner import run_to_end
+from tripflow.streaming.sinks import append_sink
 
 
 def test_columns_are_found_by_name_in_any_case_and_order(spark, tmp_path):
@@ -36,10 +35,29 @@ def test_trips_get_their_file_name_and_a_unique_id(spark, tmp_path):
 
     assert len(set(rows_of(trips, "row_id"))) == 4
     assert rows_of(trips, "source_file", "dolocationid", "fare_amount") == [
-        (name, *fields) for name in ("a b+c.csv", "d.csv") for fields in [(3, "4.5"), (None, "N/A")]
+        (f"file:{tmp_path}/{name}", *fields)
+        for name in ("a b+c.csv", "d.csv")
+        for fields in [(3, "4.5"), (None, "N/A")]
     ]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_shifted_fields_and_odd_ids_are_not_taken_for_values(spark, tmp_path, multi_line):
+    lines = [",,,,1,2,1,12,50,3", ",,,,1,2", ',,,,+1,-5,1,"12,50",3', ",,,,1.0, 7 ,1,9,4"]
+    (tmp_path / "a.csv").write_text("\n".join([TRIP_HEADER, *lines]))
+    trips = csv_files.read_trip_files(spark, str(tmp_path), "yellow", multi_line)
+
+    assert trips.where("misshapen").count() == 2
+    expected = [(None, -5, "3"), (None, 7, "4"), *[(None, None, None)] * 2]
+    assert rows_of(trips, "pulocationid", "dolocationid", "tip_amount") == expected
+
+
+def test_a_misshapen_line_of_the_lookup_fails_the_read(spark, tmp_path):
+    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,X,Mill, Old,Y\n")
+    with pytest.raises(Exception, match="Malformed"):
+        csv_files.read_zone_files(spark, str(tmp_path)).select("borough").collect()
+
+
 def test_a_file_with_other_columns_fails_instead_of_shifting_them(spark, tmp_path):
     swapped = TRIP_HEADER.replace("fare_amount,tip_amount", "tip_amount,fare_amount")
     for name, header in (("a.csv", TRIP_HEADER), ("b.csv", swapped)):
@@ -54,13 +72,15 @@ def test_lines_end_at_line_feeds_only(spark, tmp_path):
     assert rows_of(lines, "line_text") == [("",), ("last",), ("one",), ("two\rstill two",)]
 
 
-def test_text_lines_are_stamped_in_utc_with_their_files_time(spark, tmp_path):
+def test_text_lines_are_stamped_in_utc_with_their_arrival_and_not_their_files_time(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "log").write_text("1,host\n")
     os.utime(tmp_path / "in" / "log", (90, 90))
     lines = open_lines(spark, str(tmp_path / "in"), "text")
-    stored = run_to_end(append_sink(lines, str(tmp_path / "out")))
-    assert rows_of(stored) == [(None, datetime(1970, 1, 1, 0, 1, 30), "1,host")]
+    began = datetime.now(UTC)
+    [(line_id, stamp, text)] = rows_of(run_to_end(append_sink(lines, str(tmp_path / "out"))))
+    assert (line_id, text) == (None, "1,host")
+    assert began < stamp.replace(tzinfo=UTC) < datetime.now(UTC)
 
 
 def test_a_socket_gives_the_same_columns_as_files(spark):
@@ -73,18 +93,3 @@ def test_a_socket_gives_the_same_columns_as_files(spark):
 def test_unusable_sources_are_refused(spark, source, file_format):
     with pytest.raises(ValueError):
         open_lines(spark, source, file_format)
-
-
-def test_a_replay_brings_every_row_in_order_and_splits_a_hot_time(spark, tmp_path):
-    rows = spark.range(900).withColumn("at", F.greatest(F.lit(300), 900 - F.col("id")))
-    seen = []
-
-    def note(batch, batch_id):
-        seen.append(batch.agg(F.min("at"), F.max("at"), F.count("*")).first())
-
-    run_flows([batch_sink(replay(rows, ["at", "id"], batches=6), str(tmp_path), "append", note)])
-    bounds = [bound for first, last, _ in seen for bound in (first, last)]
-    sizes = [size for *_, size in seen]
-    assert bounds == sorted(bounds)
-    assert (len(sizes), sum(sizes)) == (6, 900)
-    assert max(sizes) < 200

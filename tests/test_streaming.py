@@ -8,16 +8,23 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import arrow_table, rows_of, settings
+from tests.test_execution_plans import plan_of
 from tripflow.jobs import log_monitor
-from tripflow.sources import schemas
-from tripflow.sources.streams import replay, watch_parquet
+from tripflow.jobs.log_capture import capture_log
+from tripflow.plans.streams import log_stream_restart
+from tripflow.sources import schemas, streams
+from tripflow.sources.streams import watch_parquet
+from tripflow.sources.tables import Tables
 from tripflow.storage.snapshots import SnapshotTable
-from tripflow.streaming import log_hosts, log_records, log_windows, sinks
+from tripflow.streaming import backlog, log_hosts, log_records, log_windows, sinks
+from tripflow.streaming.backlog import Backlog, arrival_unit
 from tripflow.streaming.ledger_fees import hourly_fees
 from tripflow.streaming.log_windows import LatenessReport
-from tripflow.streaming.runner import run_flows, run_to_end
+from tripflow.streaming.runner import LATE_UPDATES, OVERFLOWED_TOTALS, run_flows, run_to_end
 from tripflow.weblog.records import parse_records
 
 
@@ -68,6 +75,21 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(streams, "BYTES_PER_CORE_AND_BATCH", 1)
+
+
+@pytest.fixture
+def triggers(monkeypatch):
+    """The triggers that flows are started with."""
+    seen, trigger = [], DataStreamWriter.trigger
+    monkeypatch.setattr(
+        DataStreamWriter, "trigger", lambda self, **how: seen.append(how) or trigger(self, **how)
+    )
+    return seen
+
+
 def lose_last_commits(folder):
     """Leave each checkpoint as if the job had died between storing a batch and recording that."""
     for commits in folder.rglob("checkpoint/commits"):
@@ -94,6 +116,95 @@ def test_the_monitor_resumes_without_losing_or_doubling(spark, log, out, tmp_pat
     assert SnapshotTable(spark, f"{out}/ok_gets/table").read().count() == 2
 
 
+@pytest.mark.parametrize("slice_bytes", [1, backlog.BYTES_PER_SLICE])
+def test_files_that_overlap_in_time_lose_no_row_at_any_batch_size(
+    spark, log, out, one_file_per_batch, monkeypatch, slice_bytes
+):
+    monkeypatch.setattr(backlog, "BYTES_PER_SLICE", slice_bytes)
+    for server in range(4):
+        log.land(*((n, at(400 * n + server), request()) for n in range(25)))
+    run = log_monitor.run_log_monitor(spark, str(log.folder), out)
+
+    assert rows_of(run.flows.gifs.read().agg(F.sum("gif_count"))) == [(200,)]
+    assert run.report.finished and not run.report.problems
+
+
+def test_a_backlog_comes_in_ordered_slices_that_are_removed_after_use(log, out, tmp_path):
+    log.land(*((hour, at(3_600 * hour), "") for hour in (11, 0, 2, 9)))
+    log.land(*((hour, at(3_600 * hour), "") for hour in (10, 1)))
+    waiting, seen = Backlog(log.stream, arrival_unit(), f"{tmp_path}/backlog", fewest_slices=3), []
+    flow = sinks.batch_sink(
+        waiting.rows, out, "append", lambda batch, _: seen.append(rows_of(batch, "line_id"))
+    )
+    waiting.run([flow])
+    assert seen == [[(0,), (1,)], [(2,), (9,)], [(10,), (11,)]]
+    assert len(list(tmp_path.glob("backlog/**/*.parquet"))) == 2
+
+
+def test_a_live_backlog_passes_on_files_as_they_land(log, out, tmp_path):
+    waiting, seen = Backlog(log.stream, arrival_unit(), f"{tmp_path}/backlog"), []
+
+    def note(batch, batch_id):
+        seen.extend(rows_of(batch, "line_id"))
+        if len(seen) == 2:
+            raise InterruptedError("made-up end")
+        log.send(2, "")
+
+    log.send(1, "")
+    with pytest.raises(StreamingQueryException, match="made-up end"):
+        waiting.run([sinks.batch_sink(waiting.rows, out, "append", note)], live=True, seconds=120)
+    assert seen == [(1,), (2,)]
+
+
+def test_lines_that_land_behind_the_watermark_are_reported(spark, log, out):
+    log.land(*((hour, at(3_600 * hour), request()) for hour in (1, 2)))
+    log_monitor.run_log_monitor(spark, str(log.folder), out)
+    log.send(0, request())
+    assert log_monitor.run_log_monitor(spark, str(log.folder), out).report.problems == {
+        LATE_UPDATES: 2
+    }
+
+
+def test_a_live_folder_of_text_is_stamped_on_arrival(spark, tmp_path, out, triggers):
+    folder = tmp_path / "text"
+    folder.mkdir()
+    for name, age in (("a", 0), ("b", 0), ("c", 600)):
+        (folder / name).write_text(request())
+        os.utime(folder / name, (time.time() - age,) * 2)
+        run = log_monitor.run_log_monitor(spark, str(folder), out, "text", live=True, seconds=0)
+
+    assert rows_of(run.flows.gifs.read().agg(F.sum("gif_count"))) == [(6,)]
+    assert triggers[-1] == {"processingTime": "10 seconds"}
+
+
+def test_a_capture_resumes_without_restamping_and_tells_what_is_left(
+    spark, tmp_path, out, triggers, one_file_per_batch
+):
+    folder = tmp_path / "text"
+    folder.mkdir()
+    for written, text in enumerate(["a\n\na\n", "É \r\nb\rc"]):
+        (folder / f"log {written}").write_text(text, newline="")
+        os.utime(folder / f"log {written}", (written, written))
+    first = capture_log(spark, str(folder), out, seconds=0, trigger_seconds=86_400)
+    stored = rows_of(first.lines, "received_at", "line_text")
+    assert first.input_left and [text for _, text in stored] == ["", "a", "a"]
+
+    assert not capture_log(spark, str(folder), out, seconds=0).input_left
+    assert triggers[-1] == {"processingTime": "10 seconds"}
+    lose_last_commits(tmp_path)
+    (folder / "_END").touch()
+    whole = rows_of(capture_log(spark, str(folder), out).lines, "received_at", "line_text")
+    assert whole[:3] == stored and [text for _, text in whole[3:]] == ["b", "c", "É "]
+
+
+def test_closed_days_are_read_without_a_shuffle(log, out):
+    for seconds in (100, 101, 86_500):
+        log.send(seconds, request())
+        counts = run_to_end(log_windows.host_counts(log.records, out))
+    assert rows_of(counts, "request_count") == [(1,), (1,), (2,), (2,)]
+    assert "Exchange" not in plan_of(counts)
+
+
 def test_a_small_result_is_one_file_however_many_partitions_hold_its_state(log, out):
     log.land(*((n, at(60 * n), request()) for n in range(1, 20)))
     assert len(run_to_end(log_windows.gif_counts(log.records, out)).inputFiles()) == 1
@@ -180,8 +291,12 @@ def test_a_visit_continues_across_runs_and_ends_after_the_gap(log, out):
 )
 def test_sizes_too_large_to_add_up_stop_no_stream(log, out, flow):
     log.send(0, request("honest"), *[f"0,liar,0,GET,/,200,{'9' * 18}"] * 10)
-    totals = rows_of(run_to_end(flow(log.records, out)), "hostname", "total_bytes")
-    assert set(totals) == {("honest", 10), ("liar", None)}
+    log.send(9_000, request("later"))
+    started = flow(log.records, out)
+    report = run_flows([started])
+    totals = rows_of(started.read(), "hostname", "total_bytes")
+    assert set(totals) == {("honest", 10), ("liar", None), ("later", 10)}
+    assert report.problems == {OVERFLOWED_TOTALS: totals.count(("liar", None))}
 
 
 def test_a_copy_is_dropped_however_late_it_comes(log, out):
@@ -230,13 +345,56 @@ def test_transactions_wait_for_their_block_and_blocks_for_their_transactions(spa
     assert hours() == [(datetime(1970, 1, 1, 1), 2, Decimal(2 * 21_000 * (10**20 - 1)))]
 
 
-def test_a_run_can_stop_with_input_left_and_resume(spark, out):
-    numbers = replay(spark.range(1_000), ["id"], batches=10)
-    flow = sinks.append_sink(numbers, out)
-    run_flows([flow], batches=1)
-
-    assert 0 < flow.read().count() < 1_000
-    assert rows_of(run_to_end(flow)) == [(number,) for number in range(1_000)]
+def test_fees_too_large_to_add_up_matter_only_in_their_own_hour(spark, tmp_path, out, caplog):
+    blocks = Inbox(spark, tmp_path / "blocks", schemas.BLOCKS)
+    payments = Inbox(spark, tmp_path / "transactions", schemas.TRANSACTIONS)
+    typed = schemas.typed_transactions(payments.stream), schemas.typed_blocks(blocks.stream)
+    largest = dict(block_hash="costly", gas="9" * 18, gas_price="9" * 20)
+    cheap = dict(tx_hash="t0", block_hash="cheap", gas="1", gas_price="1")
+    payments.land(cheap, dict(largest, tx_hash="t1"), dict(largest, tx_hash="t2"))
+    blocks.land(dict(block_hash="cheap", block_timestamp="0"))
+    first_hour = (datetime(1970, 1, 1), 1, 1)
+    assert rows_of(run_to_end(hourly_fees(*typed, out))) == [first_hour]
+
+    blocks.land(dict(block_hash="costly", block_timestamp="3600"))
+    hours = rows_of(run_to_end(hourly_fees(*typed, out)))
+    assert hours == [first_hour, (datetime(1970, 1, 1, 1), 2, None)]
+    assert "exceed 38 digits" in caplog.text
+
+
+def test_the_restart_query_stops_with_input_left_and_stores_each_record_once(
+    spark, odd_dir, out, monkeypatch
+):
+    stored_after, run = [], Backlog.run
+
+    def counting_run(*arguments, **limits):
+        finished = run(*arguments, **limits).finished
+        stored_after.append((finished, spark.read.parquet(f"{out}/records/table").count()))
+
+    monkeypatch.setattr(Backlog, "run", counting_run)
+    log_stream_restart(spark, odd_dir, out)
+
+    records = rows_of(parse_records(Tables(spark, odd_dir).access_lines()), "line_id", "record_no")
+    assert rows_of(spark.read.parquet(f"{out}/records/table"), "line_id", "record_no") == records
+    [(first_finished, first_stored), last] = stored_after
+    assert not first_finished and 0 < first_stored < len(records)
+    assert last == (True, len(records))
+
+
+def test_a_time_limit_lets_the_batch_in_hand_finish_and_says_that_more_waits(
+    one_file_per_batch, log, out
+):
+    done = []
+
+    def slowly(batch, batch_id):
+        time.sleep(1)
+        done.append(batch.count())
+
+    for seconds in range(3):
+        log.send(seconds, request())
+    report = run_flows([sinks.batch_sink(log.records, out, "append", slowly)], seconds=0)
+    assert not report.finished and done[:1] == [1]
+    assert os.path.exists(f"{out}/checkpoint/commits/0")
 
 
 def test_a_live_run_stops_at_its_time_limit(log, out):

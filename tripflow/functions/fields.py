@@ -54,6 +54,11 @@ def large_number(text: Column) -> Column:
     return _read(text, r"\d{1,18}", "bigint")
 
 
+def identifier(text: Column) -> Column:
+    """Any 64-bit number in plain digits, with an optional minus but no plus."""
+    return _read(text, r"-?\d{1,19}", "bigint")
+
+
 def epoch_seconds(text: Column) -> Column:
     """Seconds since 1970 in UTC, up to ten digits."""
     return _read(text, r"\d{1,10}", "bigint")

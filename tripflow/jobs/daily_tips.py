@@ -1,10 +1,11 @@
 """Following a folder of trip files, to keep a table of daily tips per route current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.sources.csv_files import read_zone_files, watch_trip_files
+from tripflow.sources.csv_files import MISSHAPEN, read_zone_files, watch_trip_files
 from tripflow.sources.schemas import typed_trips
-from tripflow.streaming.runner import run_flows
+from tripflow.streaming.runner import reporting, run_flows
 from tripflow.streaming.trip_tips import route_daily_tips
 
 
@@ -23,7 +24,8 @@ def follow_trip_files(
     Files with more than the nine trip fields need their `header` declared. With `live`, the job
     keeps waiting for more, for `seconds` if given. Returns the stored table.
     """
-    trips = typed_trips(watch_trip_files(spark, trip_files, fleet, header))
+    lines = watch_trip_files(spark, trip_files, fleet, header)
+    trips = typed_trips(reporting(lines, "misshapen_lines", F.col(MISSHAPEN)))
     flow = route_daily_tips(trips, read_zone_files(spark, zone_file), output)
     run_flows([flow], live, seconds)
     return flow.read()

@@ -1,9 +1,9 @@
 """The web-log monitor: a record log, sliding GIF counts and successful GETs per host."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,10 @@ from tripflow.sources.streams import is_socket, open_lines, watch_parquet
 from tripflow.storage.files import Folder
 from tripflow.storage.scratch import scratch_folder
 from tripflow.streaming import log_hosts, log_records, log_windows, sinks
-from tripflow.streaming.runner import Flow, run_flows
+from tripflow.streaming.backlog import Backlog, arrival_unit
+from tripflow.streaming.runner import Flow, RunReport, run_flows
 from tripflow.weblog.records import parse_records
 
-Flows = TypeVar("Flows", bound=Sequence[Flow])
-
 
 class LogMonitor(NamedTuple):
     """The monitor's three flows, each with its own table and checkpoint."""
@@ -47,6 +46,16 @@ class LogMonitor(NamedTuple):
         return stacked.select("report", "window_start", "hostname", "n")
 
 
+class MonitorRun(NamedTuple):
+    """A monitor that has stopped, and the `report` of what it left over or dropped as late."""
+
+    flows: LogMonitor
+    report: RunReport
+
+    def state(self) -> DataFrame:
+        return self.flows.state()
+
+
 def spool(lines: DataFrame, path: str) -> tuple[Flow, DataFrame]:
     """A flow that saves lines which their source cannot repeat, and the stream of saved lines.
 
@@ -70,21 +79,23 @@ def _follow(
     source: str,
     file_format: str,
     output: str,
-    build: Callable[[DataFrame, str], Flows],
+    build: Callable[[DataFrame, str], LogMonitor],
     live: bool,
     seconds: float | None,
-) -> Flows:
+) -> MonitorRun:
     lines = open_lines(spark, source, file_format)
-    if not is_socket(source):
+    if is_socket(source):
+        saving, saved = spool(lines, f"{output}/spool")
+        flows = build(saved, output)
+        report = run_flows([saving, *flows], live=True, seconds=seconds)
+        # Lines that were saved during the last trigger have yet to be processed.
+        return MonitorRun(flows, report.followed_by(run_flows(flows)))
+    if file_format == "text":
         flows = build(lines, output)
-        run_flows(flows, live, seconds)
-        return flows
-    saving, saved = spool(lines, f"{output}/spool")
-    flows = build(saved, output)
-    run_flows([saving, *flows], live=True, seconds=seconds)
-    # Lines that were saved during the last trigger have yet to be processed.
-    run_flows(flows)
-    return flows
+        return MonitorRun(flows, run_flows(flows, live, seconds))
+    backlog = Backlog(lines, arrival_unit(), f"{output}/backlog")
+    flows = build(backlog.rows, output)
+    return MonitorRun(flows, backlog.run(flows, live, seconds))
 
 
 def run_log_monitor(
@@ -94,12 +105,15 @@ def run_log_monitor(
     file_format: str = "parquet",
     live: bool = False,
     seconds: float | None = None,
-) -> LogMonitor:
+) -> MonitorRun:
     """Keep the monitor's tables under `output` current, resuming where the last run stopped.
 
-    `source` is a folder, whose files must land in the order of their lines' arrival times, or
-    `socket://host:port`. A folder is worked off to its end unless `live` is set; a socket is
-    always live. Either way the run ends after `seconds`, if given.
+    `source` is a folder or `socket://host:port`. A folder is worked off to its end unless `live`
+    is set; a socket is always live. Either way the run ends after `seconds`, if given.
+
+    Parquet files bring their own arrival times, and all that wait are put in that order first.
+    Lines that land after the watermark has passed them miss the GIF windows, and are reported.
+    Other lines are stamped as each flow takes them in, so none is ever late.
     """
     return _follow(spark, source, file_format, output, LogMonitor.of, live, seconds)
 
@@ -123,15 +137,16 @@ def _console_monitor(lines: DataFrame, output: str, shown_rows: int) -> LogMonit
 def watch_log(
     spark: SparkSession,
     source: str,
-    seconds: float,
+    seconds: float | None,
     file_format: str = "text",
     live: bool = True,
     shown_rows: int = 20,
 ) -> DataFrame:
     """Follow a socket or folder for `seconds`, printing records and counts on each trigger.
 
-    Nothing is kept beyond the application. Returns the successful GETs per host that it saw.
+    Nothing is kept beyond the application. Returns the successful GETs per host that it saw, and
+    warns if the time ran out before the end of a folder that is not followed `live`.
     """
     build = partial(_console_monitor, shown_rows=shown_rows)
     output = scratch_folder(spark, "log-watch")
-    return _follow(spark, source, file_format, output, build, live, seconds).ok_gets.read()
+    return _follow(spark, source, file_format, output, build, live, seconds).flows.ok_gets.read()

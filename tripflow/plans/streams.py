@@ -1,62 +1,65 @@
 """The streaming jobs, run over stored tables to their end, as for a backfill.
 
-Jobs without a watermark follow the table's files where they lie. Jobs with one get a replay of
-the log in order of arrival, so that it drops nothing. Each returns what its stream has stored.
+Jobs without a watermark follow the table's files where they lie. Jobs with one get the log in order
+of arrival, so that it drops nothing. Each returns what its stream has stored, and running it again
+with the same `output` adds only the files that are new.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.jobs.log_monitor import LogMonitor
-from tripflow.sources.streams import replay
+from tripflow.jobs.log_monitor import run_log_monitor
 from tripflow.sources.tables import Tables
-from tripflow.storage.files import Folder
 from tripflow.storage.scratch import scratch_folder
 from tripflow.streaming import ledger_fees, log_hosts, log_records, log_windows, trip_tips
-from tripflow.streaming.runner import run_flows, run_to_end
+from tripflow.streaming.backlog import Backlog, arrival_unit
+from tripflow.streaming.runner import Flow, run_to_end
 from tripflow.weblog.records import parse_records
 
 logger = logging.getLogger(__name__)
 
 
-def _replayed_lines(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    return replay(Tables(spark, data_dir).access_lines(), ["received_at", "line_id"], batches)
-
-
-def _records_in_order(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    return parse_records(_replayed_lines(spark, data_dir, batches))
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir, streaming=True).access_lines()
 
 
 def _records_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_records(Tables(spark, data_dir, streaming=True).access_lines())
+    return parse_records(_lines(spark, data_dir))
 
 
 def _resumable(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "stream")
 
 
-def _new(spark: SparkSession, output: str | None) -> str:
-    """Each replay makes new files, which an earlier run's checkpoint would count a second time."""
-    if output:
-        Folder(spark, output).create()
-    return _resumable(spark, output)
+def _run_in_order(
+    build: Callable[[DataFrame, str], Flow], spark: SparkSession, data_dir: str, output: str | None
+) -> DataFrame:
+    folder = _resumable(spark, output)
+    backlog = Backlog(_lines(spark, data_dir), arrival_unit(), f"{folder}/backlog")
+    flow = build(parse_records(backlog.rows), folder)
+    backlog.run([flow])
+    return flow.read()
 
 
 def log_monitor_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole log monitor: its record count, GIFs per window and successful GETs per host."""
-    monitor = LogMonitor.of(_replayed_lines(spark, data_dir), _new(spark, output))
-    run_flows(monitor)
-    return monitor.state()
+    source = Tables(spark, data_dir).path("access_lines")
+    return run_log_monitor(spark, source, _resumable(spark, output)).state()
 
 
 def log_stream_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Per-host totals of a stream that is stopped after its first batch and then resumed."""
-    records, folder = _records_in_order(spark, data_dir, batches=3), _new(spark, output)
-    for batches in (1, None):
-        record_log = log_records.record_log(records, f"{folder}/records")
+    """Per-host totals of a stream that is stopped after its first slice and then resumed."""
+    folder = _resumable(spark, output)
+    # Without a watermark any order will do, so the lines are simply dealt out.
+    share = F.pmod(F.xxhash64("line_id"), 16)
+    for slices in (1, None):
+        backlog = Backlog(_lines(spark, data_dir), share, f"{folder}/backlog")
+        records = parse_records(backlog.rows)
         totals = log_hosts.host_totals(records, f"{folder}/host_totals")
-        run_flows([record_log, totals], batches=batches)
+        backlog.run([log_records.record_log(records, f"{folder}/records"), totals], slices=slices)
     return totals.read()
 
 
@@ -91,56 +94,51 @@ def host_sessions_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each host's visits, which end after 30 idle minutes; open ones are included."""
-    records = _records_in_order(spark, data_dir)
-    return run_to_end(log_hosts.host_visits(records, _new(spark, output)))
+    return _run_in_order(log_hosts.host_visits, spark, data_dir, output)
 
 
 def host_window_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each host's requests per sliding window."""
-    records = _records_in_order(spark, data_dir)
-    return run_to_end(log_windows.host_counts(records, _new(spark, output)))
+    return _run_in_order(log_windows.host_counts, spark, data_dir, output)
 
 
 def host_window_bytes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The bytes sent to each host per sliding window."""
-    records = _records_in_order(spark, data_dir)
-    return run_to_end(log_windows.host_bytes(records, _new(spark, output)))
+    return _run_in_order(log_windows.host_bytes, spark, data_dir, output)
 
 
 def gif_window_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Requests for GIF resources per sliding window."""
-    records = _records_in_order(spark, data_dir)
-    return run_to_end(log_windows.gif_counts(records, _new(spark, output)))
+    return _run_in_order(log_windows.gif_counts, spark, data_dir, output)
 
 
 def approx_window_hosts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Requests and estimated distinct hosts per sliding window."""
-    records = _records_in_order(spark, data_dir)
-    return run_to_end(log_windows.approx_hosts(records, _new(spark, output)))
+    return _run_in_order(log_windows.approx_hosts, spark, data_dir, output)
 
 
 def top_resources_per_window(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The three most requested resources of every sliding window."""
-    records = _records_in_order(spark, data_dir)
-    return run_to_end(log_windows.top_resources(records, _new(spark, output)))
+    return _run_in_order(log_windows.top_resources, spark, data_dir, output)
 
 
 def closed_window_error_rates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The HTTP error rate of each sliding window that the watermark has closed."""
-    records = _records_in_order(spark, data_dir)
-    return run_to_end(log_windows.closed_error_rates(records, _new(spark, output)))
+    return _run_in_order(log_windows.closed_error_rates, spark, data_dir, output)
 
 
 def request_time_window_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Requests per sliding window of their own time. What the watermark dropped is logged."""
-    records = _records_in_order(spark, data_dir, batches=4)
-    counts, lateness = log_windows.count_by_request_time(records, _new(spark, output))
+    folder = _resumable(spark, output)
+    backlog = Backlog(_lines(spark, data_dir), arrival_unit(), f"{folder}/backlog", fewest_slices=4)
+    records = parse_records(backlog.rows)
+    counts, lateness = log_windows.count_by_request_time(records, folder, backlog.run)
     logger.info("Windows by request time: %s", lateness)
     return counts
 

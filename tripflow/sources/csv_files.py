@@ -3,18 +3,26 @@
 A path may be a file, a folder or a glob on any store that Spark can read. Columns are found by
 their header, in any case and order, so published files with many more columns work as they are.
 A delivery too large for one file is a folder such as `source_file=<name>/` of any number of files.
+
+A line with more or fewer fields than the header cannot be read, as its values may have shifted. It
+gives a row of nulls whose column `misshapen` is true, so that jobs can count it.
 """
 
-from collections.abc import Collection, Mapping
+import logging
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tripflow.functions import fields
 from tripflow.session import default_settings
 from tripflow.sources import schemas
 from tripflow.sources.streams import file_stream
 
+MISSHAPEN = "misshapen"
+
 # Header names of the published zone lookup and of common ledger exports.
 _ZONE_HEADERS = {"zone": "zone_name"}
 _BLOCK_HEADERS = {
@@ -25,25 +33,41 @@ _BLOCK_HEADERS = {
 }
 _TRANSACTION_HEADERS = {"hash": "tx_hash", "value": "tx_value"}
 
-# An empty field is null; the unused null marker lets a quoted "" stay empty text.
-_DIALECT = {"header": "true", "escape": '"', "nullValue": "\0"}
+_REJECTED_LINE = "rejected_line"
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    # An empty field is null; this unused null marker lets a quoted "" stay empty text.
+    "nullValue": "\0",
+    # The parser notices a wrong number of fields only if it splits the whole line.
+    "columnPruning": "false",
+    "columnNameOfCorruptRecord": _REJECTED_LINE,
+}
 
 # Without this, a folder called `file_month=07` would give the number 7.
 _FOLDER_NAMES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
+logger = logging.getLogger(__name__)
+
 
-def _delivery_name(files: DataFrame, column: str) -> Column:
-    """The name in a `<column>=<name>` folder if there is one, else the file's own name."""
+def _delivery_name(files: DataFrame, column: str, otherwise: str) -> Column:
+    """The name in a `<column>=<name>` folder if there is one, else the file's name or path."""
     if column in files.columns:
         return F.coalesce(F.col(column), F.lit(""))
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.col(f"_metadata.{otherwise}"), F.lit("+"), F.lit("%2B")))
 
 
-def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+def _text_layout(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in [*names, _REJECTED_LINE]])
+
+
+def _read_as_text(
+    spark: SparkSession, path: str, multi_line: bool, mode: str = "PERMISSIVE"
+) -> DataFrame:
     """Every column as text. A file whose header differs from the first one's fails the read."""
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode=mode)
     with default_settings(spark, _FOLDER_NAMES_AS_TEXT):
-        return reader.csv(path, inferSchema=False, enforceSchema=False)
+        return reader.csv(path, _text_layout(reader.csv(path).columns))
 
 
 def _under_layout(
@@ -56,32 +80,52 @@ def _under_layout(
     found = {(headers or {}).get(name.lower(), name.lower()): name for name in text.columns}
     if missing := sorted(set(required) - found.keys()):
         raise ValueError(f"The CSV header {text.columns} lacks the columns {missing}")
-    return text.select(
-        *(
-            (text[found[field.name]] if field.name in found else F.lit(None))
-            .try_cast(field.dataType)
-            .alias(field.name)
-            for field in layout
-        )
-    )
+    # Spark refuses a query that reads nothing but rejected lines, so this reads one field too.
+    some_field = F.concat_ws("", text[found[min(required)]])
+    misshapen = F.concat(_REJECTED_LINE, some_field).isNotNull()
+
+    def column(field: StructField) -> Column:
+        if field.name not in found:
+            return F.lit(None).cast(field.dataType)
+        value = text[found[field.name]]
+        if text.schema[found[field.name]].dataType != field.dataType:
+            value = fields.identifier(value)
+        return value if field.name in ("row_id", "source_file") else F.when(~misshapen, value)
+
+    return text.select(*(column(f).alias(f.name) for f in layout), misshapen.alias(MISSHAPEN))
+
+
+def report_misshapen(lines: int | None) -> None:
+    if lines:
+        logger.warning("Left out %d lines with more or fewer fields than their header", lines)
+
+
+@contextmanager
+def without_misshapen(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows of well-shaped lines, which the block must write. The others are then reported."""
+    observation = Observation()
+    counted = rows.observe(observation, F.count_if(MISSHAPEN).alias("lines"))
+    yield counted.where(~F.col(MISSHAPEN))
+    report_misshapen(observation.get["lines"])
 
 
 def read_zone_files(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup, which is also the vertex table of the zone graph."""
-    text = _read_as_text(spark, path, multi_line=True)
-    return _under_layout(text, schemas.ZONES, schemas.ZONES.names, _ZONE_HEADERS)
+    """The zone lookup. A misshapen line fails the read, as it would cost all of a zone's trips."""
+    text = _read_as_text(spark, path, multi_line=True, mode="FAILFAST")
+    return _under_layout(text, schemas.ZONES, schemas.ZONES.names, _ZONE_HEADERS).drop(MISSHAPEN)
 
 
 def read_trip_files(
     spark: SparkSession, path: str, fleet: str, multi_line: bool = False
 ) -> DataFrame:
-    """Raw trips of one fleet. Files without `row_id` and `source_file` get them on loading.
+    """Raw trips of one fleet. They get a `row_id`, and their file's path as `source_file`, if
+    the files lack these.
 
     Here and below, `multi_line` allows line breaks inside quoted fields. Such files cannot be
     split, so each is read by one task.
     """
     text = _read_as_text(spark, path, multi_line)
-    text = text.withColumn("source_file", _delivery_name(text, "source_file"))
+    text = text.withColumn("source_file", _delivery_name(text, "source_file", "file_path"))
     if "row_id" not in text.columns:
         text = text.withColumn("row_id", F.monotonically_increasing_id())
     columns = schemas.fleet_columns(fleet)
@@ -97,7 +141,7 @@ def watch_trip_files(
     """
     columns = schemas.fleet_columns(fleet)
     names = header.split(",") if header else columns
-    reader = file_stream(spark).schema(StructType([StructField(n, StringType()) for n in names]))
+    reader = file_stream(spark).schema(_text_layout(names))
     text = reader.options(**_DIALECT).csv(path, enforceSchema=False)
     return _under_layout(text, schemas.trip_layout(fleet), columns).withColumnsRenamed(columns)
 
@@ -122,6 +166,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         text = spark.read.text(path, lineSep="\n")
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.withColumns(
-        {"file_name": _delivery_name(text, "file_name"), "line_text": without_return}
-    ).drop("value")
+    file_name = _delivery_name(text, "file_name", "file_name")
+    return text.withColumns({"file_name": file_name, "line_text": without_return}).drop("value")

@@ -33,6 +33,9 @@ def _layout(**columns: DataType) -> StructType:
 FLEET_PREFIXES = {"yellow": "tpep", "green": "lpep"}
 FLEETS = tuple(FLEET_PREFIXES)
 
+# The year that the trip files cover.
+TRIP_YEAR = 2023
+
 ZONES = _layout(locationid=_LONG, borough=_TEXT, zone_name=_TEXT, service_zone=_TEXT)
 
 TRIP_LINES = _layout(

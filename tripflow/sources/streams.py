@@ -1,11 +1,8 @@
-"""Stream sources: watched folders, a text socket, and the ordered replay of a stored table."""
+"""Stream sources: watched folders and a text socket."""
 
-import math
-import time
-from collections.abc import Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -13,21 +10,19 @@ from pyspark.sql.types import StructType
 from tripflow.functions.times import to_utc_clock
 from tripflow.sources.schemas import ACCESS_LINES
 from tripflow.storage.files import Folder
-from tripflow.storage.scratch import scratch_path
 
 BYTES_PER_CORE_AND_BATCH = 256 * 1024**2
 
-_FEWEST_ROWS_PER_FILE = 10_000
-_MOST_ROWS_PER_FILE = 4_000_000
 
+def file_stream(spark: SparkSession, in_batches: bool = True) -> DataStreamReader:
+    """A reader that takes new files in batches of bounded size, oldest first, or all at once.
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes files oldest first, and works off a backlog in batches.
-
+    That order says nothing about the rows, so a flow with a watermark reads through a `Backlog`.
     Left alone, Spark would skip a new file whose modification time is over a week old.
     """
+    reader = spark.readStream.option("maxFileAge", "36500d")
     batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if in_batches else reader
 
 
 def watch_parquet(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
@@ -38,23 +33,29 @@ def watch_parquet(spark: SparkSession, path: str, layout: StructType) -> DataFra
     return file_stream(spark).schema(layout).parquet(path)
 
 
-def _stamped(lines: DataFrame, arrival: str) -> DataFrame:
+def _stamped(lines: DataFrame, arrival: Column, *more: Column) -> DataFrame:
     return lines.select(
         F.lit(None).cast("bigint").alias("line_id"),
-        to_utc_clock(F.col(arrival)).alias("received_at"),
+        to_utc_clock(arrival).alias("received_at"),
         F.col("value").alias("line_text"),
+        *more,
     )
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a text socket, stamped on arrival. A socket cannot repeat what it has sent."""
     reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
-    return _stamped(reader.load(), "timestamp")
+    return _stamped(reader.load(), F.col("timestamp"))
 
 
 def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files that land in a folder, stamped with the time their file was written."""
-    return _stamped(file_stream(spark).text(path), "_metadata.file_modification_time")
+    """Lines of text files that land in or below a folder, with their `source_file`.
+
+    They are stamped with the time of the trigger that takes them in, which a repeated batch keeps.
+    A byte order mark at the start of a file is not part of its first line.
+    """
+    text = file_stream(spark).text(path, recursiveFileLookup=True)
+    return _stamped(text, F.current_timestamp(), F.col("_metadata.file_path").alias("source_file"))
 
 
 def is_socket(source: str) -> bool:
@@ -74,35 +75,5 @@ def open_lines(spark: SparkSession, source: str, file_format: str = "parquet") -
     if file_format == "parquet":
         return watch_parquet(spark, source, ACCESS_LINES)
     if file_format == "text":
-        return text_file_lines(spark, source)
+        return text_file_lines(spark, source).drop("source_file")
     raise ValueError(f"Lines come as 'parquet' or 'text' files, not as {file_format!r}")
-
-
-def _task_number(file_name: str) -> int:
-    """Spark calls the files that it writes `part-<task>-...`."""
-    return int(file_name.split("-")[1])
-
-
-def replay(rows: DataFrame, order: Sequence[str], batches: int = 2) -> DataFrame:
-    """Stream a stored table in ascending `order`, so that a watermark on it loses nothing.
-
-    The table is cut into scratch files of consecutive ranges, which arrive in about `batches`
-    micro-batches, or in more if a batch would exceed one large file per core. End `order` with
-    a unique column, so that rows sharing one time still spread over many tasks.
-    """
-    spark, size = rows.sparkSession, rows.count()
-    cores = spark.sparkContext.defaultParallelism
-    files_per_batch = min(cores, max(1, size // (batches * _FEWEST_ROWS_PER_FILE)))
-    ranges = max(batches * files_per_batch, math.ceil(size / _MOST_ROWS_PER_FILE))
-    path = scratch_path(spark, "replay")
-    rows.repartitionByRange(ranges, *order).write.option("maxRecordsPerFile", 0).parquet(path)
-
-    folder = Folder(spark, path)
-    files = sorted(folder.names(), key=_task_number)
-    first_second = int(time.time()) - len(files)
-    reader = spark.readStream.schema(rows.schema)
-    # A file stream goes by modification time. Where the store cannot set it, everything comes
-    # in one micro-batch, in which no row is late either.
-    if all(folder.set_modified(name, 1000 * (first_second + i)) for i, name in enumerate(files)):
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)

@@ -30,8 +30,11 @@ class Tables:
     folder: str
     streaming: bool = False
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def raw(self, name: str, layout: StructType) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
+        path = self.path(name)
         if self.streaming:
             return watch_parquet(self.spark, path, layout)
         return self.spark.read.schema(layout).parquet(path)

@@ -1,14 +1,19 @@
 """Hourly transaction counts and fees, from a stream of transactions and a stream of blocks."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import SECONDS_PER_HOUR, floor_clock, utc_clock
+from tripflow.storage.change_log import ChangeLog
 from tripflow.storage.snapshots import SnapshotTable
 from tripflow.streaming import sinks
 from tripflow.streaming.repeats import drop_repeats
 from tripflow.streaming.runner import Flow
 
+logger = logging.getLogger(__name__)
+
 
 def _block_totals(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per block hash: its hour, once the block has come, and its distinct transactions so far."""
@@ -21,13 +26,21 @@ def _block_totals(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     return arrivals.groupBy("block_hash").agg(
         F.max("hour_start").alias("hour_start"),
         F.count("is_transaction").alias("tx_count"),
-        F.sum("fee").alias("total_fee"),
+        F.count("fee").alias("fee_count"),
+        F.try_sum("fee").alias("total_fee"),
     )
 
 
+def _overflowed() -> Column:
+    return (F.col("fee_count") > 0) & F.col("total_fee").isNull()
+
+
 def _hour_totals(block_totals: DataFrame) -> DataFrame:
+    """No fee is negative, so a block's total overflows only if that of its hour does too."""
     return block_totals.groupBy("hour_start").agg(
-        F.sum("tx_count").alias("tx_count"), F.sum("total_fee").alias("total_fee")
+        F.sum("tx_count").alias("tx_count"),
+        F.sum("fee_count").alias("fee_count"),
+        F.when(~F.bool_or(_overflowed()), F.try_sum("total_fee")).alias("total_fee"),
     )
 
 
@@ -36,19 +49,29 @@ def hourly_fees(transactions: DataFrame, blocks: DataFrame, folder: str) -> Flow
 
     A stream-to-stream join would keep every transaction row and put a hot block's rows in one
     task. Instead both streams feed one aggregate per block hash, where waiting transactions are
-    held as a count and a sum. Blocks whose totals change are upserted into a table split by
-    week, and the hours of those weeks are then summed afresh, so a repeated batch is harmless.
+    held as a count and a sum. Blocks whose totals change are appended to a table split by day,
+    and only their hours are then summed afresh, so a repeated batch is harmless.
+
+    Fees beyond 38 digits stop nothing. They matter only once their block has come, and the total
+    of that hour is then null, with a warning.
     """
     spark = transactions.sparkSession
     totals = _block_totals(transactions, blocks)
-    by_block = SnapshotTable(spark, f"{folder}/block_totals", totals.schema)
+    by_block = ChangeLog(spark, f"{folder}/blocks", totals.schema, ["hour_start", "block_hash"])
     by_hour = SnapshotTable(spark, sinks.table_of(folder), _hour_totals(totals).schema)
-    week = F.trunc(F.col("hour_start").cast("date"), "week")
+    day = F.col("hour_start").cast("date")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         matched = changed.where(F.col("hour_start").isNotNull() & (F.col("tx_count") > 0))
-        weeks = by_block.upsert(matched, ["block_hash"], week, batch_id=batch_id)
-        hours = _hour_totals(by_block.read(weeks))
-        by_hour.upsert(hours, ["hour_start"], F.year("hour_start"), batch_id=batch_id)
+        by_day = matched.withColumn("day", day).hint("rebalance", "day")
+        if not (days := by_block.append(by_day, day, batch_id)):
+            return
+        touched = by_block.history(days).where(F.col("batch_id") == batch_id)
+        blocks = by_block.read(days).join(touched.select("hour_start").distinct(), "hour_start")
+        months = by_hour.upsert(_hour_totals(blocks), ["hour_start"], F.trunc(day, "month"))
+        if overflowed := by_hour.read(months).where(_overflowed()).count():
+            logger.warning("The fees of %d hours exceed 38 digits and are null", overflowed)
 
-    return sinks.batch_sink(totals, folder, "update", store, by_hour.read)
+    return sinks.batch_sink(
+        totals, folder, "update", store, lambda: by_hour.read().drop("fee_count")
+    )

@@ -1,22 +1,22 @@
 """Running totals and visits per host of a log stream.
 
-A total of bytes beyond 64 bits is null, since an error would stop the stream at every restart.
+A total of bytes beyond 64 bits is stored as null and counted in the run's report, since an error
+would stop the stream at every restart.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.storage.files import Folder
 from tripflow.streaming import sinks
 from tripflow.streaming.log_windows import with_watermark
-from tripflow.streaming.runner import Flow
-from tripflow.weblog.records import is_ok_get, reply_bytes
+from tripflow.streaming.runner import OVERFLOWED_TOTALS, Flow, reporting
+from tripflow.weblog.records import VISIT_GAP_SECONDS, is_ok_get, reply_bytes
 
-# How often a live run publishes the whole table of hosts, and the idle time that ends a visit.
+# How often a live run publishes the whole table of hosts.
 COMPLETE_TABLE_INTERVAL = "10 seconds"
-VISIT_GAP = "30 minutes"
 
 
 def ok_get_counts(records: DataFrame) -> DataFrame:
@@ -32,10 +32,19 @@ def ok_gets(records: DataFrame, folder: str) -> Flow:
     return replace(flow, interval=COMPLETE_TABLE_INTERVAL)
 
 
-def host_totals(records: DataFrame, folder: str, buckets: int = 8) -> Flow:
-    """Requests, successful GETs, bytes and the last arrival per host, upserted as they change.
+def _byte_figures() -> list[Column]:
+    return [F.count(reply_bytes()).alias("sized"), F.try_sum(reply_bytes()).alias("total_bytes")]
 
-    The table is split into hash `buckets`, whose number must stay the same for one folder.
+
+def _reporting_overflow(figures: DataFrame) -> DataFrame:
+    overflowed = (F.col("sized") > 0) & F.col("total_bytes").isNull()
+    return reporting(figures, OVERFLOWED_TOTALS, overflowed).drop("sized")
+
+
+def host_totals(records: DataFrame, folder: str) -> Flow:
+    """Requests, successful GETs, bytes and the last arrival per host.
+
+    A trigger writes only the hosts that it changed, however many the table holds.
     """
     totals = (
         records.where(F.col("hostname").isNotNull())
@@ -43,42 +52,43 @@ def host_totals(records: DataFrame, folder: str, buckets: int = 8) -> Flow:
         .agg(
             F.count("*").alias("request_count"),
             F.count_if(is_ok_get()).alias("ok_get_count"),
-            F.try_sum(reply_bytes()).alias("total_bytes"),
+            *_byte_figures(),
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return sinks.upsert_sink(totals, ["hostname"], F.pmod(F.xxhash64("hostname"), buckets), folder)
+    return sinks.change_log_sink(_reporting_overflow(totals), ["hostname"], F.lit("all"), folder)
 
 
-def host_visits(records: DataFrame, folder: str, gap: str = VISIT_GAP) -> Flow:
+def host_visits(records: DataFrame, folder: str, gap: str = f"{VISIT_GAP_SECONDS} seconds") -> Flow:
     """Each host's requests grouped into visits, which end after an idle `gap`.
 
     A visit is appended to the table when it ends and then leaves the state. Reading the flow
     adds the visits that are still open, straight from the checkpoint.
     """
     spark = records.sparkSession
-    figures = {
-        "session_start": F.min("received_at"),
-        "last_seen": F.max("received_at"),
-        "request_count": F.count("*"),
-        "total_bytes": F.try_sum(reply_bytes()),
-    }
-    visits = (
+    figures = (
         with_watermark(records.where(F.col("hostname") != ""))
         .groupBy("hostname", F.session_window("event_time", gap))
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .select("hostname", *figures)
+        .agg(
+            F.min("received_at").alias("session_start"),
+            F.max("received_at").alias("last_seen"),
+            F.count("*").alias("request_count"),
+            *_byte_figures(),
+        )
+        .drop("session_window")
     )
-    ended = sinks.append_sink(visits, folder)
+    ended = sinks.append_sink(_reporting_overflow(figures), folder)
 
     def read() -> DataFrame:
         closed, checkpoint = ended.read(), sinks.checkpoint_of(folder)
         if not Folder(spark, checkpoint).names("commits"):
             return closed
         state = spark.read.format("statestore").load(checkpoint).select("value.*")
-        # The state names each figure after its aggregate function.
-        total = F.when(~F.col("isEmpty"), F.col("sum"))
-        held = state.select("hostname", "min", "max", "count", total).toDF(*visits.columns)
+        # After the keys, the state holds the running value of each figure, in the order above.
+        state = state.drop("session_window")
+        state = state.toDF(*figures.columns, *state.columns[len(figures.columns) :])
+        total = F.when(F.col("sized") > 0, F.col("total_bytes"))
+        held = state.withColumn("total_bytes", total).select(*closed.columns)
         # After a stop between writing a batch and committing it, a visit is in both places.
         return closed.unionByName(held.join(closed, ["hostname", "session_start"], "left_anti"))
 

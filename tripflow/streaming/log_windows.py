@@ -5,6 +5,7 @@ state is released once the watermark, three seconds behind the newest time, has
 Spark aggregates within each task before it shuffles, so a busy host or window is no hot spot.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from tripflow.operators.columns import computed_once
 from tripflow.operators.ranking import top_k_per_group
 from tripflow.storage.snapshots import SnapshotTable
 from tripflow.streaming import sinks
-from tripflow.streaming.runner import Flow, run_flows
+from tripflow.streaming.runner import OVERFLOWED_TOTALS, Flow, RunReport, reporting, run_flows
 from tripflow.weblog.records import is_gif, reply_bytes, request_seconds, status_code
 
 # The sliding window and the watermark of all log streams.
@@ -55,18 +56,19 @@ def _window_day() -> Column:
 def host_counts(records: DataFrame, folder: str) -> Flow:
     """Records per window and host. Records without a hostname count under null."""
     counts = _per_window(with_watermark(records), "hostname", request_count=F.count("*"))
-    return sinks.change_log_sink(counts, [*_WINDOW, "hostname"], folder)
+    return sinks.change_log_sink(counts, [*_WINDOW, "hostname"], _window_day(), folder)
 
 
 def host_bytes(records: DataFrame, folder: str) -> Flow:
     """Bytes sent per window and host, from the records that name a host and a size.
 
-    A total beyond 64 bits is null, since an error would stop the stream at every restart.
+    A total beyond 64 bits is null and reported, as an error would stop the stream at every restart.
     """
     sized = computed_once(records.withColumn("bytes", reply_bytes()), "bytes")
     sized = sized.dropna(subset=["hostname", "bytes"])
     totals = _per_window(with_watermark(sized), "hostname", total_bytes=F.try_sum("bytes"))
-    return sinks.change_log_sink(totals, [*_WINDOW, "hostname"], folder)
+    totals = reporting(totals, OVERFLOWED_TOTALS, F.col("total_bytes").isNull())
+    return sinks.change_log_sink(totals, [*_WINDOW, "hostname"], _window_day(), folder)
 
 
 def gif_window_counts(records: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def approx_hosts(records: DataFrame, folder: str) -> Flow:
         request_count=F.count("*"),
         approx_hosts=F.hll_sketch_estimate(F.hll_sketch_agg("hostname", HOST_SKETCH_BITS)),
     )
-    return sinks.change_log_sink(figures, _WINDOW, folder)
+    return sinks.change_log_sink(figures, _WINDOW, _window_day(), folder)
 
 
 def closed_error_rates(records: DataFrame, folder: str) -> Flow:
@@ -133,16 +135,17 @@ class LatenessReport:
 
 
 def count_by_request_time(
-    records: DataFrame, folder: str, **limits
+    records: DataFrame, folder: str, run: Callable[[Sequence[Flow]], RunReport] = run_flows
 ) -> tuple[DataFrame, LatenessReport]:
-    """Run a count per window of the requests' own time, under the `limits` of `run_flows`.
+    """Count per window of the requests' own time, and `run` that count to its end.
 
     Request times lag behind arrival, so here the watermark does drop records.
     """
     timed = computed_once(records.select(request_seconds().alias("seconds")), "seconds").dropna()
     counted = timed.observe("timed", F.count("*").alias("records"))
     windows = with_watermark(counted, F.timestamp_seconds("seconds"))
-    flow = sinks.change_log_sink(_per_window(windows, request_count=F.count("*")), _WINDOW, folder)
+    counts = _per_window(windows, request_count=F.count("*"))
+    flow = sinks.change_log_sink(counts, _WINDOW, _window_day(), folder)
     report = LatenessReport()
 
     def note(progress: StreamingQueryProgress) -> None:
@@ -153,7 +156,7 @@ def count_by_request_time(
         return flow.read().agg(F.sum("request_count")).first()[0] or 0
 
     before = stored_entries()
-    run_flows([replace(flow, on_progress=note)], **limits)
+    run([replace(flow, on_progress=note)])
     due = report.records * WINDOW_SECONDS // SLIDE_SECONDS
     report.dropped_window_entries = due - (stored_entries() - before)
     return flow.read(), report

@@ -1,17 +1,26 @@
 """Starting streaming queries together, watching them, and stopping them cleanly."""
 
+import logging
+import math
 import time
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tripflow.session import default_settings, runs_on_one_machine
 
-STOP_GRACE_SECONDS = 30
+# What a run reports: updates of windows or visits that a watermark had already closed, each for
+# one record or more, and totals that were stored as null because their type cannot hold them.
+LATE_UPDATES = "late_updates"
+OVERFLOWED_TOTALS = "overflowed_totals"
+
+_PROBLEM = "problem: "
 _POLL_SECONDS = 0.05
 
 # State lives in RocksDB, off the heap, and each batch uploads only what it changed.
@@ -24,6 +33,28 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class RunReport:
+    """Whether all flows reached the end of their input, and how often each problem occurred."""
+
+    finished: bool
+    problems: Counter[str]
+
+    def followed_by(self, later: "RunReport") -> "RunReport":
+        return RunReport(later.finished, self.problems + later.problems)
+
+    def cut_short(self) -> "RunReport":
+        logger.warning("Stopped with input left; the results so far are partial")
+        return RunReport(False, self.problems)
+
+
+def reporting(rows: DataFrame, problem: str, condition: Column) -> DataFrame:
+    """The same stream, whose rows that meet `condition` count as a `problem` of the run."""
+    return rows.observe(_PROBLEM + problem, F.count_if(condition).alias("rows"))
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -54,6 +85,7 @@ class _Running:
         with default_settings(flow.spark, settings):
             self.query: StreamingQuery = flow.writer.trigger(**trigger).start()
         self.batches = 0
+        self.problems: Counter[str] = Counter()
         self._flow, self._last_batch = flow, -1
 
     def has_ended(self) -> bool:
@@ -64,45 +96,61 @@ class _Running:
             for progress in self.query.recentProgress:
                 # An idle query reports too, under the id of the batch that it has yet to run.
                 if progress.batchId > self._last_batch and "addBatch" in progress.durationMs:
-                    self.batches, self._last_batch = self.batches + 1, progress.batchId
-                    if self._flow.on_progress:
-                        self._flow.on_progress(progress)
+                    self._note(progress)
         return ended
 
-    def is_idle(self) -> bool:
+    def _note(self, progress: StreamingQueryProgress) -> None:
+        self.batches, self._last_batch = self.batches + 1, progress.batchId
+        late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        found = Counter({LATE_UPDATES: late})
+        for name, observed in progress.observedMetrics.items():
+            if name.startswith(_PROBLEM):
+                found[name.removeprefix(_PROBLEM)] = observed["rows"]
+        if found := +found:
+            logger.warning("Batch %d of a stream met %s", progress.batchId, dict(found))
+            self.problems += found
+        if self._flow.on_progress:
+            self._flow.on_progress(progress)
+
+    def is_waiting(self) -> bool:
+        return self.query.status["message"].startswith("Waiting")
+
+    def has_batch_in_hand(self) -> bool:
         status = self.query.status
-        return not (status["isTriggerActive"] and status["isDataAvailable"])
+        return status["isTriggerActive"] and status["isDataAvailable"]
 
 
 def run_flows(
     flows: Sequence[Flow],
     live: bool = False,
     seconds: float | None = None,
-    batches: int | None = None,
-) -> None:
+    until: Callable[[], bool] = lambda: False,
+) -> RunReport:
     """Run flows side by side over the input there is now or, if `live`, as more arrives.
 
-    After `seconds`, each flow may finish the micro-batch in hand and is then stopped. With
-    `batches`, it is stopped as soon as it has finished that many. A later run repeats any batch
-    that a stop cut short. If one flow fails, all are stopped and its error is raised.
+    After `seconds`, or once `until` holds, each flow finishes the micro-batch in hand, however long
+    that takes, and is then stopped. So every run makes progress. If one flow fails, all are stopped
+    and its error is raised. Problems and input that is left are both reported and logged.
     """
-    deadline = float("inf") if seconds is None else time.monotonic() + seconds
+    deadline = time.monotonic() + (math.inf if seconds is None else seconds)
+    started, stopped = [], []
     with ExitStack() as cleanup:
-        limits = {}
         for flow in flows:
-            running = _Running(flow, live)
-            cleanup.callback(running.query.stop)
-            limits[running] = batches or float("inf")
-
-        while limits:
-            for running in list(limits):
-                overtime = time.monotonic() - deadline
-                if overtime >= 0:
-                    limits[running] = min(limits[running], running.batches + 1)
-                out_of_time = overtime >= STOP_GRACE_SECONDS or overtime >= 0 and running.is_idle()
-                if running.has_ended() or out_of_time or running.batches >= limits[running]:
-                    running.query.stop()
-                    del limits[running]
+            started.append(_Running(flow, live))
+            cleanup.callback(started[-1].query.stop)
+
+        active, batches_at_deadline = list(started), {}
+        while active := [run for run in active if run not in stopped and not run.has_ended()]:
+            if not batches_at_deadline and (time.monotonic() >= deadline or until()):
+                batches_at_deadline = {run: run.batches for run in active}
+            for run in active if batches_at_deadline else ():
+                on_next_batch = run.batches > batches_at_deadline[run] and run.has_batch_in_hand()
+                if on_next_batch or live and run.is_waiting():
+                    run.query.stop()
+                    run.has_ended()
+                    stopped.append(run)
+    report = RunReport(not stopped, sum((run.problems for run in started), Counter()))
+    return report.cut_short() if stopped and not live else report
 
 
 def run_to_end(flow: Flow) -> DataFrame:

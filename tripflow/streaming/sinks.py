@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripflow.storage.files import Folder
-from tripflow.storage.snapshots import SnapshotTable, no_rows
+from tripflow.storage.change_log import ChangeLog
+from tripflow.storage.snapshots import SnapshotTable
 from tripflow.streaming.runner import Flow
 
 # Only append mode has rows to emit when the watermark moves without new input.
@@ -72,27 +72,18 @@ def complete_sink(rows: DataFrame, folder: str) -> Flow:
     return batch_sink(rows, folder, "complete", store, table.read)
 
 
-def change_log_sink(rows: DataFrame, keys: Sequence[str], folder: str) -> Flow:
-    """Append an aggregate's changed rows with their `batch_id`; the newest of each key counts.
+def change_log_sink(rows: DataFrame, keys: Sequence[str], group: Column, folder: str) -> Flow:
+    """Append an aggregate's changed rows to a `ChangeLog`, for results too large to rewrite.
 
-    This suits results too large to rewrite on every trigger whose rows soon stop changing, such
-    as figures per window and host. A repeated batch only adds rows that are already there.
+    A `group`, such as a day, is merged into one part once a batch leaves it alone.
     """
-    spark, path = rows.sparkSession, table_of(folder)
-    values = [name for name in rows.columns if name not in keys]
-    logged = rows.withColumn("batch_id", F.lit(0).cast("bigint")).schema
+    log = ChangeLog(rows.sparkSession, table_of(folder), rows.schema, keys)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(path, "append")
-
-    def read() -> DataFrame:
-        if not Folder(spark, path).names():
-            return no_rows(spark, rows.schema)
-        newest = (F.max_by(name, "batch_id").alias(name) for name in values)
-        changes = spark.read.schema(logged).parquet(path)
-        return changes.groupBy(*keys).agg(*newest).select(*rows.columns)
+        if touched := log.append(changed, group, batch_id):
+            log.settle(but=touched)
 
-    return batch_sink(rows, folder, "update", store, read)
+    return batch_sink(rows, folder, "update", store, log.read)
 
 
 def console_sink(rows: DataFrame, folder: str, mode: str, shown_rows: int = 20) -> Flow:

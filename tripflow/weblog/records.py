@@ -14,6 +14,9 @@ from tripflow.operators.columns import computed_once
 # The fields of a record, in order.
 RECORD_FIELDS = ("idx", "hostname", "request_time", "method", "resource", "responsecode", "bytes")
 
+# A visit ends when its host has been idle for longer than this.
+VISIT_GAP_SECONDS = 1_800
+
 _NO_BYTES = "-"
 
 
