@@ -11,9 +11,9 @@ from tripflow.ledger import activity
 from tripflow.ledger.blocks import block_dates, largest_blocks
 from tripflow.ledger.matching import pair_counts
 from tripflow.session import side_by_side
-from tripflow.sources.csv_files import read_block_files, read_transaction_files
+from tripflow.sources.csv_files import MISSHAPEN, read_block_files, read_transaction_files
 from tripflow.sources.schemas import typed_blocks, typed_transactions
-from tripflow.storage.scratch import materialize
+from tripflow.storage.scratch import materialize_and_measure
 
 _BLOCK_COLUMNS = ("block_hash", "miner", "block_size", "block_timestamp", "block_date")
 _TRANSACTION_COLUMNS = ("block_hash", "block_number", "transaction_index", "from_address", "fee")
@@ -37,10 +37,18 @@ def run_ledger_report(
     transactions = typed_transactions(read_transaction_files(spark, transaction_files, multi_line))
     run.show_schema("blocks", blocks)
     run.show_schema("transactions", transactions)
+
+    def parsed(name: str, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        stored, measured = materialize_and_measure(
+            rows.select(*columns, MISSHAPEN), name, misshapen=F.count_if(MISSHAPEN)
+        )
+        run.record(f"misshapen_{name}_lines", measured["misshapen"])
+        return stored.where(~F.col(MISSHAPEN))
+
     blocks, transactions = side_by_side(
         spark,
-        partial(materialize, blocks.select(*_BLOCK_COLUMNS), "blocks"),
-        partial(materialize, transactions.select(*_TRANSACTION_COLUMNS), "transactions"),
+        partial(parsed, "block", blocks, _BLOCK_COLUMNS),
+        partial(parsed, "transaction", transactions, _TRANSACTION_COLUMNS),
     )
 
     def mined_in(period: Period) -> DataFrame:

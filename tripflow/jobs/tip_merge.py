@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripflow.sources.csv_files import read_trip_files, read_zone_files
+from tripflow.sources.csv_files import MISSHAPEN, read_trip_files, read_zone_files, report_misshapen
 from tripflow.sources.schemas import typed_trips
 from tripflow.storage.scratch import materialize_and_measure
 from tripflow.storage.snapshots import SnapshotTable
@@ -38,15 +38,18 @@ def merge_new_trips(trips: DataFrame, zones: DataFrame, table_path: str) -> list
     new_trips = trips.where(~F.col("source_file").isin(merged))
     # Unknown zones stay in for now, so that a file with no usable trip is recorded as well.
     new_trips = with_route(new_trips, zones, keep_unknown=True)
+    misshapen = F.col(MISSHAPEN) if MISSHAPEN in trips.columns else F.lit(False)
     per_file, measured = materialize_and_measure(
-        tip_totals(new_trips, "source_file", "month", "route"),
+        tip_totals(new_trips, "source_file", "month", "route", misshapen.alias(MISSHAPEN)),
         "file-totals",
         files=F.collect_set("source_file"),
+        misshapen=F.sum(F.when(F.col(MISSHAPEN), F.col("trip_count"))),
     )
+    report_misshapen(measured["misshapen"])
     new_files = sorted(measured["files"])
     if new_files:
         additions = per_file.dropna(subset="route").withColumn("file_count", F.lit(1))
-        both = table.read().unionByName(additions.drop("source_file"))
+        both = table.read().unionByName(additions.drop("source_file", MISSHAPEN))
         totals = add_up_tip_totals(both, "month", "route", file_count=F.sum("file_count"))
         table.replace_all(totals, merged_files=merged + new_files)
     logger.info("Merged %d new files into %s", len(new_files), table_path)
@@ -61,6 +64,9 @@ def merge_new_trip_files(
     fleet: str = "yellow",
     multi_line: bool = False,
 ) -> list[str]:
-    """Merge those of the CSV files that the stored tip table does not include yet."""
+    """Merge those of the CSV files that the stored tip table does not include yet.
+
+    A file is known by its whole path, so merged files must not be moved and offered again.
+    """
     trips = typed_trips(read_trip_files(spark, trip_files, fleet, multi_line))
     return merge_new_trips(trips, read_zone_files(spark, zone_file), table_path)

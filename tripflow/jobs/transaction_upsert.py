@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.ledger.matching import distinct_blocks
-from tripflow.operators.joins import join_lookup
-from tripflow.sources.csv_files import read_block_files, read_transaction_files
+from tripflow.operators.joins import join_lookup, narrowed_to
+from tripflow.sources.csv_files import read_block_files, read_transaction_files, without_misshapen
 from tripflow.sources.schemas import typed_blocks, typed_transactions
-from tripflow.storage.snapshots import SnapshotTable
+from tripflow.storage.change_log import ChangeLog
+from tripflow.storage.scratch import materialize_and_measure
 
 CONFIRMED, PENDING, UNMATCHED = "confirmed", "pending", "unmatched"
 
-# `part` is where a row is stored, and `replaces` is the part of the row that it superseded.
 _SCHEMA = """
     tx_hash string, block_hash string, block_number bigint, from_address string,
-    to_address string, tx_value decimal(38,0), fee decimal(38,0), status string, block_date date,
-    part string, replaces string
+    to_address string, tx_value decimal(38,0), fee decimal(38,0), status string, block_date date
 """
 _IDENTITY = ("tx_hash", "block_hash", "block_number")
 _PAYMENT = ("from_address", "to_address", "tx_value", "fee")
@@ -31,9 +30,9 @@ _PAYMENT = ("from_address", "to_address", "tx_value", "fee")
 logger = logging.getLogger(__name__)
 
 
-def transaction_table(spark: SparkSession, table_path: str) -> SnapshotTable:
-    """The stored rows, with one part per load and status."""
-    return SnapshotTable(spark, table_path, StructType.fromDDL(_SCHEMA))
+def transaction_table(spark: SparkSession, table_path: str) -> ChangeLog:
+    """The stored rows. A transaction stays in the group of its first status and load."""
+    return ChangeLog(spark, table_path, StructType.fromDDL(_SCHEMA), ["tx_hash"])
 
 
 def _with_status(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -52,14 +51,14 @@ def _winners(offered: DataFrame, stored: DataFrame) -> DataFrame:
     Of the stored rows, only the columns that decide are read. Rows of one transaction shrink to
     the best of them within each task, so no number of copies overloads the shuffle.
     """
-    held = stored.select(*_IDENTITY, "status", "part")
+    held = stored.select(*_IDENTITY, "status", "change_group")
     best_first = F.struct(
         F.col("status") != CONFIRMED,
         F.col("block_number").isNull(),
         F.bitwise_not("block_number"),
         F.col("block_hash").isNull(),
         "block_hash",
-        F.col("part").isNull().alias("is_offered"),
+        F.col("change_group").isNull().alias("is_offered"),
         "block_number",
         *_PAYMENT,
         "status",
@@ -68,35 +67,34 @@ def _winners(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         offered.unionByName(held, allowMissingColumns=True)
         .groupBy("tx_hash")
-        .agg(F.min(best_first).alias("best"), F.max("part").alias("replaces"))
+        .agg(F.min(best_first).alias("best"), F.max("change_group").alias("home"))
         .where("best.is_offered")
-        .select("tx_hash", "best.*", "replaces")
+        .select("tx_hash", "best.*", "home")
     )
 
 
 def upsert_transactions(load: DataFrame, blocks: DataFrame, table_path: str) -> int:
     """Merge one load of typed transactions, given all blocks so far; count the changed rows.
 
-    The changed rows are written once, as new parts. Of the older parts, only those that lose a
-    row are rewritten, which are usually the small ones of unconfirmed rows. Such rows are also
-    matched again on every load, in case their block has arrived since.
+    Stored rows and blocks are narrowed to the load's keys before anything is shuffled, and only
+    the changed rows are written. So beyond one scan of the deciding columns, a small load costs
+    little. Unmatched rows are matched again on every load, in case their block has come since.
     """
-    table = transaction_table(load.sparkSession, table_path)
-    waiting = table.read(name for name in table.parts if not name.startswith(CONFIRMED))
-    candidates = load.select(*_IDENTITY, *_PAYMENT).union(waiting.select(*_IDENTITY, *_PAYMENT))
-    winners = _winners(_with_status(candidates, blocks), table.read())
-    part = F.concat("status", F.lit(f"-{table.version + 1}"))
-    staged = table.stage(winners.withColumn("part", part), F.col("part"))
-
-    changes = table.read_staged(staged)
-    counts = dict(changes.groupBy("replaces").count().collect())
-    if losing := counts.keys() - {None}:
-        kept = table.read(losing).join(changes.dropna(subset="replaces"), "tx_hash", "left_anti")
-        staged |= table.stage(kept, F.col("part"))
-    if staged:
-        table.commit(staged, emptied=losing)
-    logger.info("Inserted or replaced %d transactions in %s", sum(counts.values()), table_path)
-    return sum(counts.values())
+    log = transaction_table(load.sparkSession, table_path)
+    unconfirmed = {group for group in log.table.groups() if not group.startswith(CONFIRMED)}
+    unmatched = log.history(unconfirmed).where(F.col("status") == UNMATCHED)
+    offered = load.select(*_IDENTITY, *_PAYMENT).union(unmatched.select(*_IDENTITY, *_PAYMENT))
+    offered, measured = materialize_and_measure(offered, "load", rows=F.count("*"))
+
+    # A superseded row is worse than its successor, so it need not be sorted out first.
+    stored = narrowed_to(log.history(), offered, "tx_hash", measured["rows"])
+    blocks = narrowed_to(blocks, offered, "block_hash", measured["rows"])
+    number = log.table.version + 1
+    home = F.coalesce("home", F.concat("status", F.lit(f"-{number}")))
+    touched = log.append(_winners(_with_status(offered, blocks), stored), home, number)
+    changed = log.history(touched).where(F.col("batch_id") == number).count()
+    logger.info("Inserted or replaced %d transactions in %s", changed, table_path)
+    return changed
 
 
 def upsert_transaction_files(
@@ -107,11 +105,11 @@ def upsert_transaction_files(
     multi_line: bool = False,
 ) -> int:
     """Merge one CSV export of transactions into the stored table."""
-    load = typed_transactions(read_transaction_files(spark, transaction_files, multi_line))
-    blocks = typed_blocks(read_block_files(spark, block_files, multi_line))
-    return upsert_transactions(load, blocks, table_path)
+    blocks = read_block_files(spark, block_files, multi_line).dropna(subset="block_hash")
+    with without_misshapen(read_transaction_files(spark, transaction_files, multi_line)) as load:
+        return upsert_transactions(typed_transactions(load), typed_blocks(blocks), table_path)
 
 
 def current_transactions(spark: SparkSession, table_path: str) -> DataFrame:
     """The current row of every transaction."""
-    return transaction_table(spark, table_path).read().drop("part", "replaces")
+    return transaction_table(spark, table_path).read()

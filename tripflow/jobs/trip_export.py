@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.sources.csv_files import read_trip_files, read_zone_files
+from tripflow.sources.csv_files import read_trip_files, read_zone_files, without_misshapen
 from tripflow.sources.schemas import typed_trips
 from tripflow.storage.exports import export_csv, read_export
 from tripflow.trips.routes import with_route
@@ -23,14 +23,18 @@ EXPORTED_COLUMNS = (
 logger = logging.getLogger(__name__)
 
 
+def _export(routed: DataFrame, output: str, single_file: bool) -> DataFrame:
+    rows = routed.select(*EXPORTED_COLUMNS)
+    path = export_csv(rows, output, "enriched_trips", single_file)
+    logger.info("Exported trips to %s", path)
+    return read_export(rows.sparkSession, path, rows.schema)
+
+
 def export_trips(
     trips: DataFrame, zones: DataFrame, output: str, single_file: bool = False
 ) -> DataFrame:
     """Write typed trips to a new time-stamped folder under `output`, and read them back."""
-    rows = with_route(trips, zones).select(*EXPORTED_COLUMNS)
-    path = export_csv(rows, output, "enriched_trips", single_file)
-    logger.info("Exported trips to %s", path)
-    return read_export(trips.sparkSession, path, rows.schema)
+    return _export(with_route(trips, zones), output, single_file)
 
 
 def export_trip_files(
@@ -43,4 +47,6 @@ def export_trip_files(
 ) -> DataFrame:
     """Export the trips in CSV files together with their zone names and route."""
     trips = typed_trips(read_trip_files(spark, trip_files, fleet))
-    return export_trips(trips, read_zone_files(spark, zone_file), output, single_file)
+    routed = with_route(trips, read_zone_files(spark, zone_file), keep_unknown=True)
+    with without_misshapen(routed) as sound:
+        return _export(sound.dropna(subset="route"), output, single_file)

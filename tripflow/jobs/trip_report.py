@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import Period
 from tripflow.jobs.runs import ReportRun
 from tripflow.operators.ranking import mark_top_k
-from tripflow.sources.csv_files import read_trip_files, read_zone_files
+from tripflow.sources.csv_files import MISSHAPEN, read_trip_files, read_zone_files
 from tripflow.sources.schemas import typed_trips
 from tripflow.storage.scratch import materialize_and_measure
 from tripflow.trips import tips
@@ -39,11 +39,13 @@ def run_trip_report(
     flagged_date = F.when(flagged, F.col("pickup_at").cast("date")).alias("pickup_date")
     routed = with_route(trips, zones, keep_unknown=True)
     tally, measured = materialize_and_measure(
-        tips.tip_totals(routed, "month", "route", flagged_date),
+        tips.tip_totals(routed, "month", "route", flagged_date, MISSHAPEN),
         "trip-tally",
         trips=F.sum("trip_count"),
+        misshapen=F.sum(F.when(F.col(MISSHAPEN), F.col("trip_count"))),
     )
     run.record("trip_rows_read", measured["trips"] or 0)
+    run.record("misshapen_lines", measured["misshapen"] or 0)
 
     by_day = tally.dropna(subset="pickup_date").groupBy("pickup_date")
     run.write("short_expensive_by_day", by_day.agg(F.sum("trip_count").alias("trip_count")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.jobs.runs import ReportRun
 from tripflow.session import side_by_side
-from tripflow.sources.csv_files import read_trip_files, read_zone_files
+from tripflow.sources.csv_files import MISSHAPEN, read_trip_files, read_zone_files
 from tripflow.storage.scratch import materialize_and_measure
 from tripflow.trips import zone_graph
 
@@ -26,9 +26,13 @@ def run_zone_report(
     run = ReportRun(spark, output)
     trips = read_trip_files(spark, trip_files, fleet, multi_line)
     trips, measured = materialize_and_measure(
-        trips.select("row_id", "pulocationid", "dolocationid"), "trip-ends", rows=F.count("*")
+        trips.select("row_id", "pulocationid", "dolocationid", MISSHAPEN),
+        "trip-ends",
+        rows=F.count("*"),
+        misshapen=F.count_if(MISSHAPEN),
     )
     run.record("trip_rows_read", measured["rows"])
+    run.record("misshapen_lines", measured["misshapen"])
 
     graph = zone_graph.build_graph(trips, read_zone_files(spark, zone_file))
     run.preview("vertices", graph.vertices)
