@@ -9,13 +9,18 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, table
-from tripflow.graph import loops, property_graph
+from tests.support import measured_work, rows_of, table
+from tripflow.graph import community_search, loops, messages, property_graph
 from tripflow.graph.communities import find_communities, modularity
 from tripflow.graph.components import connected_labels, strong_components
 from tripflow.graph.messages import Network
 from tripflow.graph.pagerank import pagerank
-from tripflow.graph.paths import landmark_distances, shortest_lengths, with_distance_map
+from tripflow.graph.paths import (
+    hop_distances,
+    landmark_distances,
+    shortest_lengths,
+    with_distance_map,
+)
 from tripflow.graph.patterns import three_cycle_counts, two_leg_links
 from tripflow.graph.property_graph import EdgeAudit, Graph, number_vertices
 
@@ -67,6 +72,21 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(loops, "MOST_ROWS_PER_TASK", 100)
 
 
+@pytest.fixture
+def setting_aside_early(monkeypatch):
+    """Make even a few idle rows leave the state after every second step."""
+    monkeypatch.setattr(messages, "LARGE_STATE_ROWS", 1)
+    monkeypatch.setattr(messages, "FEWEST_ROWS_SET_ASIDE", 1)
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """One entry for each step of message passing that is taken."""
+    taken, deliver = [], Network.deliver
+    monkeypatch.setattr(Network, "deliver", lambda *given: taken.append(1) or deliver(*given))
+    return taken
+
+
 def test_edges_need_both_their_vertices(spark, tmp_path):
     graph = graph_of(spark, [1, 2], [(1, 2), (1, 2), (2, 2), (1, 3), (None, 1), (9, None)])
     edges, audit = graph.write_edges(str(tmp_path / "edges"))
@@ -89,7 +109,7 @@ def test_pagerank_of_a_small_graph(spark):
     assert spark.conf.getAll == before
 
 
-def test_pagerank_with_a_salted_hub(spark, as_if_large):
+def test_pagerank_with_a_salted_hub(spark, as_if_large, setting_aside_early):
     ids, edges = range(150), random_edges(150, 450)
     graph = graph_of(spark, ids, edges)
     ranks = pagerank(graph.vertices, graph.links, reset_probability=0.5, tolerance=0.03)
@@ -136,7 +156,31 @@ def test_hops_along_a_chain_far_longer_than_the_steps_taken(spark):
     )
 
 
-def test_shortest_lengths_prefer_fewer_hops_among_equals(spark):
+def test_a_two_way_chain_takes_far_fewer_steps_than_it_has_links(spark, steps):
+    one_way = [(n + 1, n) for n in range(200)] + [(150, 100), (30, 201), (201, 202), (202, 30)]
+    edges = one_way + [(dst, src) for src, dst in one_way]
+    graph = graph_of(spark, range(203), edges)
+    found = hop_distances(graph.vertices, graph.links, graph.vertices.where("id = 0"))
+
+    expected = ways_to(0, dict.fromkeys(edges, 1))
+    assert dict(rows_of(found)) == {vertex: hops for vertex, (_, hops) in expected.items()}
+    assert len(steps) <= 42
+
+
+def test_settled_vertices_are_not_shuffled_in_every_step(spark, steps, monkeypatch):
+    monkeypatch.setattr(messages, "LARGE_STATE_ROWS", 1_000)
+    monkeypatch.setattr(loops, "FEWEST_ROWS_PER_TASK", 10_000)
+    edges = [(0, leaf) for leaf in range(1, 10_000)] + [(-n, -n - 1) for n in range(20)]
+    graph = graph_of(spark, range(-20, 10_000), [*edges, (-15, 0)])
+    seeds = spark.range(1).withColumn("value", F.lit(0))
+    with Network(graph.vertices, graph.links) as network, measured_work(spark) as work:
+        found, _ = network.spread_minimum(seeds, F.col("value") + 1)
+
+    assert dict(rows_of(found)) == {n: min(n, 1) if n > 0 else -n for n in range(-20, 10_000)}
+    assert len(steps) > 20 and work["shuffled"] < 5 * 10_000
+
+
+def test_shortest_lengths_prefer_fewer_hops_among_equals(spark, setting_aside_early):
     rng = random.Random(3)
     lengths = {edge: Decimal(rng.choice([10, 20, 30])) / 100 for edge in random_edges(30, 130)}
     layout = "src bigint, dst bigint, length decimal(12,2)"
@@ -193,10 +237,33 @@ def test_the_best_via_is_the_strongest_then_the_smallest(spark):
     assert rows_of(two_leg_links(graph_of(spark, range(1, 6), edges).links)) == [(1, 5, 3, 3, 2)]
 
 
-def test_loosely_joined_cliques_become_communities(spark):
+@pytest.mark.parametrize("most_searched", [512, 6, 1])
+def test_loosely_joined_cliques_become_communities(spark, monkeypatch, most_searched):
+    monkeypatch.setattr(community_search, "MOST_VERTICES", most_searched)
     cliques = [pair for base in (0, 5, 10) for pair in combinations(range(base, base + 5), 2)]
     graph = graph_of(spark, range(16), [*cliques, (0, 5), (6, 10), (11, 1)])
     found = find_communities(graph.vertices, graph.links)
 
     assert rows_of(found, "id", "community") == [(n, n // 5 * 5) for n in range(16)]
     assert modularity(found, graph.links, "community") == pytest.approx(30 / 33 - 1 / 3)
+
+
+def grid(side):
+    across = [(n, n + 1) for n in range(side**2) if (n + 1) % side]
+    return across + [(n, n + side) for n in range(side**2 - side)]
+
+
+@pytest.mark.parametrize(
+    "edges, district",
+    [
+        ([(n, (n + 1) % 36) for n in range(36)], "id div 6"),
+        (grid(6), "array(id div 18, id % 6 div 3)"),
+        (grid(12), "array(id div 48, id % 12 div 4)"),
+    ],
+    ids=["ring", "small grid", "large grid"],
+)
+def test_communities_are_as_good_as_regular_districts(spark, edges, district):
+    graph = graph_of(spark, {vertex for edge in edges for vertex in edge}, edges)
+    found = find_communities(graph.vertices, graph.links).withColumn("district", F.expr(district))
+    ours, theirs = (modularity(found, graph.links, name) for name in ("community", "district"))
+    assert ours >= theirs - 1e-12

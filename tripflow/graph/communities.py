@@ -1,22 +1,24 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008).
 
-Vertices move to the neighbouring community that raises modularity most. When that stops paying,
-each community becomes one vertex of a smaller graph, which goes through the same. Direction is
-ignored: *ties* are the links taken both ways, so a loop adds two to its vertex's degree.
+Vertices move to the neighbouring community that raises modularity most. When no move gains, each
+community becomes one vertex of a smaller graph, which goes through the same. Once a graph is small
+enough, many starts search it more thoroughly. Last, the original vertices may move again. Direction
+is ignored: *ties* are the links taken both ways, so a loop adds two to its vertex's degree.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.graph import community_search
 from tripflow.graph.components import name_groups
 from tripflow.graph.loops import Loop
 from tripflow.graph.property_graph import ENDS, both_ways, relabel, with_end_values
 from tripflow.operators.joins import join_lookup
 
-LEAST_GAIN = 0.005
-
-# After this many steps, a level hands the communities that it has on to the next level.
-_MOST_STEPS = 30
+# A smaller change of modularity than this may be an error of rounding.
+_ROUNDING = 1e-12
 
 
 def modularity(members: DataFrame, links: DataFrame, column: str) -> float:
@@ -62,53 +64,62 @@ def _propose_moves(ties: DataFrame, members: DataFrame, total: int) -> DataFrame
     )
 
 
-def _move_vertices(
-    loop: Loop, ties: DataFrame, total: int, least_gain: float
-) -> tuple[DataFrame, float]:
-    """From one community per vertex, move while it pays; give the members and the gain.
+def _move_vertices(loop: Loop, ties: DataFrame, members: DataFrame, total: int) -> DataFrame:
+    """Move the `members` (`id`, `degree`, `community`) until no single move gains.
 
     All vertices move at once, so two could swap communities for ever. To prevent that, each step
     puts the communities in a new random order, and a vertex whose best move goes up that order
-    waits. The best division so far is `kept`, and a step that does worse is taken back.
+    waits. A step that gains nothing is taken back and tried with half as many movers. A lone mover
+    always gains, so this ends.
     """
     here, there, kept = F.col("community"), F.col("move_to"), F.col("kept")
-    members = _degrees(ties).withColumns({"community": F.col("id"), "kept": F.col("id")})
-    measures = {"modularity": F.round(F.sum("share"), 9), "on_offer": F.sum("gain")}
-    scores = []
-    for step in range(_MOST_STEPS):
+    gains = F.col("gain") > _ROUNDING
+    measures = {"modularity": F.sum("share"), "willing": F.count_if(gains)}
+    members, best, one_in, has_moved = members.withColumn("kept", here), -1.0, 1, False
+    for step in count():
         proposed, measured = loop.save("moves", _propose_moves(ties, members, total), **measures)
-        scores.append(measured["modularity"])
-        if scores[-1] < max(scores):
+        if has_moved and measured["modularity"] <= best + _ROUNDING:
             members = proposed.select("id", "degree", kept.alias("community"), kept)
+            one_in, has_moved = 2 * one_in, False
             continue
+        if not measured["willing"]:
+            return proposed.select("id", "degree", "community")
+        one_in = max(1, min(one_in // 2 if has_moved else one_in, measured["willing"] // 2))
         goes_down = F.xxhash64(F.lit(step), there) < F.xxhash64(F.lit(step), here)
-        moved = F.when(goes_down, there).otherwise(here)
+        has_turn = F.pmod(F.xxhash64("id", F.lit(step)), one_in) == 0
+        moved = F.when(gains & goes_down & has_turn, there).otherwise(here)
         members = proposed.select("id", "degree", moved.alias("community"), here.alias("kept"))
-        if measured["on_offer"] < least_gain:
-            break
-    return members.select("id", kept.alias("community")), max(scores) - scores[0]
+        best, has_moved = measured["modularity"], True
 
 
-def find_communities(
-    vertices: DataFrame, links: DataFrame, least_gain: float = LEAST_GAIN
-) -> DataFrame:
-    """`id`, `community` (its smallest id) and `degree`. Vertices without links stand alone.
-
-    Moves and levels go on while they offer at least `least_gain` of modularity.
-    """
+def find_communities(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """`id`, `community` (its smallest id) and `degree`. Vertices without links stand alone."""
     loop = Loop(both_ways(links))
     ties = loop.table
     alone = _degrees(ties).withColumn("label", F.col("id"))
-    labelled, measured = loop.save("labels", alone, total=F.sum("degree"))
-    total, new_label = measured["total"], F.col("community").alias("label")
-    while total:
-        members, gain = _move_vertices(loop, ties, total, least_gain)
-        moved = join_lookup(labelled, members.withColumnRenamed("id", "label"), ["label"])
-        labelled, _ = loop.save("labels", moved.select("id", "degree", new_label))
-        if gain < least_gain:
+    labelled, measured = loop.save("labels", alone, total=F.sum("degree"), size=F.count("*"))
+    total, size = measured["total"], measured["size"]
+
+    def relabelled(members: DataFrame) -> DataFrame:
+        renaming = members.select(F.col("id").alias("label"), "community")
+        moved = join_lookup(labelled, renaming, ["label"])
+        return loop.save("labels", moved.drop("label").withColumnRenamed("community", "label"))[0]
+
+    while size > community_search.MOST_VERTICES:
+        singletons = _degrees(ties).withColumn("community", F.col("id"))
+        members = _move_vertices(loop, ties, singletons, total)
+        size, size_before = members.select("community").distinct().count(), size
+        if size == size_before:
             break
+        labelled = relabelled(members)
         merged = relabel(ties, members, "community").groupBy(*ENDS)
         ties, _ = loop.save("ties", merged.agg(F.sum("weight").alias("weight")))
+    if 0 < size <= community_search.MOST_VERTICES:
+        labelled = relabelled(community_search.search_communities(ties))
+    if ties is not loop.table:
+        members = labelled.withColumnRenamed("label", "community")
+        refined = _move_vertices(loop, loop.table, members, total)
+        loop.save("labels", refined.withColumnRenamed("community", "label"))
 
     linked = name_groups(loop.result("labels"), "community")
     return vertices.join(linked, "id", "left").select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tripflow.graph.messages import Network
+from tripflow.graph.messages import STEPS_PER_SAVE, Network
 from tripflow.graph.property_graph import (
     ENDS,
     both_ways,
@@ -61,7 +61,7 @@ def connected_labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         seeds = vertices.select("id", F.xxhash64("id").alias("value"))
         with Network(vertices, both_ways(remaining)) as network:
-            found, settled = network.spread_minimum(seeds, most_saves=1)
+            found, settled = network.spread_minimum(seeds, most_steps=STEPS_PER_SAVE)
         labelled = _follow(labelled, found)
         if settled:
             break

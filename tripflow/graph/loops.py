@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tripflow.session import tuned_session
 from tripflow.storage.files import Folder
 from tripflow.storage.scratch import scratch_folder, write_measuring
+from tripflow.storage.snapshots import no_rows
 
 # A task is worth starting for this many rows, and should get no more than that many.
 FEWEST_ROWS_PER_TASK = 40_000
@@ -40,12 +41,18 @@ class Loop:
             "spark.sql.shuffle.partitions": self.tasks,
             "spark.sql.adaptive.enabled": self.size > MOST_ROWS_PER_TASK,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            # Spark overestimates a chain of joins, and would shuffle even a loop of one task.
+            "spark.sql.maxSinglePartitionBytes": 2**63 - 1,
             # Equal steps then share their generated code, which is compiled only once.
             "spark.sql.codegen.useIdInClassName": False,
         }
         self._session = tuned_session(self._caller, settings)
         self.table = self._read("table", self._session)
 
+    def adopt(self, rows: DataFrame) -> DataFrame:
+        """The same rows, for queries in the loop's session."""
+        return no_rows(self._session, rows.schema).union(rows)
+
     def save(
         self, name: str, rows: DataFrame, /, **measures: Column
     ) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,19 +1,27 @@
 """Passing values along links again and again, which most graph algorithms come down to."""
 
-from collections.abc import Sequence
-from itertools import count
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graph.loops import Loop
 
-# Steps chained into one Spark query before the state is stored and tested for convergence.
+# Steps chained into one Spark query before the state is stored and tested for convergence. A
+# large state is stored sooner, since only then can the rows that no longer send be set aside.
 STEPS_PER_SAVE = 7
+STEPS_PER_LARGE_SAVE = 2
+LARGE_STATE_ROWS = 100_000
+
+# Carrying fewer idle rows than this through steps is cheaper than setting them aside.
+FEWEST_ROWS_SET_ASIDE = 10_000
 
 # A hub is a vertex whose links fill more than one lane, so there are at most four hubs per task.
 LANES_PER_TASK = 4
 
+Aggregate = Callable[[str], Column]
+
 
 def is_own_row() -> Column:
     """In a step, tells a vertex's own state from the messages that arrive at it."""
@@ -27,6 +35,8 @@ class Network:
     state only once and several steps chain into one query.
 
     The links are shuffled, sorted and cached once, and each step moves only the state to them.
+    Rows that have stopped sending soon leave the state, and a task that gets no state reads none
+    of its links. So the cost of a step follows the number of senders.
     The cache is filled from a stored table, so a lost executor's share is simply read again.
     A hub's links are salted over as many lanes as they fill, and its state is copied to each.
     The columns `by` tell several graphs apart.
@@ -41,19 +51,29 @@ class Network:
         self._links = self.loop.table
         self._keys = [*by, "id"]
         self._every_lane: Column | None = None
+        self._resting: DataFrame | None = None
 
     def __enter__(self) -> "Network":
         if self.loop.tasks > 1:
             self._spread_hubs()
-        laid_out = self._links.repartition(self.loop.tasks, *self._keys)
-        self._links = laid_out.sortWithinPartitions(*self._keys).persist()
-        if self.loop.tasks > 1:
-            # Adaptive execution plans with a cache's layout only once the cache is filled.
-            self._links.count()
+        self._links = self._laid_out(self._links, self._keys)
         return self
 
     def __exit__(self, *error) -> None:
         self._links.unpersist()
+        self._forget_resting()
+
+    def _forget_resting(self) -> None:
+        if self._resting is not None:
+            self._resting.unpersist()
+        self._resting = None
+
+    def _laid_out(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        cached = rows.repartition(self.loop.tasks, *keys).sortWithinPartitions(*keys).persist()
+        if self.loop.tasks > 1:
+            # Adaptive execution plans with a cache's layout only once the cache is filled.
+            cached.count()
+        return cached
 
     def _spread_hubs(self) -> None:
         filled = F.count("*") * (LANES_PER_TASK * self.loop.tasks / self.loop.size)
@@ -71,9 +91,24 @@ class Network:
 
         The rows gain the link's columns, among them `dst`, the vertex at which they arrive.
         """
+        if state.sparkSession is not self._links.sparkSession:
+            state = self.loop.adopt(state)
         if self._every_lane is not None:
             state = state.select("*", self._every_lane)
-        return self._links.join(state, self._keys).where(is_own_row() | sends)
+        return state.join(self._links, self._keys).where(is_own_row() | sends)
+
+    def _with_resting(self, rows: DataFrame, keys: Sequence[str], total: Aggregate) -> DataFrame:
+        values = rows.select(*keys, "id", "value")
+        if self._resting is None:
+            return values
+        both = values.unionByName(self._resting)
+        return both.groupBy(*keys, "id").agg(total("value").alias("value"))
+
+    def _improvements(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop values that are no less than the resting one, which lies in the same task."""
+        resting = self._resting.toDF(*(f"resting_{name}" for name in self._resting.columns))
+        same = [F.col(name) == F.col(f"resting_{name}") for name in [*keys, "id"]]
+        return state.join(resting, [*same, F.col("resting_value") <= F.col("value")], "left_anti")
 
     def run(
         self,
@@ -81,23 +116,45 @@ class Network:
         keys: Sequence[str],
         sends: Column,
         new_state: Sequence[Column],
-        most_saves: int | None = None,
+        keeps_least: bool = False,
+        most_steps: float = math.inf,
     ) -> tuple[DataFrame, bool]:
-        """Step until no row `sends`; return the stored state and whether it got that far.
+        """Step until no row `sends`; return each vertex's `value` and whether it got that far.
 
-        The state has one row per `keys` and `id`. Each step delivers it and applies the
-        aggregates `new_state` to what arrives at each vertex.
+        The state has one row per `keys` and `id`. Each step delivers it and applies the aggregates
+        `new_state` to what arrives at each vertex. Idle rows are set aside once carrying them has
+        cost as much as that will. A vertex that gets a message afterwards starts a new row, and
+        its result is the sum of its rows' values, or the least if the run `keeps_least`.
         """
-        receiver, senders = F.col("dst").alias("id"), F.count_if(sends)
-        for saves in count(1):
-            for _ in range(STEPS_PER_SAVE):
+        self._forget_resting()
+        sends, receiver = sends.eqNullSafe(True), F.col("dst").alias("id")
+        total = F.min if keeps_least else F.sum
+        measures = {"rows": F.count("*"), "senders": F.count_if(sends)}
+        steps_taken, carried, resting_rows, state_rows = 0, 0, 0, self.loop.size
+        while True:
+            steps = STEPS_PER_SAVE if state_rows < LARGE_STATE_ROWS else STEPS_PER_LARGE_SAVE
+            for _ in range(steps):
                 state = self.deliver(state, sends).groupBy(*keys, receiver).agg(*new_state)
-            state, measured = self.loop.save("state", state, senders=senders)
-            if not measured["senders"] or saves == most_saves:
-                return self.loop.result("state"), not measured["senders"]
+                if keeps_least and resting_rows:
+                    state = self._improvements(state, keys)
+            state, measured = self.loop.save("state", state, **measures)
+            steps_taken, state_rows = steps_taken + steps, measured["rows"]
+            if not measured["senders"] or steps_taken >= most_steps:
+                break
+            carried += steps * (state_rows - measured["senders"])
+            if carried >= max(resting_rows, FEWEST_ROWS_SET_ASIDE):
+                idle = self._with_resting(state.where(~sends), keys, total)
+                idle, counted = self.loop.save("resting", idle, rows=F.count("*"))
+                self._forget_resting()
+                self._resting = self._laid_out(idle, [*keys, "id"]) if keeps_least else idle
+                state, state_rows = state.where(sends), measured["senders"]
+                carried, resting_rows = 0, counted["rows"]
+        if resting_rows:
+            self.loop.save("state", self._with_resting(state, keys, total))
+        return self.loop.result("state").select(*keys, "id", "value"), not measured["senders"]
 
     def spread_minimum(
-        self, seeds: DataFrame, across_link: Column | None = None, most_saves: int | None = None
+        self, seeds: DataFrame, across_link: Column | None = None, most_steps: float = math.inf
     ) -> tuple[DataFrame, bool]:
         """Give each vertex the least `value` that reaches it from `seeds`, as a `run`.
 
@@ -111,5 +168,4 @@ class Network:
         start = seeds.withColumn("before", F.lit(None).cast(seeds.schema["value"].dataType))
         new_state = [F.min(arriving).alias("value"), F.min(own).alias("before")]
         has_fallen = ~value.eqNullSafe(F.col("before"))
-        state, settled = self.run(start, keys, has_fallen, new_state, most_saves)
-        return state.drop("before"), settled
+        return self.run(start, keys, has_fallen, new_state, True, most_steps)

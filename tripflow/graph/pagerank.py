@@ -36,15 +36,15 @@ def pagerank(
     shares = join_lookup(links, degrees, [*by, "src"]).select(*by, *ENDS, share.alias("share"))
 
     first = F.lit(float(reset_probability))
-    start = vertices.select(*by, "id", first.alias("rank"), first.alias("change"))
+    start = vertices.select(*by, "id", first.alias("value"), first.alias("change"))
     received = F.col("change") * F.col("share")
     new_state = [
-        F.sum(F.when(is_own_row(), F.col("rank")).otherwise(received)).alias("rank"),
+        F.sum(F.when(is_own_row(), F.col("value")).otherwise(received)).alias("value"),
         F.sum(received).alias("change"),
     ]
     with Network(vertices, shares, by) as network:
         ranks, _ = network.run(start, by, F.col("change") > tolerance, new_state)
 
-    means = ranks.groupBy(*by).agg(F.avg("rank").alias("mean"))
+    means = ranks.groupBy(*by).agg(F.avg("value").alias("mean"))
     scaled = join_lookup(ranks, means, by) if by else ranks.withColumn("mean", means.scalar())
-    return scaled.select(*by, "id", (F.col("rank") / F.col("mean")).alias("pagerank"))
+    return scaled.select(*by, "id", (F.col("value") / F.col("mean")).alias("pagerank"))

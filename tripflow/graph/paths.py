@@ -5,6 +5,7 @@ same queries. Within one search, a vertex's path leads to the nearest target. Ve
 path have no row in a result.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,32 +15,40 @@ from tripflow.graph.messages import Network
 from tripflow.graph.property_graph import ENDS, reverse, without_loops
 from tripflow.operators.joins import join_lookup
 
-# A search that is not done after this many saves shortens all relay chains 2**4-fold and goes on.
+# A search that is not done after this many steps shortens all relay chains 2**4-fold and goes on.
 # Six such rewrites cover chains of 16 million links, and the last search runs to its end.
-_SAVES_PER_SEARCH = (3, 3, 3, 3, 3, 3, None)
+_STEPS_PER_SEARCH = (21, 21, 21, 21, 21, 21, math.inf)
 _DOUBLINGS = 4
 
+# A link may stand for a walk. These are its second vertex and its last but one.
+_INNER_ENDS = ("after_src", "before_dst")
+
 
 def _skip_relays(links: DataFrame, targets: DataFrame) -> DataFrame:
     """Lead each link that ends at a relay on to where that relay leads, adding up their costs.
 
-    A relay has a single link onward and is no target, so every path through it takes that
-    link. No distance changes, and each chain of relays takes half as many steps as before.
+    A relay is no target and has a single link onward, besides one that may lead straight back.
+    A shortest path never turns back, so it must take that link. No distance changes, and each
+    chain of relays, one-way or two-way, takes half as many steps as before.
     """
-    costs = [field for field in links.schema if field.name not in ENDS]
-    onward = (F.max(name).alias(f"next_{name}") for name in links.columns if name != "src")
+    costs = [field for field in links.schema if field.name not in (*ENDS, *_INNER_ENDS)]
+    link = F.struct(*links.columns)
     relays = (
         links.groupBy(F.col("src").alias("id"))
-        .agg(F.count("*").alias("ways"), *onward)
-        .where(F.col("ways") == 1)
+        .agg(F.count("*").alias("ways"), F.min(link).alias("one"), F.max(link).alias("other"))
+        .where(F.col("ways") <= 2)
         .join(targets.select("id"), "id", "left_anti")
     )
+    one, other, back = F.col("one"), F.col("other"), F.col("before_dst")
+    onward = F.when((F.col("ways") == 1) | (other["after_src"] == back), one)
+    onward = onward.when(one["after_src"] == back, other)
+    ends = (F.coalesce(onward[name], name).alias(name) for name in ("dst", "before_dst"))
     totals = (
-        F.coalesce(F.col(c.name) + F.col(f"next_{c.name}"), c.name).cast(c.dataType).alias(c.name)
+        F.coalesce(F.col(c.name) + onward[c.name], c.name).cast(c.dataType).alias(c.name)
         for c in costs
     )
     led_on = join_lookup(links, relays.withColumnRenamed("id", "dst"), ["dst"], "left")
-    return without_loops(led_on.select("src", F.coalesce("next_dst", "dst").alias("dst"), *totals))
+    return without_loops(led_on.select("src", "after_src", *ends, *totals))
 
 
 def _search(
@@ -47,10 +56,12 @@ def _search(
 ) -> DataFrame:
     """Each vertex's least `value` per search. `extend` may use a link's costs and its `hops`."""
     found = targets.withColumn("value", start)
-    links = without_loops(links).withColumn("hops", F.lit(1))
-    for most_saves in _SAVES_PER_SEARCH:
-        with Network(vertices, reverse(links)) as network:
-            found, settled = network.spread_minimum(found, extend, most_saves)
+    links = without_loops(links).withColumns(
+        {"hops": F.lit(1), "after_src": F.col("dst"), "before_dst": F.col("src")}
+    )
+    for most_steps in _STEPS_PER_SEARCH:
+        with Network(vertices, reverse(links.drop(*_INNER_ENDS))) as network:
+            found, settled = network.spread_minimum(found, extend, most_steps)
         if settled:
             break
         for _ in range(_DOUBLINGS):

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import join_lookup
-from tripflow.storage.scratch import materialize, write_and_measure
+from tripflow.storage.scratch import materialize, write_table
 
 ENDS = ("src", "dst")
 
@@ -48,10 +48,20 @@ class Graph:
 
     def write_edges(self, path: str) -> tuple[DataFrame, EdgeAudit]:
         """Write the edges to a new folder, and account for the candidates that were rejected."""
-        stored, written = write_and_measure(self.edges, path, rows=F.count("*"))
+        rows, observation = self.candidates, Observation()
+        for end in ENDS:
+            known = self.vertices.select(F.col("id").alias(f"known_{end}"))
+            rows = rows.join(known, F.col(end) == F.col(f"known_{end}"), "left")
+        accepted = F.col("known_src").isNotNull() & F.col("known_dst").isNotNull()
         has_null = F.col("src").isNull() | F.col("dst").isNull()
-        offered, null_end = self.candidates.agg(F.count("*"), F.count_if(has_null)).first()
-        return stored, EdgeAudit(written["rows"], null_end, offered - null_end - written["rows"])
+        counted = rows.observe(
+            observation,
+            F.count_if(accepted).alias("accepted"),
+            F.count_if(has_null).alias("null_end"),
+            F.count_if(~accepted & ~has_null).alias("unknown_end"),
+        )
+        stored = write_table(counted.where(accepted).select(*self.candidates.columns), path)
+        return stored, EdgeAudit(**observation.get)
 
     def triplets(self) -> DataFrame:
         """One row per edge with three structs: vertex `src`, the `edge`, and vertex `dst`."""

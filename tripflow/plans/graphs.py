@@ -12,10 +12,9 @@ from tripflow.graph.property_graph import Graph
 from tripflow.ledger.blocks import busiest_miner
 from tripflow.ledger.chains import chain_segments
 from tripflow.ledger.payment_graph import PaymentGraph
-from tripflow.plans.trips import TRIP_YEAR
-from tripflow.sources.schemas import FLEETS
+from tripflow.sources.schemas import FLEETS, TRIP_YEAR
 from tripflow.sources.tables import Tables
-from tripflow.storage.scratch import scratch_path
+from tripflow.storage.scratch import materialize_and_measure, scratch_path
 from tripflow.trips import zone_graph
 
 logger = logging.getLogger(__name__)
@@ -51,8 +50,9 @@ def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges whose zones share borough and service zone. Their number is logged."""
     edges = zone_graph.same_area_edges(_zones(spark, data_dir))
-    logger.info("Edges within one borough and service zone: %d", edges.count())
-    return edges
+    stored, measured = materialize_and_measure(edges, "same-area", edges=F.count("*"))
+    logger.info("Edges within one borough and service zone: %d", measured["edges"])
+    return stored
 
 
 def same_zone_count(spark: SparkSession, data_dir: str) -> DataFrame:
