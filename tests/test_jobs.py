@@ -5,17 +5,20 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import TRIP_HEADER
-from tests.support import rows_of
+from tests.support import measured_work, rows_of
 from tripflow import cli
-from tripflow.jobs import month_reload, tip_merge, transaction_upsert
+from tripflow.jobs import month_reload, tip_merge, transaction_upsert, trip_archive
 from tripflow.jobs.daily_tips import follow_trip_files
 from tripflow.jobs.ledger_report import run_ledger_report
 from tripflow.jobs.trip_ingest import LineCounts, ingest_trip_files
 from tripflow.jobs.trip_report import run_trip_report
 from tripflow.jobs.zone_report import run_zone_report
 from tripflow.plans.catalog import named_queries
+from tripflow.sources.tables import Tables
+from tripflow.storage.scratch import materialize
 from tripflow.storage.snapshots import SnapshotTable
 
 BLOCK_HEADER = "number,hash,miner,size,timestamp"
@@ -66,10 +69,10 @@ def test_trip_report(spark, write, zones, out, tmp_path):
         trip(miles="1.0", ends="3,4", fare=60, tip=-1),
     ]
     write("trips/02.csv", TRIP_HEADER, *february)
-    write("trips/03.csv", TRIP_HEADER, trip("N/A", tip="N/A"))
+    write("trips/03.csv", TRIP_HEADER, trip("N/A", tip="N/A"), trip(fare="12,50"))
     run = run_trip_report(spark, f"{tmp_path}/trips/*.csv", zones, out)
 
-    assert run.figures["trip_rows_read"] == 6
+    assert (run.figures["trip_rows_read"], run.figures["misshapen_lines"]) == (7, 1)
     assert rows_of(run.tables["route_month_tips"]) == [
         (2, "X to Y", 2, Decimal(3), 1.5, False, 1),
         (2, "Y", 2, Decimal(0), 0.0, True, 2),
@@ -93,6 +96,7 @@ def test_ledger_report(spark, write, out):
         "3,last,m2,,1443657599",
         *["4,twice,m1,5,1443657600"] * 2,
         "5,same-time,m3,7,1443657600",
+        "6,shifted,m3,99,999,1443657600",
     )
     transactions = write(
         "transactions.csv",
@@ -116,17 +120,18 @@ def test_ledger_report(spark, write, out):
     fees = ["block_date,total_transaction_fee", "2015-10-01,2100000000000042006"]
     assert (sheet("daily_activity"), sheet("daily_fees")) == (activity, fees)
     assert (run.figures["n_lines"], run.figures["unmatched_transactions"]) == (8, 1)
+    assert [run.figures[f"misshapen_{kind}_lines"] for kind in ("block", "transaction")] == [1, 0]
     sizes = [size for _, size in rows_of(run.tables["largest_blocks"], "top_rank", "block_size")]
     assert sizes == [10_000, 999, 7, 5, 5, None]
 
 
 def test_zone_report(spark, write, zones, out):
-    rides = (trip(ends=ends) for ends in ("3,2", "3,2", "2,1", "4,4", "2,99", ",1"))
+    rides = (trip(ends=ends) for ends in ("3,2", "3,2", "2,1", "4,4", "2,99", ",1", "4,1,1"))
     trips = write("green.csv", TRIP_HEADER.replace("tpep", "lpep"), *rides)
     run = run_zone_report(spark, trips, zones, out)
 
     figures = [run.figures[n] for n in ("trip_rows_read", "triplets_rows", "same_area_edges_rows")]
-    assert figures == [6, 4, 2]
+    assert (figures, run.figures["misshapen_lines"]) == ([7, 4, 2], 1)
     distances = [(1, "1->1", 0), (2, "2->1", 1), (3, "3->1", 2), (4, "4->1", None)]
     assert rows_of(run.tables["distances"]) == distances
     assert rows_of(run.tables["top_zones"], "top_rank", "id") == [(1, 4), (2, 1), (3, 2), (4, 3)]
@@ -168,7 +173,8 @@ def test_only_a_newer_revision_replaces_its_month(spark, write, out):
 
 def test_each_trip_file_is_merged_once_and_never_reread(spark, write, zones, out, tmp_path):
     def merge():
-        return tip_merge.merge_new_trip_files(spark, str(tmp_path / "trips"), zones, out)
+        merged = tip_merge.merge_new_trip_files(spark, str(tmp_path / "trips"), zones, out)
+        return [Path(path).name for path in merged]
 
     write("trips/02.csv", TRIP_HEADER, trip(tip=1))
     assert merge() == ["02.csv"]
@@ -185,6 +191,50 @@ def test_each_trip_file_is_merged_once_and_never_reread(spark, write, zones, out
     ]
 
 
+def test_files_of_one_name_in_different_folders_are_both_merged(spark, write, zones, out, tmp_path):
+    for month in ("2023-01", "2023-02", "2023-02"):
+        write(f"{month}/trips.csv", TRIP_HEADER, trip(f"{month}-03 10:00:00"))
+        tip_merge.merge_new_trip_files(spark, f"{tmp_path}/2023-*/trips.csv", zones, out)
+    totals = tip_merge.tip_table(spark, out).read()
+    assert rows_of(totals, "month", "trip_count") == [(1, 1), (2, 1)]
+
+
+def test_the_cost_of_an_upsert_follows_the_load(spark, sample_dir, out, capsys):
+    tables = Tables(spark, sample_dir)
+    size = transaction_upsert.upsert_transactions(tables.transactions(), tables.blocks(), out)
+    confirmed = transaction_upsert.current_transactions(spark, out).where("status = 'confirmed'")
+    moved = materialize(confirmed.limit(1).withColumn("block_number", F.lit(2**62)), "load")
+
+    with measured_work(spark) as work:
+        assert transaction_upsert.upsert_transactions(moved, tables.blocks(), out) == 1
+    assert 0 < work["shuffled"] < size / 10 and 0 < work["wrote"] < size / 10
+
+    before = rows_of(transaction_upsert.current_transactions(spark, out))
+    cli.main(["settle-table", out])
+    cli.main(["unused-folders", out])
+    after = transaction_upsert.current_transactions(spark, out)
+    unused = capsys.readouterr().out.split()
+    assert rows_of(after) == before and len(before) == size and rows_of(moved)[0] in before
+    assert len(unused) == 2
+    assert not any(old in file for old in unused for file in after.inputFiles())
+
+
+def test_compaction_merges_small_files_once_and_survives_a_stop(spark, write, out):
+    for name, months in (("a", "0102"), ("b", "02"), ("b", "02"), ("c", "02")):
+        rides = [trip(f"2023-{months[at : at + 2]}-03 10:00:00") for at in range(0, len(months), 2)]
+        cli.main(["append-trips", write(f"{name}.csv", TRIP_HEADER, *rides, "misshapen"), out])
+    before = SnapshotTable(spark, out)
+    dies_before_commit(trip_archive.compact_trip_table, spark, out)
+
+    months = trip_archive.compact_trip_table(spark, out)
+    counts = rows_of(months, "pickup_month", "trip_count", "files_before", "files_after")
+    assert counts == [("2023-01", 1, 1, 1), ("2023-02", 3, 3, 1)]
+    cli.main(["compact-trips", out])
+    after = SnapshotTable(spark, out)
+    assert after.version == before.version + 1 and rows_of(after.read()) == rows_of(before.read())
+    assert after.groups()["2023-01"] == before.groups()["2023-01"]
+
+
 def test_transactions_move_from_pending_to_confirmed_and_never_back(spark, write, out, tmp_path):
     def load(*rows):
         export = write("export.csv", TRANSACTION_HEADER, *(f"{row},0,a,2,3" for row in rows))
@@ -223,9 +273,10 @@ def test_a_trip_that_comes_years_late_updates_its_own_day(spark, write, zones, o
     ]
 
 
-def test_the_command_line_runs_a_job_with_its_options(spark, write, zones, out):
-    trips = write("trips.csv", TRIP_HEADER, trip(), trip(ends="2,99"))
+def test_the_command_line_runs_a_job_with_its_options(spark, write, zones, out, caplog):
+    trips = write("trips.csv", TRIP_HEADER, trip(), trip(ends="2,99"), trip(fare="12,50"))
     cli.main(["export-trips", trips, zones, out, "--single-file"])
+    assert "Left out 1 lines" in caplog.text
     [file] = Path(out).glob("enriched_trips_*/*.csv")
     assert file.read_text().splitlines() == [
         "row_id,pickup_at,trip_distance,fare_amount,tip_amount,pickup_zone,dropoff_zone,route",
@@ -246,3 +297,10 @@ def test_the_command_line_lists_and_saves_queries(spark, empty_dir, out, capsys)
 
     cli.main(["query", "trip_count", empty_dir, "--save-to", out])
     assert rows_of(spark.read.parquet(out)) == [("green", 0), ("yellow", 0)]
+
+
+def test_the_command_line_keeps_the_tables_that_a_query_writes(spark, odd_dir, out):
+    cli.main(["query", "repeated_trips", odd_dir, "--output", out])
+    assert spark.read.parquet(out).where("copies > 1").count() > 0
+    with pytest.raises(ValueError, match="writes no tables"):
+        cli.main(["query", "trip_count", odd_dir, "--output", out])

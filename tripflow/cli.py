@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.functions.times import Period
 from tripflow.jobs.daily_tips import follow_trip_files
 from tripflow.jobs.ledger_report import run_ledger_report
+from tripflow.jobs.log_capture import capture_log
 from tripflow.jobs.log_monitor import run_log_monitor, watch_log
 from tripflow.jobs.month_reload import load_delivery_files
 from tripflow.jobs.tip_merge import merge_new_trip_files
 from tripflow.jobs.transaction_upsert import upsert_transaction_files
+from tripflow.jobs.trip_archive import append_trip_files, compact_trip_table
+from tripflow.jobs.trip_cleaning import clean_trips
 from tripflow.jobs.trip_export import export_trip_files
 from tripflow.jobs.trip_ingest import ingest_trip_files
 from tripflow.jobs.trip_report import run_trip_report
@@ -25,6 +28,7 @@ from tripflow.jobs.zone_report import run_zone_report
 from tripflow.plans.catalog import named_queries
 from tripflow.session import start_session
 from tripflow.sources.schemas import FLEETS
+from tripflow.storage.change_log import ChangeLog, read_current
 from tripflow.storage.snapshots import SnapshotTable
 
 
@@ -36,17 +40,42 @@ def _deliver(result: DataFrame, save_to: str | None, shown_rows: int) -> None:
 
 
 def run_query(
-    spark: SparkSession, name: str, data_dir: str, save_to: str | None = None, shown_rows: int = 20
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str | None = None,
+    save_to: str | None = None,
+    shown_rows: int = 20,
 ) -> None:
-    """Run a ready-made query over Parquet tables, and print its first rows or save them all."""
-    _deliver(named_queries()[name](spark, data_dir), save_to, shown_rows)
+    """Run a ready-made query over Parquet tables, and print its first rows or save them all.
+
+    Tables and checkpoints that the query writes on its way are kept only if `output` is given.
+    """
+    query, options = named_queries()[name], {"output": output} if output else {}
+    if output and "output" not in inspect.signature(query).parameters:
+        raise ValueError(f"{name} writes no tables of its own; --save-to keeps its result")
+    _deliver(query(spark, data_dir, **options), save_to, shown_rows)
 
 
 def read_table(
     spark: SparkSession, table_path: str, save_to: str | None = None, shown_rows: int = 20
 ) -> None:
     """Print the first rows of a table that a job keeps current, or save them all."""
-    _deliver(SnapshotTable(spark, table_path).read(), save_to, shown_rows)
+    _deliver(read_current(spark, table_path), save_to, shown_rows)
+
+
+def settle_table(spark: SparkSession, table_path: str) -> None:
+    """Merge the changes that upserts have appended to a table, so that reading it joins nothing."""
+    ChangeLog(spark, table_path).settle()
+
+
+def list_unused_folders(spark: SparkSession, table_path: str) -> None:
+    """Print the folders of a stored table that hold only replaced or unfinished parts.
+
+    They can be deleted with the store's own tools while no job reads or writes the table.
+    """
+    for folder in SnapshotTable(spark, table_path).unused_folders():
+        print(folder)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -55,6 +84,10 @@ COMMANDS: dict[str, Callable] = {
     "zone-report": run_zone_report,
     "log-monitor": run_log_monitor,
     "watch-log": watch_log,
+    "capture-log": capture_log,
+    "clean-trips": clean_trips,
+    "append-trips": append_trip_files,
+    "compact-trips": compact_trip_table,
     "ingest-trips": ingest_trip_files,
     "reload-month": load_delivery_files,
     "merge-tips": merge_new_trip_files,
@@ -62,6 +95,8 @@ COMMANDS: dict[str, Callable] = {
     "export-trips": export_trip_files,
     "upsert-transactions": upsert_transaction_files,
     "read-table": read_table,
+    "settle-table": settle_table,
+    "unused-folders": list_unused_folders,
     "query": run_query,
 }
 
@@ -85,6 +120,9 @@ _ARGUMENTS: dict[str, dict] = {
     "single_file": {"action": "store_true", "help": "write one merged file"},
     "live": {"action": "store_true", "help": "keep waiting for new files"},
     "seconds": {"type": float, "help": "stop cleanly after this long"},
+    "trigger_seconds": {"type": float, "help": "how often to look for new files"},
+    "target_bytes": {"type": int, "help": "the size that merged files should have"},
+    "period": {**_PERIOD, "help": f"days on which trips may start: {_PERIOD_FORMS}"},
     "shown_rows": {"type": int, "help": "how many rows to print"},
     "target_zone": {"type": int, "help": "the zone to measure distances to"},
     "short_trip_period": {**_PERIOD, "help": f"days to count short trips on: {_PERIOD_FORMS}"},

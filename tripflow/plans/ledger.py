@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.ledger import activity, blocks, matching, sketches
+from tripflow.ledger import activity, blocks, holding, matching, sketches
 from tripflow.sources.tables import Tables
 from tripflow.storage.scratch import scratch_path, write_table
 
@@ -77,6 +77,12 @@ def address_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.address_daily_balance(tables.transactions(), tables.blocks())
 
 
+def payment_holding_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with the last one that its sender received before it, and the time between."""
+    tables = Tables(spark, data_dir)
+    return holding.holding_times(tables.transactions(), tables.blocks())
+
+
 def approx_distinct_senders(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

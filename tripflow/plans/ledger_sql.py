@@ -119,3 +119,21 @@ days AS (
 SELECT *, sum(received - sent - fees) OVER (PARTITION BY address ORDER BY block_date) AS balance
 FROM days
 """
+
+PAYMENT_HOLDING_TIMES = f"""
+WITH {LEDGER},
+payments AS (
+    SELECT tx_hash, block_hash, from_address, to_address, block_timestamp AS paid_at,
+           tx_value::DECIMAL(38,0) AS tx_value
+    FROM confirmed WHERE from_address <> to_address AND tx_value > 0 AND block_timestamp IS NOT NULL
+),
+receipts AS (
+    SELECT * FROM payments QUALIFY row_number() OVER (
+        PARTITION BY to_address, paid_at ORDER BY tx_value DESC, tx_hash, block_hash
+    ) = 1
+)
+SELECT p.tx_hash, p.block_hash, p.from_address, p.tx_value, r.tx_hash AS receipt_tx_hash,
+       r.from_address AS receipt_from, r.tx_value AS receipt_value,
+       p.paid_at - r.paid_at AS held_seconds
+FROM payments p ASOF LEFT JOIN receipts r ON r.to_address = p.from_address AND p.paid_at > r.paid_at
+"""

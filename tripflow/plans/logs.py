@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.sources.tables import Tables
 from tripflow.streaming.log_windows import WATERMARK_SECONDS
-from tripflow.weblog import reports
+from tripflow.weblog import navigation, reports
 from tripflow.weblog.records import parse_records
 
 
@@ -22,3 +22,8 @@ def heavy_hitter_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 def server_error_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the server was failing: runs of minutes with a quarter or more of 5xx responses."""
     return reports.server_error_spells(parse_records(Tables(spark, data_dir).access_lines()))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visits begin, which page follows which, and where visits end."""
+    return navigation.page_transitions(parse_records(Tables(spark, data_dir).access_lines()))

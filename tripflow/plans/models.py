@@ -11,7 +11,7 @@ from tripflow.models.durations import DurationModel
 from tripflow.models.host_anomalies import HostNorms, host_behaviour
 from tripflow.models.tips import TipModel
 from tripflow.models.zone_clusters import cluster_zones
-from tripflow.plans.trips import TRIP_YEAR
+from tripflow.sources.schemas import TRIP_YEAR
 from tripflow.sources.tables import Tables
 from tripflow.storage.scratch import materialize, scratch_path, write_table
 from tripflow.weblog.records import parse_records

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.times import Period
+from tripflow.jobs.trip_cleaning import clean_trips
 from tripflow.jobs.trip_export import export_trips
-from tripflow.sources.schemas import FLEETS
+from tripflow.sources.schemas import FLEETS, TRIP_YEAR
 from tripflow.sources.tables import Tables
 from tripflow.storage.scratch import scratch_path
-from tripflow.trips import fares, quality, routes, tips, traffic
-
-# The year that the trip files cover.
-TRIP_YEAR = 2023
+from tripflow.trips import fares, quality, revisions, routes, tips, traffic
 
 
 def trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +39,17 @@ def repeated_trips(spark: SparkSession, data_dir: str, output: str | None = None
     return quality.remove_repeats(trips, output or scratch_path(spark, "distinct-trips"))
 
 
+def trip_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the clean trips of both fleets and a quarantine, and give the outcome of every row."""
+    cleaned = clean_trips(spark, data_dir, output or scratch_path(spark, "cleaning"))
+    return cleaned.all_rows().select("fleet", "row_id", "pickup_at", "fare_amount", "outcome")
+
+
+def trip_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that each new delivery of a month adds to or withdraws from the one before."""
+    return revisions.revision_changes(Tables(spark, data_dir).trip_lines())
+
+
 def short_expensive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day of early February that cost more than 50 but covered less than a mile."""
     trips = Tables(spark, data_dir).trips("yellow", picked_up=fares.EARLY_FEBRUARY)

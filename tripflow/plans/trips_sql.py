@@ -1,6 +1,7 @@
 """What the queries in `plans.trips` return, as DuckDB SQL."""
 
 from tripflow.plans.common_sql import (
+    PARSED_LINES,
     RAW_TRIPS,
     ROUTED_TRIPS,
     TIP_TOTALS,
@@ -168,13 +169,68 @@ FROM paid JOIN quartiles USING (pulocationid, dolocationid) WHERE fare_amount >
 
 TRIP_REVERSALS = f"""
 WITH {TRIPS},
-yellow AS (SELECT * FROM trips WHERE fleet = 'yellow')
-SELECT r.row_id, r.pickup_at, -r.fare_amount AS refund, min(o.row_id) AS original_row_id
-FROM yellow r
-LEFT JOIN yellow o ON o.pickup_at = r.pickup_at AND o.dropoff_at = r.dropoff_at
-    AND o.pulocationid = r.pulocationid AND o.dolocationid = r.dolocationid
-    AND o.fare_amount = -r.fare_amount
-WHERE r.fare_amount < 0 GROUP BY ALL
+turns AS (
+    SELECT *, row_number() OVER (
+               PARTITION BY pickup_at, dropoff_at, pulocationid, dolocationid, fare_amount
+               ORDER BY row_id
+           ) AS turn
+    FROM trips WHERE fleet = 'yellow'
+)
+SELECT r.row_id, r.pickup_at, -r.fare_amount AS refund, o.row_id AS original_row_id
+FROM turns r
+LEFT JOIN turns o ON o.fare_amount = -r.fare_amount AND o.turn = r.turn
+    AND o.pickup_at IS NOT DISTINCT FROM r.pickup_at
+    AND o.dropoff_at IS NOT DISTINCT FROM r.dropoff_at
+    AND o.pulocationid IS NOT DISTINCT FROM r.pulocationid
+    AND o.dolocationid IS NOT DISTINCT FROM r.dolocationid
+WHERE r.fare_amount < 0
+"""
+
+TRIP_CLEANING_JOB = f"""
+WITH {TRIPS},
+repeats AS (
+    SELECT fleet, row_id, row_id > min(row_id) OVER (
+               PARTITION BY fleet, pickup, dropoff, passenger_count, trip_distance, pulocationid,
+                            dolocationid, payment_type, fare_amount, tip_amount
+           ) AS is_repeat
+    FROM raw_trips
+)
+SELECT fleet, row_id, pickup_at, fare_amount,
+       CASE WHEN is_repeat THEN 'repeat'
+            WHEN fare_amount < 0 THEN 'refund'
+            WHEN fare_amount > 0 AND count(*) FILTER (fare_amount > 0) OVER (ride ORDER BY row_id)
+                 <= count(*) FILTER (fare_amount < 0) OVER ride THEN 'refunded'
+            WHEN (year(pickup_at) = 2023 AND dropoff_at > pickup_at) IS NOT TRUE THEN 'bad_time'
+            WHEN p.locationid IS NULL OR d.locationid IS NULL THEN 'unknown_zone'
+            WHEN fare_amount IS NULL THEN 'no_fare'
+            ELSE 'clean' END AS outcome
+FROM trips JOIN repeats USING (fleet, row_id)
+LEFT JOIN taxi_zones p ON p.locationid = pulocationid
+LEFT JOIN taxi_zones d ON d.locationid = dolocationid
+WINDOW ride AS (
+    PARTITION BY fleet, is_repeat, pickup_at, dropoff_at, pulocationid, dolocationid,
+                 abs(fare_amount)
+)
+"""
+
+_TRIP_VALUES = """
+    pickup_at, dropoff_at, passenger_count, trip_distance, pulocationid, dolocationid,
+    payment_type, fare_amount, tip_amount"""
+
+TRIP_REVISION_CHANGES = f"""
+WITH {PARSED_LINES},
+deliveries AS (SELECT DISTINCT file_month, revision FROM trip_csv_lines),
+steps AS (
+    SELECT file_month, later.revision, max(earlier.revision) AS previous_revision
+    FROM deliveries later JOIN deliveries earlier USING (file_month)
+    WHERE earlier.revision < later.revision GROUP BY ALL
+)
+SELECT file_month, s.revision, previous_revision, {_TRIP_VALUES},
+       count(*) FILTER (p.revision = previous_revision) AS copies_before,
+       count(*) FILTER (p.revision = s.revision) AS copies_after
+FROM steps s JOIN parsed p USING (file_month) WHERE status = 'ok'
+GROUP BY file_month, s.revision, previous_revision, {_TRIP_VALUES}
+HAVING copies_before <> copies_after
 """
 
 ZONE_PAIR_MATRIX = f"""
@@ -208,16 +264,23 @@ DAILY_PEAK_OCCUPANCY = f"""
 WITH {TRIPS},
 timed AS (
     SELECT pickup_at, dropoff_at FROM trips
-    WHERE date_diff('second', pickup_at, dropoff_at) BETWEEN 1 AND 10800
+    WHERE dropoff_at > pickup_at AND (fare_amount < 0) IS NOT TRUE
+),
+changes AS (
+    SELECT pickup_at AS moment, 1 AS cabs FROM timed
+    UNION ALL SELECT dropoff_at, -1 FROM timed
+    UNION ALL
+    SELECT unnest(range(min(pickup_at)::DATE::TIMESTAMP, max(dropoff_at), INTERVAL 1 DAY)), 0
+    FROM timed
 ),
 moments AS (
-    SELECT moment, pickups, count(*) AS under_way
-    FROM (SELECT pickup_at AS moment, count(*) AS pickups FROM timed GROUP BY ALL)
-    JOIN timed ON pickup_at <= moment AND moment < dropoff_at GROUP BY ALL
+    SELECT moment, count(*) FILTER (cabs = 1) AS pickups,
+           sum(sum(cabs)) OVER (ORDER BY moment)::BIGINT AS under_way
+    FROM changes GROUP BY moment
 )
-SELECT moment::DATE AS pickup_date, sum(pickups)::BIGINT AS trip_count,
+SELECT moment::DATE AS trip_date, sum(pickups)::BIGINT AS trip_count,
        max(under_way) AS peak_trips, first(moment ORDER BY under_way DESC, moment) AS peak_at
-FROM moments GROUP BY ALL
+FROM moments GROUP BY ALL HAVING peak_trips > 0
 """
 
 TOP_DESTINATIONS_PER_ZONE = f"""

@@ -1,5 +1,6 @@
 """Fares: revenue by area, their spread on each route, suspiciously high ones, and refunds."""
 
+from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
@@ -10,6 +11,7 @@ from tripflow.functions.times import Period
 from tripflow.operators.columns import computed_once
 from tripflow.operators.joins import join_lookup
 from tripflow.operators.quantiles import exact_quantiles
+from tripflow.operators.running import with_earlier
 from tripflow.storage.scratch import materialize
 from tripflow.trips.routes import with_route
 
@@ -90,25 +92,38 @@ def fare_outliers(trips: DataFrame) -> DataFrame:
     )
 
 
-def reversals(trips: DataFrame) -> DataFrame:
+def reversals(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each trip with a negative fare, and the `original_row_id` of the charge that it takes back.
 
-    The charge is the first trip loaded with the same times and zones and the opposite fare.
-    Without one, money went out that never came in. Reversals are few, so they are stored first,
-    and Spark picks out their charges in place if it finds them small enough.
+    Refunds and charges belong together if they agree in the columns `by`, their times, their zones
+    and their amount, with null equal to null. In the order of loading, the n-th refund takes back
+    the n-th charge. Without one, money went out that never came in, as with a second refund.
+    Refunds are few, so they are stored first, and only charges that match one are numbered.
     """
-    same_ride = ["pickup_at", "dropoff_at", "pulocationid", "dolocationid", "refund"]
     fare = F.col("fare_amount")
-    refunds = trips.where(fare < 0).withColumn("refund", -fare).select("row_id", *same_ride)
-    refunds = materialize(refunds, "refunds")
-    charges = computed_once(trips.withColumn("refund", fare), "pickup_at", "dropoff_at", "refund")
-    originals = (
-        join_lookup(charges, refunds.select(*same_ride).distinct(), same_ride)
-        .groupBy(*same_ride)
-        .agg(F.min("row_id").alias("original_row_id"))
+    ride = F.struct(
+        *by, "pickup_at", "dropoff_at", "pulocationid", "dolocationid", F.abs(fare).alias("refund")
+    ).alias("ride")
+    refunds = materialize(trips.where(fare < 0).select("row_id", ride), "refunds")
+    charges = computed_once(trips.where(fare > 0).select("row_id", ride), "ride")
+    charges = join_lookup(charges, refunds.select("ride").distinct(), ["ride"])
+    both = refunds.withColumn("is_refund", F.lit(True)).unionByName(
+        materialize(charges, "charges").withColumn("is_refund", F.lit(False))
+    )
+    numbered = with_earlier(
+        both.withColumn("one", F.lit(1)), ["ride", "is_refund"], ["row_id"], F.sum, "one", "turn"
+    )
+    is_refund, row_id = F.col("is_refund"), F.col("row_id")
+    return (
+        numbered.groupBy("ride", "turn")
+        .agg(
+            F.max(F.when(is_refund, row_id)).alias("row_id"),
+            F.max(F.when(~is_refund, row_id)).alias("original_row_id"),
+        )
+        .dropna(subset="row_id")
+        .select("ride.*", "row_id", "original_row_id")
+        .select(*by, "row_id", "pickup_at", "refund", "original_row_id")
     )
-    matched = join_lookup(refunds, originals, same_ride, "left")
-    return matched.select("row_id", "pickup_at", "refund", "original_row_id")
 
 
 def approx_fare_quantiles(trips: DataFrame, zones: DataFrame) -> DataFrame:

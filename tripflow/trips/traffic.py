@@ -13,9 +13,6 @@ from tripflow.operators.ranking import top_k_per_group
 from tripflow.storage.scratch import materialize
 from tripflow.trips.routes import TRIP_ENDS, known_zones_only
 
-# A meter that ran for longer than three hours was left running.
-LONGEST_TRIP_SECONDS = 10_800
-
 _PAIR = {"pulocationid": "src", "dolocationid": "dst"}
 
 
@@ -23,13 +20,6 @@ def duration_seconds() -> Column:
     return seconds_between(F.col("pickup_at"), F.col("dropoff_at"))
 
 
-def timed_trips(trips: DataFrame) -> DataFrame:
-    """Trips with their `duration_seconds`, if that lies between a second and three hours."""
-    timed = computed_once(trips, "pickup_at", "dropoff_at")
-    plausible = F.col("duration_seconds").between(1, LONGEST_TRIP_SECONDS)
-    return timed.withColumn("duration_seconds", duration_seconds()).where(plausible)
-
-
 def trips_between_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips whose two zone ids, renamed `src` and `dst`, are both in the lookup."""
     return known_zones_only(trips.withColumnsRenamed(_PAIR), zones, "src", "dst")
@@ -78,38 +68,54 @@ def hourly_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _daily_swings(trips: DataFrame) -> DataFrame:
+    """Per date on which trips start or end: how far their number rises above that at midnight."""
+    pickup, dropoff = F.col("pickup_at"), F.col("dropoff_at")
+    is_refund = (F.col("fare_amount") < 0).eqNullSafe(True)
+    rise = F.sum("cabs").over(Window.partitionBy("date").orderBy("at"))
+    return (
+        computed_once(trips, "pickup_at", "dropoff_at")
+        .where((dropoff > pickup) & ~is_refund)
+        .select(F.posexplode(F.array(dropoff, pickup)).alias("pickups", "at"))
+        .groupBy(F.col("at").cast("date").alias("date"), "at")
+        .agg(F.sum(2 * F.col("pickups") - 1).alias("cabs"), F.sum("pickups").alias("pickups"))
+        .withColumn("rise", rise)
+        .groupBy("date")
+        .agg(
+            F.sum("pickups").alias("pickups"),
+            F.sum("cabs").alias("net"),
+            F.min("at").alias("first_at"),
+            F.max("rise").alias("rise"),
+            F.min_by("at", F.struct(-F.col("rise"), "at")).alias("risen_at"),
+        )
+    )
+
+
 def daily_peak_occupancy(trips: DataFrame) -> DataFrame:
-    """Per date with a pickup: the most `timed_trips` under way at any pickup, and when that was.
+    """Per date with a trip under way: its pickups, the most trips at once, and when that first was.
 
-    A trip is under way from its pickup until just before its drop-off. Trips become changes per
-    second, and one that crosses midnight enters the next day as a change at midnight. Each day's
-    running total then needs no other day, and covers 86,400 rows at most.
+    A trip is under way from its pickup until just before its drop-off, however many days that
+    takes. A refund is no trip. Trips become changes per second, which add up within each day; only
+    one row per day then goes into the running total that carries trips across midnight.
     """
-    pickup, dropoff = F.col("pickup_at"), F.col("dropoff_at")
-    midnight = dropoff.cast("date").cast("timestamp_ntz")
-
-    def change(at: Column, cabs: int, pickups: int = 0) -> Column:
-        return F.struct(at.alias("at"), F.lit(cabs).alias("cabs"), F.lit(pickups).alias("pickups"))
-
-    carried_over = F.when(pickup < midnight, midnight)
-    changes = F.array(change(pickup, 1, pickups=1), change(carried_over, 1), change(dropoff, -1))
-    by_second = (
-        timed_trips(trips)
-        .select(F.inline(changes))
-        .dropna(subset="at")
-        .groupBy(F.col("at").cast("date").alias("pickup_date"), "at")
-        .agg(F.sum("cabs").alias("cabs"), F.sum("pickups").alias("pickups"))
-    )
-    under_way = F.sum("cabs").over(Window.partitionBy("pickup_date").orderBy("at"))
+    date, carried, in_turn = F.col("date"), F.col("carried"), Window.orderBy("date")
+    quiet_until = F.when(carried + F.col("net") > 0, F.lead(date).over(in_turn) - 1).otherwise(date)
+    midnight, has_changes = F.col("trip_date").cast("timestamp_ntz"), F.col("trip_date") == date
+    peaks_at_change = has_changes & ((F.col("rise") > 0) | (F.col("first_at") == midnight))
+    gain = F.when(peaks_at_change, F.col("rise")).when(has_changes, 0).otherwise(F.col("net"))
     return (
-        by_second.withColumn("under_way", under_way)
-        .where(F.col("pickups") > 0)
-        .groupBy("pickup_date")
-        .agg(
-            F.sum("pickups").alias("trip_count"),
-            F.max("under_way").alias("peak_trips"),
-            F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_at"),
+        _daily_swings(trips)
+        .withColumn("carried", F.sum("net").over(in_turn) - F.col("net"))
+        .withColumn("quiet_days", F.datediff(quiet_until, date))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .withColumn("trip_date", F.date_add(date, "later"))
+        .select(
+            "trip_date",
+            F.when(has_changes, F.col("pickups")).otherwise(0).alias("trip_count"),
+            (carried + gain).alias("peak_trips"),
+            F.when(peaks_at_change, F.col("risen_at")).otherwise(midnight).alias("peak_at"),
         )
+        .where(F.col("peak_trips") > 0)
     )
 
 

@@ -63,12 +63,13 @@ def heavy_hitter_resources(records: DataFrame, share: float = 0.005) -> DataFram
 
 
 def server_error_spells(
-    records: DataFrame, least_share: float = 0.25, least_errors: int = 2
+    records: DataFrame, least_share: float = 0.25, least_errors: int = 2, longest_lull: int = 5
 ) -> DataFrame:
-    """The outages of the server: unbroken runs of clock minutes with many 5xx responses.
+    """The outages of the server: runs of clock minutes with many 5xx responses.
 
-    A minute counts if it has `least_errors` of them and they make up `least_share` of its
-    responses. Records shrink to one row per minute first, and only such minutes are put in order.
+    A minute fails if it has `least_errors` of them and they make up `least_share` of its responses.
+    A quiet minute is no sign of recovery, so an outage lasts through up to `longest_lull` minutes
+    that do not fail. Its counts are those of its failing minutes, and only these are put in order.
     """
     minute, errors, responses = F.col("minute"), F.col("error_count"), F.col("response_count")
     failing = (
@@ -81,10 +82,11 @@ def server_error_spells(
         .where((errors >= least_errors) & (errors >= least_share * responses))
     )
     one_minute = F.expr("INTERVAL '1' MINUTE")
-    # Within a run, time and row number advance together, so their difference names the run.
-    run = minute - one_minute * F.row_number().over(Window.orderBy(minute))
+    in_turn = Window.orderBy(minute)
+    goes_on = minute <= F.lag(minute).over(in_turn) + one_minute * (longest_lull + 1)
     return (
-        failing.withColumn("run", run)
+        failing.withColumn("starts", ~goes_on.eqNullSafe(True))
+        .withColumn("run", F.count_if("starts").over(in_turn))
         .groupBy("run")
         .agg(
             F.min(minute).alias("spell_start"),
