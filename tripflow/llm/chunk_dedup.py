@@ -128,5 +128,6 @@ def find_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFr
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The one kept row of each group, with all its columns, even if that row was repeated."""
-    return rows_with_keys(docs, _decide(docs).where("kept"))
+    """One kept row of each group, with all its columns, even if several rows have the kept id."""
+    kept = _decide(docs).where("kept").groupBy("keep_id", "text_sha256")
+    return rows_with_keys(docs, kept.agg(F.min("row_key").alias("row_key")))
