@@ -146,8 +146,9 @@ class GuessModel:
             start = last + 1 - len(word)
             written = value[start : last + 1]
             altered = sum(ours != theirs for ours, theirs in zip(word, written))
-            usual = written in (word.capitalize(), word.upper())
-            yield Part("word", start, last + 1, log2(rank) + (min(altered, 1) if usual else altered))
+            if written in (word.capitalize(), word.upper()):
+                altered = min(altered, 1)
+            yield Part("word", start, last + 1, log2(rank) + altered)
 
     def _repeats(self, value: str) -> Iterator[Part]:
         for width in range(1, min(_LONGEST_REPEATED_UNIT, len(value) // 2) + 1):

@@ -62,7 +62,8 @@ class _Vocabulary:
         utf8 = Ragged.from_bytes(distinct)
         ending = np.zeros(len(distinct), np.uint64)
         for back in (1, 2, 3):
-            ending = ending << 8 | utf8.values[np.maximum(utf8.offsets[1:] - back, utf8.offsets[:-1])]
+            places = np.maximum(utf8.offsets[1:] - back, utf8.offsets[:-1])
+            ending = ending << 8 | utf8.values[places]
         symbols = 1 + self.settings.word_symbols + mix(ending) % self.settings.ending_symbols
 
         places = pc.index_in(self.words, value_set=distinct).fill_null(-1).to_numpy()
@@ -136,10 +137,11 @@ def _improved(model: LogBilinear, texts: DataFrame, seed: int) -> LogBilinear:
             copy.learn(symbols, random)
             tokens += len(symbols.values)
         if tokens:
-            blocks = [block.tobytes() for block in np.array_split(copy.state.ravel(), _STATE_BLOCKS)]
+            blocks = [run.tobytes() for run in np.array_split(copy.state.ravel(), _STATE_BLOCKS)]
             yield {"block": range(len(blocks)), "tokens": [tokens] * len(blocks), "state": blocks}
 
-    copies = map_partitions(texts, train, "block int, tokens bigint, state binary", **_SYMBOL_SLICES)
+    layout = "block int, tokens bigint, state binary"
+    copies = map_partitions(texts, train, layout, **_SYMBOL_SLICES)
     means = copies.groupBy("block").applyInArrow(_average_block, "block int, state binary")
     state = b"".join(row.state for row in sorted(means.collect()))
     shared.destroy()
@@ -203,8 +205,8 @@ def score_documents(
             count_words(docs.where(learned_from)), words=F.sum("count"), distinct=F.count("*")
         )
         tokens, distinct = (totals["words"] or 0) + texts, totals["distinct"] + (texts > 0)
-        listed = frequent_words(counts, settings.listed_words)
-        vocabulary = _Vocabulary(listed["word"].combine_chunks(), listed["count"].to_numpy(), settings)
+        words, their_counts = frequent_words(counts, settings.listed_words).columns
+        vocabulary = _Vocabulary(words.combine_chunks(), their_counts.to_numpy(), settings)
         masses = _symbol_masses(counts, vocabulary, texts)
         encoded = work.store(_encode(docs, vocabulary, texts))
         model = _train(encoded.where(learned_from), masses, settings)

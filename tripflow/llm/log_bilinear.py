@@ -119,7 +119,8 @@ class LogBilinear:
         of all pairs of symbols are a single matrix product.
         """
         weights = self.unpack(self.state[0])
-        far, near = weights.context @ weights.mixing.reshape(2, -1, self.dimensions) @ weights.target.T
+        by_position = weights.mixing.reshape(2, -1, self.dimensions)
+        far, near = weights.context @ by_position @ weights.target.T
         near += weights.bias + np.log(self.frequencies, dtype=np.float32)
         for scores in (far, near):
             scores -= scores.max(axis=1, keepdims=True)

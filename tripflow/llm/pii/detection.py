@@ -57,8 +57,8 @@ def first_that_holds(conditions: dict[str, Column], otherwise: Column | str | No
     )
 
 
-def _listed_gender(word: Column, words_by_gender: dict[str, str], otherwise: Column | str) -> Column:
-    listed = {gender: word.isin(words.split()) for gender, words in words_by_gender.items()}
+def _listed_gender(word: Column, lists: dict[str, str], otherwise: Column | str) -> Column:
+    listed = {gender: word.isin(words.split()) for gender, words in lists.items()}
     return first_that_holds(listed, otherwise)
 
 

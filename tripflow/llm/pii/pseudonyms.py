@@ -22,12 +22,13 @@ _MOST_ATTEMPTS_PER_TURN = 8
 
 
 def _texts_with_mentions(docs: DataFrame) -> DataFrame:
-    """Per distinct row: its `names`, and its `mentions` with the length of the `gap` before each."""
+    """Per distinct row: its `names`, and its `mentions` with the `gap` before each."""
     text, names = F.col("text"), F.col("names")
     named = docs.select("doc_id", text_or_empty()).withColumn("names", detection.names_in(text))
     likely = computed_once(named, "names").where(detection.may_have_mentions(text, names))
     pattern = detection.mention_pattern(names)
-    found = computed_once(likely.withColumn("found", F.regexp_extract_all(text, pattern, 0)), "found")
+    searched = likely.withColumn("found", F.regexp_extract_all(text, pattern, 0))
+    found = computed_once(searched, "found")
 
     def described(mention: Column, gap: Column) -> Column:
         kind = detection.kind_of(mention, names)

@@ -114,7 +114,8 @@ def _email(seed: Column, value: Column, widening: Column, key: bytes) -> Column:
 
 def _ip(seed: Column, value: Column) -> Column:
     def with_as_many_digits(octet: Column, at: Column) -> Column:
-        least, most = (F.get(F.lit(ends), F.length(octet) - 1) for ends in ([1, 10, 128], [9, 99, 223]))
+        least = F.element_at(F.lit([1, 10, 128]), F.length(octet))
+        most = F.element_at(F.lit([9, 99, 223]), F.length(octet))
         return (least + _draw(seed, at, most - least + 1)).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), with_as_many_digits), ".")

@@ -31,9 +31,7 @@ DICTIONARY_WORDS = 20_000
 MASK = "[SECRET]"
 
 _SHORTEST_ASSIGNED = 12
-_ASSIGN = (
-    r"(?i:(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([a-z0-9+/_.=-]+))"
-)
+_ASSIGN = r"(?i:(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([a-z0-9+/_.=-]+))"
 _ACCESS = r"AKIA[A-Z0-9]{14,}"
 _HEX = r"[0-9a-f]{16,}"
 
@@ -139,10 +137,11 @@ def mask_secrets(docs: DataFrame, model: GuessModel, least_bits: float = LEAST_B
     masked, row = F.col("masked"), F.col("row")
     changed = row.withField("text", masked)
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))
-    scanned = docs.select(
-        F.struct("*").alias("row"), sliced_column(mask, text_or_empty(), "string").alias("masked")
-    )
-    return scanned.select(F.when(masked.isNull(), row).otherwise(changed).alias("row")).select(
-        "row.*"
+        length = F.length(masked).cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", length)
+    found = sliced_column(mask, text_or_empty(), "string")
+    return (
+        docs.select(F.struct("*").alias("row"), found.alias("masked"))
+        .select(F.when(masked.isNull(), row).otherwise(changed).alias("row"))
+        .select("row.*")
     )

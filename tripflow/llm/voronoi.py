@@ -59,7 +59,8 @@ def choose_pivots(sample: np.ndarray, most: int) -> np.ndarray:
 
 def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> pa.StructArray:
     apart = distances(points, pivots)
-    return pa.StructArray.from_arrays([apart.argmin(axis=1), apart.min(axis=1)], ["cell", "distance"])
+    nearest = [apart.argmin(axis=1), apart.min(axis=1)]
+    return pa.StructArray.from_arrays(nearest, ["cell", "distance"])
 
 
 def _tour(points: np.ndarray) -> np.ndarray:
