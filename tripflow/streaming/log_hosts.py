@@ -33,7 +33,9 @@ def ok_gets(records: DataFrame, folder: str) -> Flow:
 
 
 def _byte_figures() -> list[Column]:
-    return [F.count(reply_bytes()).alias("sized"), F.try_sum(reply_bytes()).alias("total_bytes")]
+    # Not a second count, since state that uses one function twice is read back wrongly.
+    sized = F.bit_or(reply_bytes().isNotNull().cast("int"))
+    return [sized.alias("sized"), F.try_sum(reply_bytes()).alias("total_bytes")]
 
 
 def _reporting_overflow(figures: DataFrame) -> DataFrame:
