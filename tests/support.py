@@ -1,7 +1,8 @@
 """What several test modules share: the session, small tables and comparisons of rows."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -63,6 +64,12 @@ def measured_work(spark):
     work["wrote"] = sum(stage.outputRecords() for stage in stages)
 
 
+def plan_of(frame, mode="simple"):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def arrow_table(layout, rows):
     """Rows are tuples, or dicts whose missing columns are null."""
     records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
@@ -92,12 +99,16 @@ def rows_of(frame, *columns):
     return sorted(rows_in_order(frame.select(*columns) if columns else frame), key=_sort_key)
 
 
-def sql(data_dir, statement):
-    """The DuckDB result of `statement` over the tables in a folder."""
+def _connect(data_dir):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
-    return connection.execute(statement)
+    return connection
+
+
+def sql(data_dir, statement):
+    """The DuckDB result of `statement` over the tables in a folder."""
+    return _connect(data_dir).execute(statement)
 
 
 def _same(found, expected):
@@ -107,13 +118,14 @@ def _same(found, expected):
 
 
 def assert_matches_sql(frame, data_dir, statement):
-    result = sql(data_dir, statement)
-    names = [name for name, *_ in result.description]
+    connection = _connect(data_dir)
+    result = connection.sql(statement)
+    names = list(result.columns)
     assert frame.columns == names, f"{frame.columns} != {names}"
     found = frame.toArrow()
     if len(found) > MOST_ROWS_IN_PYTHON:
         order = [(name, "ascending") for name in names]
-        assert found.sort_by(order).columns == pa.table(result.arrow()).sort_by(order).columns
+        assert found.sort_by(order).columns == result.to_arrow_table().sort_by(order).columns
         return
     found, expected = (sorted(rows, key=_sort_key) for rows in (_tuples(found), result.fetchall()))
     for ours, theirs in zip(found, expected):

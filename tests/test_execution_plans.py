@@ -1,14 +1,12 @@
 """Properties of the physical plans on which large inputs depend."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from hashlib import sha256
 
 import pytest
 
 from tests.odd_tables import write_tables
-from tests.support import settings
+from tests.support import plan_of, settings
 from tripflow.plans import graphs, ledger, trips
 from tripflow.sources.tables import Tables
 from tripflow.trips.lines import parse_trip_lines
@@ -28,12 +26,6 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(frame, mode="simple"):
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
-
-
 @pytest.fixture(scope="module")
 def hot_block_dir(tmp_path_factory):
     """A made-up ledger in which one block holds a third of the transactions."""

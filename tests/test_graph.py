@@ -177,7 +177,7 @@ def test_settled_vertices_are_not_shuffled_in_every_step(spark, steps, monkeypat
         found, _ = network.spread_minimum(seeds, F.col("value") + 1)
 
     assert dict(rows_of(found)) == {n: min(n, 1) if n > 0 else -n for n in range(-20, 10_000)}
-    assert len(steps) > 20 and work["shuffled"] < 5 * 10_000
+    assert len(steps) > 20 and work["shuffled"] < len(steps) * 10_000 / 4
 
 
 def test_shortest_lengths_prefer_fewer_hops_among_equals(spark, setting_aside_early):

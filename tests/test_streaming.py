@@ -11,8 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import arrow_table, rows_of, settings
-from tests.test_execution_plans import plan_of
+from tests.support import arrow_table, plan_of, rows_of, settings
 from tripflow.jobs import log_monitor
 from tripflow.jobs.log_capture import capture_log
 from tripflow.plans.streams import log_stream_restart

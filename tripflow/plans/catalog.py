@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +11,17 @@ from tripflow.plans import graphs, ledger, logs, models, streams, trips
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of the query modules, in the order in which they are written."""
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions of some query modules, in the order in which they are written."""
     return {
         name: member
-        for module in (trips, ledger, graphs, logs, streams, models)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Query]:
+    return queries_of(trips, ledger, graphs, logs, streams, models)
