@@ -19,7 +19,7 @@ def brute_force(queries, candidates, k):
     found = []
     for query_id, query in queries:
         scored = [
-            (-sum(a * b for a, b in zip(query, vector)), vector_id)
+            (-min(sum(a * b for a, b in zip(query, vector)), 9 * 10**18), vector_id)
             for vector_id, vector in candidates
             if vector_id != query_id
         ]
@@ -54,9 +54,9 @@ def test_results_equal_brute_force(spark, vectors):
 
 
 def test_odd_vectors_have_a_defined_result(spark):
-    large = [(6, [2**31, 1]), (7, [2**31, 2]), (8, [2**31, 3])]
+    large = [(6, [2**31, 1]), (7, [2**31, 2]), (8, [2**31, 3]), (9, [2**40])]
     usable = [(1, [0, 0]), (2, []), (3, [5]), (3, [5]), (4, [-1, 2, 7]), (4, [9, 9]), *large]
-    rows = [*usable, (None, [1, 1]), (10, None), (11, [1, None]), (12, [2**40])]
+    rows = [*usable, (None, [1, 1]), (10, None), (11, [1, None])]
     assert search(spark, rows, rows, 20) == brute_force(usable, usable, 20)
 
 

@@ -22,8 +22,7 @@ from tripflow.operators.joins import join_lookup
 from tripflow.operators.ranking import top_k_per_group
 
 _RESULT = "query_id bigint, rank int, id bigint, score bigint"
-# Below this squared length no inner product overflows 64 bits.
-_MOST_SQUARED_LENGTH = 9e18
+_HIGHEST_SCORE = 9 * 10**18
 _SCORES_PER_PRODUCT = 1 << 21
 
 
@@ -46,8 +45,7 @@ def quantise(vector: Column | str, scale: int) -> Column:
 def _usable(vectors: DataFrame) -> DataFrame:
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     typed = vectors.select(F.col("id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    measured = typed.withColumn("squared_length", squared).dropna(subset="id")
-    return measured.where(F.col("squared_length") < _MOST_SQUARED_LENGTH)
+    return typed.withColumn("squared_length", squared).dropna()
 
 
 def _sample(candidates: DataFrame, size: int, most: int) -> pa.ListArray:
@@ -76,6 +74,17 @@ def _best_places(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
 
 
+def _scores(left: np.ndarray, right: np.ndarray, right_as_doubles: np.ndarray) -> np.ndarray:
+    """Doubles multiply much faster than integers, and exactly while all sums stay below 2 ** 53."""
+    left_as_doubles = left.astype(np.float64)
+    estimates = left_as_doubles @ right_as_doubles.T
+    largest = max(right_as_doubles.max(), -right_as_doubles.min())
+    if abs(left_as_doubles).sum(axis=1).max() * largest < 2**53:
+        return estimates.astype(np.int64)
+    limits = np.where(estimates > 0, _HIGHEST_SCORE, -_HIGHEST_SCORE)
+    return np.where(abs(estimates) < _HIGHEST_SCORE, left @ right.T, limits)
+
+
 def _search_slice(queries: pa.Table, candidates: pa.Table, k: int, dimensions: int) -> pa.Table:
     candidates = candidates.sort_by("id")
     query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
@@ -83,14 +92,12 @@ def _search_slice(queries: pa.Table, candidates: pa.Table, k: int, dimensions: i
         voronoi.as_matrix(side["vector"].combine_chunks(), dimensions)
         for side in (queries, candidates)
     )
-    # Doubles multiply much faster than integers, and exactly while every sum stays below 2 ** 53.
-    if dimensions * int(abs(left).max(initial=0)) * int(abs(right).max(initial=0)) < 2**53:
-        left, right = left.astype(np.float64), right.astype(np.float64)
+    right_as_doubles = right.astype(np.float64)
 
     found = [np.zeros((3, 0), np.int64)]
     step = _SCORES_PER_PRODUCT // max(len(ids), 1) + 1
     for first in range(0, len(query_ids) if len(ids) else 0, step):
-        scores = (left[first : first + step] @ right.T).astype(np.int64)
+        scores = _scores(left[first : first + step], right, right_as_doubles)
         own = query_ids[first : first + step, None] == ids
         scores[own] = np.iinfo(np.int64).min
         rows, columns = _best_places(scores, min(k, len(ids)))
@@ -143,7 +150,7 @@ def top_inner_products(
     Both inputs have `id` and `vector`, an array of whole numbers. Ties go to the smaller id, and
     no query finds a candidate with its own id. Repeated queries are each answered, and repeated
     candidates each take a rank. Shorter vectors are padded with zeros. A row takes no part if its
-    id, its vector or a component is null, or if its length exceeds 3e9, as scores could overflow.
+    id, its vector or a component is null. A score beyond 9e18 either way is held at that limit.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
