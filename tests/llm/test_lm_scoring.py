@@ -102,6 +102,17 @@ def test_the_model_learns_word_order_that_frequencies_cannot_see(spark):
     assert score < base == pytest.approx(ordered[0][1])
 
 
+def test_scores_depend_neither_on_the_layout_nor_on_other_held_out_texts(spark):
+    def scores(docs):
+        small = ModelSettings(word_symbols=30, ending_symbols=4, averagings_per_pass=2)
+        return dict(rows_of(score_documents(docs, every_fifth(), small), "doc_id", "score"))
+
+    rows = [(n, prose(n, 300)) for n in range(1, 40)]
+    changed = scores(documents(spark, [(0, prose(0, 900)), *reversed(rows)]).coalesce(1))
+    del changed[0]
+    assert changed == pytest.approx(scores(documents(spark, rows)), rel=1e-9)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     [row] = score_documents(documents(spark, [(5, "two words")]), every_fifth()).collect()
     assert row[:-1] == (5, True, 3, 0, 0, pytest.approx(0))

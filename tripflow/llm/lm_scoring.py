@@ -5,10 +5,11 @@ by its ending for every other word. Within a class, a word has its share of the
 vocabulary is open and all of it is counted, while the model has a fixed size.
 
 Counts of frequent words go to every task. The others, which grow with the corpus, stay in a table
-and are joined. In training, every task improves a copy of the model on its own documents, and the
-copies are averaged several times per pass over the corpus.
+and are joined. In training, every task improves a copy of the model on its share of the documents,
+and the copies are averaged several times per pass over the corpus.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -29,6 +30,10 @@ from tripflow.operators.joins import join_lookup
 
 # Added to every count, and given to one more word that stands for all unseen ones.
 _SMOOTHING = 0.5
+# Up to this many copies train side by side as soon as each gets the lesser number of tokens.
+# Beyond that, a copy takes up to the greater number.
+_EARLY_COPIES = 32
+_TOKENS_PER_COPY = 1_000_000, 64_000_000
 _STATE_BLOCKS = 64
 _SYMBOL_SLICES = dict(sized_by="symbols", most_bytes=1 << 20)
 
@@ -148,14 +153,24 @@ def _improved(model: LogBilinear, texts: DataFrame, seed: int) -> LogBilinear:
     return replace(model, state=np.frombuffer(state, "<f4").reshape(2, -1)) if state else model
 
 
-def _train(training: DataFrame, masses: np.ndarray, settings: ModelSettings) -> LogBilinear:
+def _train(
+    training: DataFrame, tokens: int, masses: np.ndarray, settings: ModelSettings
+) -> LogBilinear:
+    """A hash of each document sets its step, copy and place, so the input's layout does not."""
     # A corpus with few words leaves some symbols unused. They keep a negligible frequency.
     frequencies = np.maximum(masses, 1e-9)
     model = LogBilinear.untrained(frequencies / frequencies.sum(), settings.dimensions)
     parts = settings.averagings_per_pass
+    many, few = (math.ceil(tokens / parts / size) for size in _TOKENS_PER_COPY)
+    copies, draw = max(1, few, min(many, _EARLY_COPIES)), F.col("draw")
     for step in range(settings.passes * parts):
-        chosen = F.pmod(F.xxhash64("row"), F.lit(parts)) == step % parts
-        model = _improved(model, training.where(chosen).select("symbols"), step)
+        dealt = (
+            training.withColumn("draw", F.xxhash64(F.lit(step // parts), "doc_id", "symbols"))
+            .where(F.pmod(draw, F.lit(parts)) == step % parts)
+            .repartitionById(copies, F.pmod(F.hash(draw), F.lit(copies)))
+            .sortWithinPartitions(draw)
+        )
+        model = _improved(model, dealt.select("symbols"), step)
     return model
 
 
@@ -194,8 +209,8 @@ def score_documents(
     `held_out` (null counts as false), `n_tokens`, `n_known` (those seen in training),
     `train_tokens`, and two log10 probabilities: `base_score` by word frequencies with half a
     count added to each, and `score` by the model. Repeated rows each count, and score alike.
-    Without training documents the baseline is 0. The model's weights, and so `score`, vary a
-    little with how the input is partitioned; nothing else does.
+    Without training documents the baseline is 0. Beyond rounding, no result depends on the order
+    or the partitions of the input, or on any other held-out text.
     """
     docs = docs.select(doc_id(), held_out.eqNullSafe(True).alias("held_out"), text_or_empty())
     learned_from = ~F.col("held_out")
@@ -209,7 +224,7 @@ def score_documents(
         vocabulary = _Vocabulary(words.combine_chunks(), their_counts.to_numpy(), settings)
         masses = _symbol_masses(counts, vocabulary, texts)
         encoded = work.store(_encode(docs, vocabulary, texts))
-        model = _train(encoded.where(learned_from), masses, settings)
+        model = _train(encoded.where(learned_from), tokens, masses, settings)
 
         log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0.0))
         log_total = float(np.log10(tokens + _SMOOTHING * (distinct + 1)))
