@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import rows_of
-from tests.test_execution_plans import plan_of
+from tests.support import plan_of, rows_of
 from tripflow.llm.pii.names import FEMALE, MALE, SCRIPTS
 from tripflow.llm.pii.pseudonyms import pseudonymise
 from tripflow.llm.pii.surrogates import hmac_sha256

@@ -13,6 +13,7 @@ from tests.llm.support import byte_encoding, documents, library_ids, prose
 from tests.llm.test_secret_scan import pattern_spans
 from tests.support import assert_matches_sql, rows_of
 from tripflow.llm import queries, queries_sql
+from tripflow.llm.__main__ import main
 from tripflow.llm.workspace import keep
 
 
@@ -40,9 +41,11 @@ def test_query_returns_what_its_sql_states(spark, sample_dir, name):
     assert_matches_sql(result, sample_dir, getattr(queries_sql, name.upper()))
 
 
-def test_stored_tokens(spark, sample_dir, sample_ids):
+def test_stored_tokens_from_the_command_line(spark, sample_dir, sample_ids, tmp_path):
+    main(["stored_tokens", sample_dir, f"{tmp_path}/digests", "--output", f"{tmp_path}/store"])
+    assert list(tmp_path.glob("store/tokens/*.orc"))
     starts = accumulate((len(ids) + 1 for ids in sample_ids.values()), initial=0)
-    assert rows_of(queries.stored_tokens(spark, sample_dir)) == [
+    assert rows_of(spark.read.parquet(f"{tmp_path}/digests")) == [
         (doc_id, start, len(ids) + 1, checksum([*ids, 2]))
         for (doc_id, ids), start in zip(sample_ids.items(), starts)
     ]

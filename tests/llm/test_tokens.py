@@ -1,9 +1,7 @@
 """Encoding, storing and packing token ids, against the tokenizer libraries on whole texts."""
 
-import io
 import random
 import zlib
-from contextlib import redirect_stdout
 from itertools import accumulate, groupby, product
 
 import numpy as np
@@ -12,7 +10,7 @@ import pytest
 from pyarrow import orc
 
 from tests.llm.support import ODD_TEXTS, byte_encoding, documents, library_ids, prose
-from tests.support import rows_of, settings
+from tests.support import plan_of, rows_of, settings
 from tripflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks
 from tripflow.llm.hilbert import curve_keys, hilbert_keys
 from tripflow.llm.packing import assemble_sequences, pack_documents
@@ -114,9 +112,8 @@ def test_stripes_are_read_in_parallel_and_pruned_by_bloom_filters(spark, tokeniz
 
     # The odd id lies between the least and greatest of a row group, so only its filter excludes it.
     assert (rows_scanned_for(5_000), rows_scanned_for(5_001)) == (1_000, 0)
-    with redirect_stdout(io.StringIO()) as plan:
-        read_tokens(spark, str(tmp_path)).where("doc_id = 5000").explain("formatted")
-    assert "EqualTo(doc_id,5000)" in plan.getvalue()
+    one_document = read_tokens(spark, str(tmp_path)).where("doc_id = 5000")
+    assert "EqualTo(doc_id,5000)" in plan_of(one_document, "formatted")
 
 
 def test_an_empty_store_can_be_read_and_no_store_is_overwritten(spark, tokenizer, tmp_path):

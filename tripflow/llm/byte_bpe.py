@@ -133,7 +133,8 @@ class ByteBpe:
     """Column functions that encode and decode by a rank file. Neither shuffles anything.
 
     Every row stands alone, so repeated rows get equal results. Texts of any length are encoded
-    whole, and what looks like a special token is ordinary text.
+    whole, and what looks like a special token is ordinary text. Which characters are letters and
+    numbers follows the Unicode version of the `regex` package.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
