@@ -6,6 +6,8 @@ through every stage. Results are written as Parquet between stages, so a lost ex
 its share of the current one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tripflow.llm.queries import PACKED_END_ID, WORD_VOCABULARY
 from tripflow.llm.secret_scan import learn_guess_model, mask_secrets
 from tripflow.llm.tokenizer import Tokenizer, vocabulary_path
 from tripflow.llm.workspace import keep
+from tripflow.session import start_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(start_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
