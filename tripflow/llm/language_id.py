@@ -28,7 +28,7 @@ from tripflow.operators.joins import join_lookup
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
 LONGEST_NGRAM = 4
-LEAST_SCORE = 0.25
+LEAST_SCORE = 0.5
 
 _PROBES = 3
 _BREAK, _MARK, _LETTER = 0, 1, 2
@@ -76,11 +76,15 @@ def _probes(hashes: np.ndarray, cells: int) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """`cells` has one row of bytes per cell, in which bit i belongs to `languages[i]`."""
+    """`cells` has one row of bytes per cell, in which bit i belongs to `languages[i]`.
+
+    `usual_shares` says how much of each language's own training text its filter contains.
+    """
 
     languages: tuple[str, ...]
     cells: np.ndarray
     false_positive_rates: np.ndarray
+    usual_shares: np.ndarray
 
     def masks(self, hashes: np.ndarray) -> np.ndarray:
         """For each n-gram, the bits of all languages that seem to contain it."""
@@ -111,9 +115,8 @@ class LanguageFilters:
         shares = np.column_stack([shares, np.zeros(len(texts))])
         best = np.where(has_letter, shares.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays(
-            [names, shares[np.arange(len(texts)), best]], ["lang", "score"]
-        )
+        scores = shares[np.arange(len(texts)), best] / np.append(self.usual_shares, 1)[best]
+        return pa.StructArray.from_arrays([names, np.minimum(scores, 1)], ["lang", "score"])
 
 
 def _count_ngrams(part: Columns) -> Iterator[pa.Table]:
@@ -144,7 +147,9 @@ def _build_filters(languages: list[str], typical: pa.Table, bits_per_ngram: int)
     for places in _probes(hashes, len(bits)):
         bits[places, owners] = True
     cells = np.packbits(bits, axis=1, bitorder="little")
-    return LanguageFilters(tuple(languages), cells, bits.mean(axis=0) ** _PROBES)
+    usual = np.bincount(owners, typical["rate"].to_numpy(), len(languages))
+    chance = bits.mean(axis=0) ** _PROBES
+    return LanguageFilters(tuple(languages), cells, chance, np.where(usual > 0, usual, 1))
 
 
 def learn_languages(
@@ -169,13 +174,16 @@ def learn_languages(
             .where(F.col("rate") >= least_rate)
             .withColumn("highest", F.max("rate").over(Window.partitionBy("ngram")))
             .where(F.col("rate") >= least_ratio * F.col("highest"))
-            .select("language", "ngram")
+            .select("language", "ngram", "rate")
         )
         return _build_filters(languages, typical.toArrow(), bits_per_ngram)
 
 
 def identify_language(filters: LanguageFilters, text: Column | str = "text") -> Column:
-    """A struct of `lang` and `score`, the share of the whole text's n-grams typical of it.
+    """A struct of the whole text's `lang` and `score`.
+
+    The score is the share of the text's n-grams that are typical of the language, relative to what
+    is usual there and at most 1. So it compares between scripts with few and with many letters.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if nothing
     was learned. Ties go to the language with more labelled documents, then to the smaller name.
