@@ -6,7 +6,6 @@ A sink takes a `folder` of its own, with the result in `table` and progress in `
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripflow.storage.change_log import ChangeLog
