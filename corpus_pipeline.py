@@ -26,7 +26,7 @@ from tripflow.session import start_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that resemble none of the labelled languages, and null or letterless ones.
 
-    A document's own label plays no part in its verdict, so a null label does no harm.
+    A document's own label plays no part in judging it, so a null label does no harm.
     """
     return drop_unidentified(docs, learn_languages(docs))
 
