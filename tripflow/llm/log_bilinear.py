@@ -45,7 +45,8 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
     width = matrix.shape[1]
     cells = rows.reshape(-1, 1) * width + np.arange(width)
-    np.add.at(matrix.reshape(-1), cells.ravel(), amounts.ravel())
+    # `np.add.at` would be forty times slower on arrays that came through pickle.
+    matrix += np.bincount(cells.ravel(), amounts.ravel(), matrix.size).reshape(matrix.shape)
 
 
 @dataclass
@@ -88,8 +89,8 @@ class LogBilinear:
         slopes = self.unpack(flat)
         _add_to_rows(slopes.target, real, real_error[..., None] * predicted)
         _add_to_rows(slopes.target, noise, noise_error.mT @ predicted)
-        np.add.at(slopes.bias, real.ravel(), real_error.ravel())
-        np.add.at(slopes.bias, noise.ravel(), noise_error.sum(axis=1).ravel())
+        _add_to_rows(slopes.bias[:, None], real, real_error)
+        _add_to_rows(slopes.bias[:, None], noise, noise_error.sum(axis=1))
         of_prediction = real_error[..., None] * real_vectors + noise_error @ noise_vectors
         of_prediction = of_prediction.reshape(real.size, -1)
         slopes.mixing[:] = contexts.reshape(real.size, -1).T @ of_prediction
