@@ -2,7 +2,8 @@
 
 An entity has the same stand-in wherever it is mentioned, no two entities share one, and none is
 a value that was found in the corpus. Entities propose candidates in turns. A contested candidate
-goes to one of them, and the others try again. Only mentions take part in that; texts move once.
+goes to one of them, and the others try again. Only mentions take part in that. Texts with mentions
+are shuffled once, and all others never.
 """
 
 from functools import reduce
@@ -10,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.corpus import row_key, text_or_empty
+from tripflow.llm.corpus import doc_id, text_or_empty
 from tripflow.llm.pii import detection, surrogates
 from tripflow.llm.workspace import Workspace, keep
 from tripflow.operators.columns import computed_once
@@ -21,32 +22,41 @@ _FIRST_ATTEMPTS = 2
 _MOST_ATTEMPTS_PER_TURN = 8
 
 
-def _texts_with_mentions(docs: DataFrame) -> DataFrame:
-    """Per distinct row: its `names`, and its `mentions` with the `gap` before each."""
+def _scanned(docs: DataFrame) -> DataFrame:
+    """Each numbered `row` with its `names`, and its `mentions` with the `gap` before each.
+
+    A text without mentions goes to a column of its own, so that either kind is read on its own.
+    """
     text, names = F.col("text"), F.col("names")
-    named = docs.select("doc_id", text_or_empty()).withColumn("names", detection.names_in(text))
-    likely = computed_once(named, "names").where(detection.may_have_mentions(text, names))
+    named = docs.select(
+        doc_id(), text.cast("string"), detection.names_in(text_or_empty()).alias("names")
+    )
     pattern = detection.mention_pattern(names)
-    searched = likely.withColumn("found", F.regexp_extract_all(text, pattern, 0))
-    found = computed_once(searched, "found")
+    found = F.when(detection.may_have_mentions(text, names), F.regexp_extract_all(text, pattern, 0))
+    searched = computed_once(computed_once(named, "names").withColumn("found", found), "found")
 
     def described(mention: Column, gap: Column) -> Column:
         kind = detection.kind_of(mention, names)
         return F.struct(mention.alias("mention"), F.length(gap).alias("gap"), kind.alias("type"))
 
+    has_mentions = (F.size("found") > 0).eqNullSafe(True)
     gaps = F.slice(F.split(text, pattern), 1, F.size("found"))
-    return (
-        found.where(F.size("found") > 0)
-        .select(row_key(), names, F.zip_with("found", gaps, described).alias("mentions"))
-        .dropDuplicates(["row_key"])
+    return searched.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        has_mentions.alias("has_mentions"),
+        F.when(~has_mentions, text).alias("clean_text"),
+        F.when(has_mentions, text).alias("text"),
+        names,
+        F.when(has_mentions, F.zip_with("found", gaps, described)).alias("mentions"),
     )
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
     """One row per mention, with its `place` among its text's mentions and the entity it means."""
     return (
-        texts.select("row_key", F.posexplode("mentions").alias("place", "found"))
-        .select("row_key", "place", "found.mention", "found.gap", "found.type.*")
+        texts.select("row", F.posexplode("mentions").alias("place", "found"))
+        .select("row", "place", "found.mention", "found.gap", "found.type.*")
         .withColumn("value", detection.canonical(F.col("mention"), F.col("kind")))
     )
 
@@ -78,13 +88,12 @@ def assign_surrogates(entities: DataFrame, key: bytes, work: Workspace) -> DataF
         attempts = range(attempts.stop, attempts.stop + _MOST_ATTEMPTS_PER_TURN)
 
 
-def _replacements(docs: DataFrame, key: bytes) -> DataFrame:
-    """Per distinct row with mentions: its `names`, and its `entities` in the order of the text."""
-    with Workspace(docs.sparkSession, "pseudonyms") as work:
-        texts = work.store(_texts_with_mentions(docs))
+def _replacements(texts: DataFrame, key: bytes) -> DataFrame:
+    """Each `row` that has mentions, with its `entities` in the order of the text."""
+    with Workspace(texts.sparkSession, "pseudonyms") as work:
         mentions = _mentions(texts)
         mention, length = F.col("mention"), F.length("mention")
-        end = F.sum(F.col("gap") + length).over(Window.partitionBy("row_key").orderBy("place"))
+        end = F.sum(F.col("gap") + length).over(Window.partitionBy("row").orderBy("place"))
         written = surrogates.written_like(F.col("surrogate"), mention, F.col("kind"))
         entity = F.struct(
             (F.col("end") - length).alias("start"), "end", "kind", written.alias("surrogate")
@@ -92,10 +101,10 @@ def _replacements(docs: DataFrame, key: bytes) -> DataFrame:
         by_text = (
             join_lookup(mentions, assign_surrogates(mentions, key, work), _ENTITY)
             .withColumn("end", end)
-            .groupBy("row_key")
+            .groupBy("row")
             .agg(F.array_sort(F.collect_list(entity)).alias("entities"))
         )
-        return keep(by_text.join(texts.select("row_key", "names"), "row_key"), "replacements")
+        return keep(by_text, "replacements")
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
@@ -112,13 +121,12 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("The key must not be empty.")
-    texts = docs.select(row_key(), F.col("text").cast("string"))
-    joined = join_lookup(texts, _replacements(docs, key), ["row_key"], "left")
-    entities = F.col("entities")
+    texts, entities = keep(_scanned(docs), "scanned-texts"), F.col("entities")
     gaps = F.split("text", detection.mention_pattern(F.col("names")))
     pieces = F.zip_with(gaps, entities["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
-    return joined.select(
-        "row_key.doc_id",
-        F.when(entities.isNull(), F.col("text")).otherwise(F.array_join(pieces, "")).alias("text"),
-        F.coalesce(entities, F.array()).alias("entities"),
+    changed = (
+        texts.where("has_mentions")
+        .join(_replacements(texts, key), "row")
+        .select("doc_id", F.array_join(pieces, "").alias("text"), entities)
     )
+    return changed.union(texts.where("NOT has_mentions").select("doc_id", "clean_text", F.array()))
