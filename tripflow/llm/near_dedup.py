@@ -90,27 +90,34 @@ def _spokes(nodes: DataFrame, work: Workspace) -> DataFrame:
     return join_lookup(members, leaders, ["bucket"]).select("node", "best.*").distinct()
 
 
+def _candidates(spokes: DataFrame) -> DataFrame:
+    """Each `node` that shares a bucket, its most central `leader`, and whether it `leads` any."""
+    return spokes.groupBy("node").agg(
+        F.max_by("leader", F.struct("centrality", "leader")).alias("leader"),
+        F.bool_or(F.col("node") == F.col("leader")).alias("leads"),
+    )
+
+
 def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """The `shingles` of each candidate `node`. The sets of all other nodes are never stored."""
+    """The candidates with their `shingles`. The sets of all other nodes are never stored."""
 
     def shingle(part: Columns) -> Columns:
         sets = shingle_sets(part["text"], width)
         signed = Ragged(sets.values.view(np.int64), sets.offsets)
-        return {"node": part["node"], "n_shingles": sets.lengths, "shingles": signed.to_arrow()}
+        return {**part, "n_shingles": sets.lengths, "shingles": signed.to_arrow()}
 
-    wanted = join_lookup(texts, candidates.select("row_key", "node"), ["row_key"])
-    wanted = wanted.select("node", "text").dropDuplicates(["node"])
-    return map_slices(wanted, shingle, "node bigint, n_shingles bigint, shingles array<bigint>")
+    wanted = join_lookup(texts, candidates, ["row_key"]).drop("row_key").dropDuplicates(["node"])
+    layout = "node bigint, leader bigint, leads boolean, n_shingles bigint, shingles array<bigint>"
+    return map_slices(wanted, shingle, layout)
 
 
-def _links_to_leaders(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    chosen = F.max_by("leader", F.struct("centrality", "leader")).alias("leader")
-    pairs = spokes.groupBy("node").agg(chosen).where(F.col("node") != F.col("leader"))
-    of_leaders = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("theirs"))
+def _links_to_leaders(sets: DataFrame, percent: int) -> DataFrame:
+    followers = sets.where(F.col("node") != F.col("leader"))
+    leaders = sets.where("leads").select("node", "shingles").toDF("leader", "theirs")
     common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     both = F.col("n_shingles") + F.size("theirs")
     return (
-        join_lookup(pairs.join(sets, "node"), of_leaders, ["leader"])
+        join_lookup(followers, leaders, ["leader"])
         .where((100 + percent) * common >= percent * both)
         .select(F.col("node").alias("left"), F.col("leader").alias("right"))
     )
@@ -127,9 +134,9 @@ def _groups(
 ) -> DataFrame:
     """Each linked `node` with the `root` of its component."""
     spokes = work.store(_spokes(nodes, work))
-    candidates = nodes.join(spokes, "node", "left_semi")
+    candidates = nodes.select("node", "row_key").join(_candidates(spokes), "node")
     sets = work.store(_full_sets(texts, candidates, similarity.shingle_words))
-    groups = connected_groups(_links_to_leaders(spokes, sets, similarity.percent), work)
+    groups = connected_groups(_links_to_leaders(sets, similarity.percent), work)
 
     hosted = _with_root(spokes, groups, "leader", "host").select("host", "node").distinct()
     sized = hosted.join(sets.select("node", "n_shingles"), "node")
