@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
-from tests.support import rows_of, settings, table
+from tests.support import plan_of, rows_of, settings, table
+from tripflow.llm.corpus import row_key, rows_with_keys
 from tripflow.llm.ragged import Ragged
 from tripflow.llm.tasks import slices
 from tripflow.llm.words import count_words, frequent_words, split_words
@@ -53,6 +54,13 @@ def test_a_tie_never_lists_more_words_than_allowed(spark):
     assert frequent_words(counts, 4)["word"].to_pylist() == ["top", "next"]
 
 
+def test_picking_rows_by_key_shuffles_each_side_once(spark):
+    docs = keep(documents(spark, enumerate(ODD_TEXTS)), "docs")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        picked = rows_with_keys(docs, keep(docs.select(row_key()), "keys"))
+        assert plan_of(picked).count("Exchange") == 2
+
+
 def test_a_workspace_removes_its_tables_but_not_the_result(spark):
     with Workspace(spark, "example") as work:
         numbers = work.store(spark.range(3))

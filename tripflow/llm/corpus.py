@@ -21,7 +21,8 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 def row_key() -> Column:
     """A never-null key that is equal for rows with the same id and text, on every reading."""
-    return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("row_key")
+    # It gets the type that it has when stored. A cast within a join would cost another shuffle.
+    return F.struct(doc_id(), F.xxhash64(text_or_empty())).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def held_out(folds: int) -> Column:
