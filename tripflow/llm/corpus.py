@@ -36,7 +36,14 @@ def held_out(folds: int) -> Column:
 def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One whole row of `docs` for each `row_key` in `keys`.
 
-    Repeated rows merge before the shuffle, and the join reuses that shuffle, so a text moves once.
+    Of rows with the same id and text, the one whose other columns come first as JSON stays, so a
+    rerun or a retried task picks the same. Such rows merge before the shuffle, and the join reuses
+    that shuffle, so a text moves once.
     """
-    keyed = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    others = F.to_json(F.col("row").dropFields("text"))
+    keyed = (
+        docs.select(row_key(), F.struct("*").alias("row"))
+        .groupBy("row_key")
+        .agg(F.min_by("row", others).alias("row"))
+    )
     return keyed.join(keys.select("row_key"), "row_key", "left_semi").select("row.*")
