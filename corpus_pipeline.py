@@ -19,7 +19,7 @@ from tripflow.llm.packing import pack_documents
 from tripflow.llm.queries import PACKED_END_ID, WORD_VOCABULARY
 from tripflow.llm.secret_scan import learn_guess_model, mask_secrets
 from tripflow.llm.tokenizer import Tokenizer, vocabulary_path
-from tripflow.llm.workspace import keep
+from tripflow.llm.workspace import Workspace, keep
 from tripflow.session import start_session
 
 
@@ -65,11 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in `sf_dir`, and return the packed pieces."""
+    """Apply all stages to the table `documents` in `sf_dir`, and return the packed pieces.
+
+    A stage's table is removed once the next is written, so at most two of them exist at a time.
+    """
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    with Workspace(spark, "pipeline") as work:
+        for _, stage in cleaning:
+            docs = work.supersede(stage(spark, docs, sf_dir))
+        return keep(last_stage(spark, docs, sf_dir), last_name)
 
 
 if __name__ == "__main__":

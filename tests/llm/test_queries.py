@@ -120,6 +120,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
     assert rows_of(packed) == list(zip(cleaned, sizes))
 
 
+def test_the_pipeline_result_outlives_the_tables_of_its_stages(spark, tmp_path):
+    rows = [(1, prose(1, 200), "xx"), (2, prose(1, 200), "xx"), (3, prose(2, 200), "xx")]
+    docs = documents(spark, rows, "doc_id bigint, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert set(rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == {(2,), (3,)}
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     empty = documents(spark, [], "doc_id bigint, text string, lang string")
     empty.write.parquet(str(tmp_path / "documents.parquet"))

@@ -61,6 +61,23 @@ def test_picking_rows_by_key_shuffles_each_side_once(spark):
         assert plan_of(picked).count("Exchange") == 2
 
 
+def test_the_row_picked_among_repeats_does_not_depend_on_their_order(spark):
+    layout = "doc_id bigint, text string, source string, tags map<string, int>"
+    rows = [(1, "same", "web", None), (1, "same", "books", [("a", 1)]), (1, "same", None, None)]
+    for ordered in (rows, rows[::-1]):
+        docs = table(spark, layout, ordered).coalesce(1)
+        assert rows_of(rows_with_keys(docs, docs.select(row_key())), "source") == [("books",)]
+
+
+def test_a_table_that_supersedes_others_frees_their_space(spark):
+    with Workspace(spark, "example") as work:
+        numbers = work.store(spark.range(3))
+        files = [Path(file.removeprefix("file://")) for file in numbers.inputFiles()]
+        positive = work.supersede(numbers.where("id > 0"))
+        assert files and not any(file.exists() for file in files)
+        assert rows_of(positive) == [(1,), (2,)]
+
+
 def test_a_workspace_removes_its_tables_but_not_the_result(spark):
     with Workspace(spark, "example") as work:
         numbers = work.store(spark.range(3))

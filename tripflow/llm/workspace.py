@@ -3,6 +3,7 @@
 They lie in the cluster's shared checkpoint folder, so no lost executor takes them along.
 """
 
+from itertools import count
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,7 @@ class Workspace:
         self._path = scratch_folder(spark, label)
         self._folder = Folder(spark, self._path)
         self._tables: list[str] = []
+        self._numbers = count()
 
     def __enter__(self) -> Self:
         return self
@@ -47,13 +49,20 @@ class Workspace:
 
     def measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Store `rows`, and compute aggregates of them in the same pass."""
-        self._tables.append(self._folder.claim(f"table-{len(self._tables)}"))
+        self._tables.append(self._folder.claim(f"table-{next(self._numbers)}"))
         return _write(rows, f"{self._path}/{self._tables[-1]}", **measures)
 
     def store(self, rows: DataFrame) -> DataFrame:
         stored, _ = self.measure(rows)
         return stored
 
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Store `rows`, and then remove all earlier tables of this workspace."""
+        stored = self.store(rows)
+        while len(self._tables) > 1:
+            self._folder.remove(self._tables.pop(0))
+        return stored
+
     def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
         stored, measured = self.measure(rows, size=F.count("*"))
         return stored, measured["size"]
