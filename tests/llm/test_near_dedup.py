@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of, table
 from tripflow.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
-from tripflow.llm.neighbourhoods import overlaps
+from tripflow.llm.neighbourhoods import overlaps, plan_tiles, remaining_links
 from tripflow.llm.ragged import Ragged
 from tripflow.llm.superminhash import shingle_sets, signatures
 from tripflow.llm.union_find import connected_groups
@@ -111,6 +111,47 @@ def test_components_equal_brute_force_on_hard_groups(spark):
     assert rows_of(found) == brute_force(rows, 4)
 
 
+def neighbourhood(spark, rooted_sets):
+    """The members and sets of one neighbourhood, from pairs of a root and its shingles."""
+    rows = [(0, n, root, len(own), list(own)) for n, (root, own) in enumerate(rooted_sets)]
+    layout = "host bigint, node bigint, root bigint, n_shingles bigint, shingles array<bigint>"
+    both = table(spark, layout, rows)
+    return both.drop("shingles"), both.select("node", "shingles")
+
+
+def padded(shingles, number):
+    """A set of 100 shingles, filled up with some that belong to `number` alone."""
+    return [*shingles, *range(1_000 * number, 1_000 * number + 100 - len(shingles))]
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    pages = [(n, padded(range(85), n)) for n in range(1, 400)]
+    members, sets = neighbourhood(spark, [*pages, (0, range(60))])
+    with Workspace(spark, "example") as work:
+        assert plan_tiles(members, sets, 80, 8_192, work).count() < 2 * len(pages)
+
+
+def test_two_large_revisions_meet_only_the_strays_and_lose_no_link(spark):
+    old = [(1, padded(range(98), n)) for n in range(10, 210)]
+    new = [(2, padded(range(16, 114), n)) for n in range(210, 410)]
+    members, sets = neighbourhood(spark, [*old, *new, (3, range(98)), (4, range(16, 114))])
+    with Workspace(spark, "example") as work:
+        assert plan_tiles(members, sets, 80, 8_192, work).count() < 2 * len(old + new)
+        links = rows_of(remaining_links(members, sets, 80, 8_192, work))
+    assert {tuple(sorted(link)) for link in links} == {(1, 3), (2, 4)}
+
+
+def test_components_equal_brute_force_on_revisions_near_the_threshold(spark):
+    texts = []
+    for seed, replaced in enumerate([14, 18, 22, 30]):
+        old = prose(seed, 160)
+        new = " ".join([*old.split()[replaced:], prose(50 + seed, replaced)])
+        texts += [edited(text, n, 1 + n % 4) for text in (old, new) for n in range(45)]
+    rows = list(enumerate(texts))
+    found = find_near_duplicates(documents(spark, rows), Similarity(4), block_size=8_192)
+    assert rows_of(found) == brute_force(rows, 4)
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     text, other, third = (prose(seed, 200) for seed in range(3))
     rows = [(5, text), (5, text), (5, edited(text, 1, 1)), (9, text), (None, text), (9, other)]

@@ -3,8 +3,8 @@
 1. Documents with the same shingle set become one *node*, so copies cost nothing further.
 2. Nodes that agree in a band of their signatures share a bucket. Each bucket is led by its most
    central member, the one that meets the most others in all its buckets.
-3. Each node is verified against its most central leader. That joins most of a group of near
-   copies with one comparison per member, however large the group is.
+3. Each node is verified against the leader that it meets most often. That joins most of a group
+   of near copies with one comparison per member, however large the group is.
 4. Wherever buckets still span several components, `neighbourhoods` finds all remaining links.
 
 So no candidate is dropped, no link is taken on trust, and no bucket is held by one task.
@@ -78,7 +78,7 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _spokes(nodes: DataFrame, work: Workspace) -> DataFrame:
-    """Each `node` that shares a bucket, with every `leader` of those and its `centrality`."""
+    """Each `node` with every `leader` of its shared buckets, its `centrality` and their `count`."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").count().where(F.col("count") > 1)
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
@@ -87,14 +87,19 @@ def _spokes(nodes: DataFrame, work: Workspace) -> DataFrame:
     )
     best = F.max(F.struct("centrality", F.col("node").alias("leader")))
     leaders = members.groupBy("bucket").agg(best.alias("best"))
-    return join_lookup(members, leaders, ["bucket"]).select("node", "best.*").distinct()
+    led = join_lookup(members, leaders, ["bucket"]).select("node", "best.*")
+    return led.groupBy(*led.columns).count()
 
 
 def _candidates(spokes: DataFrame) -> DataFrame:
-    """Each `node` that shares a bucket, its most central `leader`, and whether it `leads` any."""
+    """Each `node` that shares a bucket, its likeliest `leader`, and whether it `leads` any.
+
+    The most central leader may belong to a larger group that is alike but not alike enough.
+    """
+    follows = F.col("node") != F.col("leader")
     return spokes.groupBy("node").agg(
-        F.max_by("leader", F.struct("centrality", "leader")).alias("leader"),
-        F.bool_or(F.col("node") == F.col("leader")).alias("leads"),
+        F.max_by("leader", F.struct(follows, "count", "centrality", "leader")).alias("leader"),
+        F.bool_or(~follows).alias("leads"),
     )
 
 

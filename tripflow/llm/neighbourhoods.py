@@ -1,14 +1,15 @@
 """Finding all remaining links within groups of candidates, without listing their pairs.
 
-A *neighbourhood* is a group of sets around a `host` component. Its *residents* are already in that
-component, so only pairs with a *visitor* can still add anything. Sets are dealt into blocks of
-bounded size, and each task compares one block of visitors with one other block by a matrix
-product. It passes on only a spanning forest of the links that it finds.
+A *neighbourhood* is a group of sets around a `host` component. It falls into *parties*, whose
+members need not be compared with each other: either they are in one component already, or exact
+bounds show that no two of them can link. Sets are dealt into blocks of bounded size, and each task
+compares two blocks, a *tile*, by a matrix product. It passes on only a spanning forest of the links
+that it finds.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.ragged import Ragged
@@ -20,6 +21,11 @@ SHINGLES_PER_BLOCK = 1 << 19
 # A set counts as at least this large, which also bounds the number of sets in a block.
 _LEAST_WEIGHT = 512
 _COLUMNS_PER_PRODUCT = 2_048
+# A party that fills more than this share of a block gets blocks of its own.
+_LARGE_PARTY = 0.5
+# The parties that bounds form. All others are named after a root, which is never negative.
+_DISTANT, _DISTANT_AMONG_LARGE = -1, -2
+_MEMBER = ["host", "node", "root", "n_shingles", "party"]
 
 
 def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
@@ -65,58 +71,133 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"left": nodes[nodes != merged], "right": merged[nodes != merged]})
 
 
-def _is_visitor() -> Column:
-    return F.col("root") != F.col("host")
+def _parties(members: DataFrame, block_size: int) -> DataFrame:
+    """Each `party` with the blocks that it `fills`, and its name as `owner` if it is large."""
+    weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_size))
+    parties = members.groupBy("host", "party").agg((F.sum(weight) / block_size).alias("fills"))
+    return parties.withColumn("owner", F.when(F.col("fills") > _LARGE_PARTY, F.col("party")))
 
 
-def _dealt_into_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Members of neighbourhoods that have a visitor, with their `block` among all `blocks`.
+def _runs_of_blocks(parties: DataFrame) -> DataFrame:
+    """The `size` blocks from `first` on that each large party gets, and the small ones share.
 
-    The first `visitor_blocks` hold the visitors. A small neighbourhood is a single block.
+    A neighbourhood of one party is left out. One is `crowded` if more than a block lies outside its
+    largest party, as only then can the tiles outnumber the blocks.
     """
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-    share = F.least(weight, F.lit(block_size)) / block_size
-    fits = F.col("visitors") + F.col("residents") <= 1
-    sizes = (
-        members.groupBy("host")
-        .agg(
-            F.sum(F.when(_is_visitor(), share)).alias("visitors"),
-            F.sum(F.when(_is_visitor(), 0).otherwise(share)).alias("residents"),
-        )
-        .where(F.col("visitors") > 0)
+    host, size = Window.partitionBy("host"), F.col("size")
+    skipped = F.when(F.col("owner").isNull(), 0).otherwise(size)
+    return (
+        parties.groupBy("host", "owner")
+        .agg(F.ceil(F.sum("fills")).alias("size"), F.count("*").alias("parties"))
         .select(
             "host",
-            F.ceil("visitors").alias("visitor_blocks"),
-            F.when(fits, 0).otherwise(F.ceil("residents")).alias("resident_blocks"),
+            F.struct("owner").alias("run"),
+            "size",
+            skipped.alias("skipped"),
+            (F.sum(size).over(host.orderBy("owner")) - size).alias("first"),
+            (F.sum(size).over(host) - skipped).alias("meets"),
+            (F.sum(size).over(host) - F.max(skipped).over(host) > 1).alias("crowded"),
+            F.sum("parties").over(host).alias("parties"),
         )
+        .where(F.col("parties") > 1)
     )
-    visitors, residents = F.col("visitor_blocks"), F.col("resident_blocks")
-    block = F.when(_is_visitor() | (residents == 0), F.pmod(F.xxhash64("node"), visitors))
-    block = block.otherwise(visitors + F.pmod(F.xxhash64("node"), residents))
-    return join_lookup(members, sizes, ["host"]).select(
-        *members.columns,
-        "visitor_blocks",
-        (visitors + residents).alias("blocks"),
-        block.alias("block"),
+
+
+def _dealt_into_blocks(
+    members: DataFrame, block_size: int, work: Workspace
+) -> tuple[DataFrame, bool]:
+    """Members with their `block` and how many it `meets`, and whether any of them is `crowded`."""
+    parties = _parties(members, block_size)
+    runs = parties.select("host", "party", F.struct("owner").alias("run"))
+    placed = join_lookup(members, runs, ["host", "party"])
+    block = (F.col("first") + F.pmod(F.xxhash64("node"), "size")).alias("block")
+    dealt = join_lookup(placed, _runs_of_blocks(parties), ["host", "run"]).select(
+        *_MEMBER, "first", "skipped", "meets", "crowded", block
     )
+    dealt, measured = work.measure(dealt, crowded=F.count_if("crowded"))
+    return dealt, measured["crowded"] > 0
 
 
-def _loners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members with so many shingles that no neighbour has that they cannot link with any.
+def _with_shared_counts(members: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+    """Add how many of a member's shingles are `shared` with another party, and how many its `own`.
 
-    This exact test takes linear time, and clears away texts that only share boilerplate.
+    Sets of two parties have at most `shared` in common, and their union is at least all of one
+    plus the other's `own`.
     """
     shingles = join_lookup(members, sets, ["node"]).select(
-        "host", "node", "n_shingles", F.explode("shingles").alias("shingle")
+        "host", "party", "node", F.explode("shingles").alias("shingle")
     )
-    holders = shingles.groupBy("host", "shingle").agg(
-        F.count("*").alias("holders"),
-        F.min("node").alias("node"),
-        F.min("n_shingles").alias("n_shingles"),
+    in_several = (F.min("party") != F.max("party")).alias("in_several")
+    shared = work.store(shingles.groupBy("host", "shingle").agg(in_several).where("in_several"))
+    counts = join_lookup(shingles, shared, ["host", "shingle"]).groupBy("host", "node").count()
+    count = F.coalesce("count", F.lit(0))
+    return work.store(
+        members.join(counts, ["host", "node"], "left").select(
+            *_MEMBER, count.alias("shared"), (F.col("n_shingles") - count).alias("own")
+        )
+    )
+
+
+def _without_loners(counted: DataFrame, percent: int) -> DataFrame:
+    """Drop members that fall short even with the neighbour who has the fewest own shingles."""
+    least = counted.groupBy("host").agg(F.min("own").alias("least_own"))
+    smallest_union = F.col("n_shingles") + F.col("least_own")
+    return join_lookup(counted, least, ["host"]).where(
+        100 * F.col("shared") >= percent * smallest_union
+    )
+
+
+def _with_distant_party(counted: DataFrame, percent: int, party: int) -> DataFrame:
+    """Gather in `party` the members that fall short with anyone who has as many own shingles.
+
+    Of any two of them one has no more than the other, so they cannot link.
+    """
+    distant = 100 * F.col("shared") < percent * (F.col("n_shingles") + F.col("own"))
+    regrouped = counted.withColumn("party", F.when(distant, party).otherwise(F.col("party")))
+    return regrouped.select(*_MEMBER)
+
+
+def plan_tiles(
+    members: DataFrame, sets: DataFrame, percent: int, block_size: int, work: Workspace
+) -> DataFrame:
+    """One row for each member and tile (`host`, `first_block`, `second_block`) that needs it.
+
+    Crowded neighbourhoods first take two exact tests, each in linear time. The first clears away
+    texts that only share a template. The second keeps large components apart, such as two
+    revisions of a text, by looking at them without the strays that share shingles with each.
+    """
+    crowded = F.col("crowded")
+
+    def deal(unchanged: DataFrame, regrouped: DataFrame) -> tuple[DataFrame, bool]:
+        both = work.store(unchanged.select(*_MEMBER).unionByName(regrouped))
+        return _dealt_into_blocks(both, block_size, work)
+
+    members = members.withColumn("party", F.col("root"))
+    dealt, any_crowded = _dealt_into_blocks(members, block_size, work)
+    if any_crowded:
+        hopeful = _without_loners(_with_shared_counts(dealt.where(crowded), sets, work), percent)
+        regrouped = _with_distant_party(hopeful, percent, _DISTANT)
+        dealt, any_crowded = deal(dealt.where(~crowded), regrouped)
+    if any_crowded:
+        large = crowded & (F.col("skipped") > 0)
+        counted = _with_shared_counts(dealt.where(large), sets, work)
+        regrouped = _with_distant_party(counted, percent, _DISTANT_AMONG_LARGE)
+        dealt, _ = deal(dealt.where(~large), regrouped)
+
+    nth = F.col("nth")
+    other = F.when(nth < F.col("first"), nth).otherwise(nth + F.col("skipped"))
+    return (
+        join_lookup(dealt, sets, ["node"])
+        .withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+        .select(
+            "host",
+            "root",
+            "block",
+            "shingles",
+            F.least("block", other).alias("first_block"),
+            F.greatest("block", other).alias("second_block"),
+        )
     )
-    private = holders.where(F.col("holders") == 1).groupBy("host", "node", "n_shingles").count()
-    size = F.col("n_shingles")
-    return private.where(100 * (size - F.col("count")) < percent * size).select("host", "node")
 
 
 def remaining_links(
@@ -127,23 +208,7 @@ def remaining_links(
     `members` has `host`, `node`, `root` and `n_shingles`, and `sets` has `node` and `shingles`.
     Both are read several times, so they should be stored tables.
     """
-    dealt, measured = work.measure(
-        _dealt_into_blocks(members, block_size), crowded=F.count_if(F.col("visitor_blocks") > 1)
-    )
-    if measured["crowded"]:
-        loners = _loners(dealt.where(F.col("visitor_blocks") > 1), sets, percent)
-        hopeful = dealt.select(*members.columns).join(loners, ["host", "node"], "left_anti")
-        dealt = _dealt_into_blocks(work.store(hopeful), block_size)
-
-    block = F.col("block")
-    meets = F.when(block < F.col("visitor_blocks"), F.col("blocks"))
-    others = F.sequence(F.lit(0), meets.otherwise(F.col("visitor_blocks")) - 1)
-    tiles = (
-        join_lookup(dealt, sets, ["node"])
-        .select("host", "root", "block", "shingles", F.explode(others).alias("other"))
-        .withColumn("first_block", F.least(block, "other"))
-        .withColumn("second_block", F.greatest(block, "other"))
-    )
+    tiles = plan_tiles(members, sets, percent, block_size, work)
     return tiles.groupBy("host", "first_block", "second_block").applyInArrow(
         lambda tile: _link_tile(tile, percent), "left bigint, right bigint"
     )
