@@ -23,6 +23,12 @@ TEXTS = {
     "people": "Anna Keller met Dr. John Keller. Anna told Mr. O'Brien that Keller's Annals sold.",
     "russian": "Ольга Иванова и Иван Петров",
     "greek": "Η Μαρία Παπαδοπούλου",
+    "cards": "9807915762804490, 0123 4567 8901 2345, not 2020 2021 2022 2023",
+    "hosts": "2001:db8:85a3::8a2e:370:7334 is 2001:DB8:85A3::8A2E:370:7334 at 12:30:45, feed::add",
+    "titled": "Mrs Taylor Brown wrote.",
+    "untitled": "Dr Taylor Brown wrote.",
+    "namesake": "Mr Taylor Green wrote.",
+    "varied": "John F. Weller, WELLER, the Weller-Fund. Anne-Sophie van der Berg. My name is Ngozi.",
     "long": f"{prose(1, 100_000)} 988-555-2485",
     "clean": "In 2023 The Times sold 1.5 million. See 1.2.3.4.5, 999.1.1.1, a12345678901234567.",
 }
@@ -111,6 +117,39 @@ def test_names_keep_gender_script_and_who_is_who(swaps):
     assert re.fullmatch("[А-Я][а-я]+а [А-Я][а-я]+[вн]", f"{new['Иванова']} {new['Петров']}")
 
 
+def test_cards_of_any_issuer_are_replaced_but_years_are_not(swaps):
+    found = [(kind, old) for kind, old, new in swaps["cards"] if old != new]
+    assert found == [("card", "9807915762804490"), ("card", "0123 4567 8901 2345")]
+
+
+def test_an_ipv6_address_stays_one_valid_address(swaps):
+    (kind, old, new), (*_, shouted) = swaps["hosts"]
+    assert kind == "ipv6" and shouted == new.upper() and shape(old) == shape(new)
+    assert ipaddress.ip_address(old) != ipaddress.ip_address(new) and new.startswith("2001:")
+
+
+def test_a_person_keeps_a_stand_in_where_a_text_leaves_the_gender_open(swaps):
+    titled, untitled, namesake = (swaps[name] for name in ("titled", "untitled", "namesake"))
+    assert titled == untitled and is_given_name(titled[0][2], "Latin", FEMALE)
+    assert namesake[0] != titled[0] and is_given_name(namesake[0][2], "Latin", MALE)
+
+
+def test_names_are_found_with_initials_particles_hyphens_and_in_capitals(swaps):
+    kinds, old, new = zip(*swaps["varied"])
+    assert old == ("John", "Weller", "WELLER", "Weller", "Anne", "Sophie", "Berg", "Ngozi")
+    assert "".join(kind[0] for kind in kinds) == "gfffggfg"
+    assert new[1] == new[3] and new[2] == new[1].upper()
+    assert all(is_given_name(name, "Latin", FEMALE) for name in new[4:6])
+
+
+def test_one_text_can_name_a_great_many_people(spark):
+    people = sorted({word.title() for word in prose(2, 100_000).split()})
+    roster = " ".join(f"Mr {name} came. Then {name} left." for name in people)
+    [(text,)] = rows_of(pseudonymise(documents(spark, [(1, roster)]), KEY), "text")
+    stand_ins = re.findall(r"Mr (\w+) came\. Then \1 left\.", text)
+    assert len({*people, *stand_ins}) == 2 * len(people) > 30_000
+
+
 def test_stand_ins_follow_the_key_and_not_the_order_of_rows(spark, rows):
     assert rows_of(pseudonymise(documents(spark, ROWS[::-1]).coalesce(1), KEY)) == rows
     [(_, text, _)] = rows_of(pseudonymise(documents(spark, ROWS[:1]), b"another made-up key"))

@@ -1,36 +1,52 @@
 """Finding mentions of personal data, and reducing each to the entity that it refers to.
 
-Addresses and numbers are known by their form. A person is known by a title or a common given name
-before a capitalised word. Each word of such a name then counts wherever it stands in that text.
+Addresses and numbers are known by their form. A person is known by a title, an introduction or a
+common given name before a capitalised word. Each word of such a name then counts wherever it stands
+in that text, also in capitals. All patterns are fixed, and a join tells names from other words, so
+the work is linear however many people a text names.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.pii.names import GENDERED_FAMILY_NAMES, SCRIPTS, TITLES, UNKNOWN
+from tripflow.llm.pii.names import GENDERED_FAMILY_NAMES, INTRODUCTIONS, SCRIPTS, TITLES, UNKNOWN
+from tripflow.operators.joins import join_lookup
 
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 NUMBER_KINDS = "iban", "card", "ssn", "phone"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r":[\da-f]{1,4}"
+_YEARS = r"(?:(?:19|20)\d\d[ -]){3}"
 # Every repetition is bounded, so a scan takes linear time on any text.
 _FORMS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": (
+        r"(?i:(?=[a-f:]{0,38}\d)(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)"
+        rf"(?:(?:{_HEXTET}){{7}}|(?:{_HEXTET}){{0,5}}:(?:{_HEXTET}){{1,6}}))"
+    ),
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
-    "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
+    # Cards of any issuer have 16 digits. Other lengths count only for the payment networks.
+    "card": (
+        rf"\d{{16}}|(?!{_YEARS})\d{{4}}(?:[ -]\d{{4}}){{3}}"
+        r"|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{5})"
+    ),
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}"
-        r"|\+\d(?:[ .-]?\d){7,14}"
+        r"|\+\d(?:[ .-]?\d){7,14}|0[1-9]\d{1,3}[ /-]\d{6,8}|0[1-9](?:\.\d\d){4}"
     ),
 }
 _COUNTRY_CODE = r"^\+(?:[17]|\d{2,3}(?=[ .(-])|\d\d)"
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+_POSSIBLE_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,62}+"
+_INITIALS_AND_PARTICLES = r"(?:\p{Lu}\. ){0,2}(?:(?:v[ao]n(?: de[nr])?|de(?: la)?|d[aiu]|del) )?"
 _GIVEN_NAMES = {
     gender: " ".join(script.given_names[gender] for script in SCRIPTS.values()) for gender in TITLES
 }
@@ -41,10 +57,13 @@ def _any_of(words_by_gender: dict[str, str]) -> str:
 
 
 _TITLE = rf"{_any_of(TITLES)}\.? "
+_INTRODUCTION = f"(?:{'|'.join(INTRODUCTIONS)}) "
+_LISTED_NAME = rf"{_any_of(_GIVEN_NAMES)}(?:-\p{{Lu}}\p{{Ll}}{{1,30}})? "
 _PERSON = (
-    rf"{_WORD_START}(?=[\p{{Lu}}гκ]\p{{L}}{{1,12}}+\.? \p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,3}}(?:{_CAPITALISED} )?|(?:{_any_of(_GIVEN_NAMES)} ){{1,2}})"
-    rf"{_CAPITALISED}{_WORD_END}"
+    rf"{_WORD_START}(?:{_INTRODUCTION}(?:{_TITLE}){{0,3}}(?:{_CAPITALISED} )?"
+    rf"|(?=[\p{{Lu}}гκ][\p{{L}}-]{{1,44}}+\.? {_INITIALS_AND_PARTICLES}\p{{Lu}})"
+    rf"(?:(?:{_TITLE}){{1,3}}(?:{_CAPITALISED} )?|(?:{_LISTED_NAME}){{1,2}}))"
+    rf"{_INITIALS_AND_PARTICLES}{_CAPITALISED}{_WORD_END}"
 )
 
 
@@ -58,29 +77,33 @@ def first_that_holds(conditions: dict[str, Column], otherwise: Column | str | No
 
 
 def _listed_gender(word: Column, lists: dict[str, str], otherwise: Column | str) -> Column:
-    listed = {gender: word.isin(words.split()) for gender, words in lists.items()}
+    first_part = F.substring_index(word, "-", 1)
+    listed = {gender: first_part.isin(words.split()) for gender, words in lists.items()}
     return first_that_holds(listed, otherwise)
 
 
 def _name_words(person: Column) -> Column:
-    words = F.split(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), " ")
-    titled = _listed_gender(F.regexp_extract(person, r"^\p{L}+", 0), TITLES, UNKNOWN)
+    addressed = F.regexp_replace(person, f"^{_INTRODUCTION}", "")
+    name = F.regexp_replace(addressed, f"^(?:{_TITLE})+", "")
+    words = F.regexp_extract_all(name, F.lit(_CAPITALISED), 0)
+    titled = _listed_gender(F.regexp_extract(addressed, r"^\p{L}+", 0), TITLES, UNKNOWN)
 
     def described(word: Column, place: Column) -> Column:
-        is_last = place == F.size(words) - 1
+        is_family = (place == F.size(words) - 1) & ((place > 0) | (name != addressed))
         endings = {gender: word.rlike(ending) for gender, ending in GENDERED_FAMILY_NAMES.items()}
-        gender = F.when(is_last, first_that_holds(endings, UNKNOWN))
+        gender = F.when(is_family, first_that_holds(endings, UNKNOWN))
         return F.struct(
             word.alias("word"),
-            F.when(is_last, FAMILY_NAME).otherwise(GIVEN_NAME).alias("kind"),
+            F.when(is_family, FAMILY_NAME).otherwise(GIVEN_NAME).alias("kind"),
             gender.otherwise(_listed_gender(word, _GIVEN_NAMES, titled)).alias("gender"),
+            F.array_join(words, " ").alias("person"),
         )
 
     return F.transform(words, described)
 
 
 def names_in(text: Column) -> Column:
-    """An array with each `word` of a person's name in the text, its `kind` and its `gender`."""
+    """An array with each `word` of a name in the text, its `kind`, `gender` and whole `person`."""
     persons = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
     return F.flatten(F.transform(persons, _name_words))
 
@@ -90,21 +113,55 @@ def may_have_mentions(text: Column, names: Column) -> Column:
     return (F.size(names) > 0) | text.rlike("[0-9@]")
 
 
-def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text that has the given `names_in`."""
-    longest_first = F.sort_array(F.array_distinct(names["word"]), asc=False)
-    choices = F.concat_ws("|", F.lit("|".join(_FORMS.values())), longest_first)
-    return F.concat(F.lit(f"{_WORD_START}(?:"), choices, F.lit(f"){_WORD_END}"))
+def _by_pattern(names: Column, apply: Callable[[str], Column]) -> Column:
+    def applied(*choices: str) -> Column:
+        return apply(f"{_WORD_START}(?:{'|'.join(choices)}){_WORD_END}")
+
+    forms = _FORMS.values()
+    return F.when(F.size(names) > 0, applied(*forms, _POSSIBLE_NAME)).otherwise(applied(*forms))
+
+
+def candidates_in(text: Column, names: Column) -> Column:
+    """All addresses and numbers of a text, and its capitalised words if it has any `names`."""
+    return _by_pattern(names, lambda pattern: F.regexp_extract_all(text, F.lit(pattern), 0))
+
+
+def gaps_in(text: Column, names: Column) -> Column:
+    """What lies before each of a text's `candidates_in`, and after the last."""
+    return _by_pattern(names, lambda pattern: F.split(text, pattern))
 
 
-def kind_of(mention: Column, names: Column) -> Column:
-    """A struct of a mention's `kind` and `gender`. A word's first use in the text decides."""
-    place = F.nullif(F.array_position(names["word"], mention), F.lit(0)).cast("int")
-    name = F.try_element_at(names, place)
+def _spellings(names: DataFrame) -> DataFrame:
+    """Each `mention` that is a name in its `row`, with the `name` of its first use there.
+
+    A person whose gender one text leaves open has the gender on which all others agree.
+    """
+    gender, word = F.col("gender"), F.col("word")
+    agreed = F.when(F.min(gender) == F.max(gender), F.min(gender)).alias("agreed")
+    genders = names.where(gender != UNKNOWN).groupBy("person", "word").agg(agreed)
+    return (
+        join_lookup(names, genders, ["person", "word"], "left")
+        .withColumn("gender", F.coalesce("agreed", gender))
+        .withColumn("word", F.explode(F.split(word, "-")))
+        .withColumn("mention", F.explode(F.array(word, F.upper(word))))
+        .groupBy("row", "mention")
+        .agg(F.min(F.struct("place", "word", "kind", "gender")).alias("name"))
+    )
+
+
+def resolve(candidates: DataFrame, names: DataFrame) -> DataFrame:
+    """Add to each `row`'s `mention` the `kind`, `gender` and `value` of the entity that it means.
+
+    `names` has each row's `names_in` with their `place`. A word that is no name gets no kind.
+    """
+    mention = F.col("mention")
     forms = {kind: mention.rlike(f"^(?:{form})$") for kind, form in _FORMS.items()}
-    return F.struct(
-        F.coalesce(name["kind"], first_that_holds(forms, None)).alias("kind"),
-        F.coalesce(name["gender"], F.lit(UNKNOWN)).alias("gender"),
+    return (
+        join_lookup(candidates, _spellings(names), ["row", "mention"], "left")
+        .withColumn("kind", F.coalesce("name.kind", first_that_holds(forms, None)))
+        .withColumn("gender", F.coalesce("name.gender", F.lit(UNKNOWN)))
+        .withColumn("value", F.coalesce("name.word", _canonical(mention, F.col("kind"))))
+        .drop("name")
     )
 
 
@@ -117,11 +174,11 @@ def without_country_code(mention: Column) -> Column:
     return F.regexp_replace(mention, _COUNTRY_CODE, "")
 
 
-def canonical(mention: Column, kind: Column) -> Column:
-    """What all ways of writing an entity have in common: no separators, and no case in emails."""
+def _canonical(mention: Column, kind: Column) -> Column:
+    """What all ways of writing an entity have in common: no separators, and no case."""
     bare = F.regexp_replace(without_country_code(mention), "[^0-9A-Z]", "")
     return (
         F.when(kind.isin(*NUMBER_KINDS), bare)
-        .when(kind == "email", F.lower(mention))
+        .when(kind.isin("email", "ipv6"), F.lower(mention))
         .otherwise(mention)
     )

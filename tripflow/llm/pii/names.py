@@ -21,12 +21,16 @@ SCRIPTS = {
         consonants="bdfghklmnprstv",
         vowels="aeiou",
         given_names={
-            FEMALE: """Alice Ana Anna Barbara Camille Carmen Chloé Claire Elena Elizabeth Emily Emma
-                Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria María
-                Marie Mary Monika Olivia Patricia Sabine Sarah Sofia Sophie Susan Ursula""",
-            MALE: """Ahmed Andreas Antonio Bob Carlos Charles Daniel David Diego François Hans
-                Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Michael Michel Miguel
-                Nicolas Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang""",
+            FEMALE: """Aisha Alice Amanda Ana Angela Anna Anne Barbara Camille Carmen Catherine
+                Chloé Christine Claire Deborah Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel
+                Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie
+                Mary Melissa Michelle Monika Nancy Nicole Olga Olivia Patricia Priya Rachel Rebecca
+                Sabine Sandra Sarah Sofia Sophie Stephanie Susan Ursula""",
+            MALE: """Ahmed Alexander Andreas Andrew Anthony Antonio Benjamin Bob Brian Carlos
+                Charles Christopher Daniel David Diego Edward Eric François George Hans Henry Ivan
+                Jacques James Jason Javier Jean John Jonathan José Joseph Juan Jürgen Kevin Klaus
+                Luis Matthew Michael Michel Miguel Mohammed Nicolas Omar Paul Pedro Peter Pierre
+                Richard Robert Stefan Steven Thomas William Wolfgang""",
             UNKNOWN: "Alex Casey Dominique Jamie Kim Robin Sam Sasha",
         },
         given_endings={FEMALE: "lia na ra ssa", MALE: "do mon rik us", UNKNOWN: "ley n ri"},
@@ -63,6 +67,16 @@ TITLES = {
     UNKNOWN: "Dr Prof Mx",
 }
 
+# Patterns for the words with which people give their name.
+INTRODUCTIONS = (
+    "[Mm]y name is",
+    "[Mm]ein Name ist",
+    "[Ii]ch heiße",
+    "[Jj]e m['’]appelle",
+    "[Mm]e llamo",
+    "[Мм]еня зовут",
+)
+
 # Patterns for the endings by which a Russian or Greek family name shows a gender.
 GENDERED_FAMILY_NAMES = {
     FEMALE: "(?:[оеё]ва|ина|ая|ου|[ηή])$",

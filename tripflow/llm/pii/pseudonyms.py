@@ -23,7 +23,7 @@ _MOST_ATTEMPTS_PER_TURN = 8
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
-    """Each numbered `row` with its `names`, and its `mentions` with the `gap` before each.
+    """Each numbered `row` with its `names`, and its possible `mentions` with the `gap` before each.
 
     A text without mentions goes to a column of its own, so that either kind is read on its own.
     """
@@ -31,16 +31,14 @@ def _scanned(docs: DataFrame) -> DataFrame:
     named = docs.select(
         doc_id(), text.cast("string"), detection.names_in(text_or_empty()).alias("names")
     )
-    pattern = detection.mention_pattern(names)
-    found = F.when(detection.may_have_mentions(text, names), F.regexp_extract_all(text, pattern, 0))
+    found = F.when(detection.may_have_mentions(text, names), detection.candidates_in(text, names))
     searched = computed_once(computed_once(named, "names").withColumn("found", found), "found")
 
-    def described(mention: Column, gap: Column) -> Column:
-        kind = detection.kind_of(mention, names)
-        return F.struct(mention.alias("mention"), F.length(gap).alias("gap"), kind.alias("type"))
+    def placed(mention: Column, gap: Column) -> Column:
+        return F.struct(mention.alias("mention"), F.length(gap).alias("gap"))
 
     has_mentions = (F.size("found") > 0).eqNullSafe(True)
-    gaps = F.slice(F.split(text, pattern), 1, F.size("found"))
+    gaps = F.slice(detection.gaps_in(text, names), 1, F.size("found"))
     return searched.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
@@ -48,17 +46,18 @@ def _scanned(docs: DataFrame) -> DataFrame:
         F.when(~has_mentions, text).alias("clean_text"),
         F.when(has_mentions, text).alias("text"),
         names,
-        F.when(has_mentions, F.zip_with("found", gaps, described)).alias("mentions"),
+        F.when(has_mentions, F.zip_with("found", gaps, placed)).alias("mentions"),
     )
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """One row per mention, with its `place` among its text's mentions and the entity it means."""
-    return (
-        texts.select("row", F.posexplode("mentions").alias("place", "found"))
-        .select("row", "place", "found.mention", "found.gap", "found.type.*")
-        .withColumn("value", detection.canonical(F.col("mention"), F.col("kind")))
-    )
+    """One row per possible mention, with its `place` in its text and any entity that it means."""
+
+    def entries(column: str) -> DataFrame:
+        numbered = texts.select("row", F.posexplode(column).alias("place", "entry"))
+        return numbered.select("row", "place", "entry.*")
+
+    return detection.resolve(entries("mentions"), entries("names"))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, work: Workspace) -> DataFrame:
@@ -89,20 +88,23 @@ def assign_surrogates(entities: DataFrame, key: bytes, work: Workspace) -> DataF
 
 
 def _replacements(texts: DataFrame, key: bytes) -> DataFrame:
-    """Each `row` that has mentions, with its `entities` in the order of the text."""
+    """Each `row` that has mentions, with its `swaps` in the order of the text.
+
+    A word that proved to be no name has no kind, and is swapped for itself.
+    """
     with Workspace(texts.sparkSession, "pseudonyms") as work:
-        mentions = _mentions(texts)
-        mention, length = F.col("mention"), F.length("mention")
+        mentions = work.store(_mentions(texts))
+        mention, length, kind = F.col("mention"), F.length("mention"), F.col("kind")
+        personal = mentions.where(kind.isNotNull())
         end = F.sum(F.col("gap") + length).over(Window.partitionBy("row").orderBy("place"))
-        written = surrogates.written_like(F.col("surrogate"), mention, F.col("kind"))
-        entity = F.struct(
-            (F.col("end") - length).alias("start"), "end", "kind", written.alias("surrogate")
-        )
+        swap = F.struct((F.col("end") - length).alias("start"), "end", "kind", "surrogate")
         by_text = (
-            join_lookup(mentions, assign_surrogates(mentions, key, work), _ENTITY)
+            join_lookup(personal, assign_surrogates(personal, key, work), _ENTITY)
+            .withColumn("surrogate", surrogates.written_like(F.col("surrogate"), mention, kind))
+            .unionByName(mentions.where(kind.isNull()).withColumn("surrogate", mention))
             .withColumn("end", end)
             .groupBy("row")
-            .agg(F.array_sort(F.collect_list(entity)).alias("entities"))
+            .agg(F.sort_array(F.collect_list(swap)).alias("swaps"))
         )
         return keep(by_text, "replacements")
 
@@ -110,7 +112,7 @@ def _replacements(texts: DataFrame, key: bytes) -> DataFrame:
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """For every row: `doc_id`, the `text` with stand-ins, and the `entities` that were replaced.
 
-    Emails, IPv4 addresses, IBANs, card, social security and phone numbers, and the names of people
+    Emails, IP addresses, IBANs, card, social security and phone numbers, and the names of people
     are replaced throughout texts of any length. Each entry of `entities` has its `start` and `end`
     in code points of the original text, its `kind` and its `surrogate`. A null or empty text stays
     so and has none. Repeated rows get equal results, and ids may be null.
@@ -121,9 +123,10 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("The key must not be empty.")
-    texts, entities = keep(_scanned(docs), "scanned-texts"), F.col("entities")
-    gaps = F.split("text", detection.mention_pattern(F.col("names")))
-    pieces = F.zip_with(gaps, entities["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
+    texts = keep(_scanned(docs), "scanned-texts")
+    gaps = detection.gaps_in(F.col("text"), F.col("names"))
+    pieces = F.zip_with(gaps, "swaps.surrogate", lambda gap, new: F.concat_ws("", gap, new))
+    entities = F.filter("swaps", lambda swap: swap.kind.isNotNull()).alias("entities")
     changed = (
         texts.where("has_mentions")
         .join(_replacements(texts, key), "row")

@@ -121,6 +121,19 @@ def _ip(seed: Column, value: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), with_as_many_digits), ".")
 
 
+def _ipv6(seed: Column, value: Column) -> Column:
+    """The first group, which tells public from local addresses, stays."""
+
+    def replace(character: Column, at: Column) -> Column:
+        return (
+            F.when((at < 4) | (character == ":"), character)
+            .when(character < "a", _draw(seed, at, 10).cast("string"))
+            .otherwise(_pick(seed, at, F.lit(list("abcdef"))))
+        )
+
+    return F.array_join(F.transform(F.split(value, ""), replace), "")
+
+
 def _card(seed: Column, value: Column) -> Column:
     """The first digit, which names the network, stays. The last is a valid Luhn check digit."""
     body = F.concat(F.left(value, F.lit(1)), _digits(seed, F.length(value) - 2))
@@ -160,6 +173,7 @@ def propose(key: bytes, attempt: Column) -> Column:
     widening = _digits(F.concat(seed, F.lit("+")), attempt + 1 - ATTEMPTS_IN_FORMAT)
     number = (
         F.when(kind == "ip", _ip(seed, value))
+        .when(kind == "ipv6", _ipv6(seed, value))
         .when(kind == "card", _card(seed, value))
         .when(kind == "iban", _iban(seed, value))
         .otherwise(_plain_number(seed, value))
