@@ -5,14 +5,17 @@ An attacker tries words, dates, repeats and keyboard walks long before random st
 programming finds the segmentation with the least total, and brute force covers the rest.
 """
 
+import heapq
 import re
 import string
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from array import array
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from functools import cached_property
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from math import inf, log2
+from operator import attrgetter
 from typing import NamedTuple
 
 import ahocorasick
@@ -59,6 +62,7 @@ _DATE_FORMS = {
 }
 _LONGEST_REPEATED_UNIT = 16
 _SHORTEST_WALK = 3
+_FIRST_BOUND_AT = 512
 
 
 class Part(NamedTuple):
@@ -82,12 +86,11 @@ def _is_date(text: str, form: str) -> bool:
         return False
 
 
-def _dates(value: str) -> Iterator[Part]:
-    for shape, forms in _DATE_FORMS.items():
-        guesses = len(_YEARS) * (1 if forms == ["%Y"] else 365 * len(forms))
-        for match in shape.finditer(value):
-            if any(_is_date(match[1], form) for form in forms):
-                yield Part("date", *match.span(1), log2(guesses))
+def _dates(value: str, shape: re.Pattern, forms: list[str]) -> Iterator[Part]:
+    guesses = len(_YEARS) * (1 if forms == ["%Y"] else 365 * len(forms))
+    for match in shape.finditer(value):
+        if any(_is_date(match[1], form) for form in forms):
+            yield Part("date", *match.span(1), log2(guesses))
 
 
 def _runs(flags: Iterable[bool]) -> Iterator[tuple[int, int]]:
@@ -112,17 +115,18 @@ def _alphabet_step(first: str, second: str) -> int | None:
     return step if abs(step) == 1 else None
 
 
-def _walks(value: str) -> Iterator[Part]:
+def _walks(value: str, step_between: Callable, directions: int) -> Iterator[Part]:
     """Walks over the keyboard or along the alphabet. Each turn costs a choice of direction."""
-    for step_between, directions in ((_key_step, len(_KEY_STEPS)), (_alphabet_step, 2)):
-        steps = [step_between(*pair) for pair in pairwise(value)]
-        for start, last in _runs(step is not None for step in steps):
-            turns = 0
-            for at in range(start, last):
-                turns += at == start or steps[at] != steps[at - 1]
-                if (length := at + 2 - start) >= _SHORTEST_WALK:
-                    bits = log2(len(_KEYS) / 2 * length) + turns * log2(directions)
-                    yield Part("walk", start, at + 2, bits)
+    start, turns, last_step = 0, 0, None
+    for end, pair in enumerate(pairwise(value), 2):
+        step = step_between(*pair)
+        if step is None:
+            start, turns = end - 1, 0
+        elif step != last_step:
+            turns += 1
+        last_step = step
+        if (length := end - start) >= _SHORTEST_WALK:
+            yield Part("walk", start, end, log2(len(_KEYS) / 2 * length) + turns * log2(directions))
 
 
 class GuessModel:
@@ -130,6 +134,7 @@ class GuessModel:
 
     def __init__(self, ranked_words: Iterable[str] = ()):
         self._words = [*COMMON_WORDS, *ranked_words]
+        self._longest_stump = max(2 * _LONGEST_REPEATED_UNIT, *map(len, self._words))
 
     @cached_property
     def _dictionary(self) -> ahocorasick.Automaton:
@@ -150,41 +155,74 @@ class GuessModel:
                 altered = min(altered, 1)
             yield Part("word", start, last + 1, log2(rank) + altered)
 
-    def _repeats(self, value: str) -> Iterator[Part]:
-        for width in range(1, min(_LONGEST_REPEATED_UNIT, len(value) // 2) + 1):
-            for start, end in _runs(a == b for a, b in zip(value, value[width:])):
-                if end - start >= width:
-                    unit = self.bits(value[start : start + width]) - BITS_PER_PART
-                    for times in range(2, (end - start) // width + 2):
-                        yield Part("repeat", start, start + times * width, unit + log2(times))
+    def _repeats(self, value: str, width: int) -> Iterator[Part]:
+        for start, end in _runs(a == b for a, b in zip(value, islice(value, width, None))):
+            if end - start >= width:
+                unit = self.bits(value[start : start + width]) - BITS_PER_PART
+                for times in range(2, (end - start) // width + 2):
+                    yield Part("repeat", start, start + times * width, unit + log2(times))
+
+    def _matches_by_end(self, value: str) -> Iterator[Part]:
+        widths = range(1, min(_LONGEST_REPEATED_UNIT, len(value) // 2) + 1)
+        return heapq.merge(
+            self._known_words(value),
+            *(_dates(value, shape, forms) for shape, forms in _DATE_FORMS.items()),
+            *(self._repeats(value, width) for width in widths),
+            _walks(value, _key_step, len(_KEY_STEPS)),
+            _walks(value, _alphabet_step, 2),
+            key=attrgetter("end"),
+        )
 
     def matches(self, value: str) -> list[Part]:
         """All parts other than brute force that occur in the value. They may overlap."""
-        return [*self._known_words(value), *_dates(value), *self._repeats(value), *_walks(value)]
+        return list(self._matches_by_end(value))
 
-    def segment(self, value: str) -> list[Part]:
-        """The cheapest parts that spell the value, in time linear in its length and matches."""
-        ending_at = defaultdict(list)
-        for part in self.matches(value):
-            ending_at[part.end].append(part)
-        per_character = bits_per_character(value)
-        costs, last_parts = [0.0], [None]
+    def _cheapest_endings(self, value: str) -> Iterator[tuple[float, Part]]:
+        """For each character, the least cost of the value up to it and the part that ends there.
+
+        Time is linear in the length and the matches, and only one number is kept per character.
+        """
+        matches, per_character = self._matches_by_end(value), bits_per_character(value)
+        costs, match = array("d", [0]), next(matches, None)
         # The best start of a brute-force part is the same for every end, so only it is kept.
         brute_start, brute_base = 0, inf
         for end in range(1, len(value) + 1):
             if (base := costs[end - 1] - (end - 1) * per_character) < brute_base:
                 brute_start, brute_base = end - 1, base
+            options = []
+            while match and match.end == end:
+                options.append(match)
+                match = next(matches, None)
             brute = Part("brute force", brute_start, end, (end - brute_start) * per_character)
-            best = min([*ending_at[end], brute], key=lambda part: costs[part.start] + part.bits)
+            best = min([*options, brute], key=lambda part: costs[part.start] + part.bits)
             costs.append(costs[best.start] + best.bits + BITS_PER_PART)
-            last_parts.append(best)
+            yield costs[end], best
 
+    def segment(self, value: str) -> list[Part]:
+        """The cheapest parts that spell the value."""
+        last_parts = [part for _, part in self._cheapest_endings(value)]
         parts, end = [], len(value)
         while end:
-            parts.append(last_parts[end])
+            parts.append(last_parts[end - 1])
             end = parts[-1].start
         return parts[::-1]
 
     def bits(self, value: str) -> float:
         """The logarithm to base 2 of the guesses that the value takes."""
-        return sum(part.bits + BITS_PER_PART for part in self.segment(value))
+        last = deque(self._cheapest_endings(value), maxlen=1)
+        return last[0][0] if last else 0.0
+
+    def takes_at_least(self, value: str, bits: float) -> bool:
+        """Whether the whole value takes that many `bits`, stopping as soon as a bound proves it.
+
+        A cut spoils only the part that it falls in, and brute force spells that part's stump for a
+        bounded price. So a value costs at least what its start costs, less that price.
+        """
+        length = _FIRST_BOUND_AT
+        while 2 * length < len(value):
+            start = value[:length]
+            price = BITS_PER_PART + self._longest_stump * bits_per_character(start)
+            if self.bits(start) - price >= bits:
+                return True
+            length *= 4
+        return self.bits(value) >= bits

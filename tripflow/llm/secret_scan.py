@@ -77,7 +77,7 @@ def scan_text(text: str, model: GuessModel, least_bits: float = LEAST_BITS) -> l
         spans.update(Span(kind, *match.span(), match.start()) for match in _matches(pattern, text))
     for match in (match for context in _CONTEXTS for match in _matches(context, text)):
         value, (start, end) = match[match.lastindex], match.span(match.lastindex)
-        if not _REFERENCE.match(value) and model.bits(value) >= least_bits:
+        if not _REFERENCE.match(value) and model.takes_at_least(value, least_bits):
             spans.add(Span("password", start, end, start))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
