@@ -40,13 +40,33 @@ def clusters(count):
     return 100 * np.eye(8, dtype=int)[rng.integers(0, 8, count)] + rng.integers(-3, 4, (count, 8))
 
 
+def uneven_clusters(count):
+    """Lengths differ by a factor of four, and the last vector is far longer than all others."""
+    vectors = clusters(count) * np.random.default_rng(3).integers(1, 5, (count, 1))
+    vectors[-1] *= 1_000
+    return vectors
+
+
+def routing_for(queries, candidates, pivots, k):
+    """A routing with one group for each query, and the cell of each query."""
+
+    def homes(vectors):
+        return pa.Table.from_struct_array(voronoi.nearest_pivots(vectors, pivots))
+
+    cells = homes(queries).group_by("cell").aggregate([("cell", "count"), ("distance", "max")])
+    cells = cells.rename_columns({"cell_count": "queries", "distance_max": "radius"})
+    best = homes(candidates).append_column("id", pa.array(range(len(candidates))))
+    return voronoi.plan_routing(pivots, cells, best, k, 1), homes(queries)["cell"].to_pylist()
+
+
 @pytest.mark.parametrize(
     "vectors",
     [
         clusters(600).tolist(),
+        [[0] * 8, *uneven_clusters(600).tolist()],
         np.random.default_rng(2).integers(-2, 3, (400, 5)).tolist() + [[2, 2, 0, 0, 1]] * 200,
     ],
-    ids=["clusters", "ties and a hot vector"],
+    ids=["clusters", "uneven lengths", "ties and a hot vector"],
 )
 def test_results_equal_brute_force(spark, vectors):
     rows = list(enumerate(vectors))
@@ -67,16 +87,32 @@ def test_either_side_may_be_empty_and_a_lone_vector_finds_nothing(spark):
 
 
 def test_clustered_candidates_go_only_to_the_groups_near_them():
-    vectors = pa.array(clusters(2_000).tolist())
-    sphere = voronoi.Sphere(dimensions=8, radius=104)
-    points, pivots = sphere.candidates(vectors), np.eye(8, 9)
-    homes = pa.table(voronoi.nearest_pivots(points, pivots).flatten(), ["cell", "distance"])
+    points, pivots = clusters(2_000), np.eye(8)
+    homes = pa.Table.from_struct_array(voronoi.nearest_pivots(points, pivots))
     query_cells = pa.table({"cell": range(8), "queries": [10] * 8, "radius": [0.1] * 8})
     closest = homes.append_column("id", pa.array(range(2_000)))
     routing = voronoi.plan_routing(pivots, query_cells, closest, k=5, group_size=10)
     assert max(routing.groups_needing(points).value_lengths().to_pylist()) == 1
 
 
+def test_uneven_lengths_do_not_spoil_the_pruning():
+    vectors = uneven_clusters(2_000)
+    routing, cells = routing_for(vectors[::20], vectors, np.eye(8), k=5)
+    assert len(routing.groups_needing(vectors).values) < len(cells) * len(vectors) / 20
+
+
+def test_the_bounds_never_rule_out_a_neighbour_or_a_tie():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        queries, candidates = rng.integers(-4, 5, (2, 30, rng.integers(1, 4)))
+        pivots = voronoi.choose_pivots(candidates, rng.integers(1, 12))
+        routing, cells = routing_for(queries, candidates, pivots, k=2)
+        sent_to = routing.groups_needing(candidates).to_pylist()
+        for scores, cell in zip(queries @ candidates.T, cells):
+            group = routing.starts[list(routing.cells).index(cell)]
+            assert all(group in sent_to[n] for n in np.flatnonzero(scores >= np.sort(scores)[-3]))
+
+
 def test_quantising_rounds_down_and_rejects_what_is_not_finite(spark):
     vectors = [[0.99, -0.01, 0.0], [math.nan], [-math.inf, 1.0], [None], None]
     rows = table(spark, "id bigint, vector array<float>", list(enumerate(vectors)))

@@ -7,7 +7,6 @@ vectors are pruned well. Evenly spread ones are not, and the work is then a bloc
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,9 +42,8 @@ def quantise(vector: Column | str, scale: int) -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     typed = vectors.select(F.col("id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    return typed.withColumn("squared_length", squared).dropna()
+    return typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _sample(candidates: DataFrame, size: int, most: int) -> pa.ListArray:
@@ -55,13 +53,11 @@ def _sample(candidates: DataFrame, size: int, most: int) -> pa.ListArray:
     return (drawn if len(drawn) else candidates.limit(1).toArrow())["vector"].combine_chunks()
 
 
-def _with_cells(
-    vectors: DataFrame, lift: Callable[[pa.ListArray], np.ndarray], pivots: np.ndarray
-) -> DataFrame:
+def _with_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     home = sliced_column(
-        lambda lists: voronoi.nearest_pivots(lift(lists), pivots),
+        lambda lists: voronoi.nearest_pivots(voronoi.as_matrix(lists, pivots.shape[1]), pivots),
         "vector",
-        "cell bigint, distance double",
+        "cell bigint, distance double, length double",
     )
     return vectors.withColumn("home", home).select(*vectors.columns, "home.*")
 
@@ -155,9 +151,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = queries.sparkSession
-    measures = dict(
-        size=F.count("*"), dimensions=F.max(F.size("vector")), squared=F.max("squared_length")
-    )
+    measures = dict(size=F.count("*"), dimensions=F.max(F.size("vector")))
     with Workspace(spark, "search") as work:
         numbered = _usable(queries).withColumn("query", F.monotonically_increasing_id())
         queries, asked = work.measure(numbered, **measures)
@@ -166,26 +160,25 @@ def top_inner_products(
             return spark.createDataFrame([], _RESULT)
 
         dimensions = max(asked["dimensions"], held["dimensions"], 1)
-        sphere = voronoi.Sphere(dimensions, math.sqrt(held["squared"]))
-        sample = sphere.candidates(_sample(candidates, held["size"], limits.sample_rows))
-        pivots = voronoi.choose_pivots(sample, min(limits.pivots, math.isqrt(held["size"])))
+        sample = _sample(candidates, held["size"], limits.sample_rows)
+        most_pivots = min(limits.pivots, math.isqrt(held["size"]))
+        pivots = voronoi.choose_pivots(voronoi.as_matrix(sample, dimensions), most_pivots)
 
-        queries = work.store(_with_cells(queries, sphere.queries, pivots))
+        queries = work.store(_with_cells(queries, pivots))
         query_cells = queries.groupBy("cell").agg(
             F.count("*").alias("queries"), F.max("distance").alias("radius")
         )
-        homes = _with_cells(candidates, sphere.candidates, pivots).select("cell", "id", "distance")
-        closest = top_k_per_group(homes, ["cell"], [F.col("distance"), F.col("id")], k + 1)
+        homes = _with_cells(candidates, pivots).drop("vector")
+        along_pivot = F.col("length") * F.cos("distance")
+        best = top_k_per_group(homes, ["cell"], [along_pivot.desc(), F.col("id")], k + 1)
 
         # Cutting both sides this many times at least gives every core a task.
         cuts = math.ceil(math.sqrt(spark.sparkContext.defaultParallelism))
         group_size = min(limits.queries_per_group, math.ceil(asked["size"] / cuts))
         slice_size = math.ceil(min(limits.components_per_slice / dimensions, held["size"] / cuts))
-        routing = voronoi.plan_routing(
-            pivots, query_cells.toArrow(), closest.toArrow(), k, group_size
-        )
+        routing = voronoi.plan_routing(pivots, query_cells.toArrow(), best.toArrow(), k, group_size)
         groups = sliced_column(
-            lambda lists: routing.groups_needing(sphere.candidates(lists)),
+            lambda lists: routing.groups_needing(voronoi.as_matrix(lists, dimensions)),
             "vector",
             "array<bigint>",
         )

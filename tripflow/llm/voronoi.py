@@ -1,8 +1,8 @@
 """The geometry of a Voronoi join: pivots, cells, distance bounds and groups of queries.
 
-Inner products are no distances, so vectors are first lifted onto the unit sphere. With M the
-greatest length, a candidate x becomes (x, sqrt(M² - |x|²)) / M, and a query q becomes (q, 0) / |q|.
-Their squared distance is then 2 - 2 q·x / (M |q|), so the nearest candidates score highest.
+A query ranks candidates by their length times the cosine of their angle to it. Angles are distances
+between directions, so cells divide the directions, and the triangle inequality bounds each angle
+and with it each score. A vector's length enters only its own bounds, so outliers loosen no others.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ import pyarrow as pa
 from tripflow.llm.ragged import Ragged, offsets_of
 
 _LLOYD_STEPS = 5
-# Added to each bound. It is far above the rounding error of distances on the unit sphere.
+# Widens each bound on a cosine. It is far above the rounding error of a sum of angles.
 _SLACK = 1e-5
 
 
@@ -25,30 +25,19 @@ def as_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
-def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
-    return np.sqrt(np.maximum(squares, 0))
-
-
-@dataclass(frozen=True)
-class Sphere:
-    """Lifts vectors of up to `dimensions` components, given the candidates' greatest length."""
-
-    dimensions: int
-    radius: float
+def _to_unit_length(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
 
-    def candidates(self, vectors: pa.ListArray) -> np.ndarray:
-        scaled = as_matrix(vectors, self.dimensions) / max(self.radius, 1)
-        return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
-    def queries(self, vectors: pa.ListArray) -> np.ndarray:
-        """A zero vector stays at the centre, equally far from all candidates, as it should be."""
-        matrix = as_matrix(vectors, self.dimensions + 1).astype(np.float64)
-        return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
+def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """All angles between rows. A zero vector is at a right angle to everything."""
+    return np.arccos(np.clip(_to_unit_length(points) @ _to_unit_length(others).T, -1, 1))
 
 
 def choose_pivots(sample: np.ndarray, most: int) -> np.ndarray:
-    """Up to `most` centres of a sample that comes in random order, by a few steps of k-means."""
+    """Up to `most` central directions of a sample in random order, by a few steps of k-means."""
+    sample = _to_unit_length(sample)
     _, distinct = np.unique(sample, axis=0, return_index=True)
     pivots = sample[np.sort(distinct)[:most]]
     for _ in range(_LLOYD_STEPS):
@@ -59,8 +48,8 @@ def choose_pivots(sample: np.ndarray, most: int) -> np.ndarray:
 
 def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> pa.StructArray:
     apart = distances(points, pivots)
-    nearest = [apart.argmin(axis=1), apart.min(axis=1)]
-    return pa.StructArray.from_arrays(nearest, ["cell", "distance"])
+    columns = [apart.argmin(axis=1), apart.min(axis=1), np.linalg.norm(points, axis=1)]
+    return pa.StructArray.from_arrays(columns, ["cell", "distance", "length"])
 
 
 def _tour(points: np.ndarray) -> np.ndarray:
@@ -78,12 +67,14 @@ class Routing:
 
     The `cells` that have queries are lined up with neighbours next to each other. Their queries
     take the places from `starts[i]` on, and every `group_size` places form a group. So small cells
-    share a group and a crowded one is split. A cell needs the candidates within its `reach`.
+    share a group and a crowded one is split. A cell's queries lie within its `radius`, and it needs
+    the candidates that one of them, at length 1, might score at its `floor` or above.
     """
 
     cells: np.ndarray
     pivots: np.ndarray
-    reach: np.ndarray
+    radius: np.ndarray
+    floor: np.ndarray
     starts: np.ndarray
     group_size: int
 
@@ -91,30 +82,34 @@ class Routing:
         firsts = np.arange(0, self.starts[-1], self.group_size)
         first_cell = np.searchsorted(self.starts, firsts, "right") - 1
         end_cell = np.searchsorted(self.starts[:-1], firsts + self.group_size)
-        needed = distances(points, self.pivots) <= self.reach
+        nearest = np.maximum(distances(points, self.pivots) - self.radius, 0)
+        lengths = np.linalg.norm(points, axis=1, keepdims=True)
+        needed = lengths * (np.cos(nearest) + _SLACK) >= self.floor
         so_far = np.pad(needed.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
         wanted = so_far[:, end_cell] > so_far[:, first_cell]
         return Ragged(np.nonzero(wanted)[1], offsets_of(wanted.sum(axis=1))).to_arrow()
 
 
 def plan_routing(
-    pivots: np.ndarray, query_cells: pa.Table, closest: pa.Table, k: int, group_size: int
+    pivots: np.ndarray, query_cells: pa.Table, best: pa.Table, k: int, group_size: int
 ) -> Routing:
     """Bound each cell's search from summaries alone.
 
-    `query_cells` has each `cell` with its number of `queries` and the `radius` U that holds them.
-    `closest` has, per `cell`, the `id` and `distance` of the candidates nearest to its pivot. If
-    k + 1 ids lie within D of a pivot, each of its queries has k others within U + D. Whatever is
-    farther than 2 U + D from the pivot is therefore in none of their results, not even as a tie.
+    `query_cells` has each `cell` with its number of `queries` and the `radius` that holds them.
+    `best` has, per `cell`, the `id`, `distance` and `length` of some candidates. None of these is
+    farther from a query than by way of both their pivots, which gives the least that it scores.
+    Whatever k + 1 ids are sure to beat is in no result of that cell, not even as a tie. A cell as
+    wide as a right angle may hold a zero query, for which all candidates tie, so it needs them all.
     """
     query_cells = query_cells.take(_tour(pivots[query_cells["cell"].to_numpy()]))
-    cells = query_cells["cell"].to_numpy()
-    closest = closest.take(np.unique(closest["id"].to_numpy(), return_index=True)[1])
-    homes, from_home = closest["cell"].to_numpy(), closest["distance"].to_numpy()
-    enough = np.full(len(cells), np.inf)
-    if len(closest) > k:
+    cells, radius = query_cells["cell"].to_numpy(), query_cells["radius"].to_numpy()
+    radius = np.where(radius < np.pi / 2 - _SLACK, radius, np.pi)
+    best = best.take(np.unique(best["id"].to_numpy(), return_index=True)[1])
+    homes, from_home, lengths = (best[name].to_numpy() for name in ("cell", "distance", "length"))
+    floor = np.full(len(cells), -np.inf)
+    if len(best) > k:
         for place, to_pivots in enumerate(distances(pivots[cells], pivots)):
-            enough[place] = np.partition(to_pivots[homes] + from_home, k)[k]
-    reach = 2 * query_cells["radius"].to_numpy() + enough + _SLACK
+            farthest = np.minimum(radius[place] + to_pivots[homes] + from_home, np.pi)
+            floor[place] = np.partition(lengths * (np.cos(farthest) - _SLACK), -k - 1)[-k - 1]
     starts = offsets_of(query_cells["queries"].to_numpy())
-    return Routing(cells, pivots[cells], reach, starts, group_size)
+    return Routing(cells, pivots[cells], radius, floor, starts, group_size)
