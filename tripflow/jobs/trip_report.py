@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import Period
 from tripflow.jobs.runs import ReportRun
 from tripflow.operators.ranking import mark_top_k
+from tripflow.session import side_by_side
 from tripflow.sources.csv_files import MISSHAPEN, read_trip_files, read_zone_files
 from tripflow.sources.schemas import typed_trips
 from tripflow.storage.scratch import materialize_and_measure
@@ -30,30 +31,39 @@ def run_trip_report(
     run = ReportRun(spark, output)
     zones = read_zone_files(spark, zone_file)
     trips = typed_trips(read_trip_files(spark, trip_files, fleet, multi_line))
-    shown = {"zones": zones, "trips": trips, "enriched trips": enriched_trips(trips, zones)}
-    for title, rows in shown.items():
-        run.show_schema(title, rows)
-        run.preview(title, rows)
+
+    def show_inputs() -> None:
+        shown = {"zones": zones, "trips": trips, "enriched trips": enriched_trips(trips, zones)}
+        for title, rows in shown.items():
+            run.show_schema(title, rows)
+            run.preview(title, rows)
 
     flagged = short_trip_period.holds(F.col("pickup_at")) & is_short_and_expensive()
     flagged_date = F.when(flagged, F.col("pickup_at").cast("date")).alias("pickup_date")
     routed = with_route(trips, zones, keep_unknown=True)
-    tally, measured = materialize_and_measure(
-        tips.tip_totals(routed, "month", "route", flagged_date, MISSHAPEN),
-        "trip-tally",
-        trips=F.sum("trip_count"),
-        misshapen=F.sum(F.when(F.col(MISSHAPEN), F.col("trip_count"))),
+    _, (tally, measured) = side_by_side(
+        spark,
+        show_inputs,
+        lambda: materialize_and_measure(
+            tips.tip_totals(routed, "month", "route", flagged_date, MISSHAPEN),
+            "trip-tally",
+            trips=F.sum("trip_count"),
+            misshapen=F.sum(F.when(F.col(MISSHAPEN), F.col("trip_count"))),
+        ),
     )
     run.record("trip_rows_read", measured["trips"] or 0)
     run.record("misshapen_lines", measured["misshapen"] or 0)
 
     by_day = tally.dropna(subset="pickup_date").groupBy("pickup_date")
-    run.write("short_expensive_by_day", by_day.agg(F.sum("trip_count").alias("trip_count")))
-
+    short_trips = by_day.agg(F.sum("trip_count").alias("trip_count"))
     totals = tips.add_up_tip_totals(tally.dropna(subset="route"), "month", "route")
     totals = totals.withColumn("is_zero_tip", tips.is_zero_tip())
     ranked = mark_top_k(totals, ["month", "route"], tips.best_tipped_first(), tips.TOP_ROUTES)
     stored = run.write("route_month_tips", ranked).drop("top_rank")
-    run.write("zero_tip_routes", tips.zero_tip_routes(stored))
-    run.write("top_routes", tips.top_routes(stored))
+    side_by_side(
+        spark,
+        lambda: run.write("zero_tip_routes", tips.zero_tip_routes(stored)),
+        lambda: run.write("top_routes", tips.top_routes(stored)),
+        lambda: run.write("short_expensive_by_day", short_trips),
+    )
     return run.finish()
