@@ -1,11 +1,14 @@
 """Language identification, on made-up languages and on held-out sample documents."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import documents, prose
+from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows_of
+from tripflow.llm import language_id
 from tripflow.llm.language_id import drop_unidentified, identify_language, learn_languages
 
 LAYOUT = "doc_id bigint, text string, lang string"
@@ -56,6 +59,23 @@ def test_the_whole_of_a_long_text_decides(spark, filters):
     assert predictions(spark, filters, [text]) == [("el", pytest.approx(5 / 8, abs=0.02))]
 
 
+@pytest.mark.parametrize("characters", [1, 7])
+def test_cutting_words_into_windows_changes_no_count_or_score(filters, monkeypatch, characters):
+    unspaced = prose(2, 200, SYLLABLES["zh"]).replace(" ", "")
+    texts = pa.array([*ODD_TEXTS[1:-1], prose(1, 200, SYLLABLES["ru"] + " zu"), unspaced])
+
+    def counts_and_scores():
+        counts = Counter()
+        for found in language_id._count_ngrams({"text": texts, "language": texts}):
+            for row in found.to_pylist():
+                counts[row["language"], row["ngram"]] += row["count"]
+        return counts, filters.predict(texts)
+
+    in_one_window = counts_and_scores()
+    monkeypatch.setattr(language_id, "_WINDOW_CHARACTERS", characters)
+    assert counts_and_scores() == in_one_window
+
+
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_commonest(spark, filters):
     found = predictions(spark, filters, [None, "", " 12 _ ½ ́ \U0001f695", "אבג"])
     assert found == [("und", 0.0)] * 3 + [("l1", 0.0)]

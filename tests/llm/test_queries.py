@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on planted cases."""
 
+import re
 import zlib
 from hashlib import sha256
 from itertools import accumulate
@@ -76,12 +77,13 @@ def test_secret_spans(spark, sample_dir, sample):
         assert set(spans) <= set(row[5].split(","))
 
 
-def test_no_email_address_survives_and_texts_without_entities_stay(spark, sample_dir, sample):
+def test_no_email_or_card_survives_and_texts_without_entities_stay(spark, sample_dir, sample):
     found = rows_of(queries.pseudonymised_texts(spark, sample_dir))
     assert any(entities for _, _, entities, _ in found)
     for original, (_, text, entities, _) in zip(sample["text"], found, strict=True):
         assert (text == original) == (entities == 0)
         assert not any(word in text for word in original.split() if "@mail" in word)
+        assert not any(card in text for card in re.findall(r"\b\d{16}\b", original))
 
 
 def test_languages_of_held_out_documents(spark, sample_dir, sample):

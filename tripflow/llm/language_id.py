@@ -11,6 +11,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import text_or_empty
 from tripflow.llm.ragged import Ragged, mix, offsets_of
-from tripflow.llm.tasks import Columns, count_in_texts, sliced_column
+from tripflow.llm.tasks import SLICE_BYTES, Columns, count_in_texts, sliced_column
 from tripflow.llm.words import split_words
 from tripflow.llm.workspace import Workspace
 from tripflow.operators.joins import join_lookup
@@ -31,6 +32,8 @@ LONGEST_NGRAM = 4
 LEAST_SCORE = 0.5
 
 _PROBES = 3
+# A character takes several bytes per language while it is looked up, so few are at a time.
+_WINDOW_CHARACTERS = 1 << 16
 _BREAK, _MARK, _LETTER = 0, 1, 2
 # Entry m has the eight bits of m in its eight bytes, so one addition counts eight languages.
 _BITS_AS_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8), bitorder="little").view(np.uint64)
@@ -68,6 +71,28 @@ def _ngrams(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         unbroken = unbroken & (last != 0)
 
 
+class _Window(NamedTuple):
+    """A stretch of characters: which `words` it touches, its `pieces` of them, and its `ngrams`."""
+
+    words: slice
+    pieces: Ragged
+    ngrams: list[tuple[np.ndarray, np.ndarray]]
+
+
+def _windows(spelled: Ragged) -> Iterator[_Window]:
+    """Cover all words, however long. An n-gram belongs to the window in which it starts."""
+    points, offsets = spelled.values, spelled.offsets
+    for start in range(0, len(points), _WINDOW_CHARACTERS):
+        end = min(start + _WINDOW_CHARACTERS, len(points))
+        first, after = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, end)
+        ngrams = _ngrams(points[start : end + LONGEST_NGRAM - 1])
+        yield _Window(
+            slice(first, after),
+            Ragged(points[start:end], offsets[first : after + 1].clip(start, end) - start),
+            [(hashes[: end - start], valid[: end - start]) for hashes, valid in ngrams],
+        )
+
+
 def _probes(hashes: np.ndarray, cells: int) -> Iterator[np.ndarray]:
     """The cells of each n-gram, by double hashing. `cells` is a power of two."""
     start, stride = hashes.view(np.int64), (hashes >> 32).view(np.int64) | 1
@@ -93,14 +118,18 @@ class LanguageFilters:
 
     def _tallies(self, spelled: Ragged) -> np.ndarray:
         """For each word: its letters, its n-grams, and then its hits in each language."""
-        hits = np.zeros((len(spelled.values), self.cells.shape[1]), np.uint64)
-        ngrams = np.zeros(len(spelled.values), np.uint8)
-        for hashes, valid in _ngrams(spelled.values):
-            hits += _BITS_AS_BYTES[self.masks(hashes) * valid[:, None]]
-            ngrams += valid
-        letters = _character_classes()[spelled.values] == _LETTER
-        columns = np.column_stack([letters, ngrams, hits.view(np.uint8)[:, : len(self.languages)]])
-        return Ragged(columns, spelled.offsets).sums(np.int32)
+        languages = len(self.languages)
+        tallies = np.zeros((len(spelled), 2 + languages), np.int32, order="F")
+        for words, pieces, found in _windows(spelled):
+            hits = np.zeros((len(pieces.values), self.cells.shape[1]), np.uint64)
+            ngrams = np.zeros(len(pieces.values), np.uint8)
+            for hashes, valid in found:
+                hits += _BITS_AS_BYTES[self.masks(hashes) * valid[:, None]]
+                ngrams += valid
+            letters = _character_classes()[pieces.values] == _LETTER
+            columns = np.column_stack([letters, ngrams, hits.view(np.uint8)[:, :languages]])
+            tallies[words] += Ragged(columns, pieces.offsets).sums(np.int32)
+        return tallies
 
     def predict(self, texts: pa.StringArray) -> pa.StructArray:
         distinct, words = split_words(texts)
@@ -122,13 +151,14 @@ class LanguageFilters:
 def _count_ngrams(part: Columns) -> Iterator[pa.Table]:
     for language in part["language"].unique():
         distinct, words = split_words(part["text"].filter(pc.equal(part["language"], language)))
-        spelled = _spell(distinct)
-        weights = np.repeat(np.bincount(words.values, minlength=len(distinct)), spelled.lengths)
-        for hashes, valid in _ngrams(spelled.values):
-            coded = pa.array(hashes[valid].view(np.int64)).dictionary_encode()
-            counts = np.bincount(coded.indices.to_numpy(), weights[valid]).astype(np.int64)
-            languages = pa.repeat(language, len(counts))
-            yield pa.table({"language": languages, "ngram": coded.dictionary, "count": counts})
+        uses = np.bincount(words.values, minlength=len(distinct))
+        for window in _windows(_spell(distinct)):
+            weights = np.repeat(uses[window.words], window.pieces.lengths)
+            for hashes, valid in window.ngrams:
+                coded = pa.array(hashes[valid].view(np.int64)).dictionary_encode()
+                counts = np.bincount(coded.indices.to_numpy(), weights[valid]).astype(np.int64)
+                languages = pa.repeat(language, len(counts))
+                yield pa.table({"language": languages, "ngram": coded.dictionary, "count": counts})
 
 
 def _languages(labelled: DataFrame) -> list[str]:
@@ -190,7 +220,11 @@ def identify_language(filters: LanguageFilters, text: Column | str = "text") ->
     """
     shared = SparkSession.active().sparkContext.broadcast(filters)
     return sliced_column(
-        lambda texts: shared.value.predict(texts), text_or_empty(text), "lang string, score double"
+        lambda texts: shared.value.predict(texts),
+        text_or_empty(text),
+        "lang string, score double",
+        # Each distinct word of a slice has a tally for every language.
+        most_bytes=SLICE_BYTES // (1 + len(filters.languages) // 32),
     )
 
 

@@ -43,14 +43,17 @@ def _with_narrow_offsets(values: pa.Array) -> pa.Array:
 
 
 def sliced_column(
-    function: Callable[[pa.Array], pa.Array], values: Column | str, return_type: str
+    function: Callable[[pa.Array], pa.Array],
+    values: Column | str,
+    return_type: str,
+    most_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that `function` computes from slices of `values`, one result per row."""
     ship_library(SparkSession.active())
 
     def apply(batch: pa.Array) -> pa.Array:
         batch = _with_narrow_offsets(batch)
-        return pa.concat_arrays([function(batch[part]) for part in slices(batch)])
+        return pa.concat_arrays([function(batch[part]) for part in slices(batch, most_bytes)])
 
     # Marked so that the optimizer does not copy the call to each place that uses its result.
     return F.arrow_udf(apply, return_type).asNondeterministic()(values)
