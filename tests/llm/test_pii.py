@@ -23,7 +23,8 @@ TEXTS = {
     "people": "Anna Keller met Dr. John Keller. Anna told Mr. O'Brien that Keller's Annals sold.",
     "russian": "Ольга Иванова и Иван Петров",
     "greek": "Η Μαρία Παπαδοπούλου",
-    "cards": "9807915762804490, 0123 4567 8901 2345, not 2020 2021 2022 2023",
+    "cards": "9807915762804490, 0123 4567 8901 2345, not 2020 2021 2022 2023 or 3.1415926535897932",
+    "national": "030 12345678 or 01.23.45.67.89, on 01.02.2023",
     "hosts": "2001:db8:85a3::8a2e:370:7334 is 2001:DB8:85A3::8A2E:370:7334 at 12:30:45, feed::add",
     "titled": "Mrs Taylor Brown wrote.",
     "untitled": "Dr Taylor Brown wrote.",
@@ -117,11 +118,17 @@ def test_names_keep_gender_script_and_who_is_who(swaps):
     assert re.fullmatch("[А-Я][а-я]+а [А-Я][а-я]+[вн]", f"{new['Иванова']} {new['Петров']}")
 
 
-def test_cards_of_any_issuer_are_replaced_but_years_are_not(swaps):
+def test_cards_of_any_issuer_are_replaced_but_years_and_decimals_are_not(swaps):
     found = [(kind, old) for kind, old, new in swaps["cards"] if old != new]
     assert found == [("card", "9807915762804490"), ("card", "0123 4567 8901 2345")]
 
 
+def test_national_phone_numbers_keep_their_trunk_prefix(swaps):
+    assert [old for _, old, _ in swaps["national"]] == ["030 12345678", "01.23.45.67.89"]
+    for kind, old, new in swaps["national"]:
+        assert (kind, shape(new), new[0]) == ("phone", shape(old), "0") and new != old
+
+
 def test_an_ipv6_address_stays_one_valid_address(swaps):
     (kind, old, new), (*_, shouted) = swaps["hosts"]
     assert kind == "ipv6" and shouted == new.upper() and shape(old) == shape(new)

@@ -32,8 +32,8 @@ _FORMS = {
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     # Cards of any issuer have 16 digits. Other lengths count only for the payment networks.
     "card": (
-        rf"\d{{16}}|(?!{_YEARS})\d{{4}}(?:[ -]\d{{4}}){{3}}"
-        r"|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{5})"
+        rf"(?<!\d\.)(?:\d{{16}}|(?!{_YEARS})\d{{4}}(?:[ -]\d{{4}}){{3}}"
+        r"|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{5}))"
     ),
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
@@ -136,11 +136,11 @@ def _spellings(names: DataFrame) -> DataFrame:
 
     A person whose gender one text leaves open has the gender on which all others agree.
     """
-    gender, word = F.col("gender"), F.col("word")
+    gender, word, part = F.col("gender"), F.col("word"), ["person", "kind", "word"]
     agreed = F.when(F.min(gender) == F.max(gender), F.min(gender)).alias("agreed")
-    genders = names.where(gender != UNKNOWN).groupBy("person", "word").agg(agreed)
+    genders = names.where(gender != UNKNOWN).groupBy(*part).agg(agreed)
     return (
-        join_lookup(names, genders, ["person", "word"], "left")
+        join_lookup(names, genders, part, "left")
         .withColumn("gender", F.coalesce("agreed", gender))
         .withColumn("word", F.explode(F.split(word, "-")))
         .withColumn("mention", F.explode(F.array(word, F.upper(word))))
