@@ -6,7 +6,7 @@ to guess was chosen to be kept secret. One that is easy is prose or a stand-in s
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,8 @@ from pyspark.sql.types import DataType
 
 from tripflow.llm.corpus import text_or_empty
 from tripflow.llm.guess_cost import GuessModel
-from tripflow.llm.tasks import sliced_column
-from tripflow.llm.words import count_words, frequent_words
+from tripflow.llm.tasks import Columns, count_in_texts, sliced_column
+from tripflow.llm.words import frequent_words, tally_words
 from tripflow.llm.workspace import Workspace
 
 PATTERN_KINDS = "assign", "access", "hex"
@@ -50,6 +50,8 @@ _CONTEXTS = (
 _REFERENCE = re.compile(r"\$[{(]|\$[A-Z_]+$|[<{\[=]|%[(s]|[\w.]+[(\[]$|[A-Za-z_.]+\(.*")
 
 _ANY_SECRET = "|".join([_ASSIGN, _ACCESS, _HEX, *_CONTEXTS])
+# Letters of any script, with the marks that some scripts write their vowels as.
+_PLAIN_WORD = r"^[\p{L}\p{M}]+$"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
 
 
@@ -66,8 +68,8 @@ def _matches(pattern: str, text: str) -> Iterator[re.Match]:
     return re.finditer(pattern, text, re.ASCII)
 
 
-def scan_text(text: str, model: GuessModel, least_bits: float = LEAST_BITS) -> list[Span]:
-    """All secrets of a text, by start and then in the order of `KINDS`."""
+def _candidates(text: str) -> set[Span]:
+    """The matches of the fixed patterns, and each value in a credential's context, however easy."""
     spans = {
         Span("assign", *match.span(), match.start(1))
         for match in _matches(_ASSIGN, text)
@@ -77,8 +79,18 @@ def scan_text(text: str, model: GuessModel, least_bits: float = LEAST_BITS) -> l
         spans.update(Span(kind, *match.span(), match.start()) for match in _matches(pattern, text))
     for match in (match for context in _CONTEXTS for match in _matches(context, text)):
         value, (start, end) = match[match.lastindex], match.span(match.lastindex)
-        if not _REFERENCE.match(value) and model.takes_at_least(value, least_bits):
+        if not _REFERENCE.match(value):
             spans.add(Span("password", start, end, start))
+    return spans
+
+
+def scan_text(text: str, model: GuessModel, least_bits: float = LEAST_BITS) -> list[Span]:
+    """All secrets of a text, by start and then in the order of `KINDS`."""
+    spans = (
+        span
+        for span in _candidates(text)
+        if span.kind != "password" or model.takes_at_least(text[span.start : span.end], least_bits)
+    )
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
@@ -90,7 +102,7 @@ def _scan(texts: pa.StringArray, model: GuessModel, least_bits: float) -> list[l
     return found
 
 
-def _masked(text: str, spans: list[Span]) -> str:
+def _masked(text: str, spans: Iterable[Span]) -> str:
     pieces, done = [], 0
     for span in sorted(spans, key=lambda span: span.value_start):
         if span.value_start >= done:
@@ -99,10 +111,23 @@ def _masked(text: str, spans: list[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
+def _count_prose_words(part: Columns) -> Iterator[pa.Table]:
+    texts = part["text"]
+    suspect = pc.match_substring_regex(texts, _ANY_SECRET)
+    hidden = [_masked(text, _candidates(text)) for text in texts.filter(suspect).to_pylist()]
+    counts = tally_words(pc.replace_with_mask(texts, suspect, pa.array(hidden, pa.string())))
+    yield counts.filter(pc.match_substring_regex(counts["word"], _PLAIN_WORD))
+
+
 def learn_guess_model(docs: DataFrame, words: int = DICTIONARY_WORDS) -> GuessModel:
-    """A model that also knows the most frequent words of all texts, in whatever language."""
+    """A model that also knows the most frequent words of all texts, in whatever language.
+
+    Only words made of letters count, and only where they are not a credential's value. Otherwise
+    a password that is copied often enough would become a known word, and pass as easy to guess.
+    """
+    counts = count_in_texts(docs.select(text_or_empty()), _count_prose_words, "word string")
     with Workspace(docs.sparkSession, "dictionary") as work:
-        return GuessModel(frequent_words(work.store(count_words(docs)), words)["word"].to_pylist())
+        return GuessModel(frequent_words(work.store(counts), words)["word"].to_pylist())
 
 
 def find_secrets(

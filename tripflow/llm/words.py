@@ -23,12 +23,17 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, Ragged]:
     return coded.dictionary, Ragged(coded.indices.to_numpy(), offsets)
 
 
+def tally_words(texts: pa.StringArray) -> pa.Table:
+    """Each `word` of the `texts` with its `count`. The empty word may be among them."""
+    counts = pc.ascii_split_whitespace(pc.ascii_lower(texts)).values.value_counts()
+    return pa.table(counts.flatten(), ["word", "count"])
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """Every `word` of all texts with its `count`."""
 
     def count(part: Columns) -> Iterator[pa.Table]:
-        counts = pc.ascii_split_whitespace(pc.ascii_lower(part["text"])).values.value_counts()
-        yield pa.table(counts.flatten(), ["word", "count"])
+        yield tally_words(part["text"])
 
     counts = count_in_texts(docs.select(text_or_empty()), count, "word string")
     return counts.where(F.col("word") != "")
