@@ -143,6 +143,21 @@ def test_a_change_log_merges_small_changes_and_leaves_its_base_alone(spark, tmp_
     assert base_part in log.table.parts and len(log.table.parts) == 2
 
 
+def test_only_settling_rewrites_a_base_however_small_it_is(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "MOST_PARTS_PER_GROUP", 2)
+    log = ChangeLog(spark, str(tmp_path), rows().schema, ["key"])
+    log.append(rows(("a", 0, "base"), ("a", 1, "base")), F.col("part"), 0)
+    [base_part] = log.table.parts
+    log.append(rows(("a", 1, "first"), ("a", 2, "first")), F.col("part"), 1)
+    log.append(rows(("a", 2, None), ("a", 3, "second")), F.col("part"), 2)
+    assert base_part in log.table.parts and len(log.table.parts) == 2
+
+    log.settle()
+    assert base_part not in log.table.parts and len(log.table.parts) == 1
+    current = [(0, "base"), (1, "first"), (2, None), (3, "second")]
+    assert rows_of(log.read(), "key", "value") == current
+
+
 def test_a_large_group_is_compacted_into_files_near_the_target(spark, tmp_path):
     numbers = spark.range(0, 12_000, 1, 24).selectExpr("md5(string(id)) AS value")
     stored = SnapshotTable(spark, str(tmp_path), numbers.schema)

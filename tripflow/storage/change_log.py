@@ -69,6 +69,7 @@ class ChangeLog:
         """Add at most one row per key, always in the same `group`, and name the groups touched.
 
         `batch_id` must grow from one call to the next, but repeating the last call is harmless.
+        The changes of a group with too many parts become one part. Only `settle` rewrites a base.
         """
         tagged = changed.withColumns(
             {"change_group": group.cast("string"), "batch_id": F.lit(batch_id).cast("bigint")}
@@ -78,7 +79,7 @@ class ChangeLog:
             self.table.commit(staged, **{KEYS_NOTE: self._keys})
         groups = self.table.groups()
         crowded = (name for name in groups if len(groups[name]) > MOST_PARTS_PER_GROUP)
-        self._merge({name: self._similar_in_size(groups[name]) for name in crowded})
+        self._merge({name: groups[name][1:] for name in crowded})
         return set(map(group_of, staged))
 
     def settle(self, but: Collection[str] = ()) -> None:
@@ -86,13 +87,6 @@ class ChangeLog:
         quiet = self._grouped(self.table.groups().keys() - set(but))
         self._merge({name: parts for name, parts in quiet.items() if len(parts) > 1})
 
-    def _similar_in_size(self, parts: Sequence[str]) -> Sequence[str]:
-        """The newest parts, back to one that outweighs them, so a base is rarely rewritten."""
-        sizes, first = [sum(self.table.file_sizes(name)) for name in parts], len(parts) - 2
-        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
-            first -= 1
-        return parts[first:]
-
     def _merge(self, grouped: Grouped) -> None:
         if grouped:
             merged = self._newest(grouped).hint("rebalance", "change_group")
