@@ -48,7 +48,11 @@ def settings(spark, values):
 
 @contextmanager
 def measured_work(spark):
-    """Fills the yielded dict with the rows that the block's stages `shuffled` and `wrote`."""
+    """Fills the yielded dict with the rows that the block's stages `shuffled` and `wrote`.
+
+    It also gets the most bytes that one task held, as `task_memory`, and the most rows that one
+    task fetched from a shuffle, as `task_rows`.
+    """
     context, work = spark.sparkContext._jsc.sc(), {}
 
     def next_stage():
@@ -62,6 +66,13 @@ def measured_work(spark):
     stages = [context.statusStore().lastStageAttempt(number) for number in known]
     work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
     work["wrote"] = sum(stage.outputRecords() for stage in stages)
+    top = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    top[0] = 1.0
+    summaries = (context.statusStore().taskSummary(s.stageId(), s.attemptId(), top) for s in stages)
+    peaks = [summary.get() for summary in summaries if summary.isDefined()]
+    work["task_memory"] = max((peak.peakExecutionMemory().head() for peak in peaks), default=0)
+    fetched = (peak.shuffleReadMetrics().readRecords().head() for peak in peaks)
+    work["task_rows"] = max(fetched, default=0)
 
 
 def plan_of(frame, mode="simple"):

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from tripflow.trips.routes import TRIP_ENDS
 
 CLEAN = "clean"
 
+# In the search for repeats, one task groups about this many rows at most.
+GROUPED_ROWS_PER_TASK = 500_000
+
 _RAW_COLUMNS = ("fleet", "row_id", "source_file", *TRIP_FIELDS)
 
 logger = logging.getLogger(__name__)
@@ -52,17 +56,48 @@ class CleanedTrips:
             raise RuntimeError(f"The written trips do not add up to those read: {example}")
 
 
-def _with_repeats_marked(raw_trips: DataFrame) -> DataFrame:
-    """Only the few trips that have copies are joined back, and a flood of them is split."""
-    keyed = raw_trips.withColumn("trip", F.struct("fleet", *TRIP_FIELDS))
-    firsts = (
-        keyed.groupBy("trip")
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """Each `key` that several rows share, with its `first_row_id`.
+
+    A plain grouping holds every distinct key of an input split in one task. Here the rows are
+    first dealt to as many tasks as their number calls for. The first pass is salted, so that a
+    flood of one key is merged in parts.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(rows.count() / GROUPED_ROWS_PER_TASK))
+    groups = rows.select(
+        key,
+        F.pmod(F.xxhash64("row_id"), F.lit(tasks)).alias("salt"),
+        F.col("row_id").alias("first_row_id"),
+        F.lit(1).alias("copies"),
     )
+    for keys in ([key, "salt"], [key]):
+        groups = (
+            groups.repartition(tasks, *keys)
+            .groupBy(*keys)
+            .agg(F.min("first_row_id").alias("first_row_id"), F.sum("copies").alias("copies"))
+        )
+    return groups.where(F.col("copies") > 1).select(key, "first_row_id")
+
+
+def _with_repeats_marked(raw_trips: DataFrame) -> DataFrame:
+    """Every row with `is_repeat`, read from stored tables.
+
+    Most trips have no copy, which their eight-byte hashes are enough to show. Rows that share a
+    hash are then compared in all fields, so different trips with equal hashes stay apart.
+    """
+    trip = F.struct("fleet", *TRIP_FIELDS).alias("trip")
+    hashed = raw_trips.select(*_RAW_COLUMNS, F.xxhash64("fleet", *TRIP_FIELDS).alias("trip_hash"))
+    shared = _repeated(hashed, "trip_hash").select("trip_hash", F.lit(True).alias("shares_hash"))
+    sifted = hashed.join(materialize(shared, "shared-hashes"), "trip_hash", "left")
+    sifted = materialize(sifted.drop("trip_hash"), "sifted-trips")
+    unique = sifted.where(F.col("shares_hash").isNull()).drop("shares_hash")
+
+    alike = materialize(sifted.where("shares_hash").select(trip, "row_id", "source_file"), "alike")
+    joined = join_lookup(alike, materialize(_repeated(alike, "trip"), "repeats"), ["trip"], "left")
     is_repeat = (F.col("row_id") > F.col("first_row_id")).eqNullSafe(True)
-    joined = join_lookup(keyed, materialize(firsts, "repeats"), ["trip"], "left")
-    return joined.select("trip.*", "row_id", "source_file", is_repeat.alias("is_repeat"))
+    marked = joined.select("trip.*", "row_id", "source_file", is_repeat.alias("is_repeat"))
+    return unique.withColumn("is_repeat", F.lit(False)).unionByName(materialize(marked, "marked"))
 
 
 def _outcome(period: Period) -> Column:
@@ -88,7 +123,7 @@ def judge_trips(raw_trips: DataFrame, zones: DataFrame, period: Period) -> DataF
     - `unknown_zone`: an end is not in the lookup. `no_fare`: its fare is missing or unreadable.
     - `clean`: all else, however long or costly.
     """
-    marked = materialize(_with_repeats_marked(raw_trips), "marked-trips")
+    marked = _with_repeats_marked(raw_trips)
     trips = typed_trips(marked.withColumn("raw", F.struct(*_RAW_COLUMNS)))
     refunded = reversals(trips.where(~F.col("is_repeat")), by=["fleet"]).select(
         "fleet", F.col("original_row_id").alias("row_id"), F.lit(True).alias("is_refunded")
